@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerprep.functions.text import ColumnOrName, column
+from offerprep.operators.tuning import task_count
 from offerprep.storage.folders import materialize_measured
 
 MIN_SLICE_ROWS = 2_000
-_SAMPLES_PER_SLICE = 64
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 32
 
 
 class Measure(NamedTuple):
@@ -99,7 +101,8 @@ class OrderedGroups:
         """Add one column for each measure."""
         if not self._most_cuts:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+            whole = {name: measure.combine(measure.within(window), F.lit(None)) for name, measure in measures.items()}
+            return rows.withColumns(whole)
 
         slice_key = [*self.keys, "_slice"]
         place = F.struct(*self.order)
@@ -144,10 +147,8 @@ class OrderedGroups:
 
     def _find_cuts(self, rows: DataFrame, min_slice_rows: int) -> tuple[DataFrame | None, int]:
         """Where the slices of hot keys begin, judged by a sample that grows with the tasks alone."""
-        spark = rows.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         total = rows.count()
-        slice_rows = max(min_slice_rows, total // (8 * tasks))
+        slice_rows = max(min_slice_rows, total // (_SLICES_PER_TASK * task_count(rows.sparkSession)))
         if total <= slice_rows:
             return None, 0
         step = min(slice_rows, _SAMPLES_PER_SLICE)

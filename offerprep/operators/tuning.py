@@ -1,6 +1,6 @@
 """Hints that change how much work a plan does, never its result."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session is set up to share a shuffle among."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share out a scan of too few splits to keep the cores busy. Large scans are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -30,7 +30,7 @@ def as_offers(scan: OfferScan) -> dict[str, DataFrame]:
     offers = scan.files.where("file_status = 'ok'").withColumn("report_name", stem)
     return {
         "offer_files": offers.withColumnRenamed("workbook_id", "offer_id"),
-        "offer_lines": scan.lines.withColumnRenamed("workbook_id", "offer_id"),
+        "offer_lines": scan.lines.drop("has_stock", "has_brand").withColumnRenamed("workbook_id", "offer_id"),
     }
 
 

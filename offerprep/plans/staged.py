@@ -73,11 +73,11 @@ class StagedRun:
     def summary(self) -> DataFrame:
         """For every offer, how many rows each stage saved."""
         self._require("report")
-        per_barcode = stack(
-            self.saved("listings").groupBy("barcode").agg(
-                F.expr("count(*) AS listing_count"), F.expr("count_if(origin = 'lookup') AS recovered_count")
-            ),
-            self.saved("barcode_worklist/table").selectExpr("barcode", "1 AS missing_barcodes"),
+        found = stack(self.saved("listings"), self.saved("barcode_worklist/table").withColumn("origin", F.lit("missing")))
+        per_barcode = found.groupBy("barcode").agg(
+            F.expr("count_if(origin = 'missing') AS missing_barcodes"),
+            F.expr("count(asin) AS listing_count"),
+            F.expr("count_if(origin = 'lookup') AS recovered_count"),
         )
         offered = self.saved("prepared").groupBy(*OFFER_BARCODE).agg(F.expr("count(*) AS prepared_rows"))
         counted = stack(
@@ -92,7 +92,7 @@ class StagedRun:
         return counted.groupBy("offer_id").agg(
             total("prepared_rows"),
             total("missing_barcodes"),
-            F.expr("count(missing_barcodes) = 0 AS lookup_skipped"),
+            F.expr("count_if(missing_barcodes > 0) = 0 AS lookup_skipped"),
             total("listing_count"),
             total("recovered_count"),
             total("report_rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import column
 from offerprep.operators.joins import skew_join
+from offerprep.operators.tuning import task_count
 from offerprep.sources.exports import CSV_DIALECT
 
 _ORDER = ["offer_id", "barcode", "asin"]
@@ -32,7 +33,8 @@ def write_report(
 
     spark, options = report.sparkSession, _OPTIONS[file_format]
     # The work lies in the number of files, so the tasks must not be merged for holding few bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER).write.partitionBy("offer_id")
-    writer.save(folder, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)
-    return spark.read.load(folder, file_format, rows.schema, **options)
+    ordered = rows.repartitionByRange(task_count(spark), *_ORDER).sortWithinPartitions(*_ORDER)
+    ordered.write.save(folder, file_format, "overwrite", "offer_id", partitionOverwriteMode="dynamic", **options)
+    # With the default nullValue, CSV's quoted empty text would come back as null too.
+    stored = spark.read.load(folder, file_format, rows.schema, nullValue="\0", **options)
+    return stored.select(*map(column, rows.columns))

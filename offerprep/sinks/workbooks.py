@@ -1,9 +1,7 @@
 """The analyst's spreadsheets, one for each offer, made in parallel on the executors."""
 
 import sys
-from collections.abc import Iterator
 from datetime import date
-from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,8 +13,9 @@ from pyspark.sql.types import NumericType
 
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import as_text
-from offerprep.operators.joins import skew_join
+from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.report import HEADERS, LAYOUT
+from offerprep.operators.tuning import task_count
 from offerprep.sources.xlsx import MAX_ROWS, write_sheet
 from offerprep.storage.files import write_files
 from offerprep.storage.folders import save_table
@@ -30,6 +29,7 @@ _WORKBOOKS = pa.schema({
 })
 _NOT_SHOWN = ("offer_id", "row_pos", "extras", "extra_cells")
 _LARGE_SHEET_ROWS = 50_000
+_ROWS_PER_BATCH = 5_000
 
 
 def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_rows: int = MAX_ROWS) -> DataFrame:
@@ -56,15 +56,9 @@ def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_r
     rows = skew_join(report, sizes.where(F.col("count") >= max_rows), "offer_id", "left_anti").select(
         "offer_id", "barcode", "asin", "row_pos", F.concat(F.array(*map(as_text, shown)), "extra_cells").alias("cells")
     )
-    tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Nulls sort first, which puts each offer's sheet ahead of its rows.
-    return (
-        sheets.unionByName(rows, allowMissingColumns=True)
-        .repartition(tasks, "offer_id")
-        .sortWithinPartitions("offer_id", "barcode", "asin", "row_pos")
-        .select("offer_id", "sheet", "cells")
-        .mapInArrow(_encode, from_arrow_schema(_WORKBOOKS))
-    )
+    # Encoding costs far more than the rows' bytes suggest, so the tasks must not be merged for being small.
+    gathered = stack(sheets, rows).repartition(task_count(report.sparkSession), "offer_id")
+    return gathered.groupBy("offer_id").applyInArrow(_encode, from_arrow_schema(_WORKBOOKS))
 
 
 def deliver_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
@@ -109,14 +103,15 @@ def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
     return F.array_compact(F.concat(*map(piece, LAYOUT)))
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-    for offer_id, group in groupby(records, itemgetter(0)):
-        sheet = next(group)[1]
-        headers, sources, numeric = zip(*[entry.values() for entry in sheet["columns"]])
-        content = None
-        if sheet["fits"]:
-            rows = map(itemgetter(*sources), map(itemgetter(2), group))
-            content = write_sheet(headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
-        values = offer_id, sheet["file_name"], headers, sheet["row_count"], content
-        yield pa.record_batch([[value] for value in values], schema=_WORKBOOKS)
+def _encode(group: pa.Table) -> pa.Table:
+    # The sheet's own row has no barcode, so it sorts last.
+    ordered = group.sort_by([(name, "ascending") for name in ("barcode", "asin", "row_pos")])
+    sheet = ordered["sheet"][-1].as_py()
+    headers, sources, numeric = zip(*[entry.values() for entry in sheet["columns"]])
+    content = None
+    if sheet["fits"]:
+        batches = ordered.slice(0, sheet["row_count"]).to_batches(_ROWS_PER_BATCH)
+        rows = map(itemgetter(*sources), (cells for batch in batches for cells in batch["cells"].to_pylist()))
+        content = write_sheet(headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
+    values = ordered["offer_id"][-1].as_py(), sheet["file_name"], headers, sheet["row_count"], content
+    return pa.table([[value] for value in values], schema=_WORKBOOKS)
