@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.handler(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
     except (InputError, StageError) as error:
         print(f"offerprep: {error}", file=sys.stderr)
         return 1
@@ -96,6 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--out", required=True, help="folder for the results")
     common.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    common.add_argument(
+        "--conf", type=lambda text: text.split("=", 1), action="append", default=[], metavar="KEY=VALUE",
+        help="Spark setting; may be repeated",
+    )
     common.add_argument(
         "--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date(), help="default: today in UTC"
     )

@@ -57,7 +57,7 @@ def parse_barcode(cell: ColumnOrName) -> Column:
     text = as_text(cell)
     number = _extract(text, f"{_START}(?!{_TOO_PRECISE}){_NUMBER}").try_cast("decimal(38,19)")
     whole = _extract(number.cast("string"), r"^(-?[1-9][0-9]*)\.0+\z")
-    return F.when(text.rlike(r"^0*+[1-9][0-9]{0,17}\z"), text).otherwise(whole).try_cast("long")
+    return F.when(text.rlike(r"^ *+0*+[1-9][0-9]{0,17}\z"), text).otherwise(whole).try_cast("long")
 
 
 def parse_price(cell: ColumnOrName) -> Column:

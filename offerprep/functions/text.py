@@ -1,5 +1,8 @@
 """Text clean-up shared by headers, brands and identifiers."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,16 +24,24 @@ NULL_WORDS = (
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL; supplier headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: ColumnOrName) -> Column:
-    """The column with exactly this name; supplier headers may hold dots and backticks."""
-    if isinstance(name, Column):
-        return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return name if isinstance(name, Column) else F.expr(quoted(name))
 
 
 def as_text(cell: ColumnOrName) -> Column:
     """The cell as text, whatever type its reader gave it."""
-    return column(cell).cast("string")
+    return cell.cast("string") if isinstance(cell, Column) else F.expr(f"CAST({quoted(cell)} AS STRING)")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array. ``F.lit`` would make several calls to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -50,7 +61,7 @@ def fold(text: ColumnOrName) -> Column:
 def blank_null_words(cell: ColumnOrName, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
     """Null for a cell that is exactly a null word; any other cell is left as it is."""
     text = as_text(cell)
-    return F.when(~text.isin(*null_words), text)
+    return F.when(~F.array_contains(text_array(null_words), text), text)
 
 
 def words(text: ColumnOrName) -> Column:

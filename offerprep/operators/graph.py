@@ -1,25 +1,48 @@
-"""Graph searches as repeated joins. No step gathers a node's neighbours or pairs them up."""
+"""Searches in a graph of distinct links (``node``, ``hub``), in which nodes with a common hub are neighbours.
 
+No step pairs up the nodes of a hub, so a hub may have any number of them.
+"""
+
+import sys
+from collections import defaultdict, deque
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.operators.joins import skew_join, stack
+from offerprep.operators.tuning import task_count
 from offerprep.storage.folders import materialize, materialize_measured
 
+# Tasks carry this module's functions with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SMALL_COMPONENT_LINKS = 50_000
 _LEVELS_PER_TABLE = 32
 
 
+def with_components(links: DataFrame) -> DataFrame:
+    """Add to each link its node's smallest hub, ``anchor``, and the smallest hub connected to it, ``component``."""
+    anchors = links.groupBy("node").agg(F.expr("min(hub) AS anchor"))
+    anchored = materialize(skew_join(links, anchors, "node"))
+    # Tying each hub of a node to the smallest connects as much as tying them all in pairs.
+    roots = smallest_connected(anchored.where("hub > anchor").selectExpr("hub AS high", "anchor AS low"))
+    rooted = skew_join(anchored, roots.withColumnRenamed("high", "anchor"), "anchor", "left")
+    return rooted.selectExpr("node", "hub", "anchor", "coalesce(low, anchor) AS component")
+
+
 def smallest_connected(edges: DataFrame) -> DataFrame:
-    """From edges (``high``, ``low``) with high above low, link each node straight to its component's smallest.
+    """From edges (``high``, ``low``) with high above low, tie each vertex straight to the smallest it can reach.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of
-    iterations grows with the logarithm of the longest chain. The smallest nodes get no row.
+    iterations grows with the logarithm of the longest chain. The smallest vertices get no row.
     """
 
-    def lowest_neighbours(links: DataFrame) -> DataFrame:
-        return links.groupBy("high").agg(F.expr("min(low) AS lowest"))
+    def lowest_neighbours(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("high").agg(F.expr("min(low) AS lowest"))
 
-    edges, moving = materialize(edges), True
+    moving = True
     while moving:
         onward = lowest_neighbours(edges).withColumnRenamed("high", "low")
         shortened = skew_join(edges, onward, "low", "left").selectExpr(
@@ -34,25 +57,58 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def nearest_seed(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def nearest_seed(links: DataFrame, seeds: DataFrame, small_links: int = SMALL_COMPONENT_LINKS) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` from the nearest ``seed``, the smallest of equally near ones.
 
-    Two nodes are one hop apart if links (``node``, ``hub``) join them to the same hub. The search
-    goes level by level, and each iteration shuffles only the links of the newest level.
+    Components of at most ``small_links`` links are shared out among the tasks and searched there,
+    so a long thin chain costs no more than a short one. Larger ones are searched by joins.
     """
-    shared_hubs = links.groupBy("hub").count().where("count > 1")
-    links = materialize(skew_join(links, shared_hubs, "hub", "left_semi"))
-    level = materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed").distinct())
-    done, recent, hops = [], [level], 0
+    seeds = materialize(seeds.selectExpr("node", "0 AS hops", "node AS seed").distinct())
+    marked = skew_join(with_components(links), seeds.select("node", "seed"), "node", "left")
+    seeded = marked.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("count(seed) AS seeds"))
+    is_small = F.col("size") <= small_links
+    reachable, measured = materialize_measured(
+        skew_join(marked, seeded.where("seeds > 0"), "component"), small=F.count_if(is_small), total=F.count("*")
+    )
+
+    blocks = max(task_count(links.sparkSession), measured["small"] // small_links)
+    in_blocks = reachable.where(is_small).withColumn("block", F.pmod(F.xxhash64("component"), blocks))
+    found = stack(seeds, in_blocks.groupBy("block").applyInArrow(_search_block, seeds.schema))
+    if measured["small"] == measured["total"]:
+        return found
+    return stack(found, _search_by_levels(reachable.where(~is_small).select("node", "hub"), seeds))
+
+
+def _search_block(links: pa.Table) -> pa.Table:
+    """Breadth-first search from the seeds in order, so that the smallest is the first to arrive anywhere."""
+    hubs, nodes = defaultdict(list), defaultdict(list)
+    for node, hub in zip(links["node"].to_pylist(), links["hub"].to_pylist()):
+        hubs[node].append(hub)
+        nodes[hub].append(node)
+    seen = set(links["seed"].drop_null().to_pylist())
+    queue, found = deque((seed, 0, seed) for seed in sorted(seen)), []
+    while queue:
+        node, hops, seed = queue.popleft()
+        for neighbour in {other for hub in hubs[node] for other in nodes.pop(hub, ())} - seen:
+            seen.add(neighbour)
+            queue.append((neighbour, hops + 1, seed))
+            found.append({"node": neighbour, "hops": hops + 1, "seed": seed})
+    node_type = links["node"].type
+    return pa.Table.from_pylist(found, pa.schema({"node": node_type, "hops": pa.int32(), "seed": node_type}))
+
+
+def _search_by_levels(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Breadth-first search with one iteration per hop, each of which follows only the newest level's links."""
+    done, recent, hops = [], [seeds], 0
     while True:
         hops += 1
-        hubs = skew_join(links, level, "node").groupBy("hub").agg(F.expr("min(seed) AS seed"))
+        hubs = skew_join(links, recent[-1], "node").groupBy("hub").agg(F.expr("min(seed) AS seed"))
         reached = skew_join(links, hubs, "hub").select("node", F.lit(hops).alias("hops"), "seed")
         # A level's neighbours lie in that level, the one before it or the next.
         nearest = stack(reached, *recent).groupBy("node").agg(F.expr("min(hops) AS hops"), F.expr("min(seed) AS seed"))
         level, measured = materialize_measured(nearest.where(F.col("hops") == hops), nodes=F.count("*"))
         if not measured["nodes"]:
-            return stack(*done, *recent)
+            return stack(*done, *recent).where("hops > 0")
         done, recent = done + recent[:-1], [recent[-1], level]
         if len(done) == _LEVELS_PER_TABLE:
             done = [materialize(stack(*done))]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.functions.cells import choose_codes, clean_asin, parse_barcode
+from offerprep.operators.tuning import computed_once
 
 
 def explode_barcodes(lookup: DataFrame, codes: Column | None = None) -> DataFrame:
@@ -12,9 +13,9 @@ def explode_barcodes(lookup: DataFrame, codes: Column | None = None) -> DataFram
     The list is the row's EANs, or else its UPCs, unless ``codes`` names another.
     """
     codes = choose_codes("ean_codes", "upc_codes") if codes is None else codes
-    pieces = lookup.withColumn("asin", clean_asin("asin")).withColumn("barcode", F.explode(F.split(codes, ",")))
-    parsed = pieces.drop("ean_codes", "upc_codes").withColumn("barcode", parse_barcode("barcode"))
-    return parsed.where("barcode IS NOT NULL AND asin IS NOT NULL")
+    listed = lookup.withColumn("asin", computed_once(clean_asin("asin"))).where("asin IS NOT NULL")
+    pieces = listed.withColumn("barcode", F.explode(F.split(codes, ","))).drop("ean_codes", "upc_codes")
+    return pieces.withColumn("barcode", computed_once(parse_barcode("barcode"))).where("barcode IS NOT NULL")
 
 
 def lookup_pairs(lookup: DataFrame, codes: Column | None = None) -> DataFrame:

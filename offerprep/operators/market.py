@@ -6,6 +6,7 @@ from offerprep.functions.cells import clean_asin
 from offerprep.functions.market import buy_box_floor, has_price_and_fee, sells_well
 from offerprep.operators.joins import skew_join
 from offerprep.operators.sequences import last_per_group
+from offerprep.operators.tuning import computed_once
 from offerprep.options import MAX_RANK
 
 MARKET_VALUES = ["rank_current", "rank_avg30", "bb", "fba_fee"]
@@ -14,8 +15,8 @@ SNAPSHOT_ORDER = ["exported_at", "snapshot_id"]
 
 def clean_market(market: DataFrame) -> DataFrame:
     """The rows that name a listing, with a clean ``asin`` and the cautious selling price ``bb``."""
-    cleaned = {"asin": clean_asin("asin"), "bb": buy_box_floor("bb_current", "bb_avg30", "bb_avg90")}
-    return market.withColumns(cleaned).where("asin IS NOT NULL")
+    named = market.withColumn("asin", computed_once(clean_asin("asin"))).where("asin IS NOT NULL")
+    return named.withColumn("bb", buy_box_floor("bb_current", "bb_avg30", "bb_avg90"))
 
 
 def filter_sales_rank(market: DataFrame, max_rank: int | Column = MAX_RANK) -> DataFrame:

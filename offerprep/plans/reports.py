@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerprep.functions.labels import NO_PRICE
 from offerprep.options import CATALOG_ONLY, STANDARD, Options
 from offerprep.plans.run import SourcingRun
-from offerprep.sinks.reports import write_report
+from offerprep.sinks.reports import ReportStore
 from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import materialize, output_folder, save_table
@@ -38,28 +38,24 @@ def sourcing_report_own_options(
 
 
 def publish_reports(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_date: date = RUN_DATE,
-    file_format: str = "parquet",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish a quick report for every offer, then the full one for those that ask for restrictions.
 
     Returns each offer's dated name and the rows, ASINs and unpriced rows stored for it in the end.
     """
-    folder = output_folder(spark, out_dir, "published_reports") + "/reports"
+    store = ReportStore(spark, output_folder(spark, out_dir, "published_reports"))
     inputs = Inputs(spark, data_dir)
-    write_report(SourcingRun(inputs, CATALOG_ONLY).report, inputs["offer_files"], folder, run_date, file_format)
-
+    store.publish(SourcingRun(inputs, CATALOG_ONLY).report, inputs["offer_files"], run_date)
     strict = inputs["offer_files"].where("drop_restricted")
-    full = SourcingRun(inputs.replacing(offer_files=strict), STANDARD).report
-    stored = write_report(full, strict, folder, run_date, file_format)
-    return stored.groupBy("offer_id", "dated_name").agg(
-        F.expr("count(asin) AS row_count"),
+    store.publish(SourcingRun(inputs.replacing(offer_files=strict), STANDARD).report, strict, run_date)
+
+    counts = store.read().groupBy("offer_id").agg(
+        F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT asin) AS asin_count"),
         F.count_if(F.col("price") == NO_PRICE).alias("unpriced_rows"),
     )
+    return store.index.read().select("offer_id", "dated_name").join(counts, "offer_id", "left").fillna(0)
 
 
 def export_report_workbooks(

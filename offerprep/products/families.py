@@ -3,42 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerprep.operators.graph import nearest_seed, smallest_connected
+from offerprep.operators.graph import nearest_seed, with_components
 from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.lookup import explode_barcodes
 from offerprep.plans.run import SourcingRun
-from offerprep.storage.folders import materialize
 
 
 def barcode_links(run: SourcingRun) -> DataFrame:
-    """Every distinct barcode and ASIN pair of the catalog, prohibited or not, and of the lookup."""
+    """Every distinct ASIN (``node``) and barcode (``hub``) of the catalog, prohibited or not, and of the lookup."""
     pairs = stack(run.catalog, explode_barcodes(run.inputs["lookup_listings"]).select("barcode", "asin"))
-    return pairs.select("barcode", "asin").dropna().distinct()
+    return pairs.selectExpr("asin AS node", "barcode AS hub").where("node IS NOT NULL AND hub IS NOT NULL").distinct()
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the barcodes that shared listings connect, through chains of any length, under the smallest."""
-    links = materialize(barcode_links(SourcingRun.standard(spark, data_dir)))
-    # Tying each barcode to its listing's smallest connects as much as tying all of them in pairs.
-    anchors = links.groupBy("asin").agg(F.expr("min(barcode) AS low"))
-    edges = skew_join(links, anchors, "asin").where("barcode > low").selectExpr("barcode AS high", "low")
-
-    nodes = stack(links.selectExpr("barcode AS high"), anchors.selectExpr("low AS high", "asin"))
-    members = (
-        nodes.groupBy("high")
-        .agg(F.expr("count(asin) AS anchored"))
-        .join(smallest_connected(edges), "high", "left")
-        .selectExpr("high AS barcode", "coalesce(low, high) AS family_barcode", "anchored")
+    links = with_components(barcode_links(SourcingRun.standard(spark, data_dir)))
+    # Each listing is counted at its anchor, and so only once.
+    members = links.groupBy("hub", "component").agg(F.expr("count_if(hub = anchor) AS listings"))
+    sizes = members.groupBy("component").agg(F.expr("count(*) AS barcode_count"), F.expr("sum(listings) AS asin_count"))
+    return skew_join(members, sizes, "component").selectExpr(
+        "hub AS barcode", "component AS family_barcode", "barcode_count", "asin_count"
     )
-    sizes = members.groupBy("family_barcode").agg(
-        F.expr("count(*) AS barcode_count"), F.expr("sum(anchored) AS asin_count")
-    )
-    return skew_join(members, sizes, "family_barcode").select("barcode", *sizes.columns)
 
 
 def prohibition_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank listings for compliance checks by how few shared barcodes part them from a prohibited one."""
     run = SourcingRun.standard(spark, data_dir)
-    links = materialize(barcode_links(run)).selectExpr("asin AS node", "barcode AS hub")
     prohibited = run.catalog.where("prohibited = 1 AND asin IS NOT NULL").selectExpr("asin AS node")
-    return nearest_seed(links, prohibited).selectExpr("node AS asin", "hops", "seed AS nearest_prohibited")
+    return nearest_seed(barcode_links(run), prohibited).toDF("asin", "hops", "nearest_prohibited")

@@ -1,15 +1,20 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Spark settings. Results are the same in any session; these only make jobs faster."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_NEW_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The market streams keep state for every listing, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A report generates more classes than the default keeps, and streams would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every expression triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,7 +22,18 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by those given."""
-    conf = SparkConf().setAppName("offerprep").setAll({**RECOMMENDED_SETTINGS, **(settings or {})}.items())
+    conf = SparkConf().setAppName("offerprep").setAll({**_NEW_SESSION_SETTINGS, **(settings or {})}.items())
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def allow_skew_splits(spark: SparkSession) -> None:
+    """Let Spark split a hot join key even where the next step then needs a shuffle of its own.
+
+    By default it would rather leave all lines of a huge offer in one task. A value that the
+    session already has is kept.
+    """
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")

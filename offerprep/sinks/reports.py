@@ -1,40 +1,79 @@
-"""Reports stored offer by offer, so that each can be read and replaced alone."""
+"""Reports as Parquet or CSV, each offer's rows in order of barcode and ASIN."""
 
+import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import column
 from offerprep.operators.joins import skew_join
 from offerprep.operators.tuning import task_count
 from offerprep.sources.exports import CSV_DIALECT
+from offerprep.storage.tables import KeyedTable
 
 _ORDER = ["offer_id", "barcode", "asin"]
-_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
 
 
-def write_report(
-    report: DataFrame, offers: DataFrame, folder: str, run_date: date, file_format: str = "parquet"
-) -> DataFrame:
-    """Store the reports of these offers, and return all reports that the folder then holds.
+class ReportStore:
+    """The current report of every offer, each of which can be read and replaced alone.
 
-    Each offer has a subfolder 'offer_id=<id>', which is replaced whole; those of other offers are
-    not touched. Its rows are in order of barcode and ASIN, over several files if they are many,
-    and carry the offer's ``dated_name``. An empty report is stored as one row that has nothing but
-    this name, so that it too replaces the earlier one.
+    A publication writes its offers' rows to new files, sorted by offer, and then points the index
+    at them in one step. No file is ever changed, so other offers are untouched, an empty report
+    replaces the earlier one like any other, and a publication that stops midway changes nothing.
+    Small offers share a file and a large one spans several: the number of files follows the data's
+    size, not the number of offers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.index = KeyedTable(spark, f"{folder}/index", ["offer_id"])
+        self._rows = f"{folder}/rows"
+
+    def publish(self, report: DataFrame, offers: DataFrame, run_date: date) -> None:
+        """Make the report's rows those of these offers, each under its report_name and the date."""
+        publication = f"{run_date:%Y%m%d}-{uuid.uuid4().hex}"
+        _ordered_writer(report).parquet(f"{self._rows}/publication={publication}")
+        names = offers.select("offer_id", report_name("report_name", run_date).alias("dated_name"))
+        self.index.merge(names.withColumn("publication", F.lit(publication)))
+
+    def read_offer(self, offer_id: int) -> DataFrame:
+        """One offer's report. Only the row groups that hold it are read."""
+        is_offer = F.col("offer_id") == offer_id
+        entry = self.index.read().where(is_offer).first()
+        if entry is None:
+            raise KeyError(f"No report is published for offer {offer_id}.")
+        return self.spark.read.parquet(f"{self._rows}/publication={entry.publication}").where(is_offer)
+
+    def read(self) -> DataFrame:
+        """The rows of all current reports."""
+        rows = self.spark.read.parquet(self._rows)
+        return skew_join(rows, self.index.read(), ["offer_id", "publication"], "left_semi").drop("publication")
+
+
+def write_report(report: DataFrame, folder: str, name: str | None, run_date: date, file_format: str = "csv") -> None:
+    """Save a report for people to open, in '<folder>/dated_name=<name and date>/offer_id=<id>/'.
+
+    It takes the place of what these offers had under that name. CSV holds lists as JSON.
     """
-    names = offers.select("offer_id", report_name("report_name", run_date).alias("dated_name"))
-    rows = skew_join(report, names, "offer_id", "right")
     if file_format == "csv":
-        nested = [name for name, data_type in rows.dtypes if "<" in data_type]
-        rows = rows.withColumns({name: F.to_json(column(name)) for name in nested})
+        nested = [field for field, data_type in report.dtypes if "<" in data_type]
+        report = report.withColumns({field: F.to_json(column(field)) for field in nested})
+    named = report.withColumn("dated_name", report_name(F.lit(name), run_date))
+    writer = _ordered_writer(named).partitionBy("dated_name", "offer_id").option("partitionOverwriteMode", "dynamic")
+    writer.save(folder, file_format, "overwrite", **CSV_DIALECT)
+
 
-    spark, options = report.sparkSession, _OPTIONS[file_format]
-    # The work lies in the number of files, so the tasks must not be merged for holding few bytes.
-    ordered = rows.repartitionByRange(task_count(spark), *_ORDER).sortWithinPartitions(*_ORDER)
-    ordered.write.save(folder, file_format, "overwrite", "offer_id", partitionOverwriteMode="dynamic", **options)
+def read_report(spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv") -> DataFrame:
+    """All that ``write_report`` saved in a folder for reports of this schema, with each row's dated_name."""
+    named = StructType(list(schema)).add("dated_name", "string")
     # With the default nullValue, CSV's quoted empty text would come back as null too.
-    stored = spark.read.load(folder, file_format, rows.schema, nullValue="\0", **options)
-    return stored.select(*map(column, rows.columns))
+    stored = spark.read.load(folder, file_format, named, multiLine=True, nullValue="\0", **CSV_DIALECT)
+    return stored.select(*map(column, named.names))
+
+
+def _ordered_writer(report: DataFrame) -> DataFrameWriter:
+    """Ranges split a large offer over several tasks, whose files then follow on in order."""
+    return report.repartitionByRange(task_count(report.sparkSession), *_ORDER).sortWithinPartitions(*_ORDER).write

@@ -111,7 +111,8 @@ def _encode(group: pa.Table) -> pa.Table:
     content = None
     if sheet["fits"]:
         batches = ordered.slice(0, sheet["row_count"]).to_batches(_ROWS_PER_BATCH)
-        rows = map(itemgetter(*sources), (cells for batch in batches for cells in batch["cells"].to_pylist()))
+        cells = (row for batch in batches for row in batch["cells"].to_numpy(zero_copy_only=False))
+        rows = map(itemgetter(*sources), cells)
         content = write_sheet(headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
     values = ordered["offer_id"][-1].as_py(), sheet["file_name"], headers, sheet["row_count"], content
     return pa.table([[value] for value in values], schema=_WORKBOOKS)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerprep.functions.text import text_array
+
 # Headers that suppliers use for each field, in lower case. Inner white space matters.
 HEADER_SPELLINGS = {
     "barcode": (
@@ -45,5 +47,5 @@ DEFAULT_ALIASES = {header: field for field, headers in HEADER_SPELLINGS.items()
 
 def alias_table(spark: SparkSession, aliases: dict[str, str] = DEFAULT_ALIASES) -> DataFrame:
     """Aliases in the shape of the header_aliases input."""
-    entries = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
+    entries = F.map_from_arrays(text_array(aliases), text_array(aliases.values()))
     return spark.range(1, numPartitions=1).select(F.explode(entries).alias("header_text", "field_name"))

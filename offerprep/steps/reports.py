@@ -57,10 +57,14 @@ def export_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.text(f"{folder}/list").toDF("line")
 
 
-def write_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
-    """Publish every offer's report as CSV, and show the rows as the files hold them."""
-    run, folder = SourcingRun.standard(spark, data_dir), output_folder(spark, out_dir, "csv_reports") + "/reports"
-    return reports.write_report(run.report, run.inputs["offer_files"], folder, run_date, "csv").where("asin IS NOT NULL")
+def write_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE, name: str = "Shortlist"
+) -> DataFrame:
+    """Save every offer's report as CSV in a folder of its own, and show the rows as the files hold them."""
+    rows = SourcingRun.standard(spark, data_dir).report
+    folder = output_folder(spark, out_dir, "csv_reports") + "/reports"
+    reports.write_report(rows, folder, name, run_date)
+    return reports.read_report(spark, folder, rows.schema)
 
 
 def export_workbooks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

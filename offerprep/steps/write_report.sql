@@ -1,2 +1,2 @@
--- uses: sourcing_report, report_name
-SELECT * FROM sourcing_report JOIN report_name USING (offer_id)
+-- uses: sourcing_report
+SELECT *, 'Shortlist 01.07.2026' AS dated_name FROM sourcing_report

@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
@@ -34,16 +39,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They go to a new table under the shared root, where they outlive any executor, can be read
     column by column, and have a true size for Spark to plan joins with. That table is removed
-    when the application ends.
+    when the application or the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None, "scratch")
     stored = save_table(rows, folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(folder)
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` made inside, so that a stream piles up none."""
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and aggregate the named metrics over them in the same pass."""
     observation = Observation()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offerprep.storage.folders import glob
+from offerprep.storage.folders import glob, scratch_scope
 
 
 class StreamJob(ABC):
@@ -32,7 +32,12 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for instance with ``processingTime='5 minutes'``."""
-        writer = self.rows.writeStream.foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, f"batch{number}")
+
+        writer = self.rows.writeStream.foreachBatch(handle)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/progress")
 

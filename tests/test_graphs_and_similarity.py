@@ -29,13 +29,19 @@ def test_long_chains_and_stars_are_connected(spark):
     assert rows_of(graph.smallest_connected(edges)) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
 
 
-def test_distances_in_a_ring_with_two_seeds(spark):
-    ring = [(f"n{node:02}", hub) for hub in range(24) for node in (hub, (hub + 1) % 24)]
-    links = spark.createDataFrame([*ring, ("apart", 100), ("also apart", 100)], "node string, hub long")
-    seeds = spark.createDataFrame([("n04",), ("n00",), ("n00",), ("unlinked",)], "node string")
-    nearest = [min((min((node - seed) % 24, (seed - node) % 24), f"n{seed:02}") for seed in (0, 4)) for node in range(24)]
-    expected = [(f"n{node:02}", *found) for node, found in enumerate(nearest)]
-    assert rows_of(graph.nearest_seed(links, seeds)) == [*expected, ("unlinked", 0, "unlinked")]
+@pytest.mark.parametrize(("size", "small_links"), [(24, 5), (24, 1_000), (2_000, 10_000)])
+def test_distances_in_a_ring_with_two_seeds(spark, size, small_links):
+    def from_seed(node: int, seed: int) -> tuple[int, str]:
+        return min((node - seed) % size, (seed - node) % size), f"n{seed:04}"
+
+    ring = [(f"n{node:04}", hub) for hub in range(size) for node in (hub, (hub + 1) % size)]
+    others = [("apart", -1), ("also apart", -1), ("pair", -2), ("partner", -2)]
+    links = spark.createDataFrame(ring + others, "node string, hub long")
+    seeds = spark.createDataFrame([("n0004",), ("n0000",), ("n0000",), ("pair",), ("unlinked",)], "node string")
+    assert rows_of(graph.nearest_seed(links, seeds, small_links)) == [
+        *[(f"n{node:04}", *min(from_seed(node, 0), from_seed(node, 4))) for node in range(size)],
+        ("pair", 0, "pair"), ("partner", 1, "pair"), ("unlinked", 0, "unlinked"),
+    ]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(4, 5)])

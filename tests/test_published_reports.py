@@ -3,34 +3,56 @@ from datetime import date
 
 import pytest
 
-from offerprep.sinks.reports import write_report
+from offerprep.sinks.reports import ReportStore, read_report, write_report
 from tests.tables import rows_of
 
 DAY = date(2026, 7, 1)
 
 
-def publish(spark, folder, offers, rows, file_format):
-    report = spark.createDataFrame(rows, "offer_id long, barcode long, asin string")
-    names = spark.createDataFrame(offers, "offer_id long, report_name string")
-    return write_report(report, names, str(folder), DAY, file_format)
+def report(spark, *rows):
+    return spark.createDataFrame(list(rows), "offer_id long, barcode long, asin string")
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_only_the_offers_run_again_are_replaced(spark, tmp_path, file_format):
-    def files_of_first():
-        return {path: path.stat().st_mtime_ns for path in (tmp_path / "offer_id=1").iterdir()}
+def offers(spark, *rows):
+    return spark.createDataFrame(list(rows), "offer_id long, report_name string")
+
 
-    publish(spark, tmp_path, [(1, "a/b"), (2, "a/b"), (3, None)], [(1, 5, "A"), (2, 5, "A"), (3, 5, "A")], file_format)
-    before = files_of_first()
+def test_only_the_offers_run_again_are_replaced(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    store = ReportStore(spark, str(tmp_path))
+    first = report(spark, (1, 7, "A"), (1, 5, "B"), (1, 5, "A"), (2, 5, "A"), (3, 5, "A"))
+    store.publish(first, offers(spark, (1, "a/b"), (2, "a/b"), (3, None)), DAY)
+    before = files()
     for _ in range(2):
-        stored = publish(spark, tmp_path, [(2, "a/b"), (3, None)], [(2, 6, "B")], file_format)
-        assert rows_of(stored) == [(1, 5, "A", "a/b 01.07.2026"), (2, 6, "B", "a/b 01.07.2026"), (3, None, None, "FINAL")]
-    assert files_of_first() == before
+        store.publish(report(spark, (2, 6, "B")), offers(spark, (2, "a/b"), (3, None)), date(2026, 7, 2))
+        assert rows_of(store.read()) == [(1, 5, "A"), (1, 5, "B"), (1, 7, "A"), (2, 6, "B")]
+    assert before.items() <= files().items()
+    assert rows_of(store.index.read(), "dated_name") == [("FINAL",), ("a/b 01.07.2026",), ("a/b 02.07.2026",)]
+    assert [rows_of(store.read_offer(offer)) for offer in (2, 3)] == [[(2, 6, "B")], []]
+
+
+def test_a_publication_that_stops_midway_changes_nothing(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    store.publish(report(spark, (1, 5, "A")), offers(spark, (1, "x")), DAY)
+    failing = offers(spark, (1, "x")).selectExpr("offer_id", "string(raise_error('stop')) AS report_name")
+    with pytest.raises(Exception, match="stop"):
+        store.publish(report(spark, (1, 6, "B")), failing, DAY)
+    assert rows_of(store.read()) == rows_of(store.read_offer(1)) == [(1, 5, "A")]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_written_report_replaces_only_the_one_of_its_name(spark, tmp_path, file_format):
+    for name, asin in ((None, "A"), ("סחר a/b", "B"), ("סחר a/b", "C")):
+        write_report(report(spark, (1, 5, asin)), str(tmp_path), name, DAY, file_format)
+    stored = read_report(spark, str(tmp_path), report(spark).schema, file_format)
+    assert rows_of(stored) == [(1, 5, "A", "FINAL"), (1, 5, "C", "סחר a/b 01.07.2026")]
 
 
 def test_a_large_offer_is_written_by_several_tasks_in_order(spark, tmp_path):
     rows = [(1, number * 7919 % 500, asin) for number in range(500) for asin in "BA"]
-    publish(spark, tmp_path, [(1, "big")], rows, "csv")
-    parts = sorted((tmp_path / "offer_id=1").glob("part-*"))
-    stored = [(1, int(row["barcode"]), row["asin"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert len(parts) > 1 and stored == sorted(rows)
+    write_report(report(spark, *rows), str(tmp_path), None, DAY)
+    parts = sorted(tmp_path.glob("dated_name=FINAL/offer_id=1/part-*"))
+    stored = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) > 1 and [(1, int(row["barcode"]), row["asin"]) for row in stored] == sorted(rows)
