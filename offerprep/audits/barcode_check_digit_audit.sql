@@ -8,7 +8,8 @@ digits AS (
 ),
 corrections AS (
     SELECT barcode, barcode - barcode % 10
-        + (10 - sum(lpad(barcode::VARCHAR, 14, '0')[place]::INT * if(place % 2 = 1, 3, 1)) % 10)::BIGINT % 10 AS corrected
+        + (10 - sum(lpad(barcode::VARCHAR, 14, '0')[place]::INT * if(place % 2 = 1, 3, 1)) % 10)::BIGINT % 10
+            AS corrected
     FROM digits GROUP BY barcode
 )
 SELECT barcode, if(corrected IS NULL, 'out_of_range', 'check_digit') AS problem, corrected,

@@ -43,7 +43,9 @@ def restriction_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.contains(_phrase("line_words"), "phrase"), "in_description")
         .when(F.levenshtein("brand_key", "restricted_brand", 1) == 1, "near_spelling")
     )
-    matches = skew_join(lines, entries, "clue").select("offer_id", "row_pos", "restricted_brand", reason.alias("reason"))
+    matches = skew_join(lines, entries, "clue").select(
+        "offer_id", "row_pos", "restricted_brand", reason.alias("reason")
+    )
     return matches.where("reason IS NOT NULL").distinct()
 
 

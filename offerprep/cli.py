@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from offerprep.functions.brands import FIRST_TOKEN, HYPHEN
 from offerprep.jobs import all_jobs
 from offerprep.options import MAX_RANK, MIN_STOCK, Options
-from offerprep.plans.intake import report_on_workbook_folder
+from offerprep.plans.intake import load_workbook_folder, report_on_workbooks
 from offerprep.plans.run import SourcingRun
 from offerprep.plans.staged import STAGES, StagedRun, StageError
 from offerprep.session import build_session
@@ -52,9 +52,10 @@ def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
     if "header_aliases" not in inputs:
         inputs = inputs.replacing(header_aliases=alias_table(spark))
-    report = report_on_workbook_folder(inputs, args.inbox, args.out, args.run_date, _options(args))
+    scan = load_workbook_folder(inputs, args.inbox, args.out)
+    report = report_on_workbooks(inputs, scan, args.out, args.run_date, _options(args))
     print(f"{report.count()} rows in {args.out}/workbooks/files")
-    print(f"{spark.read.parquet(f'{args.out}/rejected').count()} files set aside in {args.out}/rejected")
+    print(f"{scan.rejected.count()} files set aside in {args.out}/rejected")
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--same-options", action="store_true", help="ignore the offers' own thresholds and switches")
     report.set_defaults(handler=_report)
 
-    workbooks = commands.add_parser("workbooks", parents=[sourcing], help="make a report workbook for each supplier file")
+    workbooks = commands.add_parser("workbooks", parents=[sourcing], help="make a report for each supplier workbook")
     workbooks.add_argument("inbox", help="folder of .xlsx price lists, or one of them")
     workbooks.set_defaults(handler=_workbooks)
 

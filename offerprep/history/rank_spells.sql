@@ -1,6 +1,7 @@
 -- uses: market_snapshots
 WITH marked AS (
-    SELECT *, sells_well IS DISTINCT FROM lag(sells_well) OVER (PARTITION BY asin ORDER BY exported_at, snapshot_id) AS turns
+    SELECT *, sells_well IS DISTINCT FROM lag(sells_well)
+        OVER (PARTITION BY asin ORDER BY exported_at, snapshot_id) AS turns
     FROM market_snapshots
 ),
 numbered AS (

@@ -16,7 +16,7 @@ _TRAILING_DAYS = (30, 90)
 
 
 def rank_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for how long each listing stayed inside or outside the rank limit, to tell steady sellers from brief ones."""
+    """Show how long each listing stayed inside or outside the rank limit, to tell steady sellers from brief ones."""
     deliveries = clean_market(Inputs(spark, data_dir)["market_history"])
     snapshots = deliveries.select("asin", *SNAPSHOT_ORDER, sells_well().alias("sells_well")).distinct()
     return OrderedGroups(deliveries, ["asin"], SNAPSHOT_ORDER).runs(snapshots, ["sells_well"]).withColumnsRenamed(

@@ -4,9 +4,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerprep.functions.text import blank_null_words, null_if_empty, strip
+from offerprep.functions.text import blank_null_words, null_if_empty, strip, text_array
 from offerprep.learning.models import feature_vector, train
 from offerprep.operators.headers import FIELDS, header_columns, sheet_layouts
+from offerprep.operators.joins import stack
 from offerprep.operators.tuning import computed_once, spread
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import materialize, output_folder
@@ -14,6 +15,7 @@ from offerprep.storage.folders import materialize, output_folder
 ROLES = ("other", *FIELDS)
 
 _COLUMN = ["sheet_id", "column_pos"]
+_FOLDS = 3
 # A column is described by the share of its filled cells that have each of these shapes.
 _SHAPES = {
     "code": r"^[0-9]{8,14}(\.0)?$",
@@ -29,10 +31,9 @@ _SHAPES = {
 
 def column_profiles(grid: DataFrame) -> DataFrame:
     """Figures that describe the cells below each header."""
-    cells = grid.where("row_pos > 1").selectExpr(
-        "sheet_id", "lower(concat_ws('|', cells)) AS row_text", "cells"
-    ).selectExpr("sheet_id", "row_text", "posexplode(cells) AS (index, raw)")
-    cells = cells.withColumn("cell", computed_once(null_if_empty(strip(blank_null_words("raw")))))
+    rows = grid.where("row_pos > 1").withColumn("row_text", F.lower(F.concat_ws("|", "cells")))
+    raw_cells = rows.selectExpr("sheet_id", "row_text", "posexplode(cells) AS (index, raw)")
+    cells = raw_cells.withColumn("cell", computed_once(null_if_empty(strip(blank_null_words("raw")))))
     figures = [
         *[F.avg(F.col("cell").rlike(shape).cast("int")) for shape in _SHAPES.values()],
         F.expr("count(cell) / count(*)"),
@@ -46,21 +47,54 @@ def column_profiles(grid: DataFrame) -> DataFrame:
     )
 
 
-def learn_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict what each column holds from its cells alone, learning from the sheets whose headers are clear."""
-    inputs = Inputs(spark, data_dir)
+def described_columns(inputs: Inputs) -> DataFrame:
+    """Every header cell with its ``known_role`` and the ``features`` of the cells below it.
+
+    The columns of sheets that are not usable are ``held_out``: no model learns from them.
+    """
     role = F.when(F.col("column_name").isin(*FIELDS), F.col("column_name")).otherwise(ROLES[0])
     columns = header_columns(sheet_layouts(inputs["sheet_rows"], inputs["header_aliases"])).select(
-        *_COLUMN, role.alias("known_role"), F.expr("sheet_status != 'ok' AS held_out")
+        *_COLUMN, "column_name", role.alias("known_role"), F.expr("sheet_status != 'ok' AS held_out")
     )
     profiles = column_profiles(spread(inputs["sheet_rows"], "sheet_id", "row_pos"))
     figures = [F.zeroifnull(name) for name in profiles.columns if name not in _COLUMN]
-    roles = F.lit(list(ROLES))
-    rows = materialize(columns.join(profiles, _COLUMN, "left")).withColumns(
-        {"features": feature_vector(*figures), "label": F.array_position(roles, F.col("known_role")) - 1}
-    )
+    return materialize(columns.join(profiles, _COLUMN, "left")).withColumn("features", feature_vector(*figures))
 
+
+def predict_roles(columns: DataFrame, examples: DataFrame, model_path: str) -> DataFrame:
+    """Add to the columns the ``predicted_role`` of a model that learns from the examples."""
+    roles = text_array(ROLES)
+    labelled = examples.where("NOT held_out").withColumn("label", F.array_position(roles, F.col("known_role")) - 1)
     forest = RandomForestClassifier(numTrees=16, maxDepth=7, featureSubsetStrategy="0.5", seed=0)
-    model = train(forest, rows.where("NOT held_out"), _COLUMN, output_folder(spark, out_dir, "column_roles") + "/model")
-    scored = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0))
-    return scored.select(*columns.columns, F.get(roles, F.col("prediction").cast("int")).alias("predicted_role"))
+    model = train(forest, labelled, _COLUMN, model_path)
+    scored = model.transform(columns) if model else columns.withColumn("prediction", F.lit(0))
+    return scored.withColumn("predicted_role", F.get(roles, F.col("prediction").cast("int")))
+
+
+def learn_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict what each column holds from its cells alone, learning from the sheets whose headers are clear."""
+    columns = described_columns(Inputs(spark, data_dir))
+    scored = predict_roles(columns, columns, output_folder(spark, out_dir, "column_roles") + "/model")
+    return scored.select(*_COLUMN, "known_role", "held_out", "predicted_role")
+
+
+def suggest_header_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Propose an alias for each unknown header under which most columns look like one of the five fields.
+
+    A model that has been taught that a header's columns are 'other' would only repeat it. The
+    headers are therefore split into folds, each judged by a model that has not seen it.
+    """
+    columns, folder = described_columns(Inputs(spark, data_dir)), output_folder(spark, out_dir, "header_aliases")
+    fold = F.when(~F.col("column_name").isin(*FIELDS), F.pmod(F.xxhash64("column_name"), _FOLDS))
+    unknown = stack(*[
+        predict_roles(columns.where(fold == number), columns.where(~fold.eqNullSafe(number)), f"{folder}/model{number}")
+        for number in range(_FOLDS)
+    ])
+    votes = [
+        F.struct(F.count_if(F.col("predicted_role") == field).alias("agreeing"), F.lit(field).alias("field_name"))
+        for field in FIELDS
+    ]
+    tallied = unknown.groupBy("column_name").agg(F.count("*").alias("seen"), F.greatest(*votes).alias("best"))
+    return tallied.where("2 * best.agreeing > seen").selectExpr(
+        "column_name AS header_text", "best.field_name", "seen AS column_count", "best.agreeing AS agreeing_columns"
+    )

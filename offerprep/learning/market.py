@@ -60,7 +60,8 @@ def forecast_buy_box(
         """The log ratio to the current price: zero if unknown, and bounded so that a slip cannot sway the fit."""
         return _bounded(F.expr(f"coalesce(ln({price}) - ln(bb_current), 0)"))
 
-    rows = snapshots.withColumns({"features": feature_vector(gap("bb_avg30"), gap("bb_avg90")), "label": gap("next_price")})
+    features = feature_vector(gap("bb_avg30"), gap("bb_avg90"))
+    rows = snapshots.withColumns({"features": features, "label": gap("next_price")})
     path = output_folder(spark, out_dir, "buy_box_forecast") + "/model"
     model = train(LinearRegression(regParam=1e-4), rows.where(F.col("next_at") < cutoff), ["snapshot_id"], path)
 

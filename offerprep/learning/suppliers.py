@@ -10,7 +10,7 @@ from offerprep.functions.text import fold
 from offerprep.learning.models import training_set
 from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.listings import permitted_listings
-from offerprep.operators.sequences import rank_all, top_per_group
+from offerprep.operators.sequences import annotate_all, row_number, top_per_group
 from offerprep.plans.run import SourcingRun
 from offerprep.products.matching import assortments
 from offerprep.storage.folders import materialize, materialize_measured, output_folder, save_table
@@ -42,15 +42,14 @@ def brand_profiles(carried: DataFrame, brands: DataFrame) -> DataFrame:
 def segment_suppliers(profiles: DataFrame, segments: int) -> DataFrame:
     """Each supplier's ``segment`` by k-means. All are used if there are that many distinct profiles."""
     places, measured = materialize_measured(
-        rank_all(profiles.select("brand").distinct(), ["brand"], "place"), brands=F.count("*")
+        annotate_all(profiles.select("brand").distinct(), ["brand"], place=row_number()), brands=F.count("*")
     )
     size = max(1, min(measured["brands"], _MAX_DIMENSIONS))
     entries = skew_join(profiles, places, "brand").groupBy(
         "supplier_id", "barcode_count", F.expr(f"int(place % {size}) AS place")
     ).agg(F.expr("sum(barcodes) / barcode_count AS share"))
-    suppliers = materialize(
-        entries.groupBy("supplier_id", "barcode_count").agg(F.expr("sort_array(collect_list(struct(place, share))) AS mix"))
-    )
+    mix = F.expr("sort_array(collect_list(struct(place, share))) AS mix")
+    suppliers = materialize(entries.groupBy("supplier_id", "barcode_count").agg(mix))
     # JSON is the one way to a sparse vector that stays in the JVM.
     sparse = F.expr(f"named_struct('v', struct(0 AS type, {size} AS size, mix.place AS indices, mix.share AS values))")
     features = F.from_json(F.to_json(sparse), StructType().add("v", VectorUDT()))["v"]

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -175,10 +175,10 @@ class OrderedGroups:
         return sliced.drop("_cuts")
 
 
-def rank_all(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Number all rows from 1 without sorting them in one task. The rows are read several times."""
+def annotate_all(rows: DataFrame, order: list[str], **measures: Measure) -> DataFrame:
+    """Add measures over all rows in one order, without sorting them in one task. They are read several times."""
     together = rows.withColumn("_all", F.lit(True))
-    return OrderedGroups(together, ["_all"], order).annotate(together, **{name: row_number()}).drop("_all")
+    return OrderedGroups(together, ["_all"], order).annotate(together, **measures).drop("_all")
 
 
 def top_per_group(rows: DataFrame, keys: list[str], order: list[ColumnOrName], count: int) -> DataFrame:

@@ -81,17 +81,18 @@ def best_matches(texts: DataFrame, targets: DataFrame, threshold: float) -> Data
     """
     frequencies = targets.select(F.explode("tokens").alias("token")).groupBy("token").count()
     both = stack(texts.selectExpr("id", "tokens"), targets.selectExpr("id AS target", "tokens"))
-    known = skew_join(both.selectExpr("id", "target", "size(tokens) AS size", "explode(tokens) AS token"), frequencies, "token")
-    ordered = materialize(
-        known.groupBy("id", "target", "size").agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
-    )
+    mentions = both.selectExpr("id", "target", "size(tokens) AS size", "explode(tokens) AS token")
+    rarest_first = F.expr("sort_array(collect_list(struct(count, token))).token AS tokens")
+    ordered = materialize(skew_join(mentions, frequencies, "token").groupBy("id", "target", "size").agg(rarest_first))
     tails = (
         ordered.selectExpr("*", "posexplode(tokens) AS (place, token)")
         .withColumn("ceiling", F.expr("(size(tokens) - place) / size"))
         .where(F.col("ceiling") >= threshold)
         .withColumn("tail", F.expr("slice(tokens, place + 1, size)"))
     )
-    entries = tails.where("target IS NOT NULL").selectExpr("token", "tail AS target_tail", "size AS target_size", "target")
+    entries = tails.where("target IS NOT NULL").selectExpr(
+        "token", "tail AS target_tail", "size AS target_size", "target"
+    )
     index = first_per_group(entries, ["token", "target_tail"], ["target_size", "target"])
 
     def scored(probes: DataFrame) -> DataFrame:

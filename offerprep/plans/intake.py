@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.operators.headers import bind_lines, header_columns, rejected_sheets, sheet_layouts
-from offerprep.operators.sequences import rank_all
+from offerprep.operators.sequences import annotate_all, row_number
 from offerprep.operators.tuning import spread
 from offerprep.options import STANDARD, Options
 from offerprep.plans.reports import RUN_DATE
@@ -26,7 +26,7 @@ def load_workbook_folder(inputs: Inputs, inbox: str, folder: str) -> OfferScan:
 
 def as_offers(scan: OfferScan) -> dict[str, DataFrame]:
     """The inputs offer_files and offer_lines, with each accepted workbook as an offer named after its file."""
-    stem = F.regexp_extract("file_name", r"([^/]*)\.[^./]*$", 1)
+    stem = F.regexp_extract("file_name", r"(?i)([^/]*?)(\.xlsx)?\z", 1)
     offers = scan.files.where("file_status = 'ok'").withColumn("report_name", stem)
     return {
         "offer_files": offers.withColumnRenamed("workbook_id", "offer_id"),
@@ -34,11 +34,11 @@ def as_offers(scan: OfferScan) -> dict[str, DataFrame]:
     }
 
 
-def report_on_workbook_folder(
-    inputs: Inputs, inbox: str, folder: str, run_date: date, options: Options = STANDARD
+def report_on_workbooks(
+    inputs: Inputs, scan: OfferScan, folder: str, run_date: date, options: Options = STANDARD
 ) -> DataFrame:
-    """Deliver a dated report workbook for each usable workbook of the inbox, and return their rows."""
-    run = SourcingRun(inputs.replacing(**as_offers(load_workbook_folder(inputs, inbox, folder))), options)
+    """Deliver a dated report workbook for each usable workbook of a scan, and return their rows."""
+    run = SourcingRun(inputs.replacing(**as_offers(scan)), options)
     report = save_table(run.report, f"{folder}/report")
     deliver_workbooks(export_workbooks(report, run.inputs["offer_files"], run_date), f"{folder}/workbooks")
     return report
@@ -50,7 +50,9 @@ def workbook_sourcing_report(
     """From file to file: restore the archived workbooks and deliver a report workbook for each."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "workbook_reports")
     restore_workbooks(inputs["offer_workbooks"], f"{folder}/inbox")
-    return report_on_workbook_folder(inputs, f"{folder}/inbox", folder, run_date).selectExpr(
+    lines, files = load_workbook_folder(inputs, f"{folder}/inbox", folder)
+    as_sent = files.drop("file_name").join(inputs["offer_workbooks"].select("workbook_id", "file_name"), "workbook_id")
+    return report_on_workbooks(inputs, OfferScan(lines, as_sent), folder, run_date).selectExpr(
         "offer_id AS workbook_id", "row_pos", "barcode", "asin", "description", "qnty", "price",
         "fba_fee", "bb", "brand", "extras",
     )
@@ -96,7 +98,7 @@ def unknown_header_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(status = 'ok' AND NOT has_stock) AS stockless_sheets"),
     )
     keyed = materialize(counts.selectExpr("*", "struct(-blocked_sheets, -sheet_count) AS urgency"))
-    return rank_all(keyed, ["urgency", "column_name"], "priority").drop("urgency")
+    return annotate_all(keyed, ["urgency", "column_name"], priority=row_number()).drop("urgency")
 
 
 def _layouts(inputs: Inputs) -> DataFrame:

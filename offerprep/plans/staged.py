@@ -73,8 +73,8 @@ class StagedRun:
     def summary(self) -> DataFrame:
         """For every offer, how many rows each stage saved."""
         self._require("report")
-        found = stack(self.saved("listings"), self.saved("barcode_worklist/table").withColumn("origin", F.lit("missing")))
-        per_barcode = found.groupBy("barcode").agg(
+        missing = self.saved("barcode_worklist/table").withColumn("origin", F.lit("missing"))
+        per_barcode = stack(self.saved("listings"), missing).groupBy("barcode").agg(
             F.expr("count_if(origin = 'missing') AS missing_barcodes"),
             F.expr("count(asin) AS listing_count"),
             F.expr("count_if(origin = 'lookup') AS recovered_count"),

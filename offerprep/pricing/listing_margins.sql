@@ -5,7 +5,8 @@ WITH proceeds AS (
 ),
 rated AS (
     SELECT offer_id, arg_max(usd_per_unit, rate_date) AS rate
-    FROM offer_files o JOIN exchange_rates r ON r.currency = o.currency AND rate_date <= (sent_at AT TIME ZONE 'UTC')::DATE
+    FROM offer_files o
+    JOIN exchange_rates r ON r.currency = o.currency AND rate_date <= (sent_at AT TIME ZONE 'UTC')::DATE
     GROUP BY offer_id
 )
 SELECT offer_id, row_pos, asin, barcode, net_usd, round(price::DECIMAL(30, 4) * rate, 4)::DECIMAL(38, 4) AS price_usd,

@@ -10,6 +10,12 @@ from offerprep.plans.run import SourcingRun
 from offerprep.pricing.rates import DOLLARS, in_dollars, with_rate_on
 
 
+def listing_proceeds(run: SourcingRun) -> DataFrame:
+    """Each barcode's sellable listings with ``net_usd``: selling price less fee, on the worst market row."""
+    net = run.sellable_market.groupBy("asin").agg(F.expr(f"CAST(min(bb - fba_fee) AS {DOLLARS}) AS net_usd"))
+    return skew_join(run.listing_index.select("barcode", "asin"), net, "asin")
+
+
 def listing_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the dollar profit per unit of every shortlisted listing that has a price.
 
@@ -17,14 +23,12 @@ def listing_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     null. Of a listing's several market rows the least favourable counts.
     """
     run = SourcingRun.standard(spark, data_dir)
-    net = F.min(F.col("bb") - F.col("fba_fee")).cast(DOLLARS).alias("net_usd")
-    proceeds = skew_join(run.listing_index.select("barcode", "asin"), run.sellable_market.groupBy("asin").agg(net), "asin")
     rates = with_rate_on(run.inputs["offer_files"], utc_day("sent_at"), run.inputs["exchange_rates"])
     priced = skew_join(run.prepared.where("price > 0"), rates.select("offer_id", "usd_per_unit"), "offer_id")
 
     price = in_dollars("price")
     margin = (F.col("net_usd") - price).cast(DOLLARS)
-    return skew_join(priced, proceeds, "barcode").select(
+    return skew_join(priced, listing_proceeds(run), "barcode").select(
         "offer_id", "row_pos", "asin", "barcode", "net_usd", price.alias("price_usd"), margin.alias("margin_usd"),
         F.try_divide(margin.cast("double"), price.cast("double")).alias("roi"),
     )

@@ -41,8 +41,8 @@ def cheapest_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each product the supplier with the lowest latest price in dollars, and the runner-up."""
     prices = materialize(latest_dollar_prices(SourcingRun.standard(spark, data_dir)))
     best_two = top_per_group(prices, ["barcode"], ["price_usd", "supplier_id"], 2).groupBy("barcode").agg(
-        *[F.expr(f"max({name}) FILTER (WHERE place = 1) AS {name}") for name in ("supplier_id", "offer_id", "price_usd")],
-        *[F.expr(f"max({name}) FILTER (WHERE place = 2) AS next_{name}") for name in ("supplier_id", "price_usd")],
+        *[F.expr(f"min_by({name}, place) AS {name}") for name in ("supplier_id", "offer_id", "price_usd")],
+        *[F.expr(f"min({name}) FILTER (WHERE place = 2) AS next_{name}") for name in ("supplier_id", "price_usd")],
     )
     return best_two.join(prices.groupBy("barcode").agg(F.expr("count(*) AS supplier_count")), "barcode")
 

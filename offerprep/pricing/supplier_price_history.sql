@@ -1,6 +1,7 @@
 -- uses: offer_quotes
 WITH marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER sent OR currency IS DISTINCT FROM lag(currency) OVER sent AS changed
+    SELECT *, price IS DISTINCT FROM lag(price) OVER sent
+        OR currency IS DISTINCT FROM lag(currency) OVER sent AS changed
     FROM offer_quotes WINDOW sent AS (PARTITION BY supplier_id, barcode ORDER BY sent_at, offer_id)
 ),
 numbered AS (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerprep.functions.cells import MONEY, clean_asin, parse_decimal, parse_double
 from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, as_text, blank_null_words, column, fold
 from offerprep.operators.joins import skew_join
-from offerprep.operators.sequences import rank_all
+from offerprep.operators.sequences import annotate_all, row_number
 from offerprep.sources.inputs import InputError
 from offerprep.sources.workbooks import decode_workbooks, workbook_files
 from offerprep.sources.xlsx import MAX_COLUMNS
@@ -119,7 +119,8 @@ def scan_table(
         return cells.select(*filed, *typed)
     if "catalog_row" in cells.columns:
         return cells.select(*filed, *typed).withColumn("catalog_row", F.col("catalog_row").cast("long"))
-    return rank_all(materialize(cells), ["_path", "_row"], "catalog_row").select("catalog_row", *filed, *typed)
+    numbered = annotate_all(materialize(cells), ["_path", "_row"], catalog_row=row_number())
+    return numbered.select("catalog_row", *filed, *typed)
 
 
 def _place_among_names(name: Column) -> Column:

@@ -44,7 +44,8 @@ def find_missing_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the listings that the lookup finds for each offer's missing barcodes."""
     run = SourcingRun.standard(spark, data_dir)
-    return listings.recover_listings(listings.find_missing_barcodes(run.offered_barcodes, run.catalog), run.lookup_pairs)
+    missing = listings.find_missing_barcodes(run.offered_barcodes, run.catalog)
+    return listings.recover_listings(missing, run.lookup_pairs)
 
 
 def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offerprep.storage.folders import glob, scratch_scope
+from offerprep.storage.folders import scratch_scope
 
 
 class StreamJob(ABC):
@@ -45,16 +45,3 @@ class StreamJob(ABC):
         """Work through all that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
-
-
-def replay(table: DataFrame, order: list[str], folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to run a streaming job over its history.
-
-    The table is copied to the folder once, in files that each cover a range of the order columns.
-    Files of the same schema that are added there later continue the stream.
-    """
-    spark = table.sparkSession
-    files_per_batch = max(2, table.rdd.getNumPartitions())
-    if not glob(spark, f"{folder}/_SUCCESS"):
-        table.repartitionByRange(batches * files_per_batch, *order).write.mode("overwrite").parquet(folder)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

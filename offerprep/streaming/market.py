@@ -11,7 +11,8 @@ from offerprep.operators.market import clean_market, newest_snapshots
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import output_folder
 from offerprep.storage.tables import KeyedTable
-from offerprep.streaming.base import StreamJob, replay
+from offerprep.streaming.base import StreamJob
+from offerprep.streaming.feeds import replay
 
 
 class UpsertStream(StreamJob):
@@ -57,15 +58,10 @@ def price_swing_stream(exports: DataFrame, folder: str, low_to_high: Decimal = D
 def stream_market_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of each listing's newest market data current from the stream of exports."""
     folder = output_folder(spark, out_dir, "latest_market_stream")
-    return latest_market_stream(_replayed_exports(spark, data_dir, folder), folder).catch_up()
+    return latest_market_stream(replay(Inputs(spark, data_dir), "market_history", folder), folder).catch_up()
 
 
 def stream_price_swings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the stream of exports for listings whose selling price swings by a fifth within a week."""
     folder = output_folder(spark, out_dir, "price_swing_stream")
-    return price_swing_stream(_replayed_exports(spark, data_dir, folder), folder).catch_up()
-
-
-def _replayed_exports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    history = Inputs(spark, data_dir)["market_history"]
-    return replay(history, ["loaded_at", "snapshot_id"], f"{folder}/arriving_exports")
+    return price_swing_stream(replay(Inputs(spark, data_dir), "market_history", folder), folder).catch_up()

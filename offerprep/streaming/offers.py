@@ -15,7 +15,8 @@ from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import materialize, output_folder
 from offerprep.storage.tables import AppendTable, KeyedTable
-from offerprep.streaming.base import StreamJob, replay
+from offerprep.streaming.base import StreamJob
+from offerprep.streaming.feeds import replay
 
 
 class ReportStream(StreamJob):
@@ -119,7 +120,7 @@ class LookupAnswerStream(StreamJob):
 def stream_sourcing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the report current while offer lines arrive, even when an offer comes in pieces."""
     folder = output_folder(spark, out_dir, "report_stream")
-    run = SourcingRun(_with_replayed_lines(Inputs(spark, data_dir), folder), STANDARD)
+    run = _replayed_run(Inputs(spark, data_dir), folder, "offer_lines")
     return ReportStream(run, folder).catch_up().select(
         "offer_id", "row_pos", "barcode", "asin", "description", "qnty", "price", "fba_fee", "bb", "brand", "lot"
     )
@@ -128,18 +129,16 @@ def stream_sourcing_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_barcode_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Request each unknown barcode once, as soon as the first usable line with it arrives."""
     folder = output_folder(spark, out_dir, "worklist_stream")
-    run = SourcingRun(_with_replayed_lines(Inputs(spark, data_dir), folder), STANDARD)
+    run = _replayed_run(Inputs(spark, data_dir), folder, "offer_lines")
     return BarcodeWorklistStream(run, folder).catch_up()
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match unknown barcodes on arriving lines with the lookup exports made around the same time."""
     folder = output_folder(spark, out_dir, "answer_stream")
-    inputs = _with_replayed_lines(Inputs(spark, data_dir), folder)
-    lookup = replay(inputs["lookup_listings"], ["exported_at", "asin"], f"{folder}/arriving_lookups")
-    return LookupAnswerStream(SourcingRun(inputs.replacing(lookup_listings=lookup)), folder).catch_up()
+    run = _replayed_run(Inputs(spark, data_dir), folder, "offer_lines", "lookup_listings")
+    return LookupAnswerStream(run, folder).catch_up()
 
 
-def _with_replayed_lines(inputs: Inputs, folder: str) -> Inputs:
-    lines = replay(inputs["offer_lines"], ["loaded_at", "offer_id", "row_pos"], f"{folder}/arriving_lines")
-    return inputs.replacing(offer_lines=lines)
+def _replayed_run(inputs: Inputs, folder: str, *streamed: str) -> SourcingRun:
+    return SourcingRun(inputs.replacing(**{name: replay(inputs, name, folder) for name in streamed}), STANDARD)

@@ -55,7 +55,9 @@ class WorkbookIntake(StreamJob):
         return self.read().where("file_status != 'ok'").select("workbook_id", "file_name", "file_status", "reason")
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_workbook_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Restore the archived workbooks to an inbox, load each exactly once, and return the ledger."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "workbook_intake")
     files = restore_workbooks(inputs["offer_workbooks"], f"{folder}/inbox")

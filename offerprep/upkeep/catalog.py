@@ -16,9 +16,8 @@ from offerprep.storage.tables import KeyedTable
 _PAIR = ["barcode", "asin"]
 
 
-def record_offered_pairs(table: KeyedTable, listings: DataFrame) -> None:
-    """Add the listings' new pairs to the table, and move ``last_offered_at`` up to their latest ``sent_at``."""
-    offered = listings.groupBy(*_PAIR).agg(F.expr("max(sent_at) AS offered_at"))
+def record_offered_pairs(table: KeyedTable, offered: DataFrame) -> None:
+    """Add the offered pairs that are new, and move each one's ``last_offered_at`` up to its ``offered_at``."""
     changed = offered.join(table.read(), _PAIR, "left").where("last_offered_at IS NULL OR last_offered_at < offered_at")
     table.merge(
         changed.selectExpr(
@@ -28,7 +27,7 @@ def record_offered_pairs(table: KeyedTable, listings: DataFrame) -> None:
 
 
 def merge_recovered_into_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add recovered pairs to a stored catalog, so they need no second lookup, and note when each pair was last offered."""
+    """Add recovered pairs to a stored catalog, to spare a second lookup, and note when each was last offered."""
     run = SourcingRun.standard(spark, data_dir)
     table = KeyedTable(spark, output_folder(spark, out_dir, "catalog_pairs") + "/pairs", _PAIR)
     if not table.exists():
@@ -36,8 +35,9 @@ def merge_recovered_into_catalog(spark: SparkSession, data_dir: str, out_dir: st
         table.replace(
             pairs.selectExpr(*_PAIR, "sku", "prohibited", "'catalog' AS origin", "timestamp(NULL) AS last_offered_at")
         )
-    sent = run.inputs["offer_files"].select("offer_id", "sent_at")
-    record_offered_pairs(table, skew_join(run.listings, sent, "offer_id"))
+    sent = skew_join(run.kept_lines, run.inputs["offer_files"].select("offer_id", "sent_at"), "offer_id")
+    last_sent = sent.groupBy("barcode").agg(F.expr("max(sent_at) AS offered_at"))
+    record_offered_pairs(table, skew_join(run.listing_index.select(*_PAIR), last_sent, "barcode"))
     return table.read()
 
 

@@ -51,10 +51,9 @@ class StoredShortlist:
             .join(after, "asin", "left")
             .where("old_bb IS DISTINCT FROM new_bb OR old_fba_fee IS DISTINCT FROM new_fba_fee")
         )
-        changes = skew_join(self.spark.read.parquet(f"{self.folder}/listings"), changed, "asin").selectExpr(
-            *_LISTING,
-            "CASE WHEN old_bb IS NULL THEN 'entered' WHEN new_bb IS NULL THEN 'left' ELSE 'repriced' END AS change_kind",
-            "old_bb", "new_bb", "old_fba_fee", "new_fba_fee",
+        kind = F.when(F.isnull("old_bb"), "entered").when(F.isnull("new_bb"), "left").otherwise("repriced")
+        changes = skew_join(self.spark.read.parquet(f"{self.folder}/listings"), changed, "asin").select(
+            *_LISTING, kind.alias("change_kind"), "old_bb", "new_bb", "old_fba_fee", "new_fba_fee"
         )
         changes = save_table(changes, f"{self.folder}/changes")
 

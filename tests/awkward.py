@@ -14,12 +14,14 @@ _PRICES = [
     None, "", "0", "-3,5", "12,50", "12.5", "12.50005", "9", "9", "11", "14,20", "150", "2", ".5", "1e1", "0.00001",
     f"{RLM}11,90{NBSP}₪", "12 ₪", "€5", "1,234.50", " 7.5\t", HUGE, "1e14", "on request",
 ]
-_STOCK = [None, "", "-1", "-1.0", "-5", "0", "10+", "15", "15", "19.9996", "20", "24.5", "50+", "+50", "107 + ", "many+"]
-_BRANDS = [None, "", " ", "Alba", " CORVO ", "corvo", "Corv", "Duna", "Blue", "Élan", "elan", "Viktor & Ro", "x"]
+_STOCK = [
+    None, "", "-1", "-1.0", "-5", "0", "10+", "15", "15", "19.9996", "20", "24.5", "50+", "+50", "107 + ", "many+"
+]
+_BRANDS = [None, "", " ", "Alba", " CORVO ", "corvo", "Corv", "Duna", "Blue", "Élan", "elan", "Vela & Ro", "x"]
 _DESCRIPTIONS = [
     None, "", NBSP, "-", "Alba Rose 50ml", "alba rose 50ML ", "Corvo Oud 7,5 ml", f"Duna{NBSP}Sol 30{NBSP}ml",
-    "Dunna Sol", "Viktor & Ro - Fig - 1.2.3 ml 50 ml", 'בושם - 50 מ"ל - Corvo', f"{RLM}בושם - Duna", "ÉLAN Noir\n100 ml",
-    "Gift set by viktor/ro", "Blue Alba EDP 100 ml", "very " * 1500 + "corvo 75ml",
+    "Dunna Sol", "Vela & Ro - Fig - 1.2.3 ml 50 ml", 'בושם - 50 מ"ל - Corvo', f"{RLM}בושם - Duna", "ÉLAN Noir\n100 ml",
+    "Gift set by vela/ro", "Blue Alba EDP 100 ml", "very " * 1500 + "corvo 75ml",
 ]
 _NOTES = [None, None, "", " ", 'say "hi",\r\nthen <go> & stop', "מבצע"]
 _RANKS = [None, float("nan"), 250_000.0, 249_999.5, 400_000.0, 70_000.0, 70_000.0, *[100.0] * 8]
@@ -57,7 +59,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         (
             offer, skewed(9), pick([None, "Same", "Same", "a/b: ..", "סחר", "long " * 80]), instant(), instant(),
             pick(["USD", "USD", "EUR", "EUR", "ILS", "eur", None]), rng.random() < 0.7, rng.random() < 0.4,
-            pick([None, "hyphen", "first_token", "other"]), pick([None, [], [None], ["DUNA", None], [" corvo", "Blue"]]),
+            pick([None, "hyphen", "first_token", "other"]), pick(
+                [None, [], [None], ["DUNA", None], [" corvo", "Blue"]]
+            ),
             pick([None, True, False]), pick([None, True, False]), pick([None, 0, 50]), pick([None, 80_000, 500_000]),
         )
         for offer in range(48)
@@ -103,7 +107,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             ("item", "description"), ("menge", "qnty"),
         ],
         catalog_listings=catalog,
-        restricted_brands=[(brand,) for brand in (None, "", " ", "&", "corvo", "corvo", "duna", "Blue", "élan ", "viktor & ro")],
+        restricted_brands=[
+            (brand,) for brand in (None, "", " ", "&", "corvo", "corvo", "duna", "Blue", "élan ", "vela & ro")
+        ],
         lookup_listings=lookup + lookup[:15],
         market_listings=current + current[:20],
         market_history=history + history[:300],

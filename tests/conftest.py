@@ -11,7 +11,9 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
-settings.register_profile("spark", max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

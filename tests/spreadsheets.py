@@ -43,9 +43,8 @@ def open_workbook(content: bytes, number=Decimal) -> dict[int, dict[int, object]
     def text(element, tag: str) -> str:
         return "".join(node.data for holder in element.getElementsByTagName(tag) for node in holder.childNodes)
 
-    targets = {
-        link.getAttribute("Id"): link.getAttribute("Target") for link in find("xl/_rels/workbook.xml.rels", "Relationship")
-    }
+    links = find("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     strings = [text(item, "t") for item in find("xl/sharedStrings.xml", "si")]
     readers = {
         "s": lambda cell: strings[int(text(cell, "v"))],

@@ -56,7 +56,7 @@ EXAMPLES = {
         "No 5 EDP 7,5 ML": Decimal("7.5"), 'בושם 100 מ"ל': 100, "3x10ml 50ml": 10, "1.2.3ml 50ml": None, "5 oz": None,
     },
     brands.starts_with_hebrew: {" א": True, "ת": True, chr(0x5EB): False, f"{RLM}א": False, "50 א": False, "": False},
-    brands.brand_from_first_token: {" Viktor & Ro x": "viktor", f"ÉLAN{NBSP}Noir": "élan", " ": None, None: None},
+    brands.brand_from_first_token: {" Vela & Ro x": "vela", f"ÉLAN{NBSP}Noir": "élan", " ": None, None: None},
     brands.brand_from_hyphen: {
         "Alba Rose - EDP - 50": "alba rose", "בושם - 50 - Alba Rose": "alba rose", "Jean-Luc - x": "jean",
         "No Hyphen": "no hyphen", " - x": None,

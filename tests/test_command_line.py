@@ -18,7 +18,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_report_with_default_options(spark, example_dir, tmp_path):
     inputs = ["--data", example_dir, "--market", f"{example_dir}/market_listings.parquet"]
-    assert main(["report", *inputs, "--out", str(tmp_path), "--min-stock", "15", "--max-rank", "600", "--skip-lookup"]) == 0
+    assert main(
+        ["report", *inputs, "--out", str(tmp_path), "--min-stock", "15", "--max-rank", "600", "--skip-lookup"]
+    ) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "asin", "qnty") == [("B03", "30"), ("B04", "100")]
 
 
@@ -34,12 +36,18 @@ def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path):
         "lookup": example.TABLES["lookup_listings"],
         "market": example.TABLES["market_listings"],
     }
-    inputs = [f"--{kind}={save(kind, [field.header for field in FILE_KINDS[kind]], rows)}" for kind, rows in exports.items()]
-    options = ["--format=xlsx", "--drop-restricted", "--allow-brand=Duna", "--run-date=2026-03-09", f"--out={tmp_path}/out"]
+    inputs = [
+        f"--{kind}={save(kind, [field.header for field in FILE_KINDS[kind]], rows)}" for kind, rows in exports.items()
+    ]
+    options = [
+        "--format=xlsx", "--drop-restricted", "--allow-brand=Duna", "--run-date=2026-03-09", f"--out={tmp_path}/out"
+    ]
     assert main(["workbooks", save("Angebot", example.HEADERS, example.LINES), *inputs, *options]) == 0
 
     [report] = tmp_path.glob("out/workbooks/files/*/Angebot 09.03.2026.xlsx")
-    assert sorted((row[1], row[0], row[2]) for row in records(report.read_bytes())[1]) == [row[:3] for row in example.REPORT]
+    assert sorted(
+        (row[1], row[0], row[2]) for row in records(report.read_bytes())[1]
+    ) == [row[:3] for row in example.REPORT]
 
 
 def test_a_stage_out_of_turn_or_without_inputs_fails_plainly(example_dir, tmp_path, capsys):

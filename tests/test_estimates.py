@@ -18,7 +18,9 @@ def tuples(query, data_dir):
 def wide_dir(tmp_path_factory):
     """One offer with more distinct barcodes and prices than a sketch can hold exactly."""
     lines = [(1, row, str(10**12 + row), "Alba", f"{row * 7919 % 60_000}.25") for row in range(60_000)]
-    return write_tables(tmp_path_factory.mktemp("wide"), offer_files=[{"offer_id": 1, "currency": "USD"}], offer_lines=lines)
+    return write_tables(
+        tmp_path_factory.mktemp("wide"), offer_files=[{"offer_id": 1, "currency": "USD"}], offer_lines=lines
+    )
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "wide_dir"])
@@ -75,7 +77,9 @@ def solve_directly(observations: list[tuple]) -> dict[int, tuple[int, float]]:
 
 
 def test_price_levels_are_within_one_percent_of_the_optimum(spark, data_dir):
-    prices = tuples(f"SELECT supplier_id, barcode, ln(price_usd) FROM ({sql_for('dollar_prices')}) WHERE price_usd > 0", data_dir)
+    prices = tuples(
+        f"SELECT supplier_id, barcode, ln(price_usd) FROM ({sql_for('dollar_prices')}) WHERE price_usd > 0", data_dir
+    )
     assert rows_of(supplier_price_levels(spark, data_dir)) == [
         (supplier, count, pytest.approx(np.exp(effect), rel=0.01))
         for supplier, (count, effect) in solve_directly(prices).items()

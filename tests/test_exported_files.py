@@ -52,7 +52,9 @@ def test_a_missing_header_names_file_and_column(spark, tmp_path, file_format, ex
     export("bad", ["ASIN", "Product Codes: EAN"], ["B1", "1"])
     with pytest.raises(InputError, match=rf"bad\.{file_format} lacks 'Product Codes: UPC'"):
         scan_table(spark, str(tmp_path), "lookup", file_format)
-    assert rows_of(scan_table(spark, str(tmp_path / f"good.{file_format}"), "lookup", file_format)) == [("B1", "1,2", None)]
+    assert rows_of(
+        scan_table(spark, str(tmp_path / f"good.{file_format}"), "lookup", file_format)
+    ) == [("B1", "1,2", None)]
 
 
 def test_a_catalog_keeps_its_order_and_further_columns(spark, tmp_path, file_format, export):
@@ -65,7 +67,9 @@ def test_a_catalog_keeps_its_order_and_further_columns(spark, tmp_path, file_for
     )
     catalog = clean_catalog(scan_table(spark, str(tmp_path), "catalog", file_format))
     assert catalog.columns == ["catalog_row", "barcode", "asin", "sku", "prohibited", "vol. ml"]
-    assert rows_of(catalog) == [(1, 2, "B2", "first", 1, "50"), (2, 1, "B1", None, None, None), (3, 3, "B3", "third", 1, None)]
+    assert rows_of(catalog) == [
+        (1, 2, "B2", "first", 1, "50"), (2, 1, "B1", None, None, None), (3, 3, "B3", "third", 1, None)
+    ]
 
 
 def test_restrictions_are_read_exactly_as_stored(spark, tmp_path, file_format, export):

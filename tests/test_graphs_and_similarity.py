@@ -18,7 +18,9 @@ def jaccard(one: set, other: set) -> float:
 
 
 def skewed_sets(rng: random.Random, count: int, largest: int) -> list[set[int]]:
-    return [set(rng.choices(range(40), [1 / (n + 1) for n in range(40)], k=rng.randint(1, largest))) for _ in range(count)]
+    return [
+        set(rng.choices(range(40), [1 / (n + 1) for n in range(40)], k=rng.randint(1, largest))) for _ in range(count)
+    ]
 
 
 def test_long_chains_and_stars_are_connected(spark):
@@ -59,13 +61,17 @@ def test_all_similar_sets_are_found(spark, threshold):
 
 def assert_best(found: dict, texts: dict, targets: dict) -> None:
     best = {key: max(jaccard(tokens, target) for target in targets.values()) for key, tokens in texts.items()}
-    assert found and {key: match[1] for key, match in found.items()} == {key: top for key, top in best.items() if top >= 0.5}
+    assert found and {key: match[1] for key, match in found.items()} == {
+        key: top for key, top in best.items() if top >= 0.5
+    }
     assert all(jaccard(texts[key], targets[target]) == similarity for key, (target, similarity) in found.items())
 
 
 def test_best_matches_among_few_common_tokens(spark):
     rng = random.Random(2)
-    texts, targets = (dict(enumerate({str(n) for n in tokens} for tokens in skewed_sets(rng, 300, 12))) for _ in range(2))
+    texts, targets = (
+        dict(enumerate({str(n) for n in tokens} for tokens in skewed_sets(rng, 300, 12))) for _ in range(2)
+    )
     frames = [
         spark.createDataFrame([(key, list(tokens)) for key, tokens in side.items()], "id long, tokens array<string>")
         for side in (texts, targets)
@@ -77,8 +83,10 @@ def test_uncoded_lines_get_their_best_catalog_row(spark, data_dir):
     def tokens(text):
         return set(regex.findall(r"\p{L}+|[0-9]+", (text or "").lower()))
 
-    uncoded = f"FROM offer_lines SEMI JOIN (FROM ({sql_for('parse_offer_lines')}) WHERE barcode IS NULL) USING (offer_id, row_pos)"
-    texts = {(row["offer_id"], row["row_pos"]): tokens(row["description"]) for row in run_sql(uncoded, data_dir).to_pylist()}
+    uncoded = f"FROM offer_lines ANTI JOIN ({sql_for('filter_valid_barcodes')}) USING (offer_id, row_pos)"
+    texts = {
+        (row["offer_id"], row["row_pos"]): tokens(row["description"]) for row in run_sql(uncoded, data_dir).to_pylist()
+    }
     catalog = run_sql(sql_for("load_catalog"), data_dir).to_pylist()
     targets = {(row["catalog_row"], row["barcode"]): tokens(row["sku"]) for row in catalog if row["barcode"]}
     assert_best({row[:2]: (row[2:4], row[4]) for row in rows_of(match_uncoded_lines(spark, data_dir))}, texts, targets)

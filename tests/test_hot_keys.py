@@ -53,7 +53,8 @@ def test_runs_continue_across_slices(events):
 
 def test_no_task_ranks_most_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ranked = sequences.rank_all(spark.range(100_000).selectExpr("99999 - id AS value"), ["value"], "place")
+    values = spark.range(100_000).selectExpr("99999 - id AS value")
+    ranked = sequences.annotate_all(values, ["value"], place=sequences.row_number())
     per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("bool_and(place = value + 1)")).collect()
     assert all(is_right and rows < 33_000 for _, rows, is_right in per_task)
 

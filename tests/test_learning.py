@@ -11,7 +11,7 @@ from offerprep import SourcingRun
 from offerprep.definitions import sql_for, with_constants
 from offerprep.learning import suppliers
 from offerprep.learning.brands import learn_line_brands
-from offerprep.learning.columns import ROLES, learn_column_roles
+from offerprep.learning.columns import ROLES, learn_column_roles, suggest_header_aliases
 from offerprep.learning.market import HISTORY_KNOWN_UNTIL, forecast_buy_box, learn_missing_fees, predict_rank_dropout
 from offerprep.products.matching import assortments
 from tests.comparison import assert_matches_sql, run_sql
@@ -38,8 +38,21 @@ def test_every_column_gets_a_role(spark, awkward_dir):
     assert_matches_sql(result.where(result.predicted_role.isin(*ROLES)).drop("predicted_role"), expected, awkward_dir)
 
 
+def test_aliases_taken_from_the_table_are_suggested_again(spark, sample_dir, tmp_path):
+    sheets = read_table(sample_dir, "sheet_rows")
+    aliases = {row["header_text"]: row["field_name"] for row in read_table(sample_dir, "header_aliases")}
+    headers = {cell.lower().strip() for row in sheets if row["row_pos"] == 1 for cell in row["cells"] if cell}
+    hidden = {header: aliases.pop(header) for header in sorted(headers & set(aliases))[::5]}
+    data_dir = write_tables(tmp_path, sheet_rows=sheets, header_aliases=list(aliases.items()))
+    suggested = dict(rows_of(suggest_header_aliases(spark, data_dir), "header_text", "field_name"))
+    assert len(hidden) >= 5 and fmean(suggested.get(header) == field for header, field in hidden.items()) >= 0.8
+    assert "lot" in headers and "lot" not in suggested
+
+
 def test_learned_brands_beat_the_first_word(spark, sample_dir):
-    labels = {row["brand"].lower().strip() for row in read_table(sample_dir, "catalog_listings") if row["brand"] and row["sku"]}
+    labels = {row["brand"].lower().strip() for row in read_table(
+        sample_dir, "catalog_listings"
+    ) if row["brand"] and row["sku"]}
     first_words = run_sql(sql_for("brand_from_first_token"), sample_dir).to_pylist()
     first_word = {(row["offer_id"], row["row_pos"]): row["brand"] for row in first_words}
     judged = [row for row in learn_line_brands(spark, sample_dir).collect() if row.supplied_brand in labels]
@@ -48,10 +61,16 @@ def test_learned_brands_beat_the_first_word(spark, sample_dir):
 
 
 def test_every_described_line_gets_a_row_and_case_does_not_matter(spark, tmp_path):
-    catalog = [{"catalog_row": 1, "sku": "ALBA ROSE 50ML", "brand": " Alba"}, {"catalog_row": 2, "sku": "X", "brand": " "}]
+    catalog = [
+        {"catalog_row": 1, "sku": "ALBA ROSE 50ML", "brand": " Alba"}, {"catalog_row": 2, "sku": "X", "brand": " "}
+    ]
     descriptions = ["alba noir", "ALBA NOIR", "Albba Rose", "x", " ", None]
-    lines = [(1, place, None, text, None, None, "Corvo ") for place, text in enumerate(descriptions)] + [(2, 0, None, "Alba")]
-    data_dir = write_tables(tmp_path, offer_files=[{"offer_id": 1, "has_brand": True}], offer_lines=lines, catalog_listings=catalog)
+    lines = [
+        (1, place, None, text, None, None, "Corvo ") for place, text in enumerate(descriptions)
+    ] + [(2, 0, None, "Alba")]
+    data_dir = write_tables(
+        tmp_path, offer_files=[{"offer_id": 1, "has_brand": True}], offer_lines=lines, catalog_listings=catalog
+    )
     assert rows_of(learn_line_brands(spark, data_dir)) == [
         (1, 0, "corvo", "alba"), (1, 1, "corvo", "alba"), (1, 2, "corvo", "alba"), (1, 3, "corvo", None),
     ]
@@ -105,7 +124,9 @@ def test_every_later_good_seller_gets_a_risk(spark, awkward_dir):
 @pytest.mark.parametrize("job", [forecast_buy_box, predict_rank_dropout])
 def test_later_snapshots_change_no_prediction(spark, sample_dir, tmp_path, job):
     history = read_table(sample_dir, "market_history")
-    shorter = write_tables(tmp_path, market_history=[row for row in history if (row["exported_at"] - HISTORY_KNOWN_UNTIL).days < 9])
+    shorter = write_tables(
+        tmp_path, market_history=[row for row in history if (row["exported_at"] - HISTORY_KNOWN_UNTIL).days < 9]
+    )
     early, full = ({row[0]: row[-1] for row in job(spark, tables).collect()} for tables in (shorter, sample_dir))
     assert early and early == pytest.approx({snapshot: full[snapshot] for snapshot in early})
 
@@ -131,7 +152,9 @@ def brand_counts(data_dir):
         WITH named AS (SELECT *, lower(trim(brand, $WHITE_SPACE)) AS label FROM ({sql_for("load_catalog")})),
         brands AS (SELECT barcode, arg_min(label, catalog_row) AS label FROM named WHERE label <> '' GROUP BY barcode)
         SELECT DISTINCT supplier_id, barcode, label FROM ({sql_for("judged_lines")}) JOIN brands USING (barcode)"""
-    return run_sql(with_constants(query), data_dir).to_pandas().groupby(["supplier_id", "label"]).size().unstack(fill_value=0)
+    return run_sql(
+        with_constants(query), data_dir
+    ).to_pandas().groupby(["supplier_id", "label"]).size().unstack(fill_value=0)
 
 
 def test_suppliers_are_nearest_to_their_own_segment(spark, data_dir, tmp_path):

@@ -55,7 +55,9 @@ def test_supplier_columns_pass_through_whatever_their_names(spark, example_dir):
     assert report.columns.count("gender") == 1
     row = report.first().asDict()
     assert row["description"] == "ALBA-ROSE-50"
-    assert [row[name] for name in ("art. `no`", "supplier origin", "supplier sku", "gender")] == ["A-1", "FR", "S-1", "W"]
+    assert [
+        row[name] for name in ("art. `no`", "supplier origin", "supplier sku", "gender")
+    ] == ["A-1", "FR", "S-1", "W"]
 
 
 def test_an_offer_alone_and_repartitioned_gives_the_same_rows(spark, awkward_dir):

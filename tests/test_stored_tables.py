@@ -34,7 +34,9 @@ def test_keys_are_inserted_replaced_and_deleted(spark, tmp_path, monkeypatch, co
 def test_a_failed_merge_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(frame(spark, ("old", 1)))
-    failing = spark.range(64, numPartitions=16).selectExpr("if(id = 63, raise_error('stop'), 'new') AS value", "int(id) key")
+    failing = spark.range(64, numPartitions=16).selectExpr(
+        "if(id = 63, raise_error('stop'), 'new') AS value", "int(id) key"
+    )
     with pytest.raises(Exception, match="stop"):
         table.merge(failing)
     assert rows_of(table.read()) == [("old", 1)]

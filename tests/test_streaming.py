@@ -38,7 +38,9 @@ def stop_after_call(monkeypatch, owner, method: str, number: int) -> None:
         ("stream_price_swings", KeyedTable, "merge", 2),
     ],
 )
-def test_a_stream_resumes_without_loss_or_repeats(spark, awkward_dir, tmp_path, monkeypatch, name, owner, method, number):
+def test_a_stream_resumes_without_loss_or_repeats(
+    spark, awkward_dir, tmp_path, monkeypatch, name, owner, method, number
+):
     stop_after_call(monkeypatch, owner, method, number)
     with pytest.raises(StreamingQueryException, match="power cut"):
         all_jobs()[name](spark, awkward_dir, str(tmp_path))

@@ -31,7 +31,9 @@ def text_workbook(headers, rows=()):
 
 
 def scan_archive_by_hand(data_dir, aliases):
-    return {row["workbook_id"]: scan_by_hand(row["file_bytes"], aliases) for row in read_table(data_dir, "offer_workbooks")}
+    return {
+        row["workbook_id"]: scan_by_hand(row["file_bytes"], aliases) for row in read_table(data_dir, "offer_workbooks")
+    }
 
 
 def all_lines(scans):
@@ -91,7 +93,8 @@ def test_validation_equals_reading_by_hand(spark, sample_dir, scans):
 
 def test_ledger_counts_equal_reading_by_hand(spark, sample_dir, scans_as_offers):
     counts = f"""
-        SELECT offer_id AS workbook_id, count(*) AS line_count, count(barcode) AS coded_lines, count(price) AS priced_lines
+        SELECT offer_id AS workbook_id, count(*) AS line_count, count(barcode) AS coded_lines,
+            count(price) AS priced_lines
         FROM ({sql_for("parse_offer_lines")}) GROUP BY offer_id"""
     ledger = stream_workbook_intake(spark, sample_dir)
     assert_matches_sql(ledger.where("line_count > 0").drop("file_status"), counts, scans_as_offers)
@@ -102,7 +105,9 @@ def test_workbook_report_equals_the_report_on_their_lines(spark, sample_dir, sca
         SELECT offer_id AS workbook_id, row_pos, barcode, asin, description, qnty, price, fba_fee, bb, brand,
             coalesce(string_split(lot, chr(12)), []) AS extras
         FROM ({sql_for("sourcing_report")})"""
-    rows = assert_matches_sql(intake.workbook_sourcing_report(spark, sample_dir, str(tmp_path)), expected, scans_as_offers)
+    rows = assert_matches_sql(
+        intake.workbook_sourcing_report(spark, sample_dir, str(tmp_path)), expected, scans_as_offers
+    )
     delivered = list(tmp_path.glob("workbooks/files/*/*01.07.2026.xlsx"))
     assert len(delivered) == sum(scan[0] == "ok" for scan in scans.values())
     assert sum(len(records(path.read_bytes())[1]) for path in delivered) == rows
@@ -118,12 +123,16 @@ def test_exported_workbooks_hold_the_report(spark, data_dir, tmp_path):
     for offer in read_table(data_dir, "offer_files"):
         workbook = exported.pop(offer["offer_id"])
         headers, rows = records(workbook.file_bytes)
-        own = [dict(zip(REPORT_HEADERS, list(row.values())[2:])) for row in report if row["offer_id"] == offer["offer_id"]]
+        own = [
+            dict(zip(REPORT_HEADERS, list(row.values())[2:])) for row in report if row["offer_id"] == offer["offer_id"]
+        ]
         assert headers == workbook.headers == [name for name in REPORT_HEADERS if name != "Qnty" or offer["has_stock"]]
         assert sorted(map(repr, rows)) == sorted(repr([as_cell(name, row[name]) for name in headers]) for row in own)
         assert [row[:2] for row in rows] == sorted(row[:2] for row in rows)
         assert workbook.row_count == len(rows)
-        assert workbook.file_name == (f"{offer['report_name']} 01.07.2026.xlsx" if offer["report_name"] else "FINAL.xlsx")
+        assert workbook.file_name == (
+            f"{offer['report_name']} 01.07.2026.xlsx" if offer["report_name"] else "FINAL.xlsx"
+        )
         [file] = (tmp_path / "files" / str(offer["offer_id"])).iterdir()
         assert file.read_bytes() == workbook.file_bytes and file.name.endswith(workbook.file_name[-10:])
     assert not exported
@@ -132,7 +141,9 @@ def test_exported_workbooks_hold_the_report(spark, data_dir, tmp_path):
 @pytest.mark.parametrize(("max_rows", "fits"), [(5, True), (4, False)])
 def test_a_report_too_large_for_a_sheet_is_not_cut(spark, example_dir, tmp_path, max_rows, fits):
     run = SourcingRun.standard(spark, example_dir)
-    [row] = deliver_workbooks(export_workbooks(run.report, run.inputs["offer_files"], DAY, max_rows), str(tmp_path)).collect()
+    [row] = deliver_workbooks(
+        export_workbooks(run.report, run.inputs["offer_files"], DAY, max_rows), str(tmp_path)
+    ).collect()
     assert (row.row_count, row.file_bytes is not None, any(tmp_path.rglob("*.xlsx"))) == (4, fits, fits)
 
 
@@ -169,9 +180,10 @@ REJECTED = {
 
 def test_from_supplier_file_to_report_file(spark, example_dir, inbox, tmp_path):
     inputs = Inputs(spark, example_dir, header_aliases=alias_table(spark))
+    scan = intake.load_workbook_folder(inputs, str(inbox), str(tmp_path / "out"))
     for allowed in ((), ("Duna",)):
         options = Options(drop_restricted=True, allowed_brands=allowed)
-        intake.report_on_workbook_folder(inputs, str(inbox), str(tmp_path / "out"), DAY, options)
+        intake.report_on_workbooks(inputs, scan, str(tmp_path / "out"), DAY, options)
 
     [file] = tmp_path.glob("out/workbooks/files/*/*")
     headers, rows = records(file.read_bytes())
