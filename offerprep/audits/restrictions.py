@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerprep.functions.text import fold, words
 from offerprep.operators.joins import skew_join
 from offerprep.operators.offers import filter_min_stock, filter_valid_barcodes
+from offerprep.operators.tuning import computed_once
 from offerprep.plans.run import SourcingRun
 from offerprep.storage.folders import materialize
 
@@ -34,19 +35,21 @@ def restriction_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         run.flagged_lines.where("NOT restricted")
         .withColumn("line_words", words(F.coalesce("description", F.lit(""))))
-        .select("offer_id", "row_pos", "brand_key", "allowed_brands", "line_words", F.explode(line_clues).alias("clue"))
+        .select("offer_id", "row_pos", "brand_key", "line_words", F.explode(line_clues).alias("clue"))
     )
-    allowed = F.exists("allowed_brands", lambda brand: fold(brand) == F.col("restricted_brand"))
     reason = (
-        F.when(allowed, None)
-        .when(F.expr("brand_key = restricted_brand"), "list_spelling")
+        F.when(F.expr("brand_key = restricted_brand"), "list_spelling")
         .when(F.contains(_phrase("line_words"), "phrase"), "in_description")
         .when(F.levenshtein("brand_key", "restricted_brand", 1) == 1, "near_spelling")
     )
-    matches = skew_join(lines, entries, "clue").select(
-        "offer_id", "row_pos", "restricted_brand", reason.alias("reason")
+    matches = skew_join(lines, entries, "clue").withColumn("reason", computed_once(reason)).where("reason IS NOT NULL")
+    allowed = (
+        run.inputs["offer_files"]
+        .select("offer_id", F.explode("allowed_brands").alias("brand"))
+        .select("offer_id", fold("brand").alias("restricted_brand"))
     )
-    return matches.where("reason IS NOT NULL").distinct()
+    misses = skew_join(matches, allowed, ["offer_id", "restricted_brand"], "left_anti")
+    return misses.select("offer_id", "row_pos", "restricted_brand", "reason").distinct()
 
 
 def restricted_brand_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,23 +14,30 @@ def starts_with_hebrew(text: ColumnOrName) -> Column:
     return column(text).rlike(r"(?U)^\s*+[\x{05D0}-\x{05EA}]")
 
 
+def brand_key(brand: ColumnOrName) -> Column:
+    """The key on which brands are matched."""
+    return fold(as_text(brand))
+
+
 def brand_from_first_token(description: ColumnOrName) -> Column:
     """The description's first word, in lower case."""
-    return F.lower(F.regexp_substr(description, F.lit(r"(?U)\S+")))
+    return brand_key(_first_word(description))
 
 
 def brand_from_hyphen(description: ColumnOrName) -> Column:
-    """The part before the first hyphen, or after the last one if the text runs right to left."""
-    first, last = F.substring_index(description, "-", 1), F.substring_index(description, "-", -1)
-    return fold(F.when(starts_with_hebrew(description), last).otherwise(first))
+    """The part before the first hyphen, or after the last if the text runs right to left, in lower case."""
+    return brand_key(_hyphen_part(description))
 
 
-def brand_from_description(description: ColumnOrName, rule: ColumnOrName) -> Column:
-    """The brand under the offer's rule. Anything but the hyphen rule takes the first word."""
-    by_hyphen = F.when(column(rule) == HYPHEN, brand_from_hyphen(description))
-    return by_hyphen.otherwise(brand_from_first_token(description))
+def brand_in_description(description: ColumnOrName, rule: ColumnOrName) -> Column:
+    """The piece that names the brand, as written. Any rule but the hyphen rule takes the first word."""
+    return F.when(column(rule) == HYPHEN, _hyphen_part(description)).otherwise(_first_word(description))
 
 
-def brand_key(brand: ColumnOrName) -> Column:
-    """The key on which brands are matched."""
-    return fold(as_text(brand))
+def _first_word(text: ColumnOrName) -> Column:
+    return F.regexp_extract(text, r"(?U)\S+", 0)
+
+
+def _hyphen_part(text: ColumnOrName) -> Column:
+    first, last = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)
+    return F.when(starts_with_hebrew(text), last).otherwise(first)

@@ -71,8 +71,8 @@ def parse_stock(cell: ColumnOrName) -> tuple[Column, Column]:
     """The stock, null if unknown, and whether it is open-ended: '50+' is, '+50' is not."""
     text, plus = as_text(cell), F.lit("+")
     plain = F.when(text.rlike(r"^[0-9]{1,9}\+?\z"), F.rtrim(text, plus).try_cast("int").cast(STOCK))
-    unusual = F.nullif(parse_decimal(F.btrim(strip(text), plus), STOCK), F.lit(UNKNOWN_STOCK))
-    return plain.otherwise(unusual), F.coalesce(text.rlike(r"(?U)\+\s*+\z"), F.lit(False))
+    qty = plain.otherwise(parse_decimal(F.btrim(strip(text), plus), STOCK))
+    return F.nullif(qty, F.lit(UNKNOWN_STOCK)), F.coalesce(text.rlike(r"(?U)\+\s*+\z"), F.lit(False))
 
 
 def parse_size_ml(description: ColumnOrName) -> Column:
@@ -92,4 +92,4 @@ def choose_codes(ean_codes: ColumnOrName, upc_codes: ColumnOrName) -> Column:
 
 def _extract(text: Column, pattern: str) -> Column:
     # Null, not empty text, where nothing matches: a cast that fails costs as much as fifty that work.
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerprep.functions.brands import brand_from_description, brand_key
+from offerprep.functions.brands import brand_in_description, brand_key
 from offerprep.operators.joins import skew_join
+from offerprep.operators.tuning import computed_once
 
 
 def effective_restrictions(restrictions: DataFrame, allowed_brands: Sequence[str] = ()) -> DataFrame:
@@ -23,9 +24,9 @@ def derive_brands(lines: DataFrame) -> DataFrame:
 
     A supplied brand keeps its spelling, and is not derived even where the cell is empty.
     """
-    derived = brand_from_description("description", "brand_rule")
-    branded = lines.withColumn("brand", F.when(F.col("has_brand"), F.col("brand")).otherwise(derived))
-    return branded.withColumn("brand_key", brand_key("brand"))
+    written = F.when(F.col("has_brand"), F.col("brand")).otherwise(brand_in_description("description", "brand_rule"))
+    keyed = lines.withColumn("brand_key", computed_once(brand_key(written)))
+    return keyed.withColumn("brand", F.expr("if(has_brand, brand, brand_key)"))
 
 
 def flag_restricted(lines: DataFrame, restrictions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from offerprep.functions.cells import clean_asin, parse_barcode
 from offerprep.functions.text import blank_null_words
 from offerprep.operators.sequences import first_per_group
+from offerprep.operators.tuning import computed_once
 
 # Catalog columns that hold an earlier analysis: their table names, then their spreadsheet headers.
 STALE_COLUMNS = (
@@ -24,9 +25,9 @@ def prune_catalog(catalog: DataFrame) -> DataFrame:
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Prune the catalog, blank its null words, type its barcodes and strip its ASINs."""
     pruned = prune_catalog(catalog)
-    cleaners = {"barcode": parse_barcode, "asin": clean_asin}
-    names = [name for name, data_type in pruned.dtypes if data_type == "string" or name in cleaners]
-    return pruned.withColumns({name: cleaners.get(name, blank_null_words)(name) for name in names})
+    texts = [name for name, data_type in pruned.dtypes if data_type == "string" and name != "barcode"]
+    cleaned = pruned.withColumns({**{name: blank_null_words(name) for name in texts}, "asin": clean_asin("asin")})
+    return cleaned.withColumn("barcode", computed_once(parse_barcode("barcode")))
 
 
 def dedupe_listings(catalog: DataFrame) -> DataFrame:

@@ -201,8 +201,11 @@ def last_per_group(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
 
 
 def _one_per_group(rows: DataFrame, keys: list[str], order: list[str], pick: Callable) -> DataFrame:
-    rest = F.struct(*[column(name) for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    rest, groups = [name for name in rows.columns if name not in keys], rows.groupBy(*keys)
+    if len(order) == 1:
+        # Picked one by one, the columns that nobody uses are not even read.
+        return groups.agg(*[pick(column(name), order[0]).alias(name) for name in rest])
+    return groups.agg(pick(F.struct(*map(column, rest)), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def _neighbour(value: ColumnOrName, shift: Callable, edge: Callable) -> Measure:

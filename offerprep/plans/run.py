@@ -15,7 +15,14 @@ from offerprep.operators.catalog import clean_catalog
 from offerprep.operators.joins import skew_join
 from offerprep.operators.listings import find_missing_barcodes, listing_index
 from offerprep.operators.lookup import lookup_pairs
-from offerprep.operators.market import MARKET_VALUES, attach_market, clean_market, filter_sellable
+from offerprep.operators.market import (
+    MARKET_VALUES,
+    attach_market,
+    clean_market,
+    filter_complete_market,
+    filter_sales_rank,
+    filter_sellable,
+)
 from offerprep.operators.offers import (
     OFFER_BARCODE,
     consolidate_offers,
@@ -154,11 +161,15 @@ class SourcingRun:
         """The market rows that pass the run's rank limit and have a price and a fee."""
         return filter_sellable(self.market, self.options.max_rank)
 
+    @cached_property
+    def sellable_listings(self) -> DataFrame:
+        return self.with_market(self.listing_index)
+
     @cached_property
     def report(self) -> DataFrame:
         """The shortlist. The prepared offers are saved on the way, so the lines are read once."""
         self.check_inputs()
-        return self.report_of(materialize(self.prepared), self.listing_index)
+        return self.report_of(materialize(self.prepared), self.sellable_listings)
 
     @cached_property
     def offer_columns(self) -> list[str]:
@@ -170,14 +181,21 @@ class SourcingRun:
         """Prepared rows from the given kept lines."""
         return consolidate_offers(kept_lines, ["has_brand", *self.offer_columns, *self._own])
 
+    def with_market(self, listings: DataFrame) -> DataFrame:
+        """The listings, once for each of their market rows that can pass for some offer."""
+        if "max_rank" in self._own:
+            return attach_market(listings, filter_complete_market(self.market))
+        return attach_market(listings, self.sellable_market)
+
     def shortlist(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
-        """One row per prepared row, listing of its barcode and passing market row, not yet laid out."""
-        offer_has_brand = F.col("has_brand") | self.option("drop_restricted")
-        rows = attach_offer(attach_market(listings, self.market), prepared, offer_has_brand)
-        return filter_sellable(rows, self.option("max_rank")).where(self._origin_is_wanted())
+        """One row per prepared row and sellable listing of its barcode, not yet laid out."""
+        rows = attach_offer(listings, prepared, F.col("has_brand") | self.option("drop_restricted"))
+        if "max_rank" in self._own:
+            rows = filter_sales_rank(rows, self.option("max_rank"))
+        return rows.where(self._origin_is_wanted())
 
     def report_of(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
-        """The report for saved prepared rows and the given listings by barcode."""
+        """The report for saved prepared rows and the sellable listings of their barcodes."""
         from_offer = ["brand", *_passed_through(prepared)]
         taken = {name.lower() for name in from_offer}
         from_catalog = [name for name in _passed_through(listings) if name.lower() not in taken]

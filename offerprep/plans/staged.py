@@ -62,7 +62,8 @@ class StagedRun:
         """Save the report. Needs only the market data and what the other stages saved."""
 
         def work() -> None:
-            report = SourcingRun(self.inputs, self.options).report_of(self.saved("prepared"), self.saved("listings"))
+            run = SourcingRun(self.inputs, self.options)
+            report = run.report_of(self.saved("prepared"), run.with_market(self.saved("listings")))
             save_table(report, f"{self.folder}/report")
 
         self._run_stage("report", self.options, redo, work)

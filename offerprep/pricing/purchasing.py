@@ -32,8 +32,8 @@ def purchase_plan(spark: SparkSession, data_dir: str, budget_usd: int = 100_000,
     a row, so the plan can also be read for any other budget.
     """
     profitable = best_sources(spark, data_dir).where("margin_usd > 0")
-    # Whole millionths order the returns exactly, with no ties left to floating point.
-    lots = materialize(profitable.selectExpr("*", "-(margin_usd * 1000000 DIV price_usd) AS _rank"))
+    # Dividing whole numbers gives equal returns exactly the same rank, so the ASIN decides between them.
+    lots = materialize(profitable.selectExpr("*", "-double(margin_usd * 10000) / double(price_usd * 10000) AS _rank"))
     ranked = annotate_all(lots, ["_rank", "asin"], place=row_number(), unit_costs=running_sum("price_usd"))
     spent = (F.col("unit_costs") * units).cast(DOLLARS)
     return ranked.select(

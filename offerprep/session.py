@@ -28,12 +28,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def allow_skew_splits(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where the next step then needs a shuffle of its own.
-
-    By default it would rather leave all lines of a huge offer in one task. A value that the
-    session already has is kept.
-    """
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
+def fill_in_settings(spark: SparkSession) -> None:
+    """Give any session the two settings that jobs count on, unless it has values of its own."""
+    wanted = {
+        # Split a hot join key even where the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default, listing a batch of small workbooks takes one task for each file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(32, spark.sparkContext.defaultParallelism),
+    }
+    for setting, value in wanted.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerprep.session import allow_skew_splits
+from offerprep.session import fill_in_settings
 
 _MARKET = ("asin", "rank_current", "rank_avg30", "bb_current", "bb_avg30", "bb_avg90", "fba_fee")
 
@@ -37,7 +37,7 @@ class Inputs:
         unknown = sorted(set(tables) - set(REQUIRED_COLUMNS))
         if unknown:
             raise InputError(f"Unknown inputs: {', '.join(unknown)}.")
-        allow_skew_splits(spark)
+        fill_in_settings(spark)
         self.spark = spark
         self._data_dir = data_dir
         self._tables = {name: table for name, table in tables.items() if table is not None}

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerprep.functions.text import NULL_WORDS
 from offerprep.operators.headers import bind_lines, sheet_layouts
+from offerprep.operators.tuning import task_count
 from offerprep.sources.xlsx import read_first_sheet
 from offerprep.storage.files import empty_files, write_files
 from offerprep.storage.folders import make_folder, materialize
@@ -76,7 +77,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Every file has a row 1. It carries the ``file_name`` and, if the file is unreadable, the ``problem``.
     """
-    return files.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_GRID))
+    # Spark would start a Python task for every few dozen files, however small they are.
+    bundled = files.select("workbook_id", "file_name", "file_bytes").coalesce(4 * task_count(files.sparkSession))
+    return bundled.mapInArrow(_decode, from_arrow_schema(_GRID))
 
 
 def scan_offers(files: DataFrame, aliases: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> OfferScan:

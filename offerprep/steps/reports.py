@@ -47,7 +47,7 @@ def backfill_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the shortlist in the supplier's words, laid out without any passed-through column."""
     run = SourcingRun.standard(spark, data_dir)
-    return report.layout_report(run.shortlist(run.prepared, run.listing_index))
+    return report.layout_report(run.shortlist(run.prepared, run.sellable_listings))
 
 
 def export_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

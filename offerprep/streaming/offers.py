@@ -31,7 +31,7 @@ class ReportStream(StreamJob):
         super().__init__(run.kept_lines.drop("allowed_brands", "brand_rule", "loaded_at"), folder)
         self.run = run
         self.lines = AppendTable(self.spark, f"{folder}/lines", self.rows.schema)
-        self.listings = materialize(run.listing_index)
+        self.listings = materialize(run.sellable_listings)
         schema = run.report_of(run.merge_lines(self.lines.read()), self.listings).schema
         self.report = KeyedTable(self.spark, f"{folder}/report", OFFER_BARCODE, schema)
 

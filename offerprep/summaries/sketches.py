@@ -8,6 +8,7 @@ from offerprep.functions.dates import utc_month
 from offerprep.operators.brands import derive_brands
 from offerprep.operators.joins import skew_join
 from offerprep.operators.offers import filter_valid_barcodes
+from offerprep.operators.tuning import computed_once
 from offerprep.plans.run import SourcingRun
 from offerprep.storage.folders import output_folder, save_table
 
@@ -46,7 +47,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual price range of each brand in each currency."""
     run = SourcingRun.standard(spark, data_dir)
     currencies = run.inputs["offer_files"].select("offer_id", "currency").dropna()
-    lines = skew_join(derive_brands(run.lines), currencies, "offer_id").where("price > 0 AND brand_key IS NOT NULL")
+    branded = derive_brands(run.lines).withColumn("price", computed_once(F.col("price")))
+    lines = skew_join(branded, currencies, "offer_id").where("price > 0 AND brand_key IS NOT NULL")
     # Prices enter the sketch as whole ten-thousandths, so each estimate is exactly one of them.
     groups = lines.groupBy("brand_key", "currency").agg(
         F.expr("count(*) AS line_count"),

@@ -26,12 +26,12 @@ class BackfilledReport:
         """Store the run's report as the first one."""
         prepared = materialize(run.prepared)
         save_table(find_missing_barcodes(prepared, run.catalog), self._unmatched)
-        self.table.replace(run.report_of(prepared, run.listing_index).withColumn("backfilled", F.lit(False)))
+        self.table.replace(run.report_of(prepared, run.sellable_listings).withColumn("backfilled", F.lit(False)))
 
     def backfill(self, run: SourcingRun) -> None:
         """Merge in the rows that the run's lookup exports newly resolve. No offer is prepared again."""
         unmatched = self.table.spark.read.parquet(self._unmatched)
-        resolved = run.report_of(unmatched, run.listing_index.where("origin = 'lookup'"))
+        resolved = run.report_of(unmatched, run.sellable_listings.where("origin = 'lookup'"))
         reported = self.table.read().select(*self.table.key).distinct()
         added = skew_join(resolved, reported, self.table.key, "left_anti")
         self.table.merge(added.select(*map(column, resolved.columns), F.lit(True).alias("backfilled")), "backfill")

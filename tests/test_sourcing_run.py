@@ -114,7 +114,7 @@ def test_outputs_replace_earlier_ones(spark, example_dir, empty_dir, small_dir,
 
 def test_the_run_stays_in_the_jvm_and_reads_only_what_it_needs(spark, sample_dir, capsys):
     run = SourcingRun.standard(spark, sample_dir)
-    run.report_of(run.prepared, run.listing_index).explain("formatted")
+    run.report_of(run.prepared, run.sellable_listings).explain("formatted")
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "Window", "old_cost", "loaded_at"))
     assert "LessThan(rank_current,250000.0)" in plan
