@@ -43,11 +43,8 @@ def restriction_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.levenshtein("brand_key", "restricted_brand", 1) == 1, "near_spelling")
     )
     matches = skew_join(lines, entries, "clue").withColumn("reason", computed_once(reason)).where("reason IS NOT NULL")
-    allowed = (
-        run.inputs["offer_files"]
-        .select("offer_id", F.explode("allowed_brands").alias("brand"))
-        .select("offer_id", fold("brand").alias("restricted_brand"))
-    )
+    exceptions = run.offer_settings.select("offer_id", F.explode("allowed_brands").alias("brand"))
+    allowed = exceptions.select("offer_id", fold("brand").alias("restricted_brand"))
     misses = skew_join(matches, allowed, ["offer_id", "restricted_brand"], "left_anti")
     return misses.select("offer_id", "row_pos", "restricted_brand", "reason").distinct()
 

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from offerprep.functions.brands import FIRST_TOKEN, HYPHEN
 from offerprep.jobs import all_jobs
 from offerprep.options import MAX_RANK, MIN_STOCK, Options
-from offerprep.plans.intake import load_workbook_folder, report_on_workbooks
+from offerprep.plans.intake import as_offers, load_workbook_folder, report_on_workbooks
 from offerprep.plans.run import SourcingRun
 from offerprep.plans.staged import STAGES, StagedRun, StageError
 from offerprep.session import build_session
 from offerprep.sources.aliases import alias_table
 from offerprep.sources.exports import scan_table
-from offerprep.sources.inputs import InputError, Inputs
+from offerprep.sources.inputs import InputError, Inputs, read_parquet
+from offerprep.sources.workbooks import OfferScan
 from offerprep.storage.folders import save_table
 
 _PARQUET_INPUTS = ("offer_files", "offer_lines", "header_aliases")
@@ -50,17 +51,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
-    if "header_aliases" not in inputs:
-        inputs = inputs.replacing(header_aliases=alias_table(spark))
-    scan = load_workbook_folder(inputs, args.inbox, args.out)
-    report = report_on_workbooks(inputs, scan, args.out, args.run_date, _options(args))
+    report = report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args))
     print(f"{report.count()} rows in {args.out}/workbooks/files")
-    print(f"{scan.rejected.count()} files set aside in {args.out}/rejected")
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    getattr(StagedRun(_inputs(spark, args), args.out, _options(args)), args.stage)(redo=args.redo)
+    inputs = _inputs(spark, args)
+    if args.inbox and args.stage == "prepare":
+        inputs = inputs.replacing(**as_offers(_scan_inbox(inputs, args)))
+    run = StagedRun(inputs, args.out, _options(args))
+    getattr(run, args.stage)(redo=args.redo)
     print(f"Stage {args.stage} is complete in {args.out}")
+    if args.workbooks and args.stage == "report":
+        print(f"{run.deliver(args.run_date).count()} reports in {args.out}/workbooks")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,14 +74,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{result.count()} rows in {args.out}/result")
 
 
+def _scan_inbox(inputs: Inputs, args: argparse.Namespace) -> OfferScan:
+    if "header_aliases" not in inputs:
+        inputs = inputs.replacing(header_aliases=alias_table(inputs.spark))
+    scan = load_workbook_folder(inputs, args.inbox, args.out)
+    print(f"{scan.rejected.count()} files set aside in {args.out}/rejected")
+    return scan
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     given = vars(args)
-    tables = {name: spark.read.parquet(given[name]) for name in _PARQUET_INPUTS if given[name]}
+    tables = {name: read_parquet(spark, given[name]) for name in _PARQUET_INPUTS if given[name]}
     for kind, name in _EXPORTED_INPUTS.items():
         if given[kind] and args.format:
             tables[name] = scan_table(spark, given[kind], kind, args.format)
         elif given[kind]:
-            tables[name] = spark.read.parquet(given[kind])
+            tables[name] = read_parquet(spark, given[kind])
     return Inputs(spark, args.data, **tables)
 
 
@@ -137,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     stage = commands.add_parser("stage", parents=[sourcing], help="run one stage and stop for the next export")
     stage.add_argument("stage", choices=STAGES)
     stage.add_argument("--redo", action="store_true", help="run it even if it is complete")
+    stage.add_argument("--inbox", help="for prepare: take the offers from these .xlsx price lists")
+    stage.add_argument("--workbooks", action="store_true", help="for report: also write a spreadsheet per offer")
     stage.set_defaults(handler=_stage)
 
     run = commands.add_parser("run", parents=[common], help="run any job and save what it returns")

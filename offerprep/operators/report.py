@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.functions.cells import MONEY
@@ -36,16 +36,15 @@ def share_first_description(prepared: DataFrame) -> DataFrame:
     return prepared.where("has_stock").unionByName(shared)
 
 
-def attach_offer(listings: DataFrame, prepared: DataFrame, offer_has_brand: bool | Column = True) -> DataFrame:
+def attach_offer(listings: DataFrame, prepared: DataFrame) -> DataFrame:
     """Pair each prepared row with the listings of its barcode; the offer's columns win.
 
-    Prepared rows always have a ``brand`` column, so ``offer_has_brand`` says for which offers it
-    counts as theirs. For the others the catalog's brand shows.
+    Prepared rows always have a ``brand`` column, so ``has_brand`` says for which offers it counts.
+    For the others the catalog's brand shows.
     """
     catalog_brand = F.col("brand") if "brand" in listings.columns else F.lit(None)
     joined = resolve_collisions(listings.withColumn("_catalog_brand", catalog_brand), prepared, ["barcode"])
-    brand = F.when(F.lit(offer_has_brand), F.col("brand")).otherwise(F.col("_catalog_brand"))
-    return joined.withColumn("brand", brand).drop("_catalog_brand")
+    return joined.withColumn("brand", F.expr("if(has_brand, brand, _catalog_brand)")).drop("_catalog_brand")
 
 
 def backfill_description(rows: DataFrame) -> DataFrame:

@@ -191,12 +191,12 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[ColumnOrName], c
 
 
 def first_per_group(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Each key's first row, whole and with its nulls, reduced in every task before the shuffle."""
+    """Each key's first row by columns that are never null, reduced in every task before the shuffle."""
     return _one_per_group(rows, keys, order, F.min_by)
 
 
 def last_per_group(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Each key's last row, whole and with its nulls, reduced in every task before the shuffle."""
+    """Each key's last row by columns that are never null, reduced in every task before the shuffle."""
     return _one_per_group(rows, keys, order, F.max_by)
 
 

@@ -83,6 +83,22 @@ class SourcingRun:
         """Whether barcodes are recovered for any offer. No lookup is the same as an empty one."""
         return (self.options.use_lookup or "use_lookup" in self._own) and "lookup_listings" in self.inputs
 
+    @cached_property
+    def offer_settings(self) -> DataFrame:
+        """What the lines need to know of their offer, with defaults filled in and exceptions in lower case."""
+        offers = self.inputs["offer_files"]
+
+        def or_default(name: str) -> Column:
+            default = F.lit(getattr(self.options, name))
+            return (F.coalesce(name, default) if name in offers.columns else default).alias(name)
+
+        allowed = "allowed_brands" if "allowed_brands" in offers.columns else "CAST(NULL AS ARRAY<STRING>)"
+        return offers.select(
+            *REQUIRED_COLUMNS["offer_files"],
+            F.expr(f"transform({allowed}, brand -> lower(brand)) AS allowed_brands"),
+            *[or_default(name) for name in ("brand_rule", *self._own)],
+        )
+
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """All lines with typed barcode, price and stock, whether or not their offer is known."""
@@ -91,7 +107,7 @@ class SourcingRun:
     @cached_property
     def lines(self) -> DataFrame:
         """The parsed lines of known offers, each with its offer's settings."""
-        return skew_join(self.parsed_lines, self._offer_settings(), "offer_id")
+        return skew_join(self.parsed_lines, self.offer_settings, "offer_id")
 
     @cached_property
     def restrictions(self) -> DataFrame:
@@ -108,7 +124,10 @@ class SourcingRun:
         lines = filter_valid_barcodes(self.lines)
         if not self._drops_brands:
             return lines
-        return exclude_restricted_brands(lines, self.restrictions, self.option("drop_restricted"))
+        strict = self.option("drop_restricted")
+        permitted = exclude_restricted_brands(lines, self.restrictions, strict)
+        # A brand that was derived in order to be checked counts as the offer's own from here on.
+        return permitted.withColumn("has_brand", F.col("has_brand") | strict)
 
     @cached_property
     def kept_lines(self) -> DataFrame:
@@ -189,7 +208,7 @@ class SourcingRun:
 
     def shortlist(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
         """One row per prepared row and sellable listing of its barcode, not yet laid out."""
-        rows = attach_offer(listings, prepared, F.col("has_brand") | self.option("drop_restricted"))
+        rows = attach_offer(listings, prepared)
         if "max_rank" in self._own:
             rows = filter_sales_rank(rows, self.option("max_rank"))
         return rows.where(self._origin_is_wanted())
@@ -213,20 +232,6 @@ class SourcingRun:
     def _origin_is_wanted(self) -> Column:
         return self.option("use_lookup") | F.expr("origin = 'catalog'")
 
-    def _offer_settings(self) -> DataFrame:
-        offers = self.inputs["offer_files"]
-
-        def or_default(name: str) -> Column:
-            default = F.lit(getattr(self.options, name))
-            return (F.coalesce(name, default) if name in offers.columns else default).alias(name)
-
-        allowed = "allowed_brands" if "allowed_brands" in offers.columns else "CAST(NULL AS ARRAY<STRING>)"
-        return offers.select(
-            *REQUIRED_COLUMNS["offer_files"],
-            F.expr(f"transform({allowed}, brand -> lower(brand)) AS allowed_brands"),
-            *[or_default(name) for name in ("brand_rule", *self._own)],
-        )
-
 
 def _passed_through(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _WORKING_NAMES]

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from offerprep.operators.listings import distinct_asins, find_missing_barcodes
 from offerprep.operators.offers import OFFER_BARCODE
 from offerprep.options import STANDARD, Options
 from offerprep.plans.run import SourcingRun
+from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
 from offerprep.sinks.worklists import export_worklist
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import output_folder, read_marker, save_table, write_marker
@@ -41,6 +43,7 @@ class StagedRun:
         def work() -> None:
             run = SourcingRun(self.inputs, self.options)
             prepared = save_table(run.prepared, f"{self.folder}/prepared")
+            save_table(self.inputs["offer_files"], f"{self.folder}/offers")
             missing = find_missing_barcodes(prepared.select("barcode").distinct(), run.catalog)
             export_worklist(missing, "barcode", f"{self.folder}/barcode_worklist")
 
@@ -68,6 +71,12 @@ class StagedRun:
 
         self._run_stage("report", self.options, redo, work)
 
+    def deliver(self, run_date: date) -> DataFrame:
+        """Write the saved report as one spreadsheet per offer, and return their index."""
+        self._require("report")
+        workbooks = export_workbooks(self.saved("report"), self.saved("offers"), run_date)
+        return deliver_workbooks(workbooks, f"{self.folder}/workbooks")
+
     def saved(self, table: str) -> DataFrame:
         return self.inputs.spark.read.parquet(f"{self.folder}/{table}")
 
@@ -82,7 +91,7 @@ class StagedRun:
         )
         offered = self.saved("prepared").groupBy(*OFFER_BARCODE).agg(F.expr("count(*) AS prepared_rows"))
         counted = stack(
-            self.inputs["offer_files"].select("offer_id"),
+            self.saved("offers").select("offer_id"),
             skew_join(offered, per_barcode, "barcode", "left"),
             self.saved("report").selectExpr("offer_id", "1 AS report_rows"),
         )

@@ -118,7 +118,9 @@ def scan_table(
     if kind != "catalog":
         return cells.select(*filed, *typed)
     if "catalog_row" in cells.columns:
-        return cells.select(*filed, *typed).withColumn("catalog_row", F.col("catalog_row").cast("long"))
+        blank = F.raise_error(F.concat("_path", F.lit(" has a row without a readable catalog_row")))
+        number = F.coalesce(F.col("catalog_row").try_cast("long"), blank)
+        return cells.select("_path", *filed, *typed).withColumn("catalog_row", number).drop("_path")
     numbered = annotate_all(materialize(cells), ["_path", "_row"], catalog_row=row_number())
     return numbered.select("catalog_row", *filed, *typed)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerprep.session import fill_in_settings
@@ -27,6 +28,13 @@ class InputError(ValueError):
     """An input is absent or lacks a column. The message says which."""
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise InputError(f"{path} is no Parquet table: {error.getCondition()}.") from error
+
+
 class Inputs:
     """Input tables by name, each opened and checked when it is first needed.
 
@@ -61,7 +69,7 @@ class Inputs:
                 problems.append(f"{name} is not given")
                 continue
             if name not in self._tables:
-                self._tables[name] = self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+                self._tables[name] = read_parquet(self.spark, f"{self._data_dir}/{name}.parquet")
             missing = [column for column in REQUIRED_COLUMNS[name] if column not in self._tables[name].columns]
             if missing:
                 problems.append(f"{name} lacks {', '.join(missing)}")

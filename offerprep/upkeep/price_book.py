@@ -33,6 +33,7 @@ def supplier_price_book(spark: SparkSession, data_dir: str, out_dir: str | None
     run = SourcingRun.standard(spark, data_dir)
     book = open_price_book(spark, output_folder(spark, out_dir, "price_book") + "/book")
     offers, month = run.inputs["offer_files"], utc_month("received_at")
+    # One row for each calendar month, however many offers there are.
     months = offers.groupBy(month.alias("month")).agg(F.hex(F.bit_xor(F.xxhash64("offer_id")))).collect()
     labels = {first_day: f"{first_day:%Y-%m}-{offer_digest}" for first_day, offer_digest in sorted(months)}
     due = {first_day: label for first_day, label in labels.items() if not book.has_batch(label)}

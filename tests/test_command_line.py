@@ -24,7 +24,8 @@ def test_report_with_default_options(spark, example_dir, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "asin", "qnty") == [("B03", "30"), ("B04", "100")]
 
 
-def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path):
+@pytest.mark.parametrize("in_stages", [False, True])
+def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path, in_stages):
     def save(name, headers, rows):
         texts = [[None if cell is None else str(cell) for cell in row] for row in rows]
         (tmp_path / f"{name}.xlsx").write_bytes(write_sheet(headers, [True] * len(headers), texts))
@@ -42,7 +43,15 @@ def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path):
     options = [
         "--format=xlsx", "--drop-restricted", "--allow-brand=Duna", "--run-date=2026-03-09", f"--out={tmp_path}/out"
     ]
-    assert main(["workbooks", save("Angebot", example.HEADERS, example.LINES), *inputs, *options]) == 0
+    offer = save("Angebot", example.HEADERS, example.LINES)
+    catalog, restrictions, lookup, market = inputs
+    stages = [
+        ["stage", "prepare", "--inbox", offer, catalog, restrictions],
+        ["stage", "resolve", catalog, lookup],
+        ["stage", "report", market, "--workbooks"],
+    ]
+    for command in stages if in_stages else [["workbooks", offer, *inputs]]:
+        assert main([*command, *options]) == 0
 
     [report] = tmp_path.glob("out/workbooks/files/*/Angebot 09.03.2026.xlsx")
     assert sorted(
@@ -55,6 +64,8 @@ def test_a_stage_out_of_turn_or_without_inputs_fails_plainly(example_dir, tmp_pa
     assert "Stage 'prepare' is not complete" in capsys.readouterr().err
     assert main(["stage", "prepare", "--out", str(tmp_path)]) == 1
     assert "offer_lines is not given" in capsys.readouterr().err
+    assert main(["report", "--data", str(tmp_path / "absent"), "--out", str(tmp_path)]) == 1
+    assert "absent/offer_files.parquet is no Parquet table" in capsys.readouterr().err
 
 
 def test_any_job_can_be_run_by_name(spark, example_dir, tmp_path):

@@ -72,6 +72,15 @@ def test_a_catalog_keeps_its_order_and_further_columns(spark, tmp_path, file_for
     ]
 
 
+def test_a_catalog_with_row_numbers_must_have_them_all(spark, tmp_path, file_format, export):
+    headers = ["catalog_row", "Barcode", "ASIN", "SKU", "prohibited"]
+    export("numbered", headers, ["70", "1", "B1", "x", "1"])
+    assert rows_of(scan_table(spark, str(tmp_path), "catalog", file_format), "catalog_row", "prohibited") == [(70, 1)]
+    export("gap", headers, [None, "2", "B2", "y", "1"])
+    with pytest.raises(Exception, match=rf"gap\.{file_format} has a row without"):
+        scan_table(spark, str(tmp_path), "catalog", file_format).collect()
+
+
 def test_restrictions_are_read_exactly_as_stored(spark, tmp_path, file_format, export):
     export("list", ["Brand"], ["Blue"], ["corvo "], ["NA"])
     table = scan_table(spark, str(tmp_path), "restrictions", file_format, null_words=("",))

@@ -1,15 +1,17 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerprep import InputError, Inputs, Options, SourcingRun
+from offerprep.audits.restrictions import restriction_misses
 from offerprep.options import STANDARD
 from offerprep.plans.reports import sourcing_report
 from offerprep.plans.worklists import asin_worklist, barcode_worklist
 from offerprep.sources.aliases import DEFAULT_ALIASES
 from offerprep.sources.frames import rename_headers, single_offer
 from tests import worked_example as example
-from tests.tables import rows_of
+from tests.tables import rows_of, table, write_tables
 
 WITH_EXCEPTION = Options(drop_restricted=True, allowed_brands=("Duna",))
 
@@ -92,6 +94,13 @@ def test_unusable_headers_are_named(spark, headers, message):
         rename_headers(sheet(spark, headers, []))
 
 
+def test_offers_need_no_option_columns(spark, tmp_path):
+    data_dir = write_tables(tmp_path, offer_lines=[(1, 1, None, "Blue Sea")], restricted_brands=[("Blue",)])
+    bare = table("offer_files", [(1,)]).select(["offer_id", "has_stock", "has_brand"])
+    pq.write_table(bare, tmp_path / "offer_files.parquet")
+    assert rows_of(restriction_misses(spark, data_dir)) == [(1, 1, "blue", "list_spelling")]
+
+
 def test_built_in_aliases_can_all_match():
     assert len(DEFAULT_ALIASES) == 131
     assert all(header == header.lower().strip() for header in DEFAULT_ALIASES)

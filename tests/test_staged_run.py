@@ -24,10 +24,10 @@ def test_each_stage_needs_only_its_own_inputs_and_a_restart_none(spark, example_
 
     stages("catalog_listings", "lookup_listings").resolve()
     with pytest.raises(StageError, match="report"):
-        stages("offer_files").summary()
+        stages().summary()
     stages("market_listings").report()
 
-    restarted = stages("offer_files")
+    restarted = stages()
     restarted.prepare()
     restarted.resolve()
     restarted.report()
