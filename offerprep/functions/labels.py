@@ -17,8 +17,8 @@ def label_price(price: ColumnOrName) -> Column:
 
 
 def label_stock(qty: ColumnOrName, qty_open: ColumnOrName) -> Column:
-    """A decimal stock without trailing zeros, with '+' if it is open-ended."""
-    number = F.regexp_replace(as_text(qty), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")
+    """The stock without trailing zeros after the dot, with '+' if it is open-ended."""
+    number = F.rtrim(F.rtrim(as_text(column(qty).cast("decimal(38,3)")), F.lit("0")), F.lit("."))
     return F.concat(number, F.when(column(qty_open), "+").otherwise(""))
 
 

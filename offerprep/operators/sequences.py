@@ -97,7 +97,7 @@ class OrderedGroups:
         self.order = order
         self._cuts, self._most_cuts = self._find_cuts(like.select(*keys, *order), min_slice_rows)
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add one column for each measure."""
         if not self._most_cuts:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -175,7 +175,7 @@ class OrderedGroups:
         return sliced.drop("_cuts")
 
 
-def annotate_all(rows: DataFrame, order: list[str], **measures: Measure) -> DataFrame:
+def annotate_all(rows: DataFrame, order: list[str], /, **measures: Measure) -> DataFrame:
     """Add measures over all rows in one order, without sorting them in one task. They are read several times."""
     together = rows.withColumn("_all", F.lit(True))
     return OrderedGroups(together, ["_all"], order).annotate(together, **measures).drop("_all")

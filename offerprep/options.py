@@ -1,12 +1,17 @@
 """The analyst's thresholds and switches."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from offerprep.functions.brands import FIRST_TOKEN, HYPHEN
 
 MIN_STOCK = 20
 MAX_RANK = 250_000
 
+# The day that jobs take for today unless told otherwise, so that a rerun gives the same result.
+# The command line passes the real date.
+RUN_DATE = date(2026, 7, 1)
+
 
 @dataclass(frozen=True)
 class Options:

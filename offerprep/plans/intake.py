@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from offerprep.operators.headers import bind_lines, header_columns, rejected_sheets, sheet_layouts
 from offerprep.operators.sequences import annotate_all, row_number
-from offerprep.operators.tuning import spread
-from offerprep.options import STANDARD, Options
-from offerprep.plans.reports import RUN_DATE
+from offerprep.options import RUN_DATE, STANDARD, Options
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
 from offerprep.sources.inputs import Inputs
@@ -68,7 +66,7 @@ def scan_offer_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None
 def validate_offer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each received file whether it can be processed and, if not, what must be fixed."""
     inputs = Inputs(spark, data_dir)
-    scan = scan_offers(spread(inputs["offer_workbooks"], "workbook_id"), inputs["header_aliases"])
+    scan = scan_offers(inputs["offer_workbooks"], inputs["header_aliases"])
     return scan.files.join(scan.lines.groupBy("workbook_id").count(), "workbook_id", "left").selectExpr(
         "workbook_id", "file_status", "clashing_headers", "missing_fields", "coalesce(count, 0) AS line_count"
     )

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.functions.labels import NO_PRICE
-from offerprep.options import CATALOG_ONLY, STANDARD, Options
+from offerprep.options import CATALOG_ONLY, RUN_DATE, STANDARD, Options
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks.reports import ReportStore
 from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import materialize, output_folder, save_table
 
-# The day that jobs take for today unless told otherwise. It is fixed so that a rerun gives the same result.
-RUN_DATE = date(2026, 7, 1)
-
 
 def sourcing_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shortlist every offer's permitted, well-selling listings with stock, price, fee and Buy Box price."""

@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerprep.plans.reports import RUN_DATE
+from offerprep.options import RUN_DATE
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks.worklists import export_worklist
 from offerprep.storage.folders import output_folder

@@ -77,9 +77,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     Every file has a row 1. It carries the ``file_name`` and, if the file is unreadable, the ``problem``.
     """
-    # Spark would start a Python task for every few dozen files, however small they are.
-    bundled = files.select("workbook_id", "file_name", "file_bytes").coalesce(4 * task_count(files.sparkSession))
-    return bundled.mapInArrow(_decode, from_arrow_schema(_GRID))
+    # Decoding costs far more than moving the bytes, so the files are shared out evenly first.
+    shared = files.repartition(task_count(files.sparkSession), "workbook_id")
+    return shared.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_GRID))
 
 
 def scan_offers(files: DataFrame, aliases: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> OfferScan:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from offerprep.functions import brands, cells, labels, market
-from offerprep.plans.reports import RUN_DATE
+from offerprep.options import RUN_DATE
 from offerprep.sources.inputs import Inputs
 
 

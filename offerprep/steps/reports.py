@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerprep.operators import joins, report
 from offerprep.operators.listings import permitted_listings
-from offerprep.plans.reports import RUN_DATE
+from offerprep.options import RUN_DATE
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks import reports, workbooks, worklists
 from offerprep.sources import workbooks as supplier_workbooks

@@ -66,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and aggregate the named metrics over them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from offerprep.cli import main
@@ -10,10 +12,13 @@ from tests.tables import rows_of
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_every_job_is_listed_with_its_purpose(capsys):
+def test_every_job_is_listed_and_documented_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) > 100 and all(line.endswith(".") for line in lines)
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, purpose in (line.split(maxsplit=1) for line in lines):
+        assert f"`{name}`" in guide and purpose in guide
 
 
 def test_report_with_default_options(spark, example_dir, tmp_path):
