@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerprep.functions.text import fold, words
 from offerprep.operators.joins import skew_join
 from offerprep.operators.offers import filter_min_stock, filter_valid_barcodes
-from offerprep.operators.tuning import computed_once
+from offerprep.operators.tuning import broadcast_if_small, computed_once
 from offerprep.plans.run import SourcingRun
 from offerprep.storage.folders import materialize
 
@@ -24,7 +24,7 @@ def restriction_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.slice("entry_words", 1, 1), *[_halves("restricted_brand", length + change) for change in (-1, 0, 1)]
     )
     entries = (
-        run.inputs["restricted_brands"]
+        broadcast_if_small(run.inputs["restricted_brands"])
         .select(fold("brand").alias("restricted_brand"))
         .dropna()
         .distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerprep.functions.brands import brand_in_description, brand_key
 from offerprep.operators.joins import skew_join
-from offerprep.operators.tuning import computed_once
+from offerprep.operators.tuning import broadcast_if_small, computed_once
 
 
 def effective_restrictions(restrictions: DataFrame, allowed_brands: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +31,7 @@ def derive_brands(lines: DataFrame) -> DataFrame:
 
 def flag_restricted(lines: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Add ``restricted`` to branded lines: the brand is listed and their offer does not allow it."""
-    listed = restrictions.selectExpr("brand AS brand_key", "true AS restricted")
+    listed = broadcast_if_small(restrictions).selectExpr("brand AS brand_key", "true AS restricted")
     forbidden = F.expr("restricted IS TRUE AND array_contains(allowed_brands, brand_key) IS NOT TRUE")
     return skew_join(lines, listed, "brand_key", "left").withColumn("restricted", forbidden)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerprep.functions.text import NULL_WORDS, blank_null_words, fold
 from offerprep.operators.joins import skew_join
+from offerprep.operators.tuning import broadcast_if_small
 
 REQUIRED_FIELDS = ("barcode", "description", "price")
 FIELDS = (*REQUIRED_FIELDS, "qnty", "brand")
@@ -25,7 +26,8 @@ def sheet_layouts(grid: DataFrame, aliases: DataFrame, carry: Sequence[str] = ()
     """
     sheet = ["sheet_id", *carry]
     cells = grid.where("row_pos = 1").select(*sheet, F.posexplode_outer("cells").alias("index", "header"))
-    named = skew_join(cells.withColumn("header_text", fold("header")), aliases, "header_text", "left")
+    folded = cells.withColumn("header_text", fold("header"))
+    named = skew_join(folded, broadcast_if_small(aliases), "header_text", "left")
     described = "struct(index + 1 AS column_pos, header, coalesce(field_name, header_text) AS column_name)"
     sheets = named.groupBy(*sheet).agg(
         F.expr(f"sort_array(collect_list(if(index IS NULL, NULL, {described}))) AS columns")

@@ -3,6 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SMALL_BYTES = 2 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a list that should stay short, if the size of its files confirms that.
+
+    Lines are then never shuffled for its sake, even where automatic broadcasts are off. A list that
+    has outgrown the limit is joined like any other table.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if size <= _SMALL_BYTES else table
+
 
 def computed_once(value: Column) -> Column:
     """A costly value that later steps filter or join on.

@@ -7,7 +7,7 @@ from offerprep.operators.joins import skew_join
 from offerprep.operators.offers import OFFER_BARCODE
 from offerprep.operators.sequences import OrderedGroups, group_sum, last_per_group, running_sum, top_per_group
 from offerprep.plans.run import SourcingRun
-from offerprep.pricing.rates import in_dollars, latest_rates
+from offerprep.pricing.rates import in_dollars, with_latest_rate
 from offerprep.storage.folders import materialize, output_folder, save_table
 
 SUPPLIER_BARCODE = ["supplier_id", "barcode"]
@@ -33,7 +33,7 @@ def latest_quotes(quoted: DataFrame) -> DataFrame:
 
 def latest_dollar_prices(run: SourcingRun) -> DataFrame:
     """The latest quotes at the latest rates. Those whose currency has no rate are left out."""
-    rated = skew_join(latest_quotes(quotes(run)), latest_rates(run.inputs["exchange_rates"]), "currency")
+    rated = with_latest_rate(latest_quotes(quotes(run)), run.inputs["exchange_rates"])
     return rated.select(*SUPPLIER_BARCODE, "offer_id", in_dollars("price").alias("price_usd"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerprep.operators.joins import skew_join
+from offerprep.operators.tuning import broadcast_if_small
 
 DOLLARS = "decimal(38,4)"
 
@@ -13,8 +14,10 @@ def in_dollars(price: str) -> Column:
     return (F.col(price) * F.col("usd_per_unit")).cast(DOLLARS)
 
 
-def latest_rates(rates: DataFrame) -> DataFrame:
-    return rates.groupBy("currency").agg(F.expr("max_by(usd_per_unit, rate_date) AS usd_per_unit"))
+def with_latest_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows whose currency has a rate, with the latest ``usd_per_unit``."""
+    latest = rates.groupBy("currency").agg(F.expr("max_by(usd_per_unit, rate_date) AS usd_per_unit"))
+    return skew_join(rows, broadcast_if_small(latest), "currency")
 
 
 def with_rate_on(rows: DataFrame, day: Column, rates: DataFrame) -> DataFrame:
@@ -22,6 +25,7 @@ def with_rate_on(rows: DataFrame, day: Column, rates: DataFrame) -> DataFrame:
 
     The rates are filled in for every day, which the calendar keeps small, so this is an equi-join.
     """
+    rates = broadcast_if_small(rates)
     next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
     daily = rates.withColumn("valid_to", F.coalesce(F.date_sub(next_quote, 1), "rate_date")).selectExpr(
         "currency", "explode(sequence(rate_date, valid_to)) AS _day", "usd_per_unit"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from offerprep.operators import sequences
 from offerprep.operators.joins import skew_join
 from offerprep.operators.sequences import OrderedGroups
+from offerprep.operators.tuning import broadcast_if_small
 from tests.tables import rows_of
 
 
@@ -74,6 +75,13 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, capsys
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("entries", "join"), [(100, "BroadcastHashJoin"), (10**9, "SortMergeJoin")])
+def test_a_list_is_broadcast_only_while_it_is_small(spark, configure, capsys, entries, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    skew_join(spark.range(10**10), broadcast_if_small(spark.range(entries)).distinct(), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_top_rows_are_cut_before_the_shuffle(events, capsys):
     sequences.top_per_group(events, ["key"], ["serial"], 3).explain()
     assert "Partial" in capsys.readouterr().out
