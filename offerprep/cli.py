@@ -6,7 +6,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from offerprep.functions.brands import FIRST_TOKEN, HYPHEN
 from offerprep.jobs import all_jobs
@@ -51,8 +51,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
-    report = report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args))
-    print(f"{report.count()} rows in {args.out}/workbooks/files")
+    report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args))
+    _print_delivery(spark.read.parquet(f"{args.out}/workbooks/index"), args.out)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,7 +63,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     getattr(run, args.stage)(redo=args.redo)
     print(f"Stage {args.stage} is complete in {args.out}")
     if args.workbooks and args.stage == "report":
-        print(f"{run.deliver(args.run_date).count()} reports in {args.out}/workbooks")
+        _print_delivery(run.deliver(args.run_date), args.out)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,6 +82,13 @@ def _scan_inbox(inputs: Inputs, args: argparse.Namespace) -> OfferScan:
     return scan
 
 
+def _print_delivery(index: DataFrame, out: str) -> None:
+    written, too_large = index.selectExpr("count(file_bytes)", "count_if(file_bytes IS NULL)").first()
+    print(f"{written} reports in {out}/workbooks/files")
+    if too_large:
+        print(f"{too_large} reports are too large for a sheet; their rows are in {out}/report")
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     given = vars(args)
     tables = {name: read_parquet(spark, given[name]) for name in _PARQUET_INPUTS if given[name]}

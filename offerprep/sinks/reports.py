@@ -48,9 +48,12 @@ class ReportStore:
         return self.spark.read.parquet(f"{self._rows}/publication={entry.publication}").where(is_offer)
 
     def read(self) -> DataFrame:
-        """The rows of all current reports."""
-        rows = self.spark.read.parquet(self._rows)
-        return skew_join(rows, self.index.read(), ["offer_id", "publication"], "left_semi").drop("publication")
+        """The rows of all current reports. Publications that are wholly superseded are not read."""
+        index = self.index.read()
+        # At most one row for each call of publish, however many offers there are.
+        current = [row.publication for row in index.select("publication").distinct().collect()]
+        rows = self.spark.read.parquet(self._rows).where(F.col("publication").isin(current))
+        return skew_join(rows, index, ["offer_id", "publication"], "left_semi").drop("publication")
 
 
 def write_report(report: DataFrame, folder: str, name: str | None, run_date: date, file_format: str = "csv") -> None:

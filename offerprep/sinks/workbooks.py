@@ -53,7 +53,7 @@ def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_r
         (F.zeroifnull("count") < max_rows).alias("fits"),
     )
     sheets = offers.join(sizes, "offer_id", "left").select("offer_id", sheet.alias("sheet"))
-    rows = skew_join(report, sizes.where(F.col("count") >= max_rows), "offer_id", "left_anti").select(
+    rows = skew_join(report, sheets.where("sheet.fits").select("offer_id"), "offer_id", "left_semi").select(
         "offer_id", "barcode", "asin", "row_pos", F.concat(F.array(*map(as_text, shown)), "extra_cells").alias("cells")
     )
     # Encoding costs far more than the rows' bytes suggest, so the tasks must not be merged for being small.

@@ -10,7 +10,8 @@ from offerprep import Inputs, SourcingRun
 from offerprep.definitions import sql_for
 from offerprep.jobs import all_jobs
 from offerprep.storage.tables import AppendTable, KeyedTable
-from offerprep.streaming.offers import LookupAnswerStream, ReportStream
+from offerprep.streaming.feeds import read_feed
+from offerprep.streaming.offers import BarcodeWorklistStream, LookupAnswerStream, ReportStream
 from offerprep.streaming.workbooks import stream_workbook_intake
 from tests.comparison import assert_matches_sql
 from tests.tables import NEW_YEAR, rows_of, table
@@ -66,10 +67,12 @@ class Feed:
     def __init__(self, inputs, name, folder):
         self.name, self.folder = name, folder / name
         self.folder.mkdir()
-        self.stream = inputs.spark.readStream.schema(inputs[name].schema).parquet(str(self.folder))
+        self.stream = read_feed(inputs.spark, name, str(self.folder))
 
     def deliver(self, *rows):
-        pq.write_table(table(self.name, list(rows)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        draft = self.folder / ".draft"
+        pq.write_table(table(self.name, list(rows)), draft)
+        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def test_a_late_line_revises_the_reported_row(spark, example_dir, tmp_path):
@@ -86,6 +89,20 @@ def test_a_late_line_revises_the_reported_row(spark, example_dir, tmp_path):
     assert rows_of(job.catch_up(), *shown) == [(2, "head", "80+", "5.0000")]
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, example_dir, tmp_path):
+    inputs = Inputs(spark, example_dir)
+    lines = Feed(inputs, "offer_lines", tmp_path)
+    job = BarcodeWorklistStream(SourcingRun(inputs.replacing(offer_lines=lines.stream)), str(tmp_path))
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        for arriving in ([(1, 1, "7"), (1, 2, "4000000000011")], [(1, 3, "007"), (1, 4, "8")]):
+            lines.deliver(*arriving)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [(7,), (8,)]
+
+
 def test_lines_and_lookups_meet_in_either_order_within_fourteen_days(spark, example_dir, tmp_path):
     inputs = Inputs(spark, example_dir)
     lines, lookups = Feed(inputs, "offer_lines", tmp_path), Feed(inputs, "lookup_listings", tmp_path)

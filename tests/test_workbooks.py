@@ -147,6 +147,12 @@ def test_a_report_too_large_for_a_sheet_is_not_cut(spark, example_dir, tmp_path,
     assert (row.row_count, row.file_bytes is not None, any(tmp_path.rglob("*.xlsx"))) == (4, fits, fits)
 
 
+def test_workbooks_are_made_only_for_the_offers_asked_for(spark, awkward_dir):
+    run = SourcingRun.standard(spark, awkward_dir)
+    [row] = export_workbooks(run.report, run.inputs["offer_files"].where("offer_id = 0"), DAY).collect()
+    assert len(records(row.file_bytes)[1]) == run.report.where("offer_id = 0").count() > 0
+
+
 @pytest.fixture
 def inbox(tmp_path):
     """A usable price list among files that are damaged or wrongly headed on purpose."""
