@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.tuning import task_count
-from offerprep.storage.folders import materialize, materialize_measured
+from offerprep.storage.folders import materialize, materialize_measured, release
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,7 +42,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     def lowest_neighbours(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("high").agg(F.expr("min(low) AS lowest"))
 
-    moving = True
+    moving, earlier = True, []
     while moving:
         onward = lowest_neighbours(edges).withColumnRenamed("high", "low")
         shortened = skew_join(edges, onward, "low", "left").selectExpr(
@@ -53,7 +53,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         )
         merged = gathered.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
         merged, measured = materialize_measured(merged, moving=F.bool_or("moved"))
-        edges, moving = merged.drop("moved"), measured["moving"]
+        release(*earlier)
+        edges, moving, earlier = merged.drop("moved"), measured["moving"], [merged]
     return edges
 
 

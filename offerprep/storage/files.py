@@ -3,6 +3,7 @@
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,25 +27,30 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` in the folder, and count the files.
+@contextmanager
+def whole_file(file_system: fs.FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears whole or not at all.
 
-    A file appears whole or not at all and takes the place of one with its name, so a task that
-    is run again does no harm.
+    It takes the place of one with its name, so a task that is run again does no harm.
     """
+    parent = target.rpartition("/")[0]
+    draft = f"{parent}/.{uuid.uuid4().hex}.part"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft) as stream:
+        yield stream
+    file_system.move(draft, target)
+
+
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` to its relative ``path`` in the folder, and count the files."""
     location = qualify(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{root}/{path}"
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.{uuid.uuid4().hex}.part"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft) as stream:
+                with whole_file(file_system, f"{root}/{path}") as stream:
                     stream.write(content.as_py())
-                file_system.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("path", "content").mapInArrow(write, "files long")

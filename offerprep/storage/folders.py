@@ -1,26 +1,29 @@
 """Folders on the cluster's shared file system, and Parquet tables in them."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+
+    A local session that names none uses a folder in its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerprep-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shared"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They go to a new table under the shared root, where they outlive any executor, can be read
     column by column, and have a true size for Spark to plan joins with. That table is removed
-    when the application or the enclosing ``scratch_scope`` ends.
+    when it is released, or when the application or the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None, "scratch")
@@ -48,9 +51,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(path)
     if (scope := _scoped_tables.get()) is not None:
         scope.append(folder)
+    _scratch_folders[stored] = folder
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            _remove_scratch(table.sparkSession, folder)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a step, and remove the tables that the step made on the way."""
+    outer = _scoped_tables.get()
+    with scratch_scope(spark):
+        rows = step()
+        _scoped_tables.set(outer)
+        return materialize(rows)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` made inside, so that a stream piles up none."""
@@ -61,9 +81,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_tables.reset(token)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            _remove_scratch(spark, folder)
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -79,6 +97,11 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)
@@ -111,6 +134,12 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
