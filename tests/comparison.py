@@ -7,15 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offerprep.sources.inputs import REQUIRED_COLUMNS
-
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in REQUIRED_COLUMNS:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(query).to_arrow_table()
 
 
