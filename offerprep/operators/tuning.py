@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SMALL_BYTES = 2 << 20
+_RANGE_BUCKETS = 4_096
+_MAX_RANGES = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -16,6 +18,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= _SMALL_BYTES else table
 
 
+def near_values(rows: DataFrame, key: str, reach: int = 0) -> Column:
+    """A filter that holds wherever an integer key is within ``reach`` of one of these rows, which are read twice.
+
+    It is a few ranges, with the widest gaps between the rows left out, so a scan of sorted files
+    can skip those. It may hold elsewhere too.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    buckets = rows.dropna(subset=key).groupBy(F.expr(f"{key} DIV {(high - low) // _RANGE_BUCKETS + 1}"))
+    _, starts, ends = zip(*sorted(buckets.agg(F.min(key), F.max(key)).collect()))
+    gaps = [(end + reach, start - reach) for end, start in zip(ends, starts[1:]) if start - end > 2 * reach + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    edges = [low - reach, *[edge for gap in widest for edge in gap], high + reach]
+    return F.expr(" OR ".join(f"{key} >= {start} AND {key} <= {end}" for start, end in zip(edges[::2], edges[1::2])))
+
+
 def computed_once(value: Column) -> Column:
     """A costly value that later steps filter or join on.
 

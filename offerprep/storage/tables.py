@@ -5,6 +5,8 @@ stops midway therefore leaves the table as it was, and a batch costs what it cha
 the table holds. A table takes one writer at a time.
 """
 
+import uuid
+from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from offerprep.functions.text import column
 from offerprep.operators.joins import skew_join
-from offerprep.storage.folders import glob
+from offerprep.storage.folders import glob, read_marker, write_marker
 
-# A keyed table is rewritten whole after so many merges, which keeps reading it cheap.
+# So many folders are compacted into one, so many of those into one again, and so on. The folders
+# to read, and the times that a row is rewritten, thus grow with the logarithm of the batches.
 COMPACT_AFTER = 16
 
-_FULL, _PART = "full", "part"
+_FULL, _PART, _SINCE = "full", "part", "since"
 
 
 class _Batch(NamedTuple):
@@ -27,33 +30,70 @@ class _Batch(NamedTuple):
     label: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the first batch that this folder stands for."""
+        return {_FULL: 1, _PART: self.number}.get(self.kind) or int(self.kind.removeprefix(_SINCE))
 
-class _BatchedTable:
+
+class _BatchedTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         """Without a schema, the table can be read only once something is written to it."""
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._stamp, self._listed = None, []
 
     def exists(self) -> bool:
         """Whether any batch is completely written."""
         return bool(self._batches())
 
+    def labels(self) -> list[str]:
+        """The labels of the completely written batches, oldest first."""
+        return [batch.label for batch in self._batches() if batch.kind in (_FULL, _PART)]
+
     def has_batch(self, label: str) -> bool:
-        """Whether a batch with this label is completely written."""
-        return any(batch.label == label for batch in self._batches())
+        return label in self.labels()
+
+    @abstractmethod
+    def _combined(self, batches: list[_Batch]) -> DataFrame:
+        """The rows of one folder that can stand for these consecutive ones."""
 
     def _batches(self) -> list[_Batch]:
+        """A writer lists the folders only once, unless somebody else has written since."""
+        if self._stamp and self._stamp == read_marker(self.spark, f"{self.path}/_writer"):
+            return self._listed
         batches = []
         for marker in glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
             number, kind, label = folder.rpartition("/")[2].split("-", 2)
             batches.append(_Batch(int(number), kind, label, folder))
-        return sorted(batches)
+        return sorted(batches, key=lambda batch: (batch.number, -batch.first))
+
+    def _current_batches(self) -> list[_Batch]:
+        """The folders that no later one stands for, oldest first."""
+        current = []
+        for batch in reversed(self._batches()):
+            if not current or batch.number < current[-1].first:
+                current.append(batch)
+        return current[::-1]
+
+    def _begin_batch(self) -> int:
+        """Compact what is due, and return the next number. The newest batch so always has a folder of its own."""
+        while len(newest := self._current_batches()[-COMPACT_AFTER:]) == COMPACT_AFTER:
+            spans = [batch.number - batch.first + 1 for batch in newest]
+            if max(spans) >= COMPACT_AFTER * min(spans):
+                break
+            self._write(self._combined(newest), newest[-1].number, f"{_SINCE}{newest[0].first}", "compaction")
+        return newest[-1].number + 1 if newest else 1
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
+        batch = _Batch(number, kind, label, f"{self.path}/{number:08d}-{kind}-{label}")
+        earlier, stamp = self._batches(), uuid.uuid4().hex
+        write_marker(self.spark, f"{self.path}/_writer", stamp)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}")
+        writer.parquet(batch.path)
+        self._stamp, self._listed = stamp, [*earlier, batch]
 
     def _scan(self, batches: list[_Batch], schema: StructType | None) -> DataFrame:
         if not batches and schema is None:
@@ -65,17 +105,33 @@ class _BatchedTable:
 
 
 class AppendTable(_BatchedTable):
-    """A table that only grows, by labelled batches that are each stored exactly once."""
+    """A table that only grows, by labelled batches that are each stored exactly once.
+
+    Its files are sorted by the ``cluster_by`` column, so that a filter on it skips most of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, cluster_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.cluster_by = cluster_by
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
-        batches = self._batches()
-        if all(batch.label != label for batch in batches):
-            self._write(rows, _next_number(batches), _PART, label)
+        if not self.has_batch(label):
+            self._write(self._sorted(rows), self._begin_batch(), _PART, label)
         return self._scan([batch for batch in self._batches() if batch.label == label], rows.schema)
 
     def read(self, except_label: str | None = None) -> DataFrame:
-        return self._scan([batch for batch in self._batches() if batch.label != except_label], self.schema)
+        """All rows, or all but those of the newest batch if it has that label."""
+        return self._scan([batch for batch in self._current_batches() if batch.label != except_label], self.schema)
+
+    def _combined(self, batches: list[_Batch]) -> DataFrame:
+        rows = self._scan(batches, self.schema)
+        return self._sorted(rows.repartitionByRange(self.cluster_by)) if self.cluster_by else rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
 
 
 class KeyedTable(_BatchedTable):
@@ -101,32 +157,23 @@ class KeyedTable(_BatchedTable):
             deletions = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         self._commit(changes, _PART, label)
-        if len(self._current_batches()) > COMPACT_AFTER:
-            self.replace(self.read(), "compaction")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not show in the returned DataFrame."""
-        batches = self._current_batches()
+        return self._combined(self._current_batches()).where("NOT _deleted").drop("_deleted", "_batch")
+
+    def _combined(self, batches: list[_Batch]) -> DataFrame:
         schema = None
         if self.schema:
             schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_batch", "integer")
         rows = self._scan(batches, schema)
-        columns = [column(name) for name in rows.columns if name not in ("_deleted", "_batch")]
-        if len(batches) > 1:
-            changed = self._scan(batches[1:], schema).groupBy(*self.key).agg(F.max("_batch").alias("_last"))
-            rows = skew_join(rows, changed, self.key, "left").where("_last IS NULL OR _last = _batch")
-        return rows.where("NOT _deleted").select(*columns)
+        if len(batches) < 2:
+            return rows
+        changed = self._scan(batches[1:], schema).groupBy(*self.key).agg(F.max("_batch").alias("_last"))
+        newest = skew_join(rows, changed, self.key, "left").where("_last IS NULL OR _last = _batch")
+        return newest.select(*map(column, rows.columns))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = _next_number(self._batches())
+        number = self._begin_batch()
         self._write(rows.withColumn("_batch", F.lit(number)), number, kind, label)
         self.schema = self.schema or rows.drop("_deleted").schema
-
-    def _current_batches(self) -> list[_Batch]:
-        batches = self._batches()
-        start = max((place for place, batch in enumerate(batches) if batch.kind == _FULL), default=0)
-        return batches[start:]
-
-
-def _next_number(batches: list[_Batch]) -> int:
-    return batches[-1].number + 1 if batches else 1

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from offerprep.functions.cells import MONEY
 from offerprep.functions.dates import utc_month
+from offerprep.operators.joins import skew_join, stack
+from offerprep.operators.offers import OFFER_BARCODE
 from offerprep.plans.run import SourcingRun
 from offerprep.pricing.quotes import OFFER_ORDER, QUOTE_COLUMNS, SUPPLIER_BARCODE, latest_quotes, quotes
 from offerprep.storage.folders import materialize, output_folder
@@ -18,29 +20,42 @@ def open_price_book(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def apply_quotes(book: KeyedTable, batch: DataFrame, label: str) -> None:
-    """Upsert the batch's quotes that were sent later than those which the book holds."""
-    sent = F.struct(*OFFER_ORDER)
-    held = book.read().select(*SUPPLIER_BARCODE, sent.alias("held"))
+    """Upsert the batch's quotes that were sent later than those which the book holds, or that revise them."""
+    sent, quote = F.struct(*OFFER_ORDER), F.struct(*QUOTE_COLUMNS)
+    held = book.read().select(*SUPPLIER_BARCODE, sent.alias("held"), quote.alias("held_quote"))
     compared = latest_quotes(batch).join(held, SUPPLIER_BARCODE, "left")
-    book.merge(compared.where(F.isnull("held") | (sent > F.col("held"))).select(*QUOTE_COLUMNS), label)
+    is_news = F.isnull("held") | ((sent >= F.col("held")) & (quote != F.col("held_quote")))
+    book.merge(compared.where(is_news).select(*QUOTE_COLUMNS), label)
+
+
+def withdraw_quotes(book: KeyedTable, offers: DataFrame, quoted: DataFrame) -> None:
+    """Take out what these offers no longer quote, in favour of the supplier's latest remaining quote, if any."""
+    held = skew_join(book.read(), offers, "offer_id", "left_semi")
+    gone = materialize(held.join(quoted, OFFER_BARCODE, "left_anti").select(*SUPPLIER_BARCODE))
+    remaining = materialize(latest_quotes(skew_join(quoted, gone, SUPPLIER_BARCODE, "left_semi")))
+    book.merge(remaining, "withdrawal", delete=gone.join(remaining, SUPPLIER_BARCODE, "left_anti"))
 
 
 def supplier_price_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each supplier's latest price per barcode, applying the offers by their month of receipt.
 
-    A month is skipped if the book has already taken in just these offers for it.
+    A month is skipped if its quotes are just those that the book last took in for it. Lines that
+    come late may add a quote, lower it or, with a price of zero, withdraw it.
     """
     run = SourcingRun.standard(spark, data_dir)
     book = open_price_book(spark, output_folder(spark, out_dir, "price_book") + "/book")
-    offers, month = run.inputs["offer_files"], utc_month("received_at")
+    month = utc_month("received_at").alias("month")
+    # Sorted by month, the saved quotes let each batch skip the pages of the others.
+    quoted = materialize(quotes(run).select(*QUOTE_COLUMNS, month).sortWithinPartitions("month"))
+    hashes = stack(run.inputs["offer_files"].select(month), quoted.withColumn("hash", F.xxhash64(*QUOTE_COLUMNS)))
     # One row for each calendar month, however many offers there are.
-    months = offers.groupBy(month.alias("month")).agg(F.hex(F.bit_xor(F.xxhash64("offer_id")))).collect()
-    labels = {first_day: f"{first_day:%Y-%m}-{offer_digest}" for first_day, offer_digest in sorted(months)}
-    due = {first_day: label for first_day, label in labels.items() if not book.has_batch(label)}
+    months = hashes.groupBy("month").agg(F.hex(F.zeroifnull(F.bit_xor("hash")))).collect()
+    labels = {first_day: f"{first_day:%Y-%m}-{digest}" for first_day, digest in sorted(months)}
+    applied = {label.rpartition("-")[0]: label for label in book.labels()}.values()
+    due = {first_day: label for first_day, label in labels.items() if label not in applied}
 
-    arrived = SourcingRun(run.inputs.replacing(offer_files=offers.where(month.isin(list(due)))), run.options)
-    # Sorted by month, the saved quotes let each batch skip the pages of the others.
-    quoted = materialize(quotes(arrived).select(*QUOTE_COLUMNS, month.alias("month")).sortWithinPartitions("month"))
+    if due and applied:
+        withdraw_quotes(book, run.lines.select("offer_id").distinct(), quoted)
     for first_day, label in due.items():
         apply_quotes(book, quoted.where(F.col("month") == first_day), label)
     return book.read()

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from offerprep.storage.folders import materialize, scratch_scope, shared_root
+from offerprep.storage.folders import materialize, materialize_step, release, save_table, scratch_scope, shared_root
 
 
 def folder_of(table) -> Path:
@@ -18,6 +18,27 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, saved = materialize(spark.range(3)), save_table(spark.range(3), str(tmp_path / "saved"))
+    folders = [folder_of(scratch), folder_of(saved)]
+    release(scratch, saved)
+    assert [folder.exists() for folder in folders] == [False, True]
+
+
+def test_a_step_leaves_only_its_result(spark):
+    made = []
+
+    def step():
+        table = materialize(spark.range(3))
+        made.append(folder_of(table))
+        return table
+
+    with scratch_scope(spark):
+        result = folder_of(materialize_step(spark, step))
+        assert result.exists() and not made[0].exists()
+    assert not result.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,6 +5,7 @@ import pytest
 from offerprep import Inputs
 from offerprep.definitions import sql_for
 from offerprep.jobs import all_jobs
+from offerprep.operators.tuning import near_values
 from offerprep.storage import tables
 from offerprep.storage.tables import AppendTable, KeyedTable
 from offerprep.upkeep import price_book
@@ -51,6 +52,33 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [("first", 1), ("second", 1)]
 
 
+def test_appended_batches_are_compacted_and_listed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    table = AppendTable(spark, str(tmp_path), cluster_by="key")
+    table.append(frame(spark, ("x", 0)), "batch0")
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(tables, "glob")
+        for key in (1, 2, 3, 4, 1):
+            table.append(frame(spark, ("x", key)), f"batch{key}")
+
+    other = AppendTable(spark, str(tmp_path))
+    assert len({path.split("/")[-2] for path in other.read().inputFiles()}) == 2
+    assert rows_of(other.read(except_label="batch4"), "key") == [(key,) for key in range(4)]
+    other.append(frame(spark, ("x", 5)), "batch5")
+    assert rows_of(table.read(), "key") == [(key,) for key in range(6)]
+
+
+def test_an_old_and_a_new_key_select_only_their_own_ranges(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), cluster_by="id").append(spark.range(100_000), "history")
+    nearby = stored.where(near_values(spark.range(5, 100_000, 99_990), "id", reach=1))
+    assert [key for (key,) in rows_of(nearby)] == [4, 5, 6, 99_994, 99_995, 99_996]
+    assert "PushedFilters: [Or(And(" in nearby._jdf.queryExecution().executedPlan().toString()
+
+    scattered = spark.range(500).selectExpr("xxhash64(id) AS id").union(spark.sql(f"VALUES ({-(2**63)}), (NULL)"))
+    assert scattered.where(near_values(scattered, "id")).count() == 501
+    assert stored.where(near_values(stored.limit(0), "id")).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["merge_recovered_into_catalog", "backfill_report_after_lookup"])
 def test_running_again_writes_no_row(spark, small_dir, tmp_path, name):
     all_jobs()[name](spark, small_dir, str(tmp_path))
@@ -100,3 +128,20 @@ def test_a_month_that_gains_offers_is_applied_again(spark, tmp_path):
         data_dir = write_tables(tmp_path / f"after{arrived}", offer_files=offers[:arrived], offer_lines=lines)
         book = price_book.supplier_price_book(spark, data_dir, str(tmp_path))
         assert rows_of(book, "barcode", "price") == expected
+
+
+def test_late_lines_add_lower_and_withdraw_quotes(spark, tmp_path):
+    march = NEW_YEAR + timedelta(days=70)
+    offers = [{"offer_id": 1}, {"offer_id": 2, "sent_at": march, "received_at": march}]
+    heads = [(1, 1, "7", "x", "3"), (2, 1, "6", "x", "10"), (2, 2, "7", "x", "10"), (2, 3, "8", "x", "10")]
+    tails = [(2, 4, "6", "x", "9"), (2, 5, "7", "x", "0"), (2, 6, "8", "x", "0"), (2, 7, "9", "x", "4")]
+    early = write_tables(tmp_path / "early", offer_files=offers, offer_lines=heads)
+    late = write_tables(tmp_path / "late", offer_files=offers, offer_lines=heads + tails)
+
+    def book(data_dir):
+        return rows_of(price_book.supplier_price_book(spark, data_dir, str(tmp_path)), "barcode", "price", "offer_id")
+
+    assert book(early) == [(6, 10, 2), (7, 10, 2), (8, 10, 2)]
+    assert book(late) == [(6, 9, 2), (7, 3, 1), (9, 4, 2)]
+    batches = sorted(tmp_path.glob("book/*"))
+    assert book(late) == [(6, 9, 2), (7, 3, 1), (9, 4, 2)] and sorted(tmp_path.glob("book/*")) == batches
