@@ -51,19 +51,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
-    report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args))
+    report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args), args.report_name)
     _print_delivery(spark.read.parquet(f"{args.out}/workbooks/index"), args.out)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
     if args.inbox and args.stage == "prepare":
-        inputs = inputs.replacing(**as_offers(_scan_inbox(inputs, args)))
+        inputs = inputs.replacing(**as_offers(_scan_inbox(inputs, args), args.report_name))
     run = StagedRun(inputs, args.out, _options(args))
     getattr(run, args.stage)(redo=args.redo)
     print(f"Stage {args.stage} is complete in {args.out}")
     if args.workbooks and args.stage == "report":
-        _print_delivery(run.deliver(args.run_date), args.out)
+        _print_delivery(run.deliver(args.run_date, args.report_name), args.out)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +83,7 @@ def _scan_inbox(inputs: Inputs, args: argparse.Namespace) -> OfferScan:
 
 
 def _print_delivery(index: DataFrame, out: str) -> None:
-    written, too_large = index.selectExpr("count(file_bytes)", "count_if(file_bytes IS NULL)").first()
+    written, too_large = index.selectExpr("count(path)", "count_if(path IS NULL)").first()
     print(f"{written} reports in {out}/workbooks/files")
     if too_large:
         print(f"{too_large} reports are too large for a sheet; their rows are in {out}/report")
@@ -94,7 +94,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     tables = {name: read_parquet(spark, given[name]) for name in _PARQUET_INPUTS if given[name]}
     for kind, name in _EXPORTED_INPUTS.items():
         if given[kind] and args.format:
-            tables[name] = scan_table(spark, given[kind], kind, args.format)
+            tables[name] = scan_table(spark, given[kind], kind, args.format, multi_line=args.multi_line)
         elif given[kind]:
             tables[name] = read_parquet(spark, given[kind])
     return Inputs(spark, args.data, **tables)
@@ -132,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
         "--format", choices=("csv", "xlsx", "parquet"),
         help="read catalog, restrictions, lookup and market as exported files, by their headers",
     )
+    inputs.add_argument(
+        "--multi-line", action=argparse.BooleanOptionalAction,
+        help="whether CSV cells may hold line breaks (default: find out)",
+    )
     options = sourcing.add_argument_group("thresholds and switches")
     options.add_argument("--min-stock", type=int, default=MIN_STOCK, help="lowest stock kept (default: %(default)s)")
     options.add_argument("--max-rank", type=int, default=MAX_RANK, help="ranks must be below (default: %(default)s)")
@@ -140,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--brand-rule", choices=(FIRST_TOKEN, HYPHEN), default=FIRST_TOKEN)
     options.add_argument("--allow-brand", action="append", default=[], metavar="BRAND", help="may be repeated")
 
+    naming = argparse.ArgumentParser(add_help=False, parents=[sourcing])
+    naming.add_argument("--report-name", metavar="NAME", help="of the spreadsheets (default: that of each price list)")
+
     parser = argparse.ArgumentParser(prog="offerprep", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
@@ -148,11 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--same-options", action="store_true", help="ignore the offers' own thresholds and switches")
     report.set_defaults(handler=_report)
 
-    workbooks = commands.add_parser("workbooks", parents=[sourcing], help="make a report for each supplier workbook")
+    workbooks = commands.add_parser("workbooks", parents=[naming], help="make a report for each supplier workbook")
     workbooks.add_argument("inbox", help="folder of .xlsx price lists, or one of them")
     workbooks.set_defaults(handler=_workbooks)
 
-    stage = commands.add_parser("stage", parents=[sourcing], help="run one stage and stop for the next export")
+    stage = commands.add_parser("stage", parents=[naming], help="run one stage and stop for the next export")
     stage.add_argument("stage", choices=STAGES)
     stage.add_argument("--redo", action="store_true", help="run it even if it is complete")
     stage.add_argument("--inbox", help="for prepare: take the offers from these .xlsx price lists")

@@ -3,41 +3,46 @@
 A grid has one row per sheet row: ``sheet_id``, ``row_pos`` (1 for the headers) and ``cells``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerprep.functions.text import NULL_WORDS, blank_null_words, fold
+from offerprep.functions.text import NULL_WORDS, blank_null_words, fold, text_array
 from offerprep.operators.joins import skew_join
-from offerprep.operators.tuning import broadcast_if_small
+from offerprep.operators.tuning import computed_once
+from offerprep.sources.inputs import InputError
 
 REQUIRED_FIELDS = ("barcode", "description", "price")
 FIELDS = (*REQUIRED_FIELDS, "qnty", "brand")
+MAX_ALIASES = 100_000
+
+
+def sheet_layouts(grid: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per sheet with a header row, saying what its columns are and whether it is usable."""
+    return with_layout(grid.where("row_pos = 1").selectExpr("sheet_id", "cells AS header"), aliases)
 
 
-def sheet_layouts(grid: DataFrame, aliases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per sheet with a header row, saying what its columns are and whether it is usable.
+def with_layout(sheets: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Put what each row's ``header`` cells mean in their place. The aliases become a constant of the plan.
 
     ``columns`` lists column_pos, header and column_name: the field that the header is an alias
     of, or else the header in lower case. ``status`` is 'clash' if two columns are the same field
     (``clashing_headers``), else 'missing' if a required one is absent (``missing_fields``), else 'ok'.
-    The ``carry`` columns of the header row are kept.
     """
-    sheet = ["sheet_id", *carry]
-    cells = grid.where("row_pos = 1").select(*sheet, F.posexplode_outer("cells").alias("index", "header"))
-    folded = cells.withColumn("header_text", fold("header"))
-    named = skew_join(folded, broadcast_if_small(aliases), "header_text", "left")
-    described = "struct(index + 1 AS column_pos, header, coalesce(field_name, header_text) AS column_name)"
-    sheets = named.groupBy(*sheet).agg(
-        F.expr(f"sort_array(collect_list(if(index IS NULL, NULL, {described}))) AS columns")
-    )
+    listed = aliases.select("header_text", "field_name").dropna().limit(MAX_ALIASES + 1).collect()
+    if len(listed) > MAX_ALIASES:
+        raise InputError(f"header_aliases has more than {MAX_ALIASES} rows.")
+    known = dict(sorted(listed))
+    fields = F.map_from_arrays(text_array(known), text_array(known.values()))
+
+    def described(header: Column, index: Column) -> Column:
+        name = F.coalesce(F.try_element_at(fields, fold(header)), fold(header))
+        return F.struct((index + 1).alias("column_pos"), header.alias("header"), name.alias("column_name"))
 
+    named = sheets.withColumn("columns", computed_once(F.transform(F.coalesce("header", F.array()), described)))
     names = F.col("columns.column_name")
-    repeated = F.filter(F.lit(list(FIELDS)), lambda field: F.size(F.filter(names, lambda name: name == field)) > 1)
-    checked = sheets.withColumn("_repeated", repeated).select(
-        *sheet,
-        "columns",
+    repeated = F.filter(text_array(FIELDS), lambda field: F.size(F.filter(names, lambda name: name == field)) > 1)
+    checked = named.withColumn("_repeated", repeated).select(
+        *named.drop("header").columns,
         F.expr("filter(columns, c -> array_contains(_repeated, c.column_name)).header AS clashing_headers"),
         F.array_except(F.lit(list(REQUIRED_FIELDS)), names).alias("missing_fields"),
         F.expr("array_contains(columns.column_name, 'qnty') IS TRUE AS has_stock"),
@@ -70,16 +75,27 @@ def bind_lines(grid: DataFrame, layouts: DataFrame, null_words: tuple[str, ...]
     The supplier's further columns come twice: ``extra_cells`` has a cell for each of the layout's
     extra columns, and ``extras`` has 'name=cell' for those that are filled.
     """
+    rows = grid.where("row_pos > 1").select("sheet_id", "row_pos", "cells")
+    return _as_lines(skew_join(rows, _usable(layouts), "sheet_id"), null_words)
+
+
+def bind_rows(layouts: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
+    """The same as ``bind_lines``, without a join, for layouts that come with their ``rows``."""
+    return _as_lines(_usable(layouts, "rows").selectExpr("*", "inline(rows)"), null_words)
+
+
+def _usable(layouts: DataFrame, *carry: str) -> DataFrame:
     places = [f"nullif(CAST(array_position(columns.column_name, '{name}') AS INT), 0) AS {name}" for name in FIELDS]
-    usable = layouts.where("status = 'ok'").selectExpr("sheet_id", *places, "has_stock", "has_brand", "extra_columns")
+    usable = layouts.where("status = 'ok'")
+    return usable.selectExpr("sheet_id", *places, "has_stock", "has_brand", "extra_columns", *carry)
 
+
+def _as_lines(rows: DataFrame, null_words: tuple[str, ...]) -> DataFrame:
     def cell(place: Column | str) -> Column:
         return F.try_element_at("cells", place)
 
-    rows = grid.where("row_pos > 1").select(
-        "sheet_id", "row_pos", F.transform("cells", lambda text: blank_null_words(text, null_words)).alias("cells")
-    )
-    lines = skew_join(rows, usable, "sheet_id").select(
+    cells = computed_once(F.transform("cells", lambda text: blank_null_words(text, null_words)))
+    lines = rows.withColumn("cells", cells).select(
         "sheet_id", "row_pos", *[cell(name).alias(name) for name in FIELDS], "has_stock", "has_brand",
         F.transform("extra_columns.column_pos", cell).alias("extra_cells"), "extra_columns",
     )

@@ -123,7 +123,7 @@ class OrderedGroups:
         ]
         # One row per slice of a hot key: bounded by the number of tasks, whatever the data's size.
         sliced = self._with_slice(rows, "left").join(F.broadcast(carried), slice_key, "left")
-        return sliced.select(*rows.columns, *combined)
+        return sliced.select(*map(column, rows.columns), *combined)
 
     def runs(self, rows: DataFrame, values: list[str]) -> DataFrame:
         """One row per longest stretch of consecutive rows with equal values; nulls are equal.

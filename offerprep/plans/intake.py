@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from offerprep.operators.headers import bind_lines, header_columns, rejected_sheets, sheet_layouts
 from offerprep.operators.sequences import annotate_all, row_number
+from offerprep.operators.tuning import spread
 from offerprep.options import RUN_DATE, STANDARD, Options
 from offerprep.plans.run import SourcingRun
-from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
+from offerprep.sinks.workbooks import export_workbooks
 from offerprep.sources.inputs import Inputs
 from offerprep.sources.workbooks import OfferScan, restore_workbooks, scan_offers, workbook_files
 from offerprep.storage.folders import materialize, output_folder, save_table
 
 
 def load_workbook_folder(inputs: Inputs, inbox: str, folder: str) -> OfferScan:
-    """Store the lines of the inbox's workbooks in ``<folder>/lines``, and the rest in ``<folder>/rejected``."""
+    """Scan the inbox's workbooks, and list those that cannot be used in ``<folder>/rejected``."""
     scan = scan_offers(workbook_files(inputs.spark, inbox), inputs["header_aliases"])
     save_table(scan.rejected, f"{folder}/rejected")
-    return OfferScan(save_table(scan.lines, f"{folder}/lines"), scan.files)
+    return scan
 
 
-def as_offers(scan: OfferScan) -> dict[str, DataFrame]:
-    """The inputs offer_files and offer_lines, with each accepted workbook as an offer named after its file."""
+def as_offers(scan: OfferScan, name: str | None = None) -> dict[str, DataFrame]:
+    """The inputs offer_files and offer_lines. Each accepted workbook is an offer, named as given or after its file."""
     stem = F.regexp_extract("file_name", r"(?i)([^/]*?)(\.xlsx)?\z", 1)
-    offers = scan.files.where("file_status = 'ok'").withColumn("report_name", stem)
+    offers = scan.files.where("file_status = 'ok'").withColumn("report_name", stem if name is None else F.lit(name))
     return {
         "offer_files": offers.withColumnRenamed("workbook_id", "offer_id"),
         "offer_lines": scan.lines.drop("has_stock", "has_brand").withColumnRenamed("workbook_id", "offer_id"),
@@ -33,12 +34,12 @@ def as_offers(scan: OfferScan) -> dict[str, DataFrame]:
 
 
 def report_on_workbooks(
-    inputs: Inputs, scan: OfferScan, folder: str, run_date: date, options: Options = STANDARD
+    inputs: Inputs, scan: OfferScan, folder: str, run_date: date, options: Options = STANDARD, name: str | None = None
 ) -> DataFrame:
     """Deliver a dated report workbook for each usable workbook of a scan, and return their rows."""
-    run = SourcingRun(inputs.replacing(**as_offers(scan)), options)
+    run = SourcingRun(inputs.replacing(**as_offers(scan, name)), options)
     report = save_table(run.report, f"{folder}/report")
-    deliver_workbooks(export_workbooks(report, run.inputs["offer_files"], run_date), f"{folder}/workbooks")
+    export_workbooks(report, run.inputs["offer_files"], run_date, f"{folder}/workbooks")
     return report
 
 
@@ -60,13 +61,14 @@ def scan_offer_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None
     """Restore the archived workbooks to a folder and read it into one table of raw offer lines."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "workbook_lines")
     restore_workbooks(inputs["offer_workbooks"], f"{folder}/inbox")
-    return load_workbook_folder(inputs, f"{folder}/inbox", folder).lines.drop("extra_cells")
+    lines = load_workbook_folder(inputs, f"{folder}/inbox", folder).lines
+    return save_table(lines, f"{folder}/lines").drop("extra_cells")
 
 
 def validate_offer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each received file whether it can be processed and, if not, what must be fixed."""
     inputs = Inputs(spark, data_dir)
-    scan = scan_offers(inputs["offer_workbooks"], inputs["header_aliases"])
+    scan = scan_offers(spread(inputs["offer_workbooks"], "workbook_id"), inputs["header_aliases"])
     return scan.files.join(scan.lines.groupBy("workbook_id").count(), "workbook_id", "left").selectExpr(
         "workbook_id", "file_status", "clashing_headers", "missing_fields", "coalesce(count, 0) AS line_count"
     )

@@ -9,7 +9,7 @@ from offerprep.functions.labels import NO_PRICE
 from offerprep.options import CATALOG_ONLY, RUN_DATE, STANDARD, Options
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks.reports import ReportStore
-from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
+from offerprep.sinks.workbooks import export_workbooks, read_exported
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import materialize, output_folder, save_table
 
@@ -59,6 +59,5 @@ def export_report_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Write the analyst's spreadsheet for every offer, even one with an empty report."""
-    run = SourcingRun.standard(spark, data_dir)
-    workbooks = export_workbooks(materialize(run.report), run.inputs["offer_files"], run_date)
-    return deliver_workbooks(workbooks, output_folder(spark, out_dir, "report_workbooks"))
+    run, folder = SourcingRun.standard(spark, data_dir), output_folder(spark, out_dir, "report_workbooks")
+    return read_exported(export_workbooks(materialize(run.report), run.inputs["offer_files"], run_date, folder), folder)

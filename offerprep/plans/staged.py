@@ -13,7 +13,7 @@ from offerprep.operators.listings import distinct_asins, find_missing_barcodes
 from offerprep.operators.offers import OFFER_BARCODE
 from offerprep.options import STANDARD, Options
 from offerprep.plans.run import SourcingRun
-from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
+from offerprep.sinks.workbooks import export_workbooks
 from offerprep.sinks.worklists import export_worklist
 from offerprep.sources.inputs import Inputs
 from offerprep.storage.folders import output_folder, read_marker, save_table, write_marker
@@ -50,8 +50,13 @@ class StagedRun:
         self._run_stage("prepare", self.options, redo, work)
 
     def resolve(self, skip_lookup: bool = False, redo: bool = False) -> None:
-        """Save the offered barcodes' listings and the ASIN worklist. Needs no market data."""
-        options = replace(self.options, use_lookup=False) if skip_lookup else self.options
+        """Save the offered barcodes' listings and the ASIN worklist. Needs no market data.
+
+        If it was done without a lookup, it is done again once there is one. If it was done with
+        one, it stays complete when that input is no longer given.
+        """
+        wanted = replace(self.options, use_lookup=False) if skip_lookup else self.options
+        options = replace(wanted, use_lookup=SourcingRun(self.inputs, wanted).uses_lookup)
 
         def work() -> None:
             offered = self.saved("prepared").select("barcode").distinct()
@@ -59,7 +64,8 @@ class StagedRun:
             listings = save_table(skew_join(index, offered, "barcode", "left_semi"), f"{self.folder}/listings")
             export_worklist(distinct_asins(listings), "asin", f"{self.folder}/asin_worklist")
 
-        self._run_stage("resolve", options, redo, work)
+        if redo or not self._is_complete("resolve", wanted):
+            self._run_stage("resolve", options, redo, work)
 
     def report(self, redo: bool = False) -> None:
         """Save the report. Needs only the market data and what the other stages saved."""
@@ -71,11 +77,11 @@ class StagedRun:
 
         self._run_stage("report", self.options, redo, work)
 
-    def deliver(self, run_date: date) -> DataFrame:
-        """Write the saved report as one spreadsheet per offer, and return their index."""
+    def deliver(self, run_date: date, name: str | None = None) -> DataFrame:
+        """Write the saved report as one spreadsheet per offer, under its own name or this, and return their index."""
         self._require("report")
-        workbooks = export_workbooks(self.saved("report"), self.saved("offers"), run_date)
-        return deliver_workbooks(workbooks, f"{self.folder}/workbooks")
+        offers = self.saved("offers") if name is None else self.saved("offers").withColumn("report_name", F.lit(name))
+        return export_workbooks(self.saved("report"), offers, run_date, f"{self.folder}/workbooks")
 
     def saved(self, table: str) -> DataFrame:
         return self.inputs.spark.read.parquet(f"{self.folder}/{table}")
@@ -109,15 +115,21 @@ class StagedRun:
         )
 
     def _run_stage(self, stage: str, options: Options, redo: bool, work: Callable[[], None]) -> None:
-        place = STAGES.index(stage)
-        lineage = self._require(STAGES[place - 1]) if place else ""
-        heading = f"{lineage}{stage} {options!r} "
-        if not redo and (self._receipt(stage) or "").startswith(heading):
+        if not redo and self._is_complete(stage, options):
             return
+        heading = self._heading(stage, options)
         write_marker(self.inputs.spark, self._marker(stage), "")
         work()
         write_marker(self.inputs.spark, self._marker(stage), f"{heading}{uuid.uuid4().hex}\n")
 
+    def _is_complete(self, stage: str, options: Options) -> bool:
+        return (self._receipt(stage) or "").startswith(self._heading(stage, options))
+
+    def _heading(self, stage: str, options: Options) -> str:
+        place = STAGES.index(stage)
+        lineage = self._require(STAGES[place - 1]) if place else ""
+        return f"{lineage}{stage} {options!r} "
+
     def _receipt(self, stage: str) -> str | None:
         """A complete stage's marker: the receipt of the stage before it, and one line of its own."""
         place = STAGES.index(stage)

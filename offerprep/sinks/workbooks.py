@@ -1,7 +1,11 @@
 """The analyst's spreadsheets, one for each offer, made in parallel on the executors."""
 
+import hashlib
+import re
 import sys
+from collections.abc import Iterator
 from datetime import date
+from itertools import batched, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,28 +21,34 @@ from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.report import HEADERS, LAYOUT
 from offerprep.operators.tuning import task_count
 from offerprep.sources.xlsx import MAX_ROWS, write_sheet
-from offerprep.storage.files import write_files
-from offerprep.storage.folders import save_table
+from offerprep.storage.files import open_location, whole_file, with_content
+from offerprep.storage.folders import qualify, save_table
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_WORKBOOKS = pa.schema({
+_INDEX = pa.schema({
     "offer_id": pa.int64(), "file_name": pa.string(), "headers": pa.list_(pa.string()),
-    "row_count": pa.int64(), "file_bytes": pa.binary(),
+    "row_count": pa.int64(), "path": pa.string(),
 })
 _NOT_SHOWN = ("offer_id", "row_pos", "extras", "extra_cells")
 _LARGE_SHEET_ROWS = 50_000
-_ROWS_PER_BATCH = 5_000
+_ENTRIES_PER_BATCH = 1_000
+_MAX_NAME_BYTES = 255
 
 
-def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_rows: int = MAX_ROWS) -> DataFrame:
-    """One row per offer: offer_id, file_name, headers, row_count and the workbook as file_bytes.
+def export_workbooks(
+    report: DataFrame, offers: DataFrame, run_date: date, folder: str, max_rows: int = MAX_ROWS
+) -> DataFrame:
+    """Write each offer's workbook to ``<folder>/files/<offer_id>/``, in place of one with the same name.
+
+    ``<folder>/index`` gets a row per offer, and is returned: offer_id, file_name, headers, row_count
+    and the file's ``path`` under the folder. An offer too large for one sheet is not cut: its path is
+    null, and its rows are not gathered. The others' rows stream into their files, never held whole.
 
     The report is read twice, so pass a stored one. Qnty shows only for offers that have stock.
     If offers have ``extra_names``, the report's ``extra_cells`` are spread into those columns, each
-    in place of a catalog column with its name. An offer too large for one sheet is not cut: it gets
-    null file_bytes, and its rows are not gathered. No task thus sees more than a sheet of an offer.
+    in place of a catalog column with its name.
     """
     if "extra_names" not in offers.columns:
         nothing = F.array().cast("array<string>")
@@ -47,6 +57,7 @@ def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_r
 
     sizes = report.groupBy("offer_id").count()
     sheet = F.struct(
+        "offer_id",
         F.concat(report_name("report_name", run_date), F.lit(".xlsx")).alias("file_name"),
         _sheet_columns(report, shown).alias("columns"),
         F.zeroifnull("count").alias("row_count"),
@@ -57,31 +68,29 @@ def export_workbooks(report: DataFrame, offers: DataFrame, run_date: date, max_r
         "offer_id", "barcode", "asin", "row_pos", F.concat(F.array(*map(as_text, shown)), "extra_cells").alias("cells")
     )
     # Encoding costs far more than the rows' bytes suggest, so the tasks must not be merged for being small.
-    gathered = stack(sheets, rows).repartition(task_count(report.sparkSession), "offer_id")
-    return gathered.groupBy("offer_id").applyInArrow(_encode, from_arrow_schema(_WORKBOOKS))
+    # By offer_id itself, Spark would skip this shuffle for that of the joins, which it is free to split later.
+    gathered = stack(sheets, rows).repartition(task_count(report.sparkSession), F.xxhash64("offer_id"))
+    ordered = gathered.sortWithinPartitions("offer_id", F.isnull("sheet"), "barcode", "asin", "row_pos")
+    location = qualify(report.sparkSession, folder)
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batched(_write_sheets(batches, location), _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), schema=_INDEX)
 
-def deliver_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
-    """Write exported workbooks to ``<folder>/files/<offer_id>/``, replacing those of the same name.
+    return save_table(ordered.select("sheet", "cells").mapInArrow(write, from_arrow_schema(_INDEX)), f"{folder}/index")
 
-    ``<folder>/index`` keeps all their rows, those too large for a sheet included, and is returned.
-    """
-    index = save_table(workbooks, f"{folder}/index")
-    harmless = F.regexp_replace("file_name", r'[/\\:*?"<>|\p{Cntrl}]', "_")
-    # File systems allow 255 bytes, which is 63 characters at worst. The date and suffix are kept.
-    name = F.regexp_replace(harmless, r"(?s)^(.{46}).{2,}(.{16})\z", "$1~$2")
-    files = index.where("file_bytes IS NOT NULL").select(
-        F.concat_ws("/", "offer_id", name).alias("path"), F.col("file_bytes").alias("content")
-    )
-    write_files(files, f"{folder}/files")
-    return index
+
+def read_exported(index: DataFrame, folder: str) -> DataFrame:
+    """An export's index with each workbook's ``file_bytes`` in place of its path."""
+    files = with_content(index, f"{qualify(index.sparkSession, folder)}/")
+    return files.drop("path").withColumnRenamed("content", "file_bytes")
 
 
 def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
     """Each offer's columns in report order: header, index into the cells, and whether numeric."""
 
-    def described(header: Column, source: Column, numeric: bool) -> Column:
-        return F.struct(header.alias("header"), source.alias("source"), F.lit(numeric).alias("numeric"))
+    def described(header: Column, source: Column, numeric: bool | None) -> Column:
+        return F.struct(header.alias("header"), source.alias("source"), F.lit(numeric).cast("boolean").alias("numeric"))
 
     def fixed(name: str) -> Column:
         numeric = name in ("qnty", "price") or isinstance(report.schema[name].dataType, NumericType)
@@ -92,7 +101,7 @@ def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
 
     others = F.concat(
         F.array_compact(F.array(*[fixed(name) for name in shown if name not in LAYOUT])),
-        F.transform("extra_names", lambda name, index: described(name, index + len(shown), False)),
+        F.transform("extra_names", lambda name, index: described(name, index + len(shown), None)),
     )
 
     def piece(part: str | slice) -> Column:
@@ -103,16 +112,26 @@ def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
     return F.array_compact(F.concat(*map(piece, LAYOUT)))
 
 
-def _encode(group: pa.Table) -> pa.Table:
-    # The sheet's own row has no barcode, so it sorts last.
-    ordered = group.sort_by([(name, "ascending") for name in ("barcode", "asin", "row_pos")])
-    sheet = ordered["sheet"][-1].as_py()
-    headers, sources, numeric = zip(*[entry.values() for entry in sheet["columns"]])
-    content = None
-    if sheet["fits"]:
-        batches = ordered.slice(0, sheet["row_count"]).to_batches(_ROWS_PER_BATCH)
-        cells = (row for batch in batches for row in batch["cells"].to_numpy(zero_copy_only=False))
-        rows = map(itemgetter(*sources), cells)
-        content = write_sheet(headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
-    values = ordered["offer_id"][-1].as_py(), sheet["file_name"], headers, sheet["row_count"], content
-    return pa.table([[value] for value in values], schema=_WORKBOOKS)
+def _write_sheets(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[tuple]:
+    """Write each sheet with the rows that follow it, and give its entry in the index."""
+    file_system, root = open_location(location)
+    stream = (pair for batch in batches for pair in zip(batch["sheet"], batch["cells"].to_numpy(zero_copy_only=False)))
+    for described, _ in stream:
+        sheet, path = described.as_py(), None
+        headers, sources, numeric = zip(*[entry.values() for entry in sheet["columns"]])
+        if sheet["fits"]:
+            path = f"files/{sheet['offer_id']}/{_name_on_disk(sheet['file_name'])}"
+            rows = map(itemgetter(*sources), (cells for _, cells in islice(stream, sheet["row_count"])))
+            with whole_file(file_system, f"{root}/{path}") as file:
+                write_sheet(file, headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
+        yield sheet["offer_id"], sheet["file_name"], headers, sheet["row_count"], path
+
+
+def _name_on_disk(file_name: str) -> str:
+    """The name itself if file systems allow it, or else one like it with a digest that keeps it apart from others."""
+    harmless = re.sub(r'[/\\:*?"<>|\x00-\x1f\x7f]', "_", file_name)
+    if harmless == file_name and len(file_name.encode()) <= _MAX_NAME_BYTES:
+        return file_name
+    name, _, date_and_suffix = harmless.rpartition(" ")
+    end = f"~{hashlib.sha256(file_name.encode()).hexdigest()[:12]} {date_and_suffix}"
+    return name.encode()[: _MAX_NAME_BYTES - len(end)].decode(errors="ignore") + end

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.functions.cells import MONEY, clean_asin, parse_decimal, parse_double
-from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, as_text, blank_null_words, column, fold
+from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, as_text, blank_null_words, column, fold, strip
 from offerprep.operators.joins import skew_join
 from offerprep.operators.sequences import annotate_all, row_number
 from offerprep.sources.inputs import InputError
 from offerprep.sources.workbooks import decode_workbooks, workbook_files
-from offerprep.sources.xlsx import MAX_COLUMNS
+from offerprep.sources.xlsx import EXACT_NUMBER, MAX_COLUMNS
 from offerprep.storage.files import open_location
-from offerprep.storage.folders import materialize, materialize_measured
+from offerprep.storage.folders import materialize_measured
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,6 +39,12 @@ def _money(text: Column) -> Column:
     return parse_decimal(text, MONEY)
 
 
+def _instant(text: Column) -> Column:
+    """A time without an offset is UTC, whatever the session's zone."""
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(text.rlike(r":.*[A-Za-z+-]"), text).otherwise(in_utc).try_cast("timestamp")
+
+
 def _flag(text: Column) -> Column:
     number = parse_decimal(text, MONEY)
     return F.when(F.upper(text) == "TRUE", 1).when(number % 1 == 0, number.try_cast("int"))
@@ -68,6 +74,8 @@ FILE_KINDS = {
         Field("FBA Fees:", "fba_fee", _money),
     ),
 }
+# Further columns that jobs know by these names. All others keep the spelling of their header.
+_KNOWN_FURTHER = ("catalog_row", "brand", "exported_at")
 
 
 def scan_table(
@@ -77,17 +85,23 @@ def scan_table(
     file_format: str = "csv",
     folder_columns: dict[str, str] | None = None,
     null_words: tuple[str, ...] = NULL_WORDS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
+    further_types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read all 'csv', 'parquet' or 'xlsx' files under a path into one typed table.
 
     Columns are found by each file's own header, in any order and case, under the service's
     headers or the table's names. Null words and unreadable numbers give null. A file that lacks a
     required column fails the scan. ``folder_columns`` gives the names and types of values that
-    folders such as 'export_day=2026-06-30' state. Turn ``multi_line`` off if no CSV cell holds a
-    line break; Spark can then split large files.
+    folders such as 'export_day=2026-06-30' state.
+
+    Further columns are kept under their own headers: all of a catalog's, and otherwise
+    ``exported_at`` and those in ``further_types``. Each has the type declared there, or else its
+    type in Parquet; in other formats it is numeric if all its cells are plain numbers. A catalog
+    is numbered by path and row if it has no catalog_row.
 
-    A catalog keeps its further columns, and is numbered by path and row if it has no catalog_row.
+    Spark can split a CSV file only if no cell holds a line break. Say so with ``multi_line``, or
+    leave it to one more parallel pass to find out.
     """
     fields = FILE_KINDS[kind]
     if file_format == "xlsx":
@@ -98,31 +112,62 @@ def scan_table(
         raise InputError(f"Unknown file format {file_format!r}.")
 
     headers, width = _check_headers(headers, fields)
-    if kind == "catalog":
-        fields += tuple(Field(name, name) for name in _further_columns(headers, fields))
+    declared = {header.lower().strip(WHITE_SPACE): data_type for header, data_type in (further_types or {}).items()}
+    spellings = _further_headers(headers, fields) if width > len(fields) else {}
+    further = [name for name in spellings if kind == "catalog" or name in ("exported_at", *declared)]
     if file_format == "csv":
-        rows = _csv_rows(spark, path, width, multi_line)
+        rows = _csv_rows(spark, path, width, _has_line_breaks(spark, path) if multi_line is None else multi_line)
     if file_format == "parquet":
-        cells = _parquet_cells(spark, path, fields)
+        cells = _parquet_cells(spark, path, fields, further)
     else:
-        places = F.transform(F.lit([field.name for field in fields]), _place_among_names).alias("_places")
+        names = [*[field.name for field in fields], *further]
+        places = F.transform(F.lit(names), _place_among_names).alias("_places")
         located = skew_join(rows, headers.select("_file", "_path", places), "_file")
-        picked = [F.get("_cells", F.get("_places", index)).alias(field.name) for index, field in enumerate(fields)]
+        picked = [F.get("_cells", F.get("_places", index)).alias(name) for index, name in enumerate(names)]
         cells = located.select("_path", "_row", *picked)
 
-    typed = [field.parse(blank_null_words(field.name, null_words)).alias(field.name) for field in fields]
+    texts = [name for name, data_type in cells.dtypes[2:] if data_type == "string"]
+    cells = cells.withColumns({name: blank_null_words(name, null_words) for name in texts})
+    if kind == "catalog":
+        further = [name for name in further if name != "catalog_row"]
+        untyped = [] if file_format == "parquet" else [name for name in further if name not in _KNOWN_FURTHER]
+        cells, inferred = _infer_types(cells, untyped)
+        cells, declared = _with_catalog_rows(cells), inferred | declared
+
+    def typed(name: str) -> Column:
+        if name in declared:
+            return column(name).try_cast(declared[name])
+        return _instant(column(name)) if name == "exported_at" and name in texts else column(name)
+
     filed = [
         F.regexp_extract("_path", f".*/{name}=([^/]*)/", 1).try_cast(data_type).alias(name)
         for name, data_type in (folder_columns or {}).items()
     ]
-    if kind != "catalog":
-        return cells.select(*filed, *typed)
-    if "catalog_row" in cells.columns:
-        blank = F.raise_error(F.concat("_path", F.lit(" has a row without a readable catalog_row")))
-        number = F.coalesce(F.col("catalog_row").try_cast("long"), blank)
-        return cells.select("_path", *filed, *typed).withColumn("catalog_row", number).drop("_path")
-    numbered = annotate_all(materialize(cells), ["_path", "_row"], catalog_row=row_number())
-    return numbered.select("catalog_row", *filed, *typed)
+    return cells.select(
+        *(["catalog_row"] if kind == "catalog" else []),
+        *filed,
+        *[field.parse(column(field.name)).alias(field.name) for field in fields],
+        *[typed(name).alias(name if name in _KNOWN_FURTHER else spellings[name]) for name in further],
+    )
+
+
+def _infer_types(cells: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Materialize the cells, and find a numeric type for those of the named columns that hold only numbers."""
+
+    def data_type(text: Column) -> Column:
+        is_number, is_whole = F.bool_and(text.rlike(rf"^{EXACT_NUMBER}\z")), F.bool_and(~text.contains("."))
+        return F.when(is_number & is_whole, "long").when(is_number, "double").otherwise("string")
+
+    metrics = {f"type{place}": data_type(column(name)) for place, name in enumerate(names)}
+    stored, measured = materialize_measured(cells, rows=F.count("*"), **metrics)
+    return stored, {name: measured[metric] for name, metric in zip(names, metrics)}
+
+
+def _with_catalog_rows(cells: DataFrame) -> DataFrame:
+    if "catalog_row" not in cells.columns:
+        return annotate_all(cells, ["_path", "_row"], catalog_row=row_number())
+    blank = F.raise_error(F.concat("_path", F.lit(" has a row without a readable catalog_row")))
+    return cells.withColumn("catalog_row", F.coalesce(F.col("catalog_row").try_cast("long"), blank))
 
 
 def _place_among_names(name: Column) -> Column:
@@ -146,26 +191,27 @@ def _check_headers(headers: DataFrame, fields: tuple[Field, ...]) -> tuple[DataF
     return named, measured["width"] or 1
 
 
-def _further_columns(headers: DataFrame, fields: tuple[Field, ...]) -> list[str]:
-    names = headers.select(F.posexplode("_names")).where(~F.col("col").isin([field.name for field in fields]))
-    found = names.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").take(MAX_COLUMNS + 1)
+def _further_headers(headers: DataFrame, fields: tuple[Field, ...]) -> dict[str, str]:
+    """The other columns' names in lower case, each with its spelling in the first file that has it."""
+    names = headers.select("_path", "_header", F.posexplode("_names"))
+    others = names.where(~F.col("col").isin([field.name for field in fields])).groupBy("col")
+    spelled = others.agg(F.min("pos").alias("pos"), strip(F.expr("min_by(_header[pos], (_path, pos))")).alias("header"))
+    found = spelled.orderBy("pos", "col").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise InputError(f"The files have more than {MAX_COLUMNS} different headers.")
-    return [row["col"] for row in found]
+    return {row["col"]: row["header"] for row in found}
 
 
 def _workbook_parts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    grid, measured = materialize_measured(
+    pieces, measured = materialize_measured(
         decode_workbooks(workbook_files(spark, path)),
         problem=F.min(F.concat("file_name", F.lit(" is unreadable: "), "problem")),
     )
     if measured["problem"]:
         raise InputError(measured["problem"])
     return (
-        grid.where("row_pos = 1").selectExpr("sheet_id AS _file", "file_name AS _path", "cells AS _header"),
-        grid.where("row_pos > 1 AND size(array_compact(cells)) > 0").selectExpr(
-            "sheet_id AS _file", "row_pos AS _row", "cells AS _cells"
-        ),
+        pieces.where("piece = 0").selectExpr("sheet_id AS _file", "file_name AS _path", "header AS _header"),
+        pieces.selectExpr("sheet_id AS _file", "inline(rows) AS (_row, _cells)"),
     )
 
 
@@ -189,6 +235,12 @@ def _file_headers(spark: SparkSession, path: str, file_format: str) -> DataFrame
     return listed.mapInArrow(add_headers, "_file string, _path string, _header array<string>")
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line opens a quoted cell that it does not close."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
+    return not lines.where(F.regexp_replace("value", r'(^|,)"(?:[^"]++|"")*+"', "$1x").rlike('(^|,)"')).isEmpty()
+
+
 def _csv_rows(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
     names = [f"c{place}" for place in range(width)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in names))
@@ -199,13 +251,16 @@ def _csv_rows(spark: SparkSession, path: str, width: int, multi_line: bool) -> D
     )
 
 
-def _parquet_cells(spark: SparkSession, path: str, fields: tuple[Field, ...]) -> DataFrame:
+def _parquet_cells(spark: SparkSession, path: str, fields: tuple[Field, ...], further: list[str]) -> DataFrame:
+    """The required columns as text, and the further ones as they are."""
     table = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
 
-    def cell(field: Field) -> Column:
-        spellings = (field.name, field.header.lower())
-        found = [name for name in table.columns if name.lower().strip(WHITE_SPACE) in spellings]
-        return F.coalesce(*map(as_text, found)).alias(field.name)
+    def spelled(*spellings: str) -> list[str]:
+        return [name for name in table.columns if name.lower().strip(WHITE_SPACE) in spellings]
 
-    place = F.expr("_metadata.file_path AS _path"), F.expr("_metadata.row_index AS _row")
-    return table.select(*place, *map(cell, fields))
+    return table.select(
+        F.expr("_metadata.file_path AS _path"),
+        F.expr("_metadata.row_index AS _row"),
+        *[F.coalesce(*map(as_text, spelled(field.name, field.header.lower()))).alias(field.name) for field in fields],
+        *[F.coalesce(*map(column, spelled(name))).alias(name) for name in further],
+    )

@@ -1,33 +1,35 @@
 """Supplier workbooks as tables. Tasks only decode the files; headers and lines are Spark's work."""
 
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerprep.functions.text import NULL_WORDS
-from offerprep.operators.headers import bind_lines, sheet_layouts
-from offerprep.operators.tuning import task_count
-from offerprep.sources.xlsx import read_first_sheet
-from offerprep.storage.files import empty_files, write_files
-from offerprep.storage.folders import make_folder, materialize
+from offerprep.operators.headers import bind_rows, with_layout
+from offerprep.sources.xlsx import Cells, read_first_sheet
+from offerprep.storage.files import ANY_FILE_AGE, list_files, with_content, write_files
+from offerprep.storage.folders import make_folder, materialize, qualify
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
+_STREAM_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True, **ANY_FILE_AGE}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_GRID = pa.schema({
-    "sheet_id": pa.int64(), "row_pos": pa.int64(), "cells": pa.list_(pa.string()),
-    "file_name": pa.string(), "problem": pa.string(),
+# The names of files and folders that Spark's file sources pass over.
+_UNDERSCORED = r"/(?!_metadata|_common_metadata)_[^/=]*(/|\z)"
+_CELLS = pa.list_(pa.string())
+_PIECES = pa.schema({
+    "sheet_id": pa.int64(), "file_name": pa.string(), "problem": pa.string(), "header": _CELLS, "piece": pa.int32(),
+    "rows": pa.list_(pa.struct({"row_pos": pa.int64(), "cells": _CELLS})),
 })
-_ROWS_PER_BATCH = 5_000
+_PIECE_BYTES = 16 << 10
+_BATCH_BYTES = 4 << 20
 
 
 class OfferScan(NamedTuple):
@@ -48,46 +50,51 @@ class OfferScan(NamedTuple):
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every .xlsx file under a folder: workbook_id, file_name (its whole path) and file_bytes.
 
-    A file named 'workbook-<number>.xlsx' has that number as its id, which must be unique under
-    the folder. Any other file gets a hash of its path.
+    The id is a hash of the whole path, so equal names in two subfolders are two workbooks. A file
+    that lies where ``restore_workbooks`` puts it has its id in the archive. Names that begin with
+    a dot are hidden.
     """
-    found = spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(folder)
-    return _identify(found).unionByName(empty_workbook_files(spark, folder))
+    return read_workbook_files(list_files(spark, folder, ".xlsx"), folder)
+
+
+def read_workbook_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The files at each ``path`` under a folder, as ``workbook_files`` gives them."""
+    return _identify(with_content(paths), folder)
 
 
 def workbook_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files as they arrive, but for the empty ones, which no stream shows."""
+    """The files as they arrive, but for those of ``unstreamed_paths``."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _identify(reader.options(maxFilesPerTrigger=files_per_batch, **_FILE_OPTIONS).load(folder))
+    return _identify(reader.options(maxFilesPerTrigger=files_per_batch, **_STREAM_OPTIONS).load(folder), folder)
 
 
-def empty_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _identify(empty_files(spark, folder, ".xlsx").withColumn("content", F.lit(b"")))
+def unstreamed_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each workbook that no stream shows: empty ones, and those under names like '_june'."""
+    below = F.substr("path", F.lit(len(qualify(spark, folder)) + 1))
+    return list_files(spark, folder, ".xlsx").where((F.col("size") == 0) | below.rlike(_UNDERSCORED)).select("path")
 
 
 def restore_workbooks(archive: DataFrame, folder: str) -> int:
-    """Put the workbooks of an archive table back into a folder as files, and count them."""
+    """Put the workbooks of an archive table back into subfolders of a folder as files, and count them."""
     make_folder(archive.sparkSession, folder)
-    named = archive.selectExpr("'workbook-' || workbook_id || '.xlsx' AS path", "file_bytes AS content")
+    named = archive.select(_restored_path(F.col("workbook_id")).alias("path"), F.col("file_bytes").alias("content"))
     return write_files(named, folder)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The grid of each file's first sheet, with the workbook's id as ``sheet_id``.
+    """Each file's first sheet in pieces of bounded size, with the workbook's id as ``sheet_id``.
 
-    Every file has a row 1. It carries the ``file_name`` and, if the file is unreadable, the ``problem``.
+    A piece has the ``file_name``, the ``header`` and some ``rows`` of row_pos and cells. Every file
+    has a ``piece`` 0, which for an unreadable one says what the ``problem`` is.
     """
-    # Decoding costs far more than moving the bytes, so the files are shared out evenly first.
-    shared = files.repartition(task_count(files.sparkSession), "workbook_id")
-    return shared.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_GRID))
+    return files.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_PIECES))
 
 
 def scan_offers(files: DataFrame, aliases: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> OfferScan:
-    """Read workbooks that each have headers of their own. A bad file never stops the others."""
-    grid = materialize(decode_workbooks(files))
-    layouts = materialize(sheet_layouts(grid, aliases, carry=["file_name", "problem"]))
+    """Read workbooks that each have headers of their own, without a shuffle. A bad file never stops the others."""
+    pieces = materialize(with_layout(decode_workbooks(files), aliases))
     readable = "if(problem IS NULL, {0}, array()) AS {0}".format
-    verdicts = layouts.selectExpr(
+    verdicts = pieces.where("piece = 0").selectExpr(
         "sheet_id AS workbook_id",
         "file_name",
         "if(problem IS NULL, status, 'unreadable') AS file_status",
@@ -100,30 +107,52 @@ def scan_offers(files: DataFrame, aliases: DataFrame, null_words: tuple[str, ...
         "has_brand",
         "extra_columns.column_name AS extra_names",
     )
-    return OfferScan(bind_lines(grid, layouts, null_words).withColumnRenamed("sheet_id", "workbook_id"), verdicts)
+    return OfferScan(bind_rows(pieces, null_words).withColumnRenamed("sheet_id", "workbook_id"), verdicts)
+
+
+def _restored_path(workbook_id: Column) -> Column:
+    """Up to 4,096 subfolders, so that many tasks can share the listing."""
+    return F.format_string("archive-%d/workbook-%d.xlsx", F.pmod(F.shiftright(workbook_id, 6), 4_096), workbook_id)
 
 
-def _identify(found: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", r"/workbook-(0|-?[1-9][0-9]*)\.xlsx$", 1).try_cast("long")
-    identified = found.withColumn("workbook_id", F.coalesce(number, F.xxhash64("path")))
+def _identify(found: DataFrame, folder: str) -> DataFrame:
+    number = F.regexp_extract("path", r"/workbook-(-?[0-9]+)\.xlsx$", 1).try_cast("long")
+    is_restored = F.col("path") == F.concat(F.lit(f"{qualify(found.sparkSession, folder)}/"), _restored_path(number))
+    identified = found.withColumn("workbook_id", F.coalesce(F.when(is_restored, number), F.xxhash64("path")))
     return identified.selectExpr("workbook_id", "path AS file_name", "content AS file_bytes")
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in zip(*batch.columns))
-    rows = (row for file in files for row in _grid_rows(*[value.as_py() for value in file]))
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_GRID)
+    pieces = (piece for file in files for piece in _sized_pieces(*[value.as_py() for value in file]))
+    for some, _ in _gather(pieces, _BATCH_BYTES):
+        if some:
+            yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
 
-def _grid_rows(workbook_id: int, file_name: str, content: bytes) -> Iterator[tuple]:
+def _sized_pieces(workbook_id: int, file_name: str, content: bytes) -> Iterator[tuple[tuple, int]]:
     try:
-        sheet, problem = read_first_sheet(content), None
+        (header, rows), problem = read_first_sheet(content), None
     except MemoryError:
         raise
     except Exception as error:
         # Damage shows as whatever the ZIP, deflate or XML layer happens to raise.
-        sheet, problem = {}, f"{type(error).__name__}: {error}"
-    yield workbook_id, 1, sheet.pop(1, []), file_name, problem
-    for row_pos, cells in sheet.items():
-        yield workbook_id, row_pos, cells, None, None
+        header, rows, problem = [], [], f"{type(error).__name__}: {error}"
+    for number, (some, size) in enumerate(_gather(((row, _size(row[1])) for row in rows), _PIECE_BYTES)):
+        yield (workbook_id, file_name, problem, header, number, some), size + _size([file_name, *header])
+
+
+def _size(cells: Cells) -> int:
+    return 8 * len(cells) + sum(map(len, filter(None, cells)))
+
+
+def _gather(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[tuple[list, int]]:
+    """At least one list of items with its size. Each ends once it has reached the limit."""
+    items, total = [], 0
+    for item, size in sized:
+        if total >= limit:
+            yield items, total
+            items, total = [], 0
+        items.append(item)
+        total += size
+    yield items, total

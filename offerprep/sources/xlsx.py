@@ -5,7 +5,8 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark import cloudpickle
@@ -16,8 +17,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+# A number that a spreadsheet holds without dropping a leading zero or rounding a digit before the point.
+EXACT_NUMBER = r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+(E-?[0-9]{1,2})?)?"
+
 Cells = list[str | None]
 
+_HELD_BYTES = 32 << 20
+_CELL_BYTES = 100
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_TYPES = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -45,14 +52,58 @@ _FIXED_PARTS = {
 }
 
 _PLAIN_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?")
+_EXACT_NUMBER = re.compile(EXACT_NUMBER)
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # The format writes characters that XML forbids as _xHHHH_, and so the '_' of text that looks like that.
 _UNSAFE = re.compile(rf"[&<>\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x[0-9A-Fa-f]{{4}})")
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def read_first_sheet(content: bytes) -> dict[int, Cells]:
-    """The cells of the first sheet in tab order, by row number. Raises if the file is damaged."""
+def read_first_sheet(content: bytes) -> tuple[Cells, Iterator[tuple[int, Cells]]]:
+    """Row 1 of the first sheet in tab order, and the other rows with their numbers. Raises if the file is damaged.
+
+    Empty rows and cells beyond the last header are left out. A large sheet is never held whole: it
+    is read once to see that it is sound, and again as its rows are asked for.
+    """
+    header, held, size = {}, [], 0
+    for number, cells in _filled_rows(content):
+        size += sum(map(len, cells.values())) + _CELL_BYTES * (len(cells) + 2)
+        header = cells if number == 1 else header
+        if size <= _HELD_BYTES:
+            held.append((number, cells))
+    width = max(header, default=-1) + 1
+
+    def in_place(cells: dict[int, str]) -> Cells:
+        return list(map(cells.get, range(max((place + 1 for place in cells if place < width), default=0))))
+
+    rows = held if size <= _HELD_BYTES else _filled_rows(content)
+    return in_place(header), ((number, row) for number, cells in rows if number > 1 and (row := in_place(cells)))
+
+
+def write_sheet(
+    target: BinaryIO, headers: Cells, numeric: Sequence[bool | None], rows: Iterable[Cells], large: bool = False
+) -> None:
+    """Write a workbook of one sheet, compressing the rows as they come.
+
+    In ``numeric`` columns, texts that are plain numbers become numbers. Where that is None, only
+    those do that lose no digit by it. ``large`` allows for more than 2 GiB before compression.
+    """
+    letters = [_column_letters(place) for place in range(len(headers))]
+    numbers = [{True: _PLAIN_NUMBER, None: _EXACT_NUMBER}.get(kind) for kind in numeric]
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        for name, text in _FIXED_PARTS.items():
+            with archive.open(name, "w") as part:
+                part.write((_PROLOG + text).encode())
+        with archive.open(_SHEET_PART, "w", force_zip64=large) as part:
+            part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            part.write(_row_xml(1, letters, [None] * len(headers), headers))
+            for number, cells in enumerate(rows, 2):
+                part.write(_row_xml(number, letters, numbers, cells))
+            part.write(b"</sheetData></worksheet>")
+
+
+def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Each row's number, and its cells that have a value by column index."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _target_of(_links(archive, ""), "officeDocument", "xl/workbook.xml")
         links = _links(archive, workbook)
@@ -66,37 +117,17 @@ def read_first_sheet(content: bytes) -> dict[int, Cells]:
         if strings_part in archive.namelist():
             strings = [_string(item, space) for item, space in _elements(archive, strings_part, "si")]
 
-        rows, number = {}, 0
+        seen, number = bytearray(MAX_ROWS + 1), 0
         for row, space in _elements(archive, links[link_id][1], "row"):
             number = int(row.get("r") or number + 1)
-            if not 0 < number <= MAX_ROWS:
-                raise ValueError(f"{number} is no row number")
-            cells, place = rows.setdefault(number, []), -1
+            if not 0 < number <= MAX_ROWS or seen[number]:
+                raise ValueError(f"{number} is no new row number")
+            seen[number], cells, place = True, {}, -1
             for cell in row.findall(space + "c"):
                 place = _column_index(cell.get("r")) if cell.get("r") else place + 1
-                cells.extend([None] * (place + 1 - len(cells)))
-                cells[place] = _cell_text(cell, space, strings)
-        return rows
-
-
-def write_sheet(headers: Cells, numeric: list[bool], rows: Iterable[Cells], large: bool = False) -> bytes:
-    """A workbook of one sheet. In ``numeric`` columns, texts that are plain numbers become numbers.
-
-    Rows are compressed as they come. ``large`` allows for more than 2 GiB before compression.
-    """
-    letters = [_column_letters(place) for place in range(len(headers))]
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
-        for name, text in _FIXED_PARTS.items():
-            with archive.open(name, "w") as part:
-                part.write((_PROLOG + text).encode())
-        with archive.open(_SHEET_PART, "w", force_zip64=large) as part:
-            part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            part.write(_row_xml(1, letters, [False] * len(headers), headers))
-            for number, cells in enumerate(rows, 2):
-                part.write(_row_xml(number, letters, numeric, cells))
-            part.write(b"</sheetData></worksheet>")
-    return buffer.getvalue()
+                if (text := _cell_text(cell, space, strings)) is not None:
+                    cells[place] = text
+            yield number, cells
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -162,12 +193,12 @@ def _escape(match: re.Match) -> str:
     return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
 
 
-def _row_xml(number: int, letters: list[str], numeric: list[bool], cells: Cells) -> bytes:
+def _row_xml(number: int, letters: list[str], numbers: list[re.Pattern | None], cells: Cells) -> bytes:
     parts = []
-    for letter, is_numeric, text in zip(letters, numeric, cells):
+    for letter, as_number, text in zip(letters, numbers, cells):
         if text is None:
             continue
-        if is_numeric and _PLAIN_NUMBER.fullmatch(text):
+        if as_number and as_number.fullmatch(text):
             parts.append(f'<c r="{letter}{number}"><v>{text}</v></c>')
         else:
             safe = _UNSAFE.sub(_escape, text)

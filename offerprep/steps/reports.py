@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerprep.operators import joins, report
 from offerprep.operators.listings import permitted_listings
+from offerprep.operators.tuning import spread
 from offerprep.options import RUN_DATE
 from offerprep.plans.run import SourcingRun
 from offerprep.sinks import reports, workbooks, worklists
@@ -20,8 +21,8 @@ _ROW = ["offer_id", "row_pos", "barcode", "asin"]
 
 def scan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lines that the archived workbooks give with the built-in header aliases alone."""
-    scan = supplier_workbooks.scan_offers(Inputs(spark, data_dir)["offer_workbooks"], alias_table(spark))
-    return scan.lines.drop("extra_cells")
+    files = spread(Inputs(spark, data_dir)["offer_workbooks"], "workbook_id")
+    return supplier_workbooks.scan_offers(files, alias_table(spark)).lines.drop("extra_cells")
 
 
 def resolve_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,17 +61,20 @@ def export_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def write_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE, name: str = "Shortlist"
 ) -> DataFrame:
-    """Save every offer's report as CSV in a folder of its own, and show the rows as the files hold them."""
-    rows = SourcingRun.standard(spark, data_dir).report
+    """Save all offers' reports as CSV under one dated name, and show the rows as the files hold them."""
+    rows = materialize(SourcingRun.standard(spark, data_dir).report)
     folder = output_folder(spark, out_dir, "csv_reports") + "/reports"
     reports.write_report(rows, folder, name, run_date)
     return reports.read_report(spark, folder, rows.schema)
 
 
-def export_workbooks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def export_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Show the barcode, ASIN and description that each offer's spreadsheet holds when it is opened again."""
-    run = SourcingRun.standard(spark, data_dir)
-    files = workbooks.export_workbooks(materialize(run.report), run.inputs["offer_files"], run_date)
-    grid = supplier_workbooks.decode_workbooks(files.withColumnRenamed("offer_id", "workbook_id"))
+    run, folder = SourcingRun.standard(spark, data_dir), output_folder(spark, out_dir, "reopened_workbooks")
+    index = workbooks.export_workbooks(materialize(run.report), run.inputs["offer_files"], run_date, folder)
+    files = workbooks.read_exported(index, folder).withColumnRenamed("offer_id", "workbook_id")
+    grid = supplier_workbooks.decode_workbooks(files).select("sheet_id", F.inline("rows"))
     cells = [F.get("cells", place).alias(name) for place, name in enumerate(("barcode", "asin", "description"))]
-    return grid.where("row_pos > 1").select(F.col("sheet_id").alias("offer_id"), *cells)
+    return grid.select(F.col("sheet_id").alias("offer_id"), *cells)

@@ -1,9 +1,10 @@
-"""Single files, written and listed by the executors."""
+"""Single files, written, read and listed by the executors."""
 
 import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,12 +12,19 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from offerprep.operators.tuning import task_count
 from offerprep.storage.folders import qualify
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# By default a stream never reads a file that was modified a week before the newest, however late it arrives.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
+_BYTES_PER_BATCH = 8 << 20
+
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified, unescaped Hadoop location."""
@@ -36,7 +44,7 @@ def whole_file(file_system: fs.FileSystem, target: str) -> Iterator[pa.NativeFil
     parent = target.rpartition("/")[0]
     draft = f"{parent}/.{uuid.uuid4().hex}.part"
     file_system.create_dir(parent)
-    with file_system.open_output_stream(draft) as stream:
+    with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
         yield stream
     file_system.move(draft, target)
 
@@ -57,27 +65,51 @@ def write_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The ``path`` of every file of no bytes under a folder. Spark's file scans pass over these."""
+def with_content(files: DataFrame, location: str = "") -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path``, which follows the given location. Null gives null."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_folder = lru_cache(open_location)
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                contents.append(None)
+                if path is not None:
+                    parent, _, name = (location + path).rpartition("/")
+                    file_system, root = open_folder(parent)
+                    with file_system.open_input_file(f"{root}/{name}") as stream:
+                        contents[-1] = stream.read()
+                    size += len(contents[-1])
+                if size > _BYTES_PER_BATCH or done == len(batch):
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The qualified ``path`` and ``size`` of every file with a suffix under a folder, shared evenly among tasks.
+
+    Unlike Spark's file scans, this shows empty files and names that begin with an underscore. Only
+    names that begin with a dot are hidden. The subfolders are listed in parallel.
+    """
     location = qualify(spark, folder)
 
     def find(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(location)
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            yield batch.filter(batch["size"].is_valid())
+            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
                 found = [file_system.get_file_info(root + path)]
                 if not found[0].is_file:
                     found = file_system.get_file_info(fs.FileSelector(root + path, recursive=recursive))
-                wanted = [
-                    entry.path[len(root):]
-                    for entry in found
-                    if (entry.size == 0 and entry.path.lower().endswith(suffix))
-                    or not (entry.is_file or recursive)
-                ]
-                yield pa.record_batch({"path": pa.array(wanted, pa.string())})
-
-    start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    top_level = start.mapInArrow(lambda batches: find(batches, False), "path string")
-    spread = top_level.repartition("path").mapInArrow(lambda batches: find(batches, True), "path string")
-    visible = spread.where(~F.col("path").rlike("/[._]"))
-    return visible.select(F.concat(F.lit(location), "path").alias("path"))
+                sizes = [entry.size if entry.is_file else None for entry in found]
+                yield pa.record_batch([[entry.path[len(root):] for entry in found], sizes], batch.schema)
+
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    tasks = task_count(spark)
+    top_level = start.mapInArrow(lambda batches: find(batches, False), start.schema).repartition(tasks, "path")
+    below = top_level.mapInArrow(lambda batches: find(batches, True), start.schema)
+    files = below.where("size IS NOT NULL AND NOT contains(path, '/.')")
+    located = files.withColumn("path", F.concat(F.lit(location), "path"))
+    return located.where(F.lower("path").endswith(suffix)).repartition(tasks, "path")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerprep.functions.cells import MONEY
 from offerprep.sources.inputs import Inputs
+from offerprep.storage.files import ANY_FILE_AGE
 from offerprep.storage.folders import glob
 
 SCHEMAS = {
@@ -26,8 +27,9 @@ _ORDER_OF_ARRIVAL = {
 
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the named table, as files of them arrive in a folder."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The rows of the named table, as files of them arrive in a folder, whatever their time stamps."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
 
 
 def replay(inputs: Inputs, name: str, folder: str, batches: int = 3) -> DataFrame:

@@ -10,6 +10,7 @@ from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.listings import find_missing_barcodes
 from offerprep.operators.lookup import explode_barcodes
 from offerprep.operators.offers import OFFER_BARCODE, filter_valid_barcodes
+from offerprep.operators.tuning import broadcast_if_small, near_values
 from offerprep.options import STANDARD
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
@@ -23,14 +24,15 @@ class ReportStream(StreamJob):
     """The report of a run whose offer_lines are a stream.
 
     Kept lines are stored as they come. Each batch redoes the report rows of just those offers and
-    barcodes that it brought a line for, from all their lines so far.
+    barcodes that it brought a line for, from all their lines so far. The stored lines of offers
+    between those are skipped, so a late line does not cost a scan of everything since.
     """
 
     def __init__(self, run: SourcingRun, folder: str) -> None:
         run.check_inputs()
         super().__init__(run.kept_lines.drop("allowed_brands", "brand_rule", "loaded_at"), folder)
         self.run = run
-        self.lines = AppendTable(self.spark, f"{folder}/lines", self.rows.schema)
+        self.lines = AppendTable(self.spark, f"{folder}/lines", self.rows.schema, cluster_by="offer_id")
         self.listings = materialize(run.sellable_listings)
         schema = run.report_of(run.merge_lines(self.lines.read()), self.listings).schema
         self.report = KeyedTable(self.spark, f"{folder}/report", OFFER_BARCODE, schema)
@@ -39,9 +41,7 @@ class ReportStream(StreamJob):
         if self.report.has_batch(label):
             return
         arrived = self.lines.append(batch, label)
-        lowest, highest = arrived.agg(F.min("offer_id"), F.max("offer_id")).first()
-        # The range lets the scan skip the files of older offers.
-        nearby = self.lines.read().where(F.col("offer_id").between(lowest, highest))
+        nearby = self.lines.read().where(near_values(arrived, "offer_id"))
         affected = skew_join(nearby, arrived.select(*OFFER_BARCODE).distinct(), OFFER_BARCODE, "left_semi")
         self.report.merge(self.run.report_of(materialize(self.run.merge_lines(affected)), self.listings), label)
 
@@ -53,16 +53,20 @@ class BarcodeWorklistStream(StreamJob):
     """The barcodes to look up, each appended once, for a run whose offer_lines are a stream.
 
     The stored list is its own memory. Each batch is reduced to its distinct barcodes before the
-    shuffle, which a streaming dropDuplicates would not do for a hot one.
+    shuffle, which a streaming dropDuplicates would not do for a hot one. The list and the catalog
+    are read only near those barcodes, and are not shuffled for a small batch.
     """
 
     def __init__(self, run: SourcingRun, folder: str) -> None:
         super().__init__(run.kept_lines.select("barcode"), folder)
-        self.known = materialize(known_barcodes(run.catalog))
-        self.worklist = AppendTable(self.spark, f"{folder}/worklist", self.rows.schema)
+        self.known = materialize(known_barcodes(run.catalog).sort("barcode"))
+        self.worklist = AppendTable(self.spark, f"{folder}/worklist", self.rows.schema, cluster_by="barcode")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.worklist.append(batch.distinct().join(self.known.union(self.read()), "barcode", "left_anti"), label)
+        asked = materialize(batch.distinct())
+        nearby = self.known.union(self.read()).where(near_values(asked, "barcode"))
+        answered = nearby.join(broadcast_if_small(asked), "barcode", "left_semi")
+        self.worklist.append(asked.join(answered, "barcode", "left_anti"), label)
 
     def read(self) -> DataFrame:
         return self.worklist.read()
@@ -85,14 +89,14 @@ class LookupAnswerStream(StreamJob):
         )
         super().__init__(find_missing_barcodes(stack(lines, codes), materialize(known_barcodes(run.catalog))), folder)
         self.reach = days * MICROS_PER_DAY
-        self.seen = AppendTable(self.spark, f"{folder}/seen", self.rows.schema)
+        self.seen = AppendTable(self.spark, f"{folder}/seen", self.rows.schema, cluster_by="micros")
         schema = StructType.fromDDL("offer_id long, row_pos long, asin string, exported_at timestamp, barcode long")
         self.answers = AppendTable(self.spark, f"{folder}/answers", schema)
 
     def store(self, batch: DataFrame, label: str) -> None:
         arrived = self.seen.append(batch, label)
-        start, end = arrived.agg(F.min("micros") - self.reach, F.max("micros") + self.reach).first()
-        earlier = self.seen.read(except_label=label).where(F.col("micros").between(start, end))
+        nearby = self.seen.read(except_label=label).where(near_values(arrived, "micros", self.reach))
+        earlier = skew_join(nearby, arrived.select("barcode").distinct(), "barcode", "left_semi")
 
         rows = stack(arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
         mentions = rows.where("asin IS NOT NULL")

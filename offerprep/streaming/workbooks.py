@@ -1,5 +1,7 @@
 """An inbox folder to which suppliers' workbooks are delivered."""
 
+import time
+import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,14 @@ from pyspark.sql.types import StructType
 
 from offerprep.functions.cells import parse_barcode, parse_price
 from offerprep.sources.inputs import Inputs
-from offerprep.sources.workbooks import empty_workbook_files, restore_workbooks, scan_offers, workbook_file_stream
-from offerprep.storage.folders import output_folder
+from offerprep.sources.workbooks import (
+    read_workbook_files,
+    restore_workbooks,
+    scan_offers,
+    unstreamed_paths,
+    workbook_file_stream,
+)
+from offerprep.storage.folders import materialize_measured, output_folder, scratch_scope
 from offerprep.storage.tables import AppendTable
 from offerprep.streaming.base import StreamJob
 
@@ -20,25 +28,46 @@ _LEDGER = (
 
 
 class WorkbookIntake(StreamJob):
-    """Loads each file of the inbox once. Files must be moved there whole, not written in place.
+    """Loads each file of the inbox once, however old. Files must be moved there whole, not written in place.
 
     The lines of accepted files go to ``lines``. Every file goes to ``ledger``, with the reason if
-    it was rejected.
+    it was rejected. Spark's stream shows neither empty files nor names that begin with an
+    underscore. A sweep finds those: after ``catch_up``, and with a batch every ``sweep_seconds``.
     """
 
-    def __init__(self, inbox: str, aliases: DataFrame, folder: str, files_per_batch: int = 10_000) -> None:
+    def __init__(
+        self, inbox: str, aliases: DataFrame, folder: str, files_per_batch: int = 10_000, sweep_seconds: float = 600
+    ) -> None:
         super().__init__(workbook_file_stream(aliases.sparkSession, inbox, files_per_batch), folder)
         self.inbox = inbox
         self.aliases = aliases
         self.lines = AppendTable(self.spark, f"{folder}/lines")
         self.ledger = AppendTable(self.spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER))
+        self._swept = AppendTable(self.spark, f"{folder}/swept", StructType.fromDDL("path string"))
+        self._sweep_seconds, self._last_sweep = sweep_seconds, time.monotonic()
 
     def store(self, batch: DataFrame, label: str) -> None:
+        self._load(batch, label)
+        if time.monotonic() - self._last_sweep >= self._sweep_seconds:
+            self._sweep()
+
+    def catch_up(self) -> DataFrame:
+        super().catch_up()
+        with scratch_scope(self.spark):
+            self._sweep()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.ledger.read()
+
+    def rejected(self) -> DataFrame:
+        """The files that were set aside, and why."""
+        return self.read().where("file_status != 'ok'").select("workbook_id", "file_name", "file_status", "reason")
+
+    def _load(self, files: DataFrame, label: str) -> None:
         if self.ledger.has_batch(label):
             return
-        # An empty file sets off a batch but is no row of it.
-        empty = empty_workbook_files(self.spark, self.inbox).join(self.read(), "workbook_id", "left_anti")
-        scan = scan_offers(batch.unionByName(empty), self.aliases)
+        scan = scan_offers(files, self.aliases)
         counts = self.lines.append(scan.lines, label).groupBy("workbook_id").agg(
             F.count("*").alias("line_count"),
             F.count(parse_barcode("barcode")).alias("coded_lines"),
@@ -47,12 +76,13 @@ class WorkbookIntake(StreamJob):
         entries = scan.files.join(counts, "workbook_id", "left").select(*self.ledger.schema.names)
         self.ledger.append(entries.fillna(0), label)
 
-    def read(self) -> DataFrame:
-        return self.ledger.read()
-
-    def rejected(self) -> DataFrame:
-        """The files that were set aside, and why."""
-        return self.read().where("file_status != 'ok'").select("workbook_id", "file_name", "file_status", "reason")
+    def _sweep(self) -> None:
+        """The paths are stored before they are loaded, so a sweep that was cut short is finished by the next."""
+        new = unstreamed_paths(self.spark, self.inbox).join(self._swept.read(), "path", "left_anti")
+        paths, measured = materialize_measured(new, files=F.count("*"))
+        for label in self._swept.labels()[-1:] + ([f"sweep{uuid.uuid4().hex}"] if measured["files"] else []):
+            self._load(read_workbook_files(self._swept.append(paths, label), self.inbox), label)
+        self._last_sweep = time.monotonic()
 
 
 def stream_workbook_intake(

@@ -7,10 +7,17 @@ from decimal import Decimal
 from xml.dom import minidom
 
 from offerprep.functions.text import NULL_WORDS, WHITE_SPACE
+from offerprep.sources.xlsx import write_sheet
 
 FIELDS = ["barcode", "description", "price", "qnty", "brand"]
 
 
+def workbook_of(headers, rows=(), numeric: bool | None = False) -> bytes:
+    buffer = io.BytesIO()
+    write_sheet(buffer, headers, [numeric] * len(headers), rows)
+    return buffer.getvalue()
+
+
 def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     """A workbook whose first tab holds these rows, but is the second sheet in the archive."""
     parts = {

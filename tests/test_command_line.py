@@ -1,12 +1,12 @@
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from offerprep.cli import main
 from offerprep.sources.exports import FILE_KINDS
-from offerprep.sources.xlsx import write_sheet
 from tests import worked_example as example
-from tests.spreadsheets import records
+from tests.spreadsheets import records, workbook_of
 from tests.tables import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -33,7 +33,7 @@ def test_report_with_default_options(spark, example_dir, tmp_path):
 def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path, in_stages):
     def save(name, headers, rows):
         texts = [[None if cell is None else str(cell) for cell in row] for row in rows]
-        (tmp_path / f"{name}.xlsx").write_bytes(write_sheet(headers, [True] * len(headers), texts))
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook_of(headers, texts, numeric=True))
         return str(tmp_path / f"{name}.xlsx")
 
     exports = {
@@ -64,6 +64,23 @@ def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path, in_stages):
     ) == [row[:3] for row in example.REPORT]
 
 
+def test_numbers_headers_and_the_chosen_name_reach_the_report(tmp_path):
+    files = {
+        "offer": (["EAN", "Item", "Price", "Cartons"], ["7", "Alba", "5", "12"]),
+        "catalog": (["Barcode", "ASIN", "SKU", "prohibited", "Size ML", "Shelf"], ["7", "B1", "x", "0", "7.5", "007"]),
+        "market": ([field.header for field in FILE_KINDS["market"]], ["B1", "1", "1", "9", "9", "9", "2"]),
+    }
+    for name, (headers, row) in files.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook_of(headers, [row], numeric=None))
+    assert main([
+        "workbooks", f"{tmp_path}/offer.xlsx", f"--catalog={tmp_path}/catalog.xlsx", f"--market={tmp_path}/market.xlsx",
+        "--format=xlsx", "--report-name=Spring deal", "--run-date=2026-03-09", f"--out={tmp_path}/out",
+    ]) == 0
+    [report] = tmp_path.glob("out/workbooks/files/*/Spring deal 09.03.2026.xlsx")
+    headers, [row] = records(report.read_bytes())
+    assert dict(zip(headers, row)).items() >= {"Size ML": Decimal("7.5"), "Shelf": "007", "cartons": 12}.items()
+
+
 def test_a_stage_out_of_turn_or_without_inputs_fails_plainly(example_dir, tmp_path, capsys):
     assert main(["stage", "resolve", "--data", example_dir, "--out", str(tmp_path)]) == 1
     assert "Stage 'prepare' is not complete" in capsys.readouterr().err

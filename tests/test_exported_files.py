@@ -9,8 +9,8 @@ import pytest
 from offerprep import InputError
 from offerprep.operators.catalog import clean_catalog
 from offerprep.sources.exports import FILE_KINDS, scan_table
-from offerprep.sources.xlsx import write_sheet
-from tests.tables import rows_of
+from tests.spreadsheets import workbook_of
+from tests.tables import NEW_YEAR, rows_of
 
 MARKET_HEADERS = [field.header for field in FILE_KINDS["market"]]
 
@@ -32,7 +32,7 @@ def export(tmp_path, file_format):
             columns = [pa.array([row[index] for row in rows], pa.string()) for index in range(len(headers))]
             pq.write_table(pa.table(columns, names=headers), path)
         else:
-            path.write_bytes(write_sheet(headers, [False] * len(headers), rows))
+            path.write_bytes(workbook_of(headers, rows))
 
     return write
 
@@ -66,9 +66,10 @@ def test_a_catalog_keeps_its_order_and_further_columns(spark, tmp_path, file_for
         ["1", "B1", "#N/A", "no", "9", None, None],
     )
     catalog = clean_catalog(scan_table(spark, str(tmp_path), "catalog", file_format))
-    assert catalog.columns == ["catalog_row", "barcode", "asin", "sku", "prohibited", "vol. ml"]
+    assert catalog.columns == ["catalog_row", "barcode", "asin", "sku", "prohibited", "Vol. ml"]
+    volume = "50" if file_format == "parquet" else 50
     assert rows_of(catalog) == [
-        (1, 2, "B2", "first", 1, "50"), (2, 1, "B1", None, None, None), (3, 3, "B3", "third", 1, None)
+        (1, 2, "B2", "first", 1, volume), (2, 1, "B1", None, None, None), (3, 3, "B3", "third", 1, None)
     ]
 
 
@@ -85,3 +86,26 @@ def test_restrictions_are_read_exactly_as_stored(spark, tmp_path, file_format, e
     export("list", ["Brand"], ["Blue"], ["corvo "], ["NA"])
     table = scan_table(spark, str(tmp_path), "restrictions", file_format, null_words=("",))
     assert rows_of(table) == [("Blue",), ("NA",), ("corvo ",)]
+
+
+def test_the_time_of_export_and_declared_columns_are_kept(spark, tmp_path, file_format, export):
+    times = ["2026-01-01", "2026-01-01 00:00:00", "2026-01-01T02:00:00+02:00"]
+    rows = [["B1", *"111111", moment, "3", "x"] for moment in times]
+    export("market", [*MARKET_HEADERS, "Exported_At", "Sellers", "Title"], *rows)
+    table = scan_table(spark, str(tmp_path), "market", file_format, further_types={"sellers": "int"})
+    assert table.columns[-2:] == ["exported_at", "Sellers"]
+    assert rows_of(table.selectExpr("unix_seconds(exported_at)", "Sellers")) == [(NEW_YEAR.timestamp(), 3)] * 3
+
+
+def test_further_parquet_columns_keep_their_types(spark, small_dir):
+    path = f"{small_dir}/catalog_listings.parquet"
+    assert scan_table(spark, path, "catalog", "parquet").dtypes == spark.read.parquet(path).dtypes
+
+
+@pytest.mark.parametrize(("title", "splits"), [('"5"" tall, boxed"', True), ('"two\nlines"', False)])
+def test_a_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, configure, title, splits):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "list.csv").write_text("title,brand\n" + "".join(f"{title},{n}\n" for n in range(500)))
+    table = scan_table(spark, str(tmp_path), "restrictions")
+    assert rows_of(table) == sorted((str(n),) for n in range(500))
+    assert (table.rdd.getNumPartitions() > 1) == splits

@@ -49,3 +49,13 @@ def test_a_half_written_stage_blocks_the_next_and_is_redone(spark, example_dir,
     run.prepare()
     run.resolve()
     assert [asin for (asin,) in rows_of(run.saved("asin_worklist/table"))] == example.CANDIDATE_ASINS
+
+
+def test_a_lookup_that_comes_later_is_still_used(spark, example_dir, tmp_path):
+    names = ["offer_files", "offer_lines", "restricted_brands", "catalog_listings", "market_listings"]
+    for given, expected in ((names, example.REPORT[:2]), ([*names, "lookup_listings"], example.REPORT)):
+        run = StagedRun(only(spark, example_dir, *given), str(tmp_path))
+        run.prepare()
+        run.resolve()
+        run.report()
+        assert rows_of(run.saved("report"), *example.SHOWN) == expected

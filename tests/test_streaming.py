@@ -1,5 +1,6 @@
 """Streams must survive a stop at the worst moment: after a table is written, before progress is saved."""
 
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,11 +12,14 @@ from offerprep.definitions import sql_for
 from offerprep.jobs import all_jobs
 from offerprep.storage.tables import AppendTable, KeyedTable
 from offerprep.streaming.feeds import read_feed
+from offerprep.streaming.market import latest_market_stream
 from offerprep.streaming.offers import BarcodeWorklistStream, LookupAnswerStream, ReportStream
 from offerprep.streaming.workbooks import stream_workbook_intake
 from tests.comparison import assert_matches_sql
 from tests.tables import NEW_YEAR, rows_of, table
 
+LONG_AGO = (1_000_000_000, 1_000_000_000)
+
 
 def stop_after_call(monkeypatch, owner, method: str, number: int) -> None:
     original, calls = getattr(owner, method), []
@@ -62,7 +66,7 @@ def test_workbooks_are_loaded_once_across_a_stop(spark, sample_dir, tmp_path, mo
 
 
 class Feed:
-    """A folder to which a test delivers the rows of one table, file by file."""
+    """A folder to which a test delivers the rows of one table, file by file. All but the first look years old."""
 
     def __init__(self, inputs, name, folder):
         self.name, self.folder = name, folder / name
@@ -72,6 +76,8 @@ class Feed:
     def deliver(self, *rows):
         draft = self.folder / ".draft"
         pq.write_table(table(self.name, list(rows)), draft)
+        if any(self.folder.glob("*.parquet")):
+            os.utime(draft, LONG_AGO)
         draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
@@ -89,6 +95,14 @@ def test_a_late_line_revises_the_reported_row(spark, example_dir, tmp_path):
     assert rows_of(job.catch_up(), *shown) == [(2, "head", "80+", "5.0000")]
 
 
+def test_a_market_export_with_an_old_time_stamp_is_loaded(spark, example_dir, tmp_path):
+    exports = Feed(Inputs(spark, example_dir), "market_history", tmp_path)
+    job = latest_market_stream(exports.stream, str(tmp_path))
+    for count, asin in enumerate("AB", start=1):
+        exports.deliver((count, asin))
+        assert job.catch_up().count() == count
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, example_dir, tmp_path):
     inputs = Inputs(spark, example_dir)
     lines = Feed(inputs, "offer_lines", tmp_path)

@@ -1,23 +1,29 @@
+import os
+import tracemalloc
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from offerprep import Inputs, Options, SourcingRun
 from offerprep.definitions import sql_for
 from offerprep.plans import intake
 from offerprep.plans.reports import export_report_workbooks
-from offerprep.sinks.workbooks import deliver_workbooks, export_workbooks
+from offerprep.sinks.workbooks import export_workbooks
+from offerprep.sources import workbooks, xlsx
 from offerprep.sources.aliases import DEFAULT_ALIASES, alias_table
-from offerprep.sources.xlsx import read_first_sheet, write_sheet
 from offerprep.steps.reports import scan_offers
+from offerprep.storage.folders import materialize
+from offerprep.storage.tables import AppendTable
 from offerprep.streaming.workbooks import WorkbookIntake, stream_workbook_intake
 from tests import worked_example as example
 from tests.comparison import assert_matches_sql, run_sql
-from tests.spreadsheets import records, scan_by_hand, workbook_from_xml
+from tests.spreadsheets import records, scan_by_hand, workbook_from_xml, workbook_of
 from tests.tables import read_table, rows_of, write_tables
+from tests.test_streaming import LONG_AGO, stop_after_call
 
 DAY = date(2026, 7, 1)
 REPORT_HEADERS = [
@@ -26,8 +32,9 @@ REPORT_HEADERS = [
 ]
 
 
-def text_workbook(headers, rows=()):
-    return write_sheet(headers, [False] * len(headers), rows)
+def read_first_sheet(content):
+    header, rows = xlsx.read_first_sheet(content)
+    return {1: header, **dict(rows)}
 
 
 def scan_archive_by_hand(data_dir, aliases):
@@ -61,18 +68,39 @@ def scans_as_offers(scans, sample_dir, tmp_path_factory):
 
 def test_every_kind_of_cell_is_read_in_its_place():
     content = workbook_from_xml(
+        '<row r="1"><c r="E1"><v>1</v></c></row>'
         '<row r="2"><c r="B2" t="s"><v>0</v></c><c t="b"><v>1</v></c><c r="E2"><v>4.0E12</v></c></row>'
         '<row><c t="e"><v>#DIV/0!</v></c><c t="str"><f>A1</f><v>a_x000D_b</v></c><c><f>A1</f></c>'
         '<c t="inlineStr"><is><t> x </t></is></c></row>',
         "<si><r><t>Al</t></r><r><t>ba </t></r><rPh><t>sound</t></rPh></si>",
     )
-    assert read_first_sheet(content) == {2: [None, "Alba ", "TRUE", None, "4.0E12"], 3: [None, "a\rb", None, " x "]}
+    assert read_first_sheet(content) == {
+        1: [None, None, None, None, "1"], 2: [None, "Alba ", "TRUE", None, "4.0E12"], 3: [None, "a\rb", None, " x "]
+    }
+
+
+@pytest.mark.parametrize("far_cell", ['<c r="XFD{0}" s="1"/>', '<c r="XFD{0}"><v>9</v></c>'])
+def test_a_sparse_sheet_is_read_in_little_memory(monkeypatch, far_cell):
+    monkeypatch.setattr(xlsx, "_HELD_BYTES", 1 << 20)
+    rows = "".join(f'<row r="{n}"><c><v>{n}</v></c>{far_cell.format(n)}</row>' for n in range(2, 20_000))
+    content = workbook_from_xml('<row r="1"><c><v>1</v></c></row>' + rows)
+    tracemalloc.start()
+    try:
+        assert sum(cells == [str(number)] for number, cells in xlsx.read_first_sheet(content)[1]) == 19_998
+        assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_further_columns_become_numbers_only_if_no_digit_is_lost():
+    cells = ["50", "-0.25", "1.5E-3", "007", "1234567890123456", "12E4", "50 ml"]
+    assert records(workbook_of(cells, [cells], numeric=None))[1] == [[*map(Decimal, cells[:3]), *cells[3:]]]
 
 
 @settings(max_examples=200)
 @given(st.lists(st.text() | st.sampled_from(["_x000D_", "_x005F_x0041_", "_x0041\0"]), min_size=1, max_size=30))
 def test_any_text_survives_writing_and_reading(cells):
-    assert read_first_sheet(text_workbook(cells, [cells])) == {1: cells, 2: cells}
+    assert read_first_sheet(workbook_of(cells, [cells])) == {1: cells, 2: cells}
 
 
 def test_scan_equals_reading_by_hand(spark, sample_dir, scans, tmp_path):
@@ -141,16 +169,27 @@ def test_exported_workbooks_hold_the_report(spark, data_dir, tmp_path):
 @pytest.mark.parametrize(("max_rows", "fits"), [(5, True), (4, False)])
 def test_a_report_too_large_for_a_sheet_is_not_cut(spark, example_dir, tmp_path, max_rows, fits):
     run = SourcingRun.standard(spark, example_dir)
-    [row] = deliver_workbooks(
-        export_workbooks(run.report, run.inputs["offer_files"], DAY, max_rows), str(tmp_path)
-    ).collect()
-    assert (row.row_count, row.file_bytes is not None, any(tmp_path.rglob("*.xlsx"))) == (4, fits, fits)
+    [row] = export_workbooks(run.report, run.inputs["offer_files"], DAY, str(tmp_path), max_rows).collect()
+    assert (row.row_count, row.path is not None, any(tmp_path.rglob("*.xlsx"))) == (4, fits, fits)
 
 
-def test_workbooks_are_made_only_for_the_offers_asked_for(spark, awkward_dir):
+def test_workbooks_are_made_only_for_the_offers_asked_for(spark, awkward_dir, tmp_path):
     run = SourcingRun.standard(spark, awkward_dir)
-    [row] = export_workbooks(run.report, run.inputs["offer_files"].where("offer_id = 0"), DAY).collect()
-    assert len(records(row.file_bytes)[1]) == run.report.where("offer_id = 0").count() > 0
+    [row] = export_workbooks(run.report, run.inputs["offer_files"].where("offer_id = 0"), DAY, str(tmp_path)).collect()
+    assert len(records((tmp_path / row.path).read_bytes())[1]) == run.report.where("offer_id = 0").count() > 0
+
+
+def test_long_and_awkward_names_of_one_offer_stay_apart(spark, example_dir, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    run = SourcingRun.standard(spark, example_dir)
+    report, paths = materialize(run.report), []
+    sides = ["north", "south"]
+    names = [*[f"{'x' * 50} {s} {'y' * 20}" for s in sides], *[f"{'א' * 200} {s} y" for s in sides], "a/b", "a_b"]
+    for name in names:
+        offers = run.inputs["offer_files"].withColumn("report_name", F.lit(name))
+        paths.append(tmp_path / export_workbooks(report, offers, DAY, str(tmp_path)).first().path)
+    assert sorted(tmp_path.glob("files/1/*")) == sorted(paths) and paths[0].name == f"{names[0]} 01.07.2026.xlsx"
+    assert all(len(records(path.read_bytes())[1]) == 4 for path in paths)
 
 
 @pytest.fixture
@@ -158,14 +197,14 @@ def inbox(tmp_path):
     """A usable price list among files that are damaged or wrongly headed on purpose."""
     folder = tmp_path / "in box"
     (folder / "März").mkdir(parents=True)
-    good = text_workbook([*example.HEADERS, "Gender", "lot"], [[*line, None, "again"] for line in example.LINES])
+    good = workbook_of([*example.HEADERS, "Gender", "lot"], [[*line, None, "again"] for line in example.LINES])
     files = {
         "März/Angebot 1.2.XLSX": good,
         "März/empty.xlsx": b"",
         "also empty.xlsx": b"",
         "cut short.xlsx": good[:-30],
         "broken xml.xlsx": workbook_from_xml("<row>"),
-        "clash.xlsx": text_workbook(["EAN", "item", " UPC"]),
+        "clash.xlsx": workbook_of(["EAN", "item", " UPC"]),
         "no header row.xlsx": workbook_from_xml('<row r="2"><c><v>1</v></c></row>'),
         "notes.txt": b"",
     }
@@ -210,3 +249,47 @@ def test_the_inbox_stream_enters_bad_and_empty_files_once(spark, inbox, tmp_path
     assert job.catch_up().count() == 8
     assert statuses(job.rejected()) == {**REJECTED, "late and empty.xlsx": "unreadable"}
     assert job.lines.read().count() == len(example.LINES)
+
+
+@pytest.fixture
+def inbox_of_namesakes(tmp_path):
+    """Price lists with equal names, or names that Spark hides, each of which has its own place as barcode."""
+    names = ["a/workbook-1.xlsx", "b/workbook-1.xlsx", "archive-0/workbook-1.xlsx", "_june.xlsx", "_old/x.xlsx"]
+    for place, name in enumerate([*names, "_a=b.xlsx", ".draft.xlsx"], start=1):
+        order = 1 if place % 2 else -1
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        content = workbook_of(["ean", "item", "price"][::order], [[str(place), "x", "0.5"][::order]])
+        (tmp_path / "inbox" / name).write_bytes(content)
+    return tmp_path / "inbox"
+
+
+def test_every_file_is_an_offer_of_its_own(spark, inbox_of_namesakes):
+    scan = workbooks.scan_offers(workbooks.workbook_files(spark, str(inbox_of_namesakes)), alias_table(spark))
+    lines = rows_of(scan.lines, "barcode", "price", "workbook_id")
+    assert [line[:2] for line in lines] == [(str(place), "0.5") for place in range(1, 7)]
+    assert len({line[2] for line in lines}) == 6 and lines[2][2] == 1
+
+
+def test_a_sheet_in_many_pieces_keeps_its_lines_without_a_shuffle(spark):
+    rows = [[str(number), "x" * 100, "1"] for number in range(2, 1_000)]
+    files = [(1, "long.xlsx", workbook_of(["ean", "item", "price"], rows))]
+    archive = spark.createDataFrame(files, "workbook_id long, file_name string, file_bytes binary")
+    scan = workbooks.scan_offers(archive, alias_table(spark))
+    assert rows_of(scan.lines, "row_pos", "barcode") == [(number, str(number)) for number in range(2, 1_000)]
+    assert scan.files.count() == 1 and "Exchange" not in scan.lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_inbox_stream_loads_old_and_hidden_files_once(spark, inbox_of_namesakes, tmp_path, monkeypatch):
+    def job():
+        return WorkbookIntake(str(inbox_of_namesakes), alias_table(spark), str(tmp_path / "out"))
+
+    # The stop comes when the swept files' lines are stored, but not yet their entries in the ledger.
+    stop_after_call(monkeypatch, AppendTable, "append", 4)
+    with pytest.raises(InterruptedError):
+        job().catch_up()
+    for name, barcode in (("old.xlsx", "7"), ("_later.xlsx", "8")):
+        (inbox_of_namesakes / name).write_bytes(workbook_of(["ean", "item", "price"], [[barcode, "x", "1"]]))
+        os.utime(inbox_of_namesakes / name, LONG_AGO)
+    for _ in range(2):
+        assert job().catch_up().count() == 8
+    assert rows_of(job().lines.read(), "barcode") == [(str(place),) for place in range(1, 9)]
