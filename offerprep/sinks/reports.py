@@ -1,5 +1,6 @@
 """Reports as Parquet or CSV, each offer's rows in order of barcode and ASIN."""
 
+import re
 import uuid
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import column
 from offerprep.operators.joins import skew_join
+from offerprep.operators.report import HEADERS
 from offerprep.operators.tuning import task_count
 from offerprep.sources.exports import CSV_DIALECT
 from offerprep.storage.tables import KeyedTable
@@ -57,26 +59,31 @@ class ReportStore:
 
 
 def write_report(report: DataFrame, folder: str, name: str | None, run_date: date, file_format: str = "csv") -> None:
-    """Save a report for people to open, in '<folder>/dated_name=<name and date>/offer_id=<id>/'.
+    """Save a report for people to open in '<folder>/dated_name=<name and date>/', in place of all that was there.
 
-    It takes the place of what these offers had under that name. CSV holds lists as JSON.
+    The files have the spreadsheet headers and no row numbers. They follow on in order of offer, so
+    their number does not grow with the offers. CSV holds lists as JSON.
     """
     if file_format == "csv":
         nested = [field for field, data_type in report.dtypes if "<" in data_type]
         report = report.withColumns({field: F.to_json(column(field)) for field in nested})
-    named = report.withColumn("dated_name", report_name(F.lit(name), run_date))
-    writer = _ordered_writer(named).partitionBy("dated_name", "offer_id").option("partitionOverwriteMode", "dynamic")
-    writer.save(folder, file_format, "overwrite", **CSV_DIALECT)
+    dated_name = report.sparkSession.range(1).select(report_name(F.lit(name), run_date)).first()[0]
+    escaped = re.sub(r"[^\w .-]", lambda sign: f"%{ord(sign[0]):02X}" if sign[0].isascii() else sign[0], dated_name)
+    _ordered_writer(_as_shown(report)).save(f"{folder}/dated_name={escaped}", file_format, "overwrite", **CSV_DIALECT)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv") -> DataFrame:
     """All that ``write_report`` saved in a folder for reports of this schema, with each row's dated_name."""
-    named = StructType(list(schema)).add("dated_name", "string")
+    named = StructType(list(_as_shown(spark.createDataFrame([], schema)).schema)).add("dated_name", "string")
     # With the default nullValue, CSV's quoted empty text would come back as null too.
     stored = spark.read.load(folder, file_format, named, multiLine=True, nullValue="\0", **CSV_DIALECT)
     return stored.select(*map(column, named.names))
 
 
+def _as_shown(report: DataFrame) -> DataFrame:
+    return report.drop("row_pos").withColumnsRenamed(HEADERS)
+
+
 def _ordered_writer(report: DataFrame) -> DataFrameWriter:
     """Ranges split a large offer over several tasks, whose files then follow on in order."""
     return report.repartitionByRange(task_count(report.sparkSession), *_ORDER).sortWithinPartitions(*_ORDER).write

@@ -53,6 +53,15 @@ def test_a_written_report_replaces_only_the_one_of_its_name(spark, tmp_path, fil
 def test_a_large_offer_is_written_by_several_tasks_in_order(spark, tmp_path):
     rows = [(1, number * 7919 % 500, asin) for number in range(500) for asin in "BA"]
     write_report(report(spark, *rows), str(tmp_path), None, DAY)
-    parts = sorted(tmp_path.glob("dated_name=FINAL/offer_id=1/part-*"))
+    parts = sorted(tmp_path.glob("dated_name=FINAL/part-*"))
     stored = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert len(parts) > 1 and [(1, int(row["barcode"]), row["asin"]) for row in stored] == sorted(rows)
+    assert len(parts) > 1 and [(1, int(row["Barcode"]), row["ASIN"]) for row in stored] == sorted(rows)
+
+
+def test_a_written_report_has_one_folder_and_leaves_no_old_rows(spark, tmp_path):
+    many = report(spark, *[(offer, 5, "A") for offer in range(50)]).selectExpr("*", "7 AS row_pos")
+    for rows, expected in ((many, range(50)), (many.where("offer_id = 3"), [3]), (many.limit(0), [])):
+        write_report(rows, str(tmp_path), "June [2] 100%", DAY)
+        assert rows_of(read_report(spark, str(tmp_path), many.schema), "offer_id") == [(offer,) for offer in expected]
+        [folder] = [path for path in tmp_path.rglob("*") if path.is_dir()]
+        assert min(folder.glob("part-*")).read_text().splitlines()[0] == "offer_id,Barcode,ASIN"
