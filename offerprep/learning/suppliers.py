@@ -15,8 +15,6 @@ from offerprep.plans.run import SourcingRun
 from offerprep.products.matching import assortments
 from offerprep.storage.folders import materialize, materialize_measured, output_folder, save_table
 
-# A profile has a place for each brand. Beyond this many, which keeps the centres small, brands share places.
-_MAX_DIMENSIONS = 1 << 20
 _SEEDS = 20
 # How many of a supplier's own products say as much about it as its segment does.
 _SEGMENT_WEIGHT = 300
@@ -44,10 +42,8 @@ def segment_suppliers(profiles: DataFrame, segments: int) -> DataFrame:
     places, measured = materialize_measured(
         annotate_all(profiles.select("brand").distinct(), ["brand"], place=row_number()), brands=F.count("*")
     )
-    size = max(1, min(measured["brands"], _MAX_DIMENSIONS))
-    entries = skew_join(profiles, places, "brand").groupBy(
-        "supplier_id", "barcode_count", F.expr(f"int(place % {size}) AS place")
-    ).agg(F.expr("sum(barcodes) / barcode_count AS share"))
+    size = max(1, measured["brands"])
+    entries = skew_join(profiles, places, "brand").withColumn("place", F.expr("int(place - 1)"))
     mix = F.expr("sort_array(collect_list(struct(place, share))) AS mix")
     suppliers = materialize(entries.groupBy("supplier_id", "barcode_count").agg(mix))
     # JSON is the one way to a sparse vector that stays in the JVM.
