@@ -26,9 +26,9 @@ HEADER_SPELLINGS = {
         "price w/o vat", "offer eur", "special price", "special price euro", "usd", "net net", "price usd",
         "prix", "rtl €", "price per dzn in aed", "price per dozen in aed", "cost", "retail", "net. price",
         "euro  price", "eur", "price euro", "selling price", "export price euro", "sales price eur/pcs",
-        "currentcost", "allfly price",
+        "currentcost",
         "מחיר פיצוץ", "מחיר", "מחירון 01", "מחירון", "מחיר ליחידה", "נטו", "תמחור חדש", "עלות",
-        "עלות קניה א.נ יוסף סחר", "מחיר סיטונאות מבצע",
+        "מחיר סיטונאות מבצע",
     ),
     "qnty": (
         "qty", "stock", "menge", "qty.", "unidades", "in stock", "max qty", "qty available", "pcs", "uni",

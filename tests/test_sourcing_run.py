@@ -102,7 +102,7 @@ def test_offers_need_no_option_columns(spark, tmp_path):
 
 
 def test_built_in_aliases_can_all_match():
-    assert len(DEFAULT_ALIASES) == 131
+    assert len(DEFAULT_ALIASES) == 129
     assert all(header == header.lower().strip() for header in DEFAULT_ALIASES)
 
 
