@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.operators.joins import skew_join, stack
-from offerprep.operators.tuning import task_count
+from offerprep.operators.tuning import broadcast_if_small, task_count
 from offerprep.storage.folders import materialize, materialize_measured, release
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMALL_COMPONENT_LINKS = 50_000
 _LEVELS_PER_TABLE = 32
+_LINKS_PER_SPENT_NODE = 10
 
 
 def with_components(links: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def nearest_seed(links: DataFrame, seeds: DataFrame, small_links: int = SMALL_CO
     found = stack(seeds, in_blocks.groupBy("block").applyInArrow(_search_block, seeds.schema))
     if measured["small"] == measured["total"]:
         return found
-    return stack(found, _search_by_levels(reachable.where(~is_small).select("node", "hub"), seeds))
+    large = reachable.where(~is_small).select("node", "hub")
+    return stack(found, _search_by_levels(large, seeds, measured["total"] - measured["small"]))
 
 
 def _search_block(links: pa.Table) -> pa.Table:
@@ -98,18 +100,30 @@ def _search_block(links: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(found, pa.schema({"node": node_type, "hops": pa.int32(), "seed": node_type}))
 
 
-def _search_by_levels(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first search with one iteration per hop, each of which follows only the newest level's links."""
-    done, recent, hops = [], [seeds], 0
+def _search_by_levels(links: DataFrame, seeds: DataFrame, link_count: int) -> DataFrame:
+    """Breadth-first search with one iteration per hop, each of which follows only the newest level's links.
+
+    Levels too large to broadcast make the links shuffle, so after those the spent links are dropped.
+    """
+    done, recent, hops, spent_nodes = [], [seeds], 0, 0
     while True:
         hops += 1
-        hubs = skew_join(links, recent[-1], "node").groupBy("hub").agg(F.expr("min(seed) AS seed"))
-        reached = skew_join(links, hubs, "hub").select("node", F.lit(hops).alias("hops"), "seed")
+        onward = skew_join(links, broadcast_if_small(recent[-1]), "node")
+        hubs = materialize(onward.groupBy("hub").agg(F.expr("min(seed) AS seed")))
+        reached = skew_join(links, broadcast_if_small(hubs), "hub").select("node", F.lit(hops).alias("hops"), "seed")
         # A level's neighbours lie in that level, the one before it or the next.
         nearest = stack(reached, *recent).groupBy("node").agg(F.expr("min(hops) AS hops"), F.expr("min(seed) AS seed"))
         level, measured = materialize_measured(nearest.where(F.col("hops") == hops), nodes=F.count("*"))
+        release(hubs)
         if not measured["nodes"]:
+            release(links)
             return stack(*done, *recent).where("hops > 0")
-        done, recent = done + recent[:-1], [recent[-1], level]
+        if spent_nodes * _LINKS_PER_SPENT_NODE > link_count:
+            unspent = skew_join(links, stack(*done, *recent), "node", "left_anti")
+            (links, left), before = materialize_measured(unspent, links=F.count("*")), links
+            release(before)
+            link_count, spent_nodes = left["links"], 0
+        done, recent, spent_nodes = done + recent[:-1], [recent[-1], level], spent_nodes + measured["nodes"]
         if len(done) == _LEVELS_PER_TABLE:
-            done = [materialize(stack(*done))]
+            done, merged = [seeds, materialize(stack(*done[1:]))], done[1:]
+            release(*merged)

@@ -15,14 +15,7 @@ from offerprep.operators.catalog import clean_catalog
 from offerprep.operators.joins import skew_join
 from offerprep.operators.listings import find_missing_barcodes, listing_index
 from offerprep.operators.lookup import lookup_pairs
-from offerprep.operators.market import (
-    MARKET_VALUES,
-    attach_market,
-    clean_market,
-    filter_complete_market,
-    filter_sales_rank,
-    filter_sellable,
-)
+from offerprep.operators.market import MARKET_VALUES, attach_market, clean_market, filter_sales_rank, filter_sellable
 from offerprep.operators.offers import (
     OFFER_BARCODE,
     consolidate_offers,
@@ -203,7 +196,8 @@ class SourcingRun:
     def with_market(self, listings: DataFrame) -> DataFrame:
         """The listings, once for each of their market rows that can pass for some offer."""
         if "max_rank" in self._own:
-            return attach_market(listings, filter_complete_market(self.market))
+            loosest = self.offer_settings.agg(F.max("max_rank")).first()[0]
+            return attach_market(listings, filter_sellable(self.market, loosest or 0))
         return attach_market(listings, self.sellable_market)
 
     def shortlist(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerprep.operators.joins import skew_join
 from offerprep.plans.run import SourcingRun
 from offerprep.pricing.quotes import SUPPLIER_BARCODE, latest_dollar_prices
-from offerprep.storage.folders import materialize, materialize_measured
+from offerprep.storage.folders import materialize, materialize_measured, release
 
 
 def supplier_effects(observations: DataFrame, tolerance: float = 0.004, max_iterations: int = 1_000) -> DataFrame:
@@ -30,7 +30,7 @@ def supplier_effects(observations: DataFrame, tolerance: float = 0.004, max_iter
         *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
     )
 
-    last_weight = last_step = None
+    last_weight, last_step, earlier = None, None, []
     for _ in range(max_iterations):
         state = state.withColumn("scaled", F.expr("residual / diagonal"))
         means = skew_join(links, state, "supplier_id").groupBy("barcode").agg(F.expr("avg(scaled) AS mean"))
@@ -41,6 +41,8 @@ def supplier_effects(observations: DataFrame, tolerance: float = 0.004, max_iter
             weight=F.expr("sum(residual * scaled)"),
             curvature=F.expr("sum(image * scaled)"),
         )
+        release(*earlier)
+        earlier = [state]
         if (measured["worst"] or 0) < tolerance:
             return state.select("supplier_id", "barcode_count", "effect")
 
