@@ -22,6 +22,8 @@ _CALIBRATION_ONE_IN = 8
 _TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 # Short texts scatter more, so limits are set apart for texts of up to so many symbols, and beyond.
 _LENGTH_BANDS = (16, 64, 256, 1024)
+# A text that is half in another language lies halfway to foreign texts, and should stay.
+_FOREIGN_SHARE = 0.75
 _BINS_PER_BIT = 8
 _BINS = 4 * UNIFORM_BITS * _BINS_PER_BIT
 
@@ -116,11 +118,11 @@ def _score(texts: DataFrame, models: list[CharacterModel], order: int) -> DataFr
 
 
 def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float) -> np.ndarray:
-    """A text is rejected only if it is both rare for its language and nearer to a foreign one.
+    """A text is rejected only if it is both rare for its language and nearly as costly as a foreign one.
 
     So a limit is the higher of two: what all but the given rate of the language's texts of that
-    length stay within, and the middle between the medians of its own and of foreign texts. A
-    median without texts is the cost of knowing nothing.
+    length stay within, and three quarters of the way from the median of its own texts to that of
+    the other languages'. A median without texts is the cost of knowing nothing.
     """
     band = sum((F.col("symbols") > edge).cast("int") for edge in _LENGTH_BANDS)
     cells = scored.select("language", band.alias("band"), F.posexplode("bits").alias("model", "cost")).groupBy(
@@ -134,8 +136,8 @@ def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float)
         below = texts.cumsum(axis=-1)
         return np.where(below[..., -1], (below >= share * below[..., -1:]).argmax(axis=-1) / _BINS_PER_BIT, default)
 
-    middle = quantile(histogram.sum(axis=2), 0.5, UNIFORM_BITS).mean(axis=0)
-    return np.maximum(quantile(histogram[1], 1 - false_rejection_rate, 0), middle[:, None])
+    foreign, own = quantile(histogram.sum(axis=2, keepdims=True), 0.5, UNIFORM_BITS)
+    return np.maximum(quantile(histogram[1], 1 - false_rejection_rate, 0), own + _FOREIGN_SHARE * (foreign - own))
 
 
 def _fit_temperature(scored: DataFrame) -> float:

@@ -71,7 +71,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert np.mean([row.rejected for row in result.values()]) < 0.005
 
 
-def test_languages_that_were_not_learned_are_rejected(spark, small_dir):
+def test_languages_that_were_not_learned_are_rejected_but_a_mix_of_two_is_not(spark, small_dir):
     known = stored_rows(small_dir)
     foreign = [
         (-3, "Съешь же ещё этих мягких французских булок, да выпей чаю"),
@@ -81,6 +81,8 @@ def test_languages_that_were_not_learned_are_rejected(spark, small_dir):
     identifier = fit_language_identifier(documents(spark, known))
     verdicts = rows_of(identifier.identify(documents(spark, foreign)), "doc_id", "lang_pred", "rejected")
     assert [(lang == "und", rejected) for _, lang, rejected in verdicts] == [(False, True), (False, True), (True, True)]
+    longest = {lang: text for _, text, lang, _ in sorted(known, key=lambda row: len(set(row[1].split())))}
+    known.append((-4, longest["de"][:900] + longest["en"][:900], None, None))
     assert rows_of(identifier.accepted(documents(spark, known + foreign))) == sorted(known)
 
 
