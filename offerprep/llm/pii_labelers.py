@@ -42,7 +42,9 @@ _BASE_NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_CARD = r"[0-9]{15,16}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
 _OTHER_NUMBERS = {
+    "card": re.compile(rf"\b(?:{_CARD})\b"),
     "phone": re.compile(r"(?<![\w+])(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}\b"),
     "ip": re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
     "national_id": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
@@ -53,7 +55,7 @@ _SPELLED_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?
 _NAME = re.compile(rf"{_CAPITALISED}(?= ((?:[A-Z]\. )?{_CAPITALISED}))")
 _INTRODUCTION = re.compile(r"(?i)\b(?:mrs?|ms|dr|prof|herr|frau|mme|monsieur|madame|sra?|señora?|name(?: is|:))\.? $")
 _USUAL_FORMS = {
-    "card": re.compile(r"[0-9]{15,16}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
+    "card": re.compile(_CARD),
     "phone": re.compile(r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9]{2,4}[ /].*"),
     "national_id": re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)...."),
 }
@@ -103,7 +105,7 @@ def vote_on_validity(span: Candidate) -> int:
     """Regex labeler: are its check digits, ranges and length right?"""
     match span.kind:
         case "card":
-            valid = span.base
+            valid = _is_strict("card", span.value)
         case "phone":
             valid = 9 <= len(_digits(span.value)) <= 15
         case "ip":
