@@ -101,10 +101,17 @@ def _runs_test(value: Column, alphabet: Column) -> Column:
 
 def _serial_test(value: Column, alphabet: Column) -> Column:
     symbols, pairs = F.length(alphabet), F.length(value) - 1
-    # Twice the distance from the alphabet's middle, which is a whole number.
-    centred = F.transform(F.split(value, ""), lambda symbol: 2 * F.position(symbol, alphabet) - symbols - 1)
-    products = bind(centred, lambda row: F.zip_with(F.slice(row, 1, pairs), F.slice(row, 2, pairs), lambda a, b: a * b))
-    return 2 * _normal_tail(F.abs(F.try_divide(total(products), (symbols**2 - 1) / 3 * F.sqrt(pairs))))
+
+    def centred(content: Column, place: Column) -> Column:
+        """Twice the distance from the alphabet's middle, which is a whole number."""
+        return 2 * F.position(F.substring(content, place, 1).cast("string"), alphabet) - symbols - 1
+
+    def products(content: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), pairs), lambda at: centred(content, at) * centred(content, at + 1))
+
+    # Unlike characters, bytes are found without reading all those before them.
+    covariance = total(bind(value.cast("binary"), products))
+    return 2 * _normal_tail(F.abs(F.try_divide(covariance, (symbols**2 - 1) / 3 * F.sqrt(pairs))))
 
 
 def _class_shares(text: Column) -> list[Column]:

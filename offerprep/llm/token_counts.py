@@ -71,8 +71,8 @@ class LengthHistogram:
         if any(limit < 0 for limit in limits):
             raise ValueError("A context limit cannot be negative.")
         # The excess is largest, and complete, at the shortest length above the limit.
-        excess = [f"greatest(max(tokens_at_least - {int(limit)} * docs_at_least), 0)" for limit in limits]
-        return [self.total_tokens - lost for lost in self._ask(excess)]
+        excess = "max(if(n_tokens > {0:d}, tokens_at_least - {0:d} * docs_at_least, 0))".format
+        return [self.total_tokens - (lost or 0) for lost in self._ask(list(map(excess, limits)))]
 
     def _ask(self, aggregates: list[str]) -> list:
         return self.table.selectExpr(f"array({', '.join(aggregates)})").first()[0]
