@@ -289,8 +289,9 @@ CASES = {
         dict(
             offer_files=[offer(1)],
             offer_lines=lines(
-                (1, "1", "5", "20", "x"), (1, "1", "6", "30", " X"), (1, "1", "1", "19", "y"), (1, "2", None, None, "x"),
-                (1, "2", None, None, "y"), (1, "3", "5", "20", "x"), (1, "3", None, "20", " "),
+                (1, "1", "5", "20", "x"), (1, "1", "6", "30", " X"), (1, "1", "1", "19", "y"),
+                (1, "2", None, None, "x"), (1, "2", None, None, "y"),
+                (1, "3", "5", "20", "x"), (1, "3", None, "20", " "),
             ),
         ),
         [(1, 1, 2, 1, 5, 6, 50, 20), (1, 2, 2, 2, None, None, None, None)],
