@@ -1,7 +1,7 @@
 """The jobs' results stated in plain SQL, which the tests run in DuckDB and compare with Spark's.
 
 Each statement is a .sql file beside the code that it describes. It may select from the input
-tables and from the other statements that its ``-- uses:`` line names.
+tables and from the other statements that its ``-- uses:`` line names. The files are not installed.
 """
 
 import re
