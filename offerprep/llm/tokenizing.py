@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters, punctuation
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offerprep.llm.arrays import offsets_of, pack, text_blocks
+from offerprep.llm.arrays import offsets_of, pack, text_blocks, unpack
 
 _CACHE_BYTES = 32 << 20
 _CALL_BYTES = 4 << 10
@@ -72,30 +73,40 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str | Path) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = self._load()
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        self._tokenizer = Tokenizer.from_file(str(path))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         probe = " It's  two\twords,\r\nthen\x0b3 more.\x0c"
-        by_words = self._encode_words(tokenizer, pa.array(probe.split()))
-        if by_words.ids.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
+        by_words = self._encode_words(pa.array(probe.split()))
+        if by_words.ids.tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} does not drop white space.")
+        self._is_letter = np.array([chr(byte) in ascii_letters for byte in range(256)])
+        self._ends_word = np.array([chr(byte) in punctuation and self._parts_at(chr(byte)) for byte in range(256)])
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[TokenBlock]:
-        tokenizer = self._load()
-        blocks = map(pc.ascii_split_whitespace, text_blocks(batches))
-        return encode_distinct_words(blocks, lambda words: self._encode_words(tokenizer, words))
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @staticmethod
-    def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> TokenBlock:
+        return encode_distinct_words(map(self._split, text_blocks(batches)), self._encode_words)
+
+    def _parts_at(self, sign: str) -> bool:
+        """Whether a space between a letter and this sign makes no difference to the tokenizer."""
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(sign in token.content for token in added):
+            return False
+        joined, apart = (splitter.pre_tokenize_str(between.join(ascii_letters)) for between in (sign, f" {sign}"))
+        return [piece for piece, _ in joined] == [piece for piece, _ in apart]
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """Words are also parted from the signs after them, which leaves far fewer distinct ones."""
+        content, offsets = unpack(texts, "u1")
+        signs = np.flatnonzero(self._ends_word[content])
+        cuts = signs[self._is_letter[content[signs - 1]]]
+        spaced = pack(np.insert(content, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets), "u1")
+        return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+    def _encode_words(self, words: pa.Array) -> TokenBlock:
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for some in text_blocks([words], _CALL_BYTES):
-            encoded = tokenizer.encode(some.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            encoded = self._tokenizer.encode(some.to_pylist(), is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int32))
             sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         return TokenBlock(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
