@@ -50,17 +50,17 @@ class LanguageIdentifier:
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns."""
-        judged = docs.select(whole_row(), self._verdict().alias("verdict"))
-        return judged.where("NOT verdict.rejected").select("row.*")
+        decided = docs.select(whole_row(), self._verdict().alias("verdict"))
+        return decided.where("NOT verdict.rejected").select("row.*")
 
     def _verdict(self) -> Column:
         @F.arrow_udf("struct<lang_pred string, score double, bits_per_symbol double, rejected boolean>")
-        def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(self._judge, text_blocks(batches))
+        def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(self._decide, text_blocks(batches))
 
-        return judge(whole_text())
+        return decide(whole_text())
 
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
+    def _decide(self, texts: pa.Array) -> pa.StructArray:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lowest, rejected = np.full(len(texts), np.nan), ~has_letter

@@ -70,8 +70,8 @@ def not_refuted(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     passing = ranked.where(F.pow(2.0, -F.col("level") / _LEVELS_PER_HALVING) <= F.col("limit"))
     cuts = passing.groupBy(*family).agg(F.expr("min(level) AS cleared_from"))
     # At most one row for each encoding and each of 31 length bands.
-    judged = graded.join(F.broadcast(cuts), family, "left")
-    return judged.where("cleared_from IS NULL OR level < cleared_from").select(*tested.columns)
+    compared = graded.join(F.broadcast(cuts), family, "left")
+    return compared.where("cleared_from IS NULL OR level < cleared_from").select(*tested.columns)
 
 
 def _symbol_test(value: Column, alphabet: Column) -> Column:

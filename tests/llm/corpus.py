@@ -35,8 +35,8 @@ ODD_ROWS = [
     (None, "no id at all", "de", ""),
     (None, "no id at all", None, None),
     (None, None, None, None),
-    (-(2**63), "\x00nul\x1f\x85 no\xa0break  ÉCOLE İß Σ 😀𝔘 é ́ שלום 世界", "xx", "😀"),
-    (2**63 - 1, "it's 1234567 <|endoftext|> we'LL  \n\n  go...\r\n", "en", "￿"),
+    (-(2**63), "\x00nul\x1f\x85 no\xa0break\u2028 ÉCOLE İß Σ 😀𝔘 e\u0301 \u0301 שלום 世界", "xx", "😀"),
+    (2**63 - 1, "it's 1234567 <|endoftext|> we'LL  \n\n  go...\r\n", "en", "\uffff"),
     (6, prose(1, 40_000), "en", "a"),
     (7, "a" * 100_000 + " " * 3_000 + "7" * 30_000 + "\n" * 3_000, "en", "a"),
 ]

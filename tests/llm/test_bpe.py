@@ -42,7 +42,7 @@ def test_an_empty_table_and_bytes_that_are_no_text(spark, no_docs):
     assert encode_documents(no_docs, byte_codec()).isEmpty()
     # Corrupted on purpose.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert encode_documents(broken, byte_codec(), decoded=True).first().decoded.decode() == "a�b"
+    assert encode_documents(broken, byte_codec(), decoded=True).first().decoded.decode() == "a\ufffdb"
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -50,7 +50,7 @@ def test_any_text_equals_tiktoken(library_encoding, name):
     codec, library = BytePairCodec.from_file(vocabulary_file(name)), library_encoding(name)
 
     @settings(max_examples=200)
-    @given(st.lists(st.text() | st.text("ae sl'\n\t.=0\x1c\x85\xa0é՘\U00011de0"), max_size=6))
+    @given(st.lists(st.text() | st.text("ae sl'\n\t.=0\x1c\x85\xa0é\u0558\U00011de0"), max_size=6))
     def check(texts):
         assert encode(codec, texts) == [library.encode_ordinary(text) for text in texts]
 
