@@ -1,6 +1,7 @@
 """Turning blocks of texts into token ids, with each distinct word encoded once."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -13,8 +14,11 @@ from tokenizers import Tokenizer
 
 from offerprep.llm.arrays import offsets_of, pack, text_blocks, unpack
 
+# Each block pays for looking up the known words again, so these are larger than other operators'.
+WORD_BLOCK_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
-_CALL_BYTES = 4 << 10
+# The end of the Latin, Greek and Cyrillic letters.
+_PLAIN_BELOW = 0x530
 
 
 class TokenBlock(NamedTuple):
@@ -77,6 +81,8 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._plain = self._plain_spellings()
         probe = " It's  two\twords,\r\nthen\x0b3 more.\x0c"
         by_words = self._encode_words(pa.array(probe.split()))
         if by_words.ids.tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
@@ -85,15 +91,13 @@ class WordTokenizer:
         self._ends_word = np.array([chr(byte) in punctuation and self._parts_at(chr(byte)) for byte in range(256)])
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[TokenBlock]:
-        return encode_distinct_words(map(self._split, text_blocks(batches)), self._encode_words)
+        return encode_distinct_words(map(self._split, text_blocks(batches, WORD_BLOCK_BYTES)), self._encode_words)
 
     def _parts_at(self, sign: str) -> bool:
         """Whether a space between a letter and this sign makes no difference to the tokenizer."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(sign in token.content for token in added):
+        if self._tokenizer.pre_tokenizer is None or any(sign in token for token in self._added):
             return False
-        joined, apart = (splitter.pre_tokenize_str(between.join(ascii_letters)) for between in (sign, f" {sign}"))
-        return [piece for piece, _ in joined] == [piece for piece, _ in apart]
+        return self._pieces(sign.join(ascii_letters)) == self._pieces(f" {sign}".join(ascii_letters))
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         """Words are also parted from the signs after them, which leaves far fewer distinct ones."""
@@ -103,10 +107,31 @@ class WordTokenizer:
         spaced = pack(np.insert(content, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets), "u1")
         return pc.ascii_split_whitespace(spaced.view(pa.string()))
 
+    def _plain_spellings(self) -> dict[str, str]:
+        """The letters at which the tokenizer does not split, each as it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None or any(token.isalpha() for token in self._added):
+            return {}
+
+        def pieces(word: str) -> list[str]:
+            return self._pieces(normalizer.normalize_str(word) if normalizer else word)
+
+        found = {letter: pieces(f"a{letter}a") for letter in map(chr, range(_PLAIN_BELOW)) if letter.isalpha()}
+        spellings = {letter: word[1:-1] for letter, (word, *rest) in found.items() if not rest}
+        return spellings if pieces("".join(spellings)) == ["".join(spellings.values())] else {}
+
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode_words(self, words: pa.Array) -> TokenBlock:
-        ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for some in text_blocks([words], _CALL_BYTES):
-            encoded = self._tokenizer.encode(some.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return TokenBlock(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+        """Words of plain letters go straight to the model, which takes half the time."""
+        is_plain, spelling = frozenset(self._plain).issuperset, str.maketrans(self._plain)
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids, offsets = array("i"), array("q", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            if word and is_plain(word):
+                ids.extend([token.id for token in tokenize(word.translate(spelling))])
+            else:
+                ids.extend(encode(word, add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return TokenBlock(np.asarray(ids), np.asarray(offsets))

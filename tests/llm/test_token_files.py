@@ -1,5 +1,5 @@
 import zlib
-from itertools import accumulate, combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +56,19 @@ def test_an_empty_table_a_single_id_and_a_folder_in_use(spark, no_docs, tmp_path
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text() | st.text("aΣİs' \n\x0b\x1c\x85\xa0́<|>.1"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text("aΣİs' \n\x0b\x1c\x85\xa0\u0301<|>.1"), min_size=1, max_size=5))
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, whole_text_ids, texts):
     [block] = tokenizer.encode([pa.array(texts)])
     assert block.as_column().to_pylist() == list(map(whole_text_ids, texts))
 
 
+def test_every_latin_greek_and_cyrillic_character_in_a_word_and_special_strings(tokenizer, whole_text_ids):
+    texts = [f"{a} {a}x{a}{b} Z{a}, {b}{a}." for a, b in pairwise(map(chr, range(0x600)))]
+    texts.append("a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>")
+    [block] = tokenizer.encode([pa.array(texts)])
+    assert block.as_column().to_pylist() == list(map(whole_text_ids, texts))
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         WordTokenizer(vocabulary_file("byte_bpe_50k.json"))
