@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -18,11 +18,17 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_blocks(batches: Iterable[pa.Array], limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """The same whole texts in arrays of at most so many bytes."""
+    return (texts[stretch] for stretch in slices(pc.binary_length(texts).to_numpy(), limit))
+
+
+def text_blocks(batches: Iterable[pa.Array], limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """A task's texts, block by block. Arrow's allocator would otherwise keep what the work on each has freed."""
     for texts in batches:
-        for stretch in slices(pc.binary_length(texts).to_numpy(), limit):
-            yield texts[stretch]
+        for block in text_slices(texts, limit):
+            yield block
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

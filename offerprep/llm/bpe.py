@@ -19,15 +19,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerprep.llm.arrays import offsets_of, pack, places_within, text_blocks, unpack
+from offerprep.llm.arrays import offsets_of, pack, places_within, text_blocks, text_slices, unpack
 from offerprep.llm.documents import document_id, whole_text
-from offerprep.llm.tokenizing import TokenBlock, encode_distinct_words, ids_type
+from offerprep.llm.tokenizing import WORD_BLOCK_BYTES, TokenBlock, encode_distinct_words, ids_type
 
 # The words within which the byte-level vocabularies of 50,000 tokens merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REPLAY_BYTES = 8 << 20
 _SPLIT_BYTES = 256 << 10
+_POSITIONS_AT_ONCE = 1 << 18
 _NO_TOKEN = -1
 
 
@@ -52,7 +52,8 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines}, pattern)
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[TokenBlock]:
-        return encode_distinct_words(map(self._split_block, text_blocks(batches, _REPLAY_BYTES)), self._encode_words)
+        blocks = map(self._split_block, text_blocks(batches, WORD_BLOCK_BYTES))
+        return encode_distinct_words(blocks, self._encode_words)
 
     def decode(self, block: TokenBlock) -> pa.Array:
         """The bytes of each text. An id that is not in the vocabulary is an error."""
@@ -64,13 +65,13 @@ class BytePairCodec:
         return pack(content, token_offsets[block.offsets], "u1")
 
     def _split_block(self, texts: pa.Array) -> pa.ListArray:
-        parts = (map(self._split, some.to_pylist()) for some in text_blocks([texts], _SPLIT_BYTES))
+        parts = (map(self._split, some.to_pylist()) for some in text_slices(texts, _SPLIT_BYTES))
         return pa.concat_arrays([pa.array(part, pa.list_(pa.string())) for part in parts])
 
     def _split(self, text: str) -> list[str]:
         if text.isascii() or self._too_new.isdisjoint(text):
             return self._pattern.findall(text)
-        masked = "".join("�" if character in self._too_new else character for character in text)
+        masked = "".join("\ufffd" if character in self._too_new else character for character in text)
         return [text[slice(*found.span())] for found in self._pattern.finditer(masked)]
 
     def _encode_words(self, words: pa.Array) -> TokenBlock:
@@ -160,7 +161,8 @@ class _Replay:
         self._before[offsets] = self._after[offsets - 1] = outside
         self._index: dict[int, list[np.ndarray]] = {}
         self._waiting: list[int] = []
-        self._index_pairs(positions)
+        for start in range(0, outside, _POSITIONS_AT_ONCE):
+            self._index_pairs(positions[start : start + _POSITIONS_AT_ONCE])
 
     def run(self) -> np.ndarray:
         tokens, before, after = self._tokens, self._before, self._after
