@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,17 @@ from offerprep.llm.documents import read_documents
 from offerprep.llm.exact_dedup import drop_exact_duplicates
 from offerprep.llm.language_id import fit_language_identifier
 from offerprep.llm.mixing import SourceMix
-from offerprep.llm.queries import MAX_BIT_DISTANCE, MAX_REPEATS, SHINGLE_WORDS, SOURCE_WEIGHTS, byte_codec
+from offerprep.llm.queries import (
+    BYTE_VOCABULARY,
+    MAX_BIT_DISTANCE,
+    MAX_REPEATS,
+    SHINGLE_WORDS,
+    SOURCE_WEIGHTS,
+    byte_codec,
+)
 from offerprep.llm.simhash import drop_near_duplicates
+from offerprep.llm.stages import run_stages
+from offerprep.session import build_session
 from offerprep.storage.folders import materialize_step, release
 
 
@@ -58,3 +69,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, before = materialize_step(spark, partial(stage, spark, docs, sf_dir)), docs
         release(before)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep each stage's result under ``--out`` and print its rows and folder. Finished stages are not run again."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the results; name it again to resume")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    settings = repr((SHINGLE_WORDS, MAX_BIT_DISTANCE, SOURCE_WEIGHTS, MAX_REPEATS, BYTE_VOCABULARY))
+    for name, folder in run_stages(spark, STAGES, args.data, args.out, settings).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
