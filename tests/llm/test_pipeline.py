@@ -41,6 +41,16 @@ def test_each_stage_takes_effect_and_the_run_equals_its_stages(spark, small_dir,
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids") == expected
 
 
+def test_the_command_line_keeps_each_stage_and_reuses_it(spark, small_dir, tmp_path, capsys):
+    arguments = ["--data", small_dir, "--out", str(tmp_path)]
+    corpus_pipeline.main(arguments)
+    printed = capsys.readouterr().out
+    assert [line.split(":")[0] for line in printed.splitlines()] == [name for name, _ in corpus_pipeline.STAGES]
+    assert rows_of(spark.read.parquet(printed.split()[-1])) == rows_of(corpus_pipeline.run(spark, small_dir))
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == printed
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, request, tmp_path, table):
     docs = request.getfixturevalue(table)
