@@ -212,3 +212,14 @@ def test_every_unoffered_good_seller_gets_five_suppliers(spark, sample_dir):
         WHERE origin = 'catalog'"""
     pairs = suppliers.suggest_suppliers(spark, sample_dir).select("barcode", "supplier_id").distinct()
     assert assert_matches_sql(pairs.groupBy("barcode").count(), expected, sample_dir) > 0
+
+
+def test_brands_a_million_places_apart_are_told_apart(spark):
+    last = 1 << 20
+    profiles = spark.range(last + 1).selectExpr(
+        f"CASE id WHEN 0 THEN 1 WHEN {last} THEN 2 ELSE 3 END AS supplier_id",
+        "lpad(id, 7, '0') AS brand",
+        f"if(supplier_id = 3, {last - 1}, 1) AS barcode_count",
+        "1 / barcode_count AS share",
+    )
+    assert len({row.segment for row in suppliers.segment_suppliers(profiles, 3).collect()}) == 3
