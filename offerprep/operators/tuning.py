@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SMALL_BYTES = 2 << 20
+# By default, Spark cuts no file into smaller splits than this.
+_SPLIT_BYTES = 4 << 20
 _RANGE_BUCKETS = 4_096
 _MAX_RANGES = 64
 
@@ -14,8 +16,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Lines are then never shuffled for its sake, even where automatic broadcasts are off. A list that
     has outgrown the limit is joined like any other table.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= _SMALL_BYTES else table
+    return F.broadcast(table) if _planned_bytes(table) <= _SMALL_BYTES else table
 
 
 def near_values(rows: DataFrame, key: str, reach: int = 0) -> Column:
@@ -55,3 +56,17 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, *key)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share out a scan of less than one split per core, for rows that cost far more to process than to move.
+
+    Unlike ``spread``, this goes by the size of the files: the splits of a small Parquet file look
+    parallel, but one of them holds its only row group. Larger scans are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _planned_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from offerprep.operators import sequences
 from offerprep.operators.joins import skew_join
 from offerprep.operators.sequences import OrderedGroups
-from offerprep.operators.tuning import broadcast_if_small
+from offerprep.operators.tuning import broadcast_if_small, spread_if_small
 from tests.tables import rows_of
 
 
@@ -82,6 +82,23 @@ def test_a_list_is_broadcast_only_while_it_is_small(spark, configure, capsys, en
     assert join in capsys.readouterr().out
 
 
+def test_a_small_file_is_shared_out_although_it_has_many_splits(spark, configure, tmp_path):
+    spark.range(50_000, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    scan = spark.read.parquet(str(tmp_path / "rows"))
+
+    def busy_tasks(rows):
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    assert busy_tasks(scan) == 1
+    assert busy_tasks(spread_if_small(scan)) == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_scan_is_not_shared_out(spark):
+    large = spark.range(10**10)
+    assert spread_if_small(large) is large
+
+
 def test_top_rows_are_cut_before_the_shuffle(events, capsys):
     sequences.top_per_group(events, ["key"], ["serial"], 3).explain()
     assert "Partial" in capsys.readouterr().out
