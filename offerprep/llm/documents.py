@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.operators.sequences import top_per_group
-from offerprep.operators.tuning import spread
+from offerprep.operators.tuning import spread_if_small
 from offerprep.session import fill_in_settings
 from offerprep.sources.inputs import read_parquet
 
@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     fill_in_settings(spark)
-    return spread(read_parquet(spark, f"{data_dir}/documents.parquet"))
+    return spread_if_small(read_parquet(spark, f"{data_dir}/documents.parquet"))
 
 
 def whole_text() -> Column:
