@@ -49,8 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens`` and byte-level ``ids``."""
-    return encode_documents(docs, byte_codec())
+    """Give each row's ``doc_id``, ``n_tokens``, byte-level ``ids`` and ``decoded_sha256``.
+
+    That is the digest of what the ids decode to, by which they can be held against the original
+    text. A null text has no ids, and the digest of the empty one.
+    """
+    encoded = encode_documents(docs, byte_codec(), decoded=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -36,9 +37,12 @@ def test_each_stage_takes_effect_and_the_run_equals_its_stages(spark, small_dir,
     assert near < exact and 902 not in near and original in near
     assert set(mixed) < set(near) and set(mixed.values()) == {1, 2, 3}
     texts, library = {row[0]: row[1] for row in rows}, library_encoding()
-    expected = sorted((doc_id, library.encode_ordinary(texts[doc_id])) for doc_id in mixed.elements())
-    assert rows_of(results["bpe_encoding"], "doc_id", "ids") == expected
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids") == expected
+    expected = sorted(
+        (doc_id, library.encode_ordinary(texts[doc_id]), sha256(texts[doc_id].encode()).hexdigest())
+        for doc_id in mixed.elements()
+    )
+    for encoded in (results["bpe_encoding"], corpus_pipeline.run(spark, str(tmp_path))):
+        assert rows_of(encoded, "doc_id", "ids", "decoded_sha256") == expected
 
 
 def test_the_command_line_keeps_each_stage_and_reuses_it(spark, small_dir, tmp_path, capsys):
