@@ -1,26 +1,29 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman 1998).
 
 A text is read as its lower-case runs of letters and marks. Each letter, and the end of each run,
-is predicted from the letters before it in that run. Spark counts and smooths over all texts; the
-fitted models are small sorted arrays that every task can hold.
+is predicted from the letters before it in that run. Spark counts and smooths over all texts, and
+keeps the whole result. Tasks hold its most used part in sorted arrays, and get the rest by a join.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerprep.llm.arrays import text_blocks
+from offerprep.llm.arrays import BLOCK_BYTES, offsets_of, pack, places_within, slices, text_blocks, unpack
+from offerprep.llm.documents import whole_text
 from offerprep.operators.joins import stack
-from offerprep.storage.folders import materialize
+from offerprep.storage.folders import materialize, materialize_step
 
 # What a character costs if nothing at all is known: the models' lowest order is uniform over 2^16.
 UNIFORM_BITS = 16
 _SPACE = ord(" ")
+# A context is keyed as an n-gram that ends in this code point, which is no character.
+_ANY = "\U0010ffff"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,7 +34,7 @@ class HashArray:
         order = np.argsort(keys)
         self._keys, self._values = keys[order], values[order].astype(np.float32)
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def get(self, keys: np.ndarray, default: float | np.ndarray) -> np.ndarray:
         if not len(self._keys):
             return np.full(len(keys), default)
         places = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
@@ -39,24 +42,19 @@ class HashArray:
 
 
 class CharacterModel:
-    """For each order, the discounted probability of each n-gram and what each context leaves to the order below."""
+    """The discounted probability of each n-gram and what each context leaves to the order below, in several parts."""
 
-    def __init__(self) -> None:
-        self._orders: list[tuple[HashArray, HashArray]] = []
-
-    def add_order(self, grams: np.ndarray, counts: np.ndarray, context_totals: np.ndarray, discount: float) -> None:
-        """Add the next order. The mass of n-grams that are not given goes to the order below."""
-        shares = (counts - discount) / context_totals
-        contexts, context_of = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
-        left_over = 1 - np.bincount(context_of, shares, len(contexts))
-        self._orders.append((HashArray(hash_rows(grams), shares), HashArray(contexts, left_over.clip(min=1e-15))))
+    def __init__(self, *parts: HashArray) -> None:
+        self._parts = parts
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each row's last character after those before it."""
         probability = np.full(len(grams), 2.0**-UNIFORM_BITS)
-        for order, (shares, left_over) in enumerate(self._orders, start=1):
-            lower = left_over.get(hash_rows(grams[:, -order:-1]), 1.0) * probability
-            probability = shares.get(hash_rows(grams[:, -order:]), 0.0) + lower
+        for gram, context in _weight_keys(grams):
+            share, left_over = 0.0, 1.0
+            for part in self._parts:
+                share, left_over = part.get(gram, share), part.get(context, left_over)
+            probability = share + left_over * probability
         return -np.log2(probability)
 
 
@@ -97,6 +95,105 @@ class TextGrams:
         per_word = np.bincount(self._owner, values[self._gram_of], self._words)
         return np.bincount(self._text_of, per_word[self._word_of], self._texts)
 
+    def listed(self, chosen: np.ndarray) -> pa.Array:
+        """For each text, a binary cell with the code points and the count of each chosen n-gram in it."""
+        is_chosen = chosen[self._gram_of]
+        per_word = np.bincount(self._owner[is_chosen], minlength=self._words)
+        places = np.flatnonzero(per_word[self._word_of])
+        words, texts = self._word_of[places], self._text_of[places].astype(np.int64)
+        sizes = per_word[words]
+        found = self._gram_of[is_chosen][np.repeat(offsets_of(per_word)[words], sizes) + places_within(sizes)]
+        pairs, counts = np.unique(np.repeat(texts, sizes) << 32 | found, return_counts=True)
+        rows = np.column_stack([self.grams[pairs & 0xFFFFFFFF], counts.astype(np.uint32)])
+        return pack(rows.ravel(), offsets_of(np.bincount(pairs >> 32, minlength=self._texts)) * rows.shape[1], "<u4")
+
+
+class CharacterModels:
+    """The models with the given numbers in a table of ``smoothed_weights``.
+
+    A task holds at most ``max_ngrams`` of their weights. That decides how much is joined, never a result.
+    """
+
+    def __init__(self, weights: DataFrame, numbers: Sequence[int], order: int, max_ngrams: int) -> None:
+        own, doublings = weights.where(F.col("model").isin(list(numbers))), F.length(F.bin("uses"))
+        held, floor = 0, 0
+        # One row for each doubling of the uses, so at most 63.
+        for level, size in sorted(own.groupBy(doublings).count().collect(), reverse=True):
+            held += size
+            if held > max_ngrams:
+                floor = level
+                break
+        self._rest = own.where(doublings <= floor).drop("uses")
+        self._scorer = _Scorer(own.where(doublings > floor).drop("uses").toArrow(), numbers, order, not floor)
+
+    def cross_entropies(self, texts: DataFrame, tag: Column) -> DataFrame:
+        """Each row's ``tag``, and of its text ``has_letter``, ``symbols`` and each model's ``bits`` per symbol."""
+        scorer, rows = self._scorer, texts.select(tag.alias("tag"), whole_text().alias("text"))
+        schema = f"tag {dict(rows.dtypes)['tag']}, has_letter boolean, symbols long, bits array<double>"
+        scored = rows.mapInArrow(scorer.begin, f"{schema}, block long, rest binary, wanted long")
+        if not scorer.holds_all:
+            begun = materialize(scored)
+            wanted = begun.where("wanted IS NOT NULL").selectExpr("block AS asker", "wanted AS key")
+            fetched = wanted.join(self._rest, "key").groupBy("asker")
+            waiting = begun.where("length(rest) > 0").groupBy("block")
+            finished = waiting.cogroup(fetched).applyInArrow(lambda some, found: scorer.finish(some, found), schema)
+            scored = stack(begun.where("length(rest) = 0"), finished)
+        per_symbol = "transform(bits, cost -> cost / greatest(symbols, 1)) AS bits"
+        return scored.selectExpr("tag", "has_letter", "symbols", per_symbol)
+
+
+class _Scorer:
+    """The weights that every task holds, and the two steps in which it adds up the bits of texts."""
+
+    def __init__(self, weights: pa.Table, numbers: Sequence[int], order: int, holds_all: bool) -> None:
+        self._numbers, self._order, self.holds_all = numbers, order, holds_all
+        self._held = weight_arrays(weights, numbers)
+        keys = np.empty(0, np.uint64) if holds_all else np.unique(weights["key"].to_numpy().view(np.uint64))
+        self._held_keys = HashArray(keys, np.ones(len(keys)))
+
+    def begin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's bits as far as they are known here, with the ``rest`` of its n-grams.
+
+        After each ``block`` of texts comes one row for each key that is ``wanted`` for those.
+        """
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for stretch in slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+                yield from self._begin_block(batch[stretch], number).to_batches()
+                number += 1
+                pa.default_memory_pool().release_unused()
+
+    def finish(self, texts: pa.Table, fetched: pa.Table) -> pa.Table:
+        """Add the bits of the ``rest`` of a block's n-grams, given the weights that it wanted."""
+        numbers, bounds = unpack(texts["rest"].combine_chunks(), "<u4")
+        rows = numbers.reshape(-1, self._order + 1)
+        text_of = np.repeat(np.arange(len(texts)), np.diff(bounds) // rows.shape[1])
+        _, example, gram_of = np.unique(hash_rows(rows[:, :-1]), return_index=True, return_inverse=True)
+        models = map(CharacterModel, self._held, weight_arrays(fetched, self._numbers))
+        added = [np.bincount(text_of, model.bits(rows[example, :-1])[gram_of] * rows[:, -1]) for model in models]
+        bits = pc.list_flatten(texts["bits"]).to_numpy().reshape(len(texts), -1) + np.stack(added, axis=1)
+        return texts.select(["tag", "has_letter", "symbols"]).append_column("bits", _as_lists(bits))
+
+    def _begin_block(self, rows: pa.RecordBatch, number: int) -> pa.Table:
+        block = TextGrams(rows["text"], self._order)
+        keys = np.concatenate(list(_weight_keys(block.grams)))
+        is_wanted = (self._held_keys.get(keys.ravel(), float(self.holds_all)) == 0).reshape(keys.shape)
+        waits = is_wanted.any(axis=0)
+        bits = np.empty((len(rows), len(self._held)))
+        for place, held in enumerate(self._held):
+            bits[:, place] = block.sums(np.where(waits, 0, CharacterModel(held).bits(block.grams)))
+        texts = pa.table({
+            "tag": rows["tag"],
+            "has_letter": pc.match_substring_regex(rows["text"], r"\pL"),
+            "symbols": block.sums(np.ones(len(block.grams))).astype(np.int64),
+            "bits": _as_lists(bits),
+            "block": np.full(len(rows), number),
+            "rest": block.listed(waits),
+        })
+        wanted = np.unique(keys[is_wanted]).view(np.int64)
+        requests = pa.table({"block": np.full(len(wanted), number), "wanted": wanted})
+        return pa.concat_tables([texts, requests], promote_options="default")
+
 
 def hash_rows(points: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(points), np.uint64)
@@ -105,12 +202,10 @@ def hash_rows(points: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cross_entropies(models: Sequence[CharacterModel], texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits per symbol of each text (rows) under each model (columns), and each text's number of symbols."""
-    block = TextGrams(texts, order)
-    symbols = block.sums(np.ones(len(block.grams))).astype(np.int64)
-    bits = np.stack([block.sums(model.bits(block.grams)) for model in models], axis=1)
-    return bits / symbols.clip(min=1)[:, None], symbols
+def weight_arrays(weights: pa.Table, numbers: Sequence[int]) -> list[HashArray]:
+    """Rows of ``smoothed_weights`` as one array for each of the models with these numbers."""
+    models, keys, values = (weights[name].to_numpy() for name in ("model", "key", "weight"))
+    return [HashArray(keys[models == number].view(np.uint64), values[models == number]) for number in numbers]
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
@@ -128,46 +223,58 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     return texts.select("model", "text").mapInArrow(count, "model int, gram string, count long")
 
 
-def fit_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[int, CharacterModel]:
-    """A model for each ``model`` number that has counts, each with at most ``max_ngrams`` n-grams.
+def smoothed_weights(counts: DataFrame, order: int) -> DataFrame:
+    """A stored table with the ``key`` and ``weight`` of every n-gram and every context of each ``model``.
 
-    Totals and discounts come from all n-grams. If a model has too many, its rarest are predicted
-    by lower orders instead, so probabilities still add up to 1.
+    An n-gram's weight is its discounted probability, and a context's what it leaves to the order
+    below. ``uses`` is how often the key occurs in the texts of all models together.
     """
-    table = materialize(_smoothing_counts(counts, order))
-    # Count 1, count 2 and each doubling of the count: at most 65 rows per model and order.
-    profile = table.groupBy(
-        "model", "order", F.expr("least(count, 3) AS low"), F.expr("length(bin(count)) - 1 AS doublings")
-    ).agg(F.expr("count(*) AS grams"))
-    seen, sizes = defaultdict(int), defaultdict(lambda: np.zeros(64, np.int64))
-    for row in profile.collect():
-        seen[row.model, row.order, row.low] += row.grams
-        sizes[row.model][: row.doublings + 1] += row.grams
-    if not sizes:
-        return {}
-
-    floors = ", ".join(f"{model}, {2 ** int((size > max_ngrams).sum())}L" for model, size in sizes.items())
-    kept = table.where(f"count >= map({floors})[model]").toArrow().sort_by("gram")
-    models = {number: CharacterModel() for number in sizes}
-    for number, model in models.items():
-        own = kept.filter(pc.field("model") == number)
-        for length in range(1, order + 1):
-            rows = own.filter(pc.field("order") == length)
-            grams = np.array(rows["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
-            once, twice = seen[number, length, 1] + 1, seen[number, length, 2] + 1
-            model.add_order(grams, rows["count"].to_numpy(), rows["total"].to_numpy(), once / (once + 2 * twice))
-    return models
+
+    @F.arrow_udf("long")
+    def key_of(grams: pa.Array) -> pa.Array:
+        # Leading zeros leave a hash as it is.
+        padded = "".join(pc.utf8_lpad(grams, order, "\0").to_pylist()).encode("utf-32-le")
+        return pa.array(hash_rows(np.frombuffer(padded, np.uint32).reshape(-1, order)).view(np.int64))
+
+    def weigh() -> DataFrame:
+        table = materialize(_smoothing_counts(counts, order))
+        once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
+        discounts = table.groupBy("model", "order").agg((once / (once + 2 * twice)).alias("discount"))
+        grams = table.join(F.broadcast(discounts), ["model", "order"])
+        shares = grams.selectExpr("model", "gram", "(count - discount) / total AS weight", "uses")
+        contexts = grams.withColumn("gram", F.expr(f"left(gram, length(gram) - 1) || '{_ANY}'"))
+        left_over = contexts.groupBy("model", "gram").agg(
+            F.expr("count(*) * first(discount / total) AS weight"), F.expr("sum(uses) AS uses")
+        )
+        keyed = stack(shares, left_over).withColumn("key", key_of("gram"))
+        return keyed.selectExpr("model", "key", "float(weight) AS weight", "sum(uses) OVER (PARTITION BY key) AS uses")
+
+    return materialize_step(counts.sparkSession, weigh)
+
+
+def _weight_keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the lowest order up, the keys of the n-grams' endings and of those endings' contexts."""
+    contexts = grams.copy()
+    contexts[:, -1] = ord(_ANY)
+    for length in range(1, grams.shape[1] + 1):
+        yield hash_rows(grams[:, -length:]), hash_rows(contexts[:, -length:])
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
 def _smoothing_counts(counts: DataFrame, order: int) -> DataFrame:
-    """Each n-gram of each ``order`` with its ``count`` and the ``total`` of its context.
+    """Each n-gram of each ``order`` with its ``count``, the ``total`` of its context, and its plain count, ``uses``.
 
     Below the highest order, the count is the number of different characters seen before the
     n-gram. Nothing comes before the start of a run, so n-grams there keep their plain counts.
     """
-    levels = [materialize(counts.groupBy("model", "gram").agg(F.expr("sum(count) AS count")))]
+    highest = materialize(counts.groupBy("model", "gram").agg(F.expr("sum(count) AS count")))
+    levels = [highest.withColumn("uses", F.col("count"))]
+    sums = [F.expr("sum(if(gram LIKE ' _%', count, 1)) AS count"), F.expr("sum(uses) AS uses")]
     for _ in range(order - 1):
         shortened = levels[-1].withColumn("gram", F.expr("substr(gram, 2)"))
-        levels.append(shortened.groupBy("model", "gram").agg(F.expr("sum(if(gram LIKE ' _%', count, 1)) AS count")))
+        levels.append(shortened.groupBy("model", "gram").agg(*sums))
     context = Window.partitionBy("model", F.expr("left(gram, length(gram) - 1)"))
     return stack(*levels).withColumns({"order": F.length("gram"), "total": F.sum("count").over(context)})

@@ -1,18 +1,15 @@
 """Language identification: the language whose character model needs the fewest bits per symbol."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.functions.text import text_array
-from offerprep.llm.arrays import text_blocks
 from offerprep.llm.documents import document_id, whole_row, whole_text
-from offerprep.llm.kneser_ney import UNIFORM_BITS, CharacterModel, count_ngrams, cross_entropies, fit_models
+from offerprep.llm.kneser_ney import UNIFORM_BITS, CharacterModels, count_ngrams, smoothed_weights
+from offerprep.operators.tuning import broadcast_if_small
 from offerprep.storage.folders import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -33,8 +30,7 @@ class LanguageIdentifier:
     """A model for each language, and for each language and length band the most bits per symbol that it accepts."""
 
     languages: list[str]
-    models: list[CharacterModel]
-    order: int
+    models: CharacterModels
     limits: np.ndarray
     temperature: float
 
@@ -46,32 +42,31 @@ class LanguageIdentifier:
         has no letter is ``und`` with score 0, and rejected. If no language was learned, all are
         ``und``, but only those are rejected.
         """
-        return docs.select(document_id(), self._verdict().alias("verdict")).select("doc_id", "verdict.*")
+        return self._verdicts(docs, document_id()).withColumnRenamed("tag", "doc_id")
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows that are not rejected, with all their columns."""
-        decided = docs.select(whole_row(), self._verdict().alias("verdict"))
-        return decided.where("NOT verdict.rejected").select("row.*")
-
-    def _verdict(self) -> Column:
-        @F.arrow_udf("struct<lang_pred string, score double, bits_per_symbol double, rejected boolean>")
-        def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(self._decide, text_blocks(batches))
-
-        return decide(whole_text())
-
-    def _decide(self, texts: pa.Array) -> pa.StructArray:
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lowest, rejected = np.full(len(texts), np.nan), ~has_letter
-        if self.models and has_letter.any():
-            bits, symbols = cross_entropies(self.models, texts.filter(has_letter), self.order)
-            best, fewest = bits.argmin(axis=1), bits.min(axis=1)
-            names[has_letter], lowest[has_letter] = np.array(self.languages, object)[best], fewest
-            scores[has_letter] = 1 / np.exp2((fewest[:, None] - bits) * symbols[:, None] / self.temperature).sum(axis=1)
-            rejected[has_letter] = fewest > self.limits[best, np.searchsorted(_LENGTH_BANDS, symbols)]
-        columns = [pa.array(names, pa.string()), scores, pa.array(lowest, from_pandas=True), rejected]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_symbol", "rejected"])
+        digest = F.unhex(F.sha2(whole_text(), 256))
+        rejected = materialize(self._verdicts(docs, digest).where("rejected").select("tag").distinct())
+        rows = docs.select(whole_row(), digest.alias("tag"))
+        return rows.join(broadcast_if_small(rejected), "tag", "left_anti").select("row.*")
+
+    def _verdicts(self, docs: DataFrame, tag: Column) -> DataFrame:
+        scored = self.models.cross_entropies(docs, tag).withColumn("fewest", F.array_min("bits"))
+        fewest, has_letter = F.col("fewest"), F.col("has_letter")
+        best, is_known = F.array_position("bits", fewest) - 1, has_letter & fewest.isNotNull()
+
+        def add_odds(odds: Column, cost: Column) -> Column:
+            return odds + F.pow(2.0, (fewest - cost) * F.col("symbols") / self.temperature)
+
+        limits = F.from_json(F.lit(str(self.limits.tolist())), "array<array<double>>")
+        return scored.select(
+            "tag",
+            F.when(is_known, text_array(self.languages)[best]).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(is_known, 1 / F.aggregate("bits", F.lit(0.0), add_odds)).otherwise(0.0).alias("score"),
+            F.when(is_known, fewest).alias("bits_per_symbol"),
+            F.when(is_known, fewest > limits[best][_length_band()]).otherwise(~has_letter).alias("rejected"),
+        )
 
 
 def fit_language_identifier(
@@ -79,8 +74,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows that have both; repeated rows count each time.
 
-    The languages' models hold at most ``max_ngrams`` n-grams together. Trial models, fitted without
-    one text in eight, score those texts to calibrate the scores and the limits for rejection.
+    The models keep every n-gram; tasks hold up to ``max_ngrams`` and look up the others by a join.
+    Trial models, fitted without one text in eight, score those texts to calibrate the scores and
+    the limits for rejection. The result reads a scratch table, so it lasts as long as that does.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
@@ -92,29 +88,24 @@ def fit_language_identifier(
         (F.array_position(text_array(languages), F.col("lang")) - 1).cast("int").alias("language"),
         (F.xxhash64("text") % _CALIBRATION_ONE_IN == 0).alias("set_aside"),
     )
+    # Model 2n is the final one of language n, and 2n + 1 its trial model, whose counts serve both.
+    counts = count_ngrams(numbered.selectExpr("2 * language + if(set_aside, 0, 1) AS model", "text"), order)
+    shared = counts.selectExpr("explode(sequence(model - model % 2, model)) AS model", "gram", "count")
+    weights = smoothed_weights(shared, order)
+    learned = sorted({row.model // 2 for row in weights.select("model").distinct().collect()})
+    final = CharacterModels(weights, [2 * number for number in learned], order, max_ngrams)
+    if not learned:
+        return LanguageIdentifier([], final, np.empty((0, 0)), 1)
     with scratch_scope(docs.sparkSession):
-        # Model 2n is the final one of language n, and 2n + 1 its trial model, whose counts serve both.
-        counts = count_ngrams(numbered.selectExpr("2 * language + if(set_aside, 0, 1) AS model", "text"), order)
-        shared = counts.selectExpr("explode(sequence(model - model % 2, model)) AS model", "gram", "count")
-        models = fit_models(shared, order, max_ngrams // max(1, len(languages)))
-        learned = [number for number in range(len(languages)) if 2 * number in models]
-        if not learned:
-            return LanguageIdentifier([], [], order, np.empty((0, 0)), 1)
-        trials = [models.get(2 * number + 1, CharacterModel()) for number in range(len(languages))]
-        scored = materialize(_score(numbered.where("set_aside"), trials, order)).where("symbols > 0")
+        trials = CharacterModels(weights, range(1, 2 * len(languages), 2), order, max_ngrams)
+        scored = trials.cross_entropies(numbered.where("set_aside"), F.col("language"))
+        scored = materialize(scored.withColumnRenamed("tag", "language")).where("symbols > 0")
         limits, temperature = _fit_limits(scored, len(languages), false_rejection_rate), _fit_temperature(scored)
-    names, final = [languages[number] for number in learned], [models[2 * number] for number in learned]
-    return LanguageIdentifier(names, final, order, limits[learned], temperature)
-
+    return LanguageIdentifier([languages[number] for number in learned], final, limits[learned], temperature)
 
-def _score(texts: DataFrame, models: list[CharacterModel], order: int) -> DataFrame:
-    @F.arrow_udf("struct<bits array<double>, symbols long>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in text_blocks(batches):
-            bits, symbols = cross_entropies(models, some, order)
-            yield pa.StructArray.from_arrays([pa.array(bits.tolist()), symbols], ["bits", "symbols"])
 
-    return texts.select("language", score("text").alias("score")).select("language", "score.*")
+def _length_band() -> Column:
+    return sum((F.col("symbols") > edge).cast("int") for edge in _LENGTH_BANDS)
 
 
 def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float) -> np.ndarray:
@@ -124,8 +115,8 @@ def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float)
     length stay within, and three quarters of the way from the median of its own texts to that of
     the other languages'. A median without texts is the cost of knowing nothing.
     """
-    band = sum((F.col("symbols") > edge).cast("int") for edge in _LENGTH_BANDS)
-    cells = scored.select("language", band.alias("band"), F.posexplode("bits").alias("model", "cost")).groupBy(
+    costs = scored.select("language", _length_band().alias("band"), F.posexplode("bits").alias("model", "cost"))
+    cells = costs.groupBy(
         F.expr("int(model = language)"), "model", "band", F.expr(f"least(ceil(cost * {_BINS_PER_BIT}), {_BINS - 1})")
     )
     *place, counts = (column.to_numpy() for column in cells.count().toArrow().columns)

@@ -4,11 +4,17 @@ from collections import Counter
 from math import log2
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offerprep.llm.kneser_ney import UNIFORM_BITS, count_ngrams, cross_entropies, fit_models
+from offerprep.llm.kneser_ney import (
+    UNIFORM_BITS,
+    CharacterModel,
+    CharacterModels,
+    count_ngrams,
+    smoothed_weights,
+    weight_arrays,
+)
 from offerprep.llm.language_id import fit_language_identifier
 from offerprep.llm.queries import document_languages
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, stored_rows
@@ -38,20 +44,38 @@ def probability_by_hand(gram, texts):
     return probability
 
 
-def fit_trigrams(spark, max_ngrams):
+@pytest.fixture(scope="module")
+def trigram_weights(spark):
     texts = spark.createDataFrame([(0, text) for text in TRAINING_TEXTS], "model int, text string")
-    return fit_models(count_ngrams(texts, 3), 3, max_ngrams)[0]
+    return smoothed_weights(count_ngrams(texts, 3), 3)
 
 
-def test_cross_entropy_equals_the_textbook_formula(spark):
+@pytest.mark.parametrize("max_ngrams", [10_000, 40, 0])
+def test_cross_entropy_equals_the_textbook_formula(spark, trigram_weights, max_ngrams):
     texts = [prose(2, 10), "ba, unseen ωords", "É"]
-    bits, symbols = cross_entropies([fit_trigrams(spark, 10_000)], pa.array(["cut off", *texts])[1:], 3)
+    models = CharacterModels(trigram_weights, [0], 3, max_ngrams)
+    scored = models.cross_entropies(documents(spark, list(enumerate(texts)), 1), F.col("doc_id"))
+    _, bits, symbols = zip(*rows_of(scored.selectExpr("tag", "bits[0] AS bits", "symbols")))
     expected = [np.mean([-log2(probability_by_hand(gram, TRAINING_TEXTS)) for gram in trigrams(t)]) for t in texts]
-    assert bits[:, 0] == pytest.approx(expected, rel=1e-5) and list(symbols) == [len(trigrams(t)) for t in texts]
+    assert list(bits) == pytest.approx(expected, rel=1e-5) and list(symbols) == [len(trigrams(t)) for t in texts]
 
 
-def test_a_pruned_model_still_adds_up_to_one(spark):
-    model = fit_trigrams(spark, 40)
+def test_verdicts_do_not_depend_on_how_many_ngrams_a_task_holds(spark, small_dir):
+    known = stored_rows(small_dir)
+    # The long text puts the rows after it into a later block of the same batch.
+    docs = documents(spark, [*ODD_ROWS, (-1, f"{prose(5, 400)} " * 1_000, None, None), *known], 1)
+
+    def verdicts(**settings):
+        identifier = fit_language_identifier(documents(spark, known), **settings)
+        found = rows_of(identifier.identify(docs), "doc_id", "lang_pred", "rejected", "bits_per_symbol", "score")
+        return [value for row in found for value in row], rows_of(identifier.accepted(docs), "doc_id")
+
+    (held, accepted), (joined, accepted_after_join) = verdicts(), verdicts(max_ngrams=2_000)
+    assert joined == pytest.approx(held, abs=1e-9) and accepted_after_join == accepted
+
+
+def test_a_model_adds_up_to_one(trigram_weights):
+    model = CharacterModel(*weight_arrays(trigram_weights.toArrow(), [0]))
     for context in ("  ", " b", "ba", "zz"):
         grams = np.array([[*map(ord, context), point] for point in range(2**UNIFORM_BITS)], np.uint32)
         assert np.exp2(-model.bits(grams)).sum() == pytest.approx(1, rel=1e-5)
