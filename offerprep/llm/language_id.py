@@ -113,22 +113,34 @@ def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float)
 
     So a limit is the higher of two: what all but the given rate of the language's texts of that
     length stay within, and three quarters of the way from the median of its own texts to that of
-    the other languages'. A median without texts is the cost of knowing nothing.
+    the other languages'. A language that costs as much as knowing nothing, as one in another script
+    does, is no such yardstick. Without any, the first limit stands alone, and a length without
+    texts takes it from the next shorter. A median without texts is the cost of knowing nothing.
     """
     costs = scored.select("language", _length_band().alias("band"), F.posexplode("bits").alias("model", "cost"))
-    cells = costs.groupBy(
-        F.expr("int(model = language)"), "model", "band", F.expr(f"least(ceil(cost * {_BINS_PER_BIT}), {_BINS - 1})")
-    )
+    binned = costs.withColumn("bin", F.expr(f"least(ceil(cost * {_BINS_PER_BIT}), {_BINS - 1})"))
+    cells = binned.where("model = language").groupBy("model", "band", "bin")
     *place, counts = (column.to_numpy() for column in cells.count().toArrow().columns)
-    histogram = np.zeros((2, languages, len(_LENGTH_BANDS) + 1, _BINS), np.int64)
+    histogram = np.zeros((languages, len(_LENGTH_BANDS) + 1, _BINS), np.int64)
     histogram[tuple(place)] = counts
 
+    foreign = np.full((languages, 1), float(UNIFORM_BITS))
+    others, pair = binned.where("model != language"), ["model", "language"]
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY bin) / {_BINS_PER_BIT} AS median")
+    comparable = others.groupBy(*pair).agg(median).where(F.col("median") < UNIFORM_BITS)
+    for row in others.join(F.broadcast(comparable), pair, "left_semi").groupBy("model").agg(median).collect():
+        foreign[row.model] = row.median
+
     def quantile(texts: np.ndarray, share: float, default: float) -> np.ndarray:
         below = texts.cumsum(axis=-1)
         return np.where(below[..., -1], (below >= share * below[..., -1:]).argmax(axis=-1) / _BINS_PER_BIT, default)
 
-    foreign, own = quantile(histogram.sum(axis=2, keepdims=True), 0.5, UNIFORM_BITS)
-    return np.maximum(quantile(histogram[1], 1 - false_rejection_rate, 0), own + _FOREIGN_SHARE * (foreign - own))
+    own = quantile(histogram.sum(axis=1, keepdims=True), 0.5, UNIFORM_BITS)
+    rare = quantile(histogram, 1 - false_rejection_rate, 0)
+    limits = np.maximum(rare, own + _FOREIGN_SHARE * (foreign - own))
+    with_texts = np.maximum.accumulate(histogram.any(axis=-1) * np.arange(rare.shape[1]), axis=1)
+    alone = np.take_along_axis(rare, with_texts, axis=1)
+    return np.where((foreign >= UNIFORM_BITS) & (alone > 0), alone, limits)
 
 
 def _fit_temperature(scored: DataFrame) -> float:

@@ -110,6 +110,17 @@ def test_languages_that_were_not_learned_are_rejected_but_a_mix_of_two_is_not(sp
     assert rows_of(identifier.accepted(documents(spark, known + foreign))) == sorted(known)
 
 
+@pytest.mark.parametrize("labels", [["en"], ["en", "ru"], ["en", "de", "ru"]])
+def test_an_unlearned_language_of_the_same_script_is_rejected_whatever_else_is_labelled(spark, labels):
+    # Made-up languages. Most labelled texts are in another script, if there is one.
+    syllables = {"en": "ba de ki lo mu na pe ri", "de": "ba de ki lo mi no pu ra", "ru": "ба де ки ло му на пе ри"}
+    known = [(n, prose(n, 80, syllables[lang]), lang) for lang in labels for n in range(600 if lang == "ru" else 200)]
+    unlearned = "bo da ku li me nu pa re"
+    new = [(0, prose(1_000, 80, syllables["en"])), (1, prose(1_001, 80, unlearned)), (2, prose(1_002, 400, unlearned))]
+    verdicts = fit_language_identifier(documents(spark, known)).identify(documents(spark, new))
+    assert rows_of(verdicts, "doc_id", "rejected") == [(0, False), (1, True), (2, True)]
+
+
 def test_odd_rows(odd_docs):
     identifier = fit_language_identifier(odd_docs)
     assert identifier.languages == ["de", "en", "xx"]
