@@ -27,15 +27,13 @@ class QualityRules:
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. A line is removed if more documents of a
-    host have it than ``max_line_docs``, or more than both ``min_line_docs`` and ``max_line_share``
-    of the host's documents. A document is depleted if that takes over ``max_removed_percent`` of its words.
+    host have it than ``line_docs_limit``, whatever the host's size. A document is depleted if that
+    takes over ``max_removed_percent`` of its words.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_line_docs: int = 5
-    max_line_docs: int = 100
-    max_line_share: float = 0.01
+    line_docs_limit: int = 5
     max_removed_percent: int = 60
 
 
@@ -86,15 +84,13 @@ class QualityFilter:
         """For each distinct page with frequent lines, their places and how many words they hold."""
         rules = self._rules
         pages = materialize(self._measured.groupBy(*_PAGE, "host").agg(F.expr("first(lines) AS lines")))
-        hosts = pages.groupBy("host").agg(F.expr("count(*) AS host_docs"))
-        shared = (
+        frequent = materialize(
             pages.selectExpr("host", "explode(array_distinct(lines.line)) AS line")
             .groupBy("host", "line")
             .agg(F.expr("count(*) AS docs"))
-            .where(F.col("docs") > min(rules.min_line_docs, rules.max_line_docs))
+            .where(F.col("docs") > rules.line_docs_limit)
+            .select("host", "line")
         )
-        limit = F.least(F.lit(rules.max_line_docs), F.col("host_docs") * rules.max_line_share)
-        frequent = materialize(skew_join(shared, hosts, "host").where(F.col("docs") > limit).select("host", "line"))
         lines = pages.select(*_PAGE, "host", F.inline("lines"))
         return (
             lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")

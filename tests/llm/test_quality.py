@@ -16,15 +16,13 @@ def by_hand(rows, rules=QualityRules()):
         return re.sub("[0-9]+", "0", " ".join(words(line)).lower())
 
     pages = {(source, text) for _, text, _, source in rows}
-    host_docs = Counter(source for source, _ in pages)
     line_docs = Counter((source, line) for source, text in pages for line in set(map(normalised, lines_of(text))))
     for doc_id, text, _, source in rows:
         found, lines = words(text), lines_of(text)
         windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
         seen = Counter(windows)
         repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
-        limit = min(rules.max_line_docs, max(rules.min_line_docs, rules.max_line_share * host_docs[source]))
-        removed = [len(words(line)) for line in lines if line_docs[source, normalised(line)] > limit]
+        removed = [len(words(line)) for line in lines if line_docs[source, normalised(line)] > rules.line_docs_limit]
         failed = len(found) < 20 or 100 * repeats > 30 * len(found)
         depleted = 100 * sum(removed) > rules.max_removed_percent * len(found)
         yield (
@@ -58,6 +56,13 @@ def test_texts_of_few_words_with_overlapping_windows(spark):
     assert rows_of(QualityFilter(documents(spark, rows)).report()) == in_order(by_hand(rows))
 
 
+def test_the_line_limit_is_the_same_on_a_small_and_a_large_host(spark):
+    texts = [f"{prose(n, 20)}\n{prose(9_000, 40) if n < 6 else ''}" for n in range(2_000)]
+    rows = [(n, texts[n], None, host) for host, pages in (("small", 10), ("large", 2_000)) for n in range(pages)]
+    rejected = QualityFilter(documents(spark, rows)).report().where("NOT kept")
+    assert rows_of(rejected, "doc_id", "n_removed_lines") == sorted(2 * [(n, 1) for n in range(6)])
+
+
 def test_a_footer_goes_only_where_its_host_repeats_it_and_copies_count_once(spark):
     def footer(year):
         return f"Copyright {year}  BY us. {prose(99, 30)}"
