@@ -13,6 +13,8 @@ from offerprep.operators.tuning import computed_once
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "letters": ascii_lowercase,
+    "upper_letters": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -22,6 +24,15 @@ ENCODINGS = {
 }
 
 _CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
+# Letters of one case are all of one class. These stand in for the three: vowels, common and rare consonants.
+_LETTER_CLASSES = {"A": "aeiou", "a": "cdhlnrst", "0": "bfgjkmpqvwxyz"}
+# Letter pairs that are common in English, German, French or Spanish: a fifth of all pairs.
+_COMMON_PAIRS = """
+    ab ac ad ai al am an ar as at au be bl ca ce ch ci co ct da de di do ea eb ec ed ee eg eh ei el em en er es et eu
+    ev fe fi fo ge ha he hi ho ht ia ic id ie ig il im in io ir is it iv ke la ld le li ll lo ly ma me mi mo mp na nc
+    nd ne ng ni no ns nt of oi ol om on or os ot ou ow pa pe pl po pr qu ra re ri ro rs rt ry sc se sh si so ss st su
+    ta te th ti to tr ts tu ue ui ul un ur us ut ve vi wa we wh wi ze zu
+""".split()
 # P-values are rounded up to powers of 2^(1/8), down to 2^-64, so a family's histogram has 513 bins at most.
 _LEVELS_PER_HALVING = 8
 _HALVINGS = 64
@@ -37,6 +48,9 @@ def with_p_values(strings: DataFrame) -> DataFrame:
     p_classes: chi-squared over upper case, lower case and the rest, which has power on short strings.
     p_runs: the number of runs of those classes; words and identifiers have too few.
     p_serial: the correlation of each character's value with the next one's, high in sequences.
+
+    For letters of one case, the classes are vowels, common and rare consonants, and p_runs judges
+    the number of common letter pairs, of which words have too many.
     """
     value, alphabet = F.col("value"), F.col("code.alphabet")
     codes = [
@@ -82,7 +96,12 @@ def _symbol_test(value: Column, alphabet: Column) -> Column:
 
 
 def _class_test(value: Column, alphabet: Column) -> Column:
-    seen, expected = _class_shares(value), _class_shares(alphabet)
+    letters = "".join(_LETTER_CLASSES.values())
+    signs = "".join(sign * len(members) for sign, members in _LETTER_CLASSES.items())
+    seen, expected = (
+        _class_shares(F.when(_is_one_case(alphabet), F.translate(F.lower(text), letters, signs)).otherwise(text))
+        for text in (value, alphabet)
+    )
     terms = [F.zeroifnull(F.try_divide((share - due) ** 2, due)) for share, due in zip(seen, expected)]
     return _chi_squared_tail(F.length(value) * sum(terms), sum(F.signum(due) for due in expected) - 1)
 
@@ -96,7 +115,17 @@ def _runs_test(value: Column, alphabet: Column) -> Column:
         variance = pairs * alike * (1 - alike) + 2 * (pairs - 1) * (three_alike - alike**2)
         return F.try_divide(changes - pairs * (1 - alike), F.sqrt(variance))
 
-    return 2 * _normal_tail(F.abs(bind(two_alike, score)))
+    return F.when(_is_one_case(alphabet), _pair_test(value)).otherwise(2 * _normal_tail(F.abs(bind(two_alike, score))))
+
+
+def _pair_test(value: Column) -> Column:
+    symbols, pairs = len(ascii_lowercase), F.length(value) - 1
+    share = len(_COMMON_PAIRS) / symbols**2
+    two_in_a_row = sum(one[1] == other[0] for one in _COMMON_PAIRS for other in _COMMON_PAIRS) / symbols**3
+    expected, variance = pairs * share, pairs * share * (1 - share) + 2 * (pairs - 1) * (two_in_a_row - share**2)
+    seen = F.regexp_count(F.lower(value), F.lit(f"(?={'|'.join(_COMMON_PAIRS)})."))
+    # The power of two thirds takes the skew out of a small count.
+    return _normal_tail(1.5 * ((seen / expected) ** (2 / 3) - 1) * expected / F.sqrt(variance))
 
 
 def _serial_test(value: Column, alphabet: Column) -> Column:
@@ -114,6 +143,10 @@ def _serial_test(value: Column, alphabet: Column) -> Column:
     return 2 * _normal_tail(F.abs(F.try_divide(covariance, (symbols**2 - 1) / 3 * F.sqrt(pairs))))
 
 
+def _is_one_case(alphabet: Column) -> Column:
+    return alphabet.isin(ascii_lowercase, ascii_uppercase)
+
+
 def _class_shares(text: Column) -> list[Column]:
     return [1 - F.length(F.regexp_replace(text, f"{one}+", "")) / F.length(text) for one in _CLASSES]
 

@@ -17,15 +17,15 @@ MIN_ASSIGNED_LENGTH = 6
 KINDS = (*BASE_PATTERNS, "random")
 
 
-def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.02) -> DataFrame:
+def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.02) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start``, ``end`` and ``base``, by start and then kind.
 
     Offsets count code points from 0, and the end is exclusive. A null or empty text has no spans.
     Base spans are the leftmost matches of each known form that do not overlap each other.
 
     Any other run of at least ``min_length`` encoded characters is reported as ``random`` unless the
-    test battery clears it, or it is a plain number or a word in one case. Of the strings cleared,
-    about ``false_discovery_rate`` at most are random after all.
+    test battery clears it, or it is a plain number. Of the strings cleared, about
+    ``false_discovery_rate`` at most are random after all.
     """
     # Runs are tried with and without signs, so that a key is also found behind a prefix or in a path.
     runs = [f"(?<![{letters}])[{letters}]{{{min_length},}}" for letters in ("A-Za-z0-9+/_-", "A-Za-z0-9")]
@@ -42,7 +42,7 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     assigned = F.regexp_extract("value", BASE_PATTERNS["assign"], 2)
     is_base = F.col("finder") < len(BASE_PATTERNS)
     known = located.where(is_base & ((F.col("kind") != "assign") | (F.length(assigned) >= MIN_ASSIGNED_LENGTH)))
-    tested = materialize(with_p_values(located.where(~is_base & ~F.col("value").rlike("^([a-z]+|[A-Z]+|[0-9]+)$"))))
+    tested = materialize(with_p_values(located.where(~is_base & ~F.col("value").rlike("^[0-9]+$"))))
     spans = known.unionByName(not_refuted(tested, false_discovery_rate).select(*known.columns))
     spans = spans.withColumns({"start": F.col("end") - F.length("value"), "base": is_base})
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
@@ -66,6 +67,17 @@ def test_random_keys_are_added_and_ordinary_strings_are_not(spark):
     assert not any(spans[len(keys):])
 
 
+def test_short_keys_and_keys_in_one_case_are_added_and_long_words_are_not(spark):
+    draw = random.Random(5)
+    kinds = [(letters, length) for letters in (ascii_lowercase, ascii_uppercase) for length in (16, 20, 32)]
+    kinds += [(ascii_uppercase + "234567", 16), (ascii_letters + digits, 19)]
+    keys = ["".join(draw.choices(letters, k=length)) for letters, length in kinds for _ in range(200)]
+    words = ["responsibilities", "INTERNATIONALIZATION", "verantwortlichkeiten", "desafortunadamente", "1234" * 4]
+    spans = [spans for _, spans in found_spans(documents(spark, list(enumerate(keys + words))), False)]
+    hits = np.reshape([found == [("random", 0, len(key))] for key, found in zip(keys, spans)], (len(kinds), -1))
+    assert hits.mean(axis=1).min() > 0.97 and not any(spans[len(keys):])
+
+
 def test_p_values_of_random_strings_are_about_uniform_and_each_test_has_its_use(spark):
     draw = random.Random(4)
     values = ["".join(draw.choices(letters, k=200)) for letters in ENCODINGS.values() for _ in range(100)]
