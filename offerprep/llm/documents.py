@@ -32,6 +32,12 @@ def row_id() -> Column:
     return F.monotonically_increasing_id().alias("row_id")
 
 
+def seeded_draws(seed: int, count: int) -> Column:
+    """Up to eight numbers below 2^32 for each ``doc_id``: the SHA-256 of '<seed>:<doc_id>', four bytes at a time."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("long")), 256)
+    return F.array(*[F.conv(F.substring(digest, 8 * place + 1, 8), 16, 10).cast("long") for place in range(count)])
+
+
 def id_order(tie_break: Column) -> Column:
     """A value that sorts rows by ``doc_id``, null last."""
     return F.struct(F.isnull("doc_id").alias("no_id"), document_id(), tie_break.alias("tie_break"))
