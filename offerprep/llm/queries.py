@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table of a data folder, with its production settings."""
+"""Each operator applied to its whole table in a data folder, with its production settings."""
 
 from functools import cache
 from pathlib import Path
@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from offerprep.llm.bpe import BytePairCodec, encode_documents
 from offerprep.llm.documents import read_documents
 from offerprep.llm.exact_dedup import exact_duplicate_groups
+from offerprep.llm.fill_in_middle import FillInMiddle
 from offerprep.llm.language_id import fit_language_identifier
 from offerprep.llm.mixing import SourceMix
 from offerprep.llm.pii import find_personal_data
 from offerprep.llm.pii_labelers import BASE_KINDS
 from offerprep.llm.quality import QualityFilter
+from offerprep.llm.resampling import ImportanceSample
 from offerprep.llm.secret_scan import BASE_PATTERNS, find_secrets
 from offerprep.llm.simhash import near_duplicate_groups
 from offerprep.llm.token_counts import LengthHistogram
 from offerprep.llm.token_files import read_token_files, write_token_files
 from offerprep.llm.tokenizing import WordTokenizer, vocabulary_file
+from offerprep.llm.url_filter import UrlFilter, host_and_path, rule_table
+from offerprep.operators.joins import skew_join
+from offerprep.sources.inputs import read_parquet
 from offerprep.storage.folders import output_folder
 
 SHINGLE_WORDS = 3
@@ -28,6 +33,7 @@ MAX_REPEATS = 3
 END_ID = 2
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+URL_RULES = ("allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityFilter(read_documents(spark, data_dir), host="source").report()
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the output and of the text rebuilt from it."""
+    infilling = FillInMiddle()
+    return infilling.examples(read_documents(spark, data_dir)).withColumns({
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(infilling.restore(F.col("output"), F.col("form")), 256),
+    }).drop("output")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the ``pages`` is allowed or blocked, by a rule or by its host's reputation."""
+    pages, labels = (read_parquet(spark, f"{data_dir}/{name}.parquet") for name in ("pages", "labels"))
+    return UrlFilter(pages, page_outcomes(pages, labels), rule_table(spark, URL_RULES)).report()
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank if it is among the tenth that is drawn."""
+    target = read_parquet(spark, f"{data_dir}/benchmark.parquet")
+    return ImportanceSample(read_documents(spark, data_dir), target).report()
+
+
+def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pages whose path ends in the id of a labelled document. They are ``bad`` if that is poor or toxic."""
+    shown = F.regexp_extract(host_and_path()[1], r"/([0-9]++)(?:/|\.html?)?\z", 1).try_cast("long")
+    verdicts = labels.groupBy("doc_id").agg(F.expr("greatest(bool_or(quality = 0), bool_or(toxic = 1)) AS bad"))
+    return skew_join(pages.select("url", shown.alias("doc_id")), verdicts, "doc_id").select("url", "bad")
+
+
 def byte_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return _load_codec(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
 
