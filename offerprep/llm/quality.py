@@ -6,7 +6,7 @@ a document that has little else is rejected.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerprep.llm.documents import bind, document_id, total, whole_row, whole_text, words_of
@@ -17,7 +17,9 @@ from offerprep.storage.folders import materialize
 
 WINDOW_WORDS = 8
 _SYMBOLS = r"[#*$%&|<>]"
-# A page is a distinct text of a host. It has two hashes, as 64 bits would confuse some among billions.
+# A host's distinct texts, and its pages: the texts with equal normalised lines. Each has two hashes,
+# as 64 bits would confuse some among billions.
+_TEXT = ["text_high", "text_low"]
 _PAGE = ["page_high", "page_low"]
 
 
@@ -41,18 +43,29 @@ class QualityFilter:
     """The rules applied to a corpus whose ``host`` column says which documents belong together.
 
     Null is a host like any other. Lines are compared in lower case, with every number as 0 and
-    white space evened out; blank lines stay. Exact copies count as one document, so a page is not
-    wiped out for being copied. A null or empty text has no words, and fails.
+    white space evened out; blank lines stay. Texts whose lines are all equal in that sense, repeated
+    rows among them, count as one document.
+
+    A page is not wiped out for being copied with small changes either. If every document with some
+    frequent line would be depleted, that line is their content, not boilerplate. It stays in the one
+    with the smallest ``doc_id`` that passes the base rules.
+
+    A null or empty text has no words, and fails. Long texts are measured whole, an empty table gives
+    an empty one, and further columns may have any name.
     """
 
     def __init__(self, docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> None:
         fill_in_settings(docs.sparkSession)
         self._docs, self._rules = docs, rules
         host_key = F.xxhash64(host)
-        self._keys = [F.xxhash64(host_key, "text").alias("page_high"), F.xxhash64("text", host_key).alias("page_low")]
+        self._keys = _two_hashes(host_key, F.col("text"), _TEXT)
         measures = bind(whole_text(), _measures).alias("measures")
         measured = docs.select(document_id(), host_key.alias("host"), *self._keys, measures)
-        self._measured = materialize(measured.select("doc_id", "host", *_PAGE, F.inline(F.array("measures"))))
+        fails = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+        self._measured = materialize(
+            measured.select("doc_id", "host", *_TEXT, F.inline(F.array("measures")))
+            .select("*", F.expr(fails).alias("base_failed"), *_two_hashes(F.col("host"), F.col("lines.line"), _PAGE))
+        )
         self._removals = materialize(self._find_removals())
 
     def report(self) -> DataFrame:
@@ -70,8 +83,9 @@ class QualityFilter:
 
     def cleaned(self) -> DataFrame:
         """The rows that are kept, with all their columns, and without the frequent lines in ``text``."""
-        kept = self._verdicts().where("kept").groupBy(*_PAGE).agg(F.expr("first(removed) AS removed"))
-        rows = skew_join(self._docs.select(whole_row(), *self._keys), kept, _PAGE)
+        removed = F.expr("first(transform(removed, ordinal -> lines[ordinal].place)) AS removed")
+        kept = self._verdicts().where("kept").groupBy(*_TEXT).agg(removed)
+        rows = skew_join(self._docs.select(whole_row(), *self._keys), kept, _TEXT)
 
         def remaining(lines: Column) -> Column:
             places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("removed", F.array()))
@@ -81,9 +95,11 @@ class QualityFilter:
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _find_removals(self) -> DataFrame:
-        """For each distinct page with frequent lines, their places and how many words they hold."""
+        """For each page that loses lines, their ordinals among its lines with words, and how many words they hold."""
         rules = self._rules
-        pages = materialize(self._measured.groupBy(*_PAGE, "host").agg(F.expr("first(lines) AS lines")))
+        pages = materialize(self._measured.groupBy(*_PAGE, "host", "n_words").agg(
+            F.expr("first(lines) AS lines"), F.expr("min((base_failed, isnull(doc_id), doc_id)) AS precedence")
+        ))
         frequent = materialize(
             pages.selectExpr("host", "explode(array_distinct(lines.line)) AS line")
             .groupBy("host", "line")
@@ -91,11 +107,18 @@ class QualityFilter:
             .where(F.col("docs") > rules.line_docs_limit)
             .select("host", "line")
         )
-        lines = pages.select(*_PAGE, "host", F.inline("lines"))
+        lines = pages.selectExpr(*_PAGE, "host", "n_words", "precedence", "posexplode(lines) AS (ordinal, one)")
+        found = lines.select("*", "one.*").drop("one").join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
+        depletes = 100 * F.sum("words").over(Window.partitionBy(*_PAGE)) > rules.max_removed_percent * F.col("n_words")
+        shared = materialize(found.withColumn("depletes", depletes))
+        holders = shared.groupBy("host", "line").agg(
+            F.expr("bool_and(depletes) AS is_content"), F.min(F.struct("precedence", *_PAGE)).alias("first")
+        )
+        spared = materialize(holders.where("is_content").select("line", "first.*").drop("precedence"))
         return (
-            lines.join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
+            shared.join(broadcast_if_small(spared), [*_PAGE, "line"], "left_anti")
             .groupBy(*_PAGE)
-            .agg(F.expr("collect_list(place) AS removed"), F.expr("sum(words) AS removed_words"))
+            .agg(F.expr("collect_list(ordinal) AS removed"), F.expr("sum(words) AS removed_words"))
         )
 
     def _verdicts(self) -> DataFrame:
@@ -105,12 +128,14 @@ class QualityFilter:
             "bigint(coalesce(array_size(removed), 0)) AS n_removed_lines",
             "coalesce(removed_words, 0) AS n_removed_words",
             f"100 * n_removed_words > {rules.max_removed_percent} * n_words AS depleted",
-            f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-            " AS base_failed",
             "NOT (base_failed OR depleted) AS kept",
         )
 
 
+def _two_hashes(host: Column, content: Column, names: list[str]) -> list[Column]:
+    return [F.xxhash64(host, content).alias(names[0]), F.xxhash64(content, host).alias(names[1])]
+
+
 def _measures(text: Column) -> Column:
     """The base measures of a text, and its ``lines`` that have words: place, hash and number of words."""
 

@@ -1,11 +1,11 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from offerprep.llm.quality import QualityFilter, QualityRules
 from offerprep.llm.queries import document_quality
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, stored_rows, words
-from tests.tables import rows_of
+from tests.tables import read_table, rows_of
 
 
 def by_hand(rows, rules=QualityRules()):
@@ -15,20 +15,39 @@ def by_hand(rows, rules=QualityRules()):
     def normalised(line):
         return re.sub("[0-9]+", "0", " ".join(words(line)).lower())
 
-    pages = {(source, text) for _, text, _, source in rows}
-    line_docs = Counter((source, line) for source, text in pages for line in set(map(normalised, lines_of(text))))
-    for doc_id, text, _, source in rows:
-        found, lines = words(text), lines_of(text)
+    def page(row):
+        return row[3], tuple(map(normalised, lines_of(row[1])))
+
+    def repeats_and_failure(found):
         windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
         seen = Counter(windows)
         repeats = len({start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)})
-        removed = [len(words(line)) for line in lines if line_docs[source, normalised(line)] > rules.line_docs_limit]
-        failed = len(found) < 20 or 100 * repeats > 30 * len(found)
-        depleted = 100 * sum(removed) > rules.max_removed_percent * len(found)
+        return repeats, len(found) < 20 or 100 * repeats > 30 * len(found)
+
+    def depletes(removed, lines):
+        return 100 * len(words(" ".join(removed))) > rules.max_removed_percent * len(words(" ".join(lines)))
+
+    holders, depleted = defaultdict(list), set()
+    ranked = sorted(rows, key=lambda row: (repeats_and_failure(words(row[1]))[1], row[0] is None, row[0] or 0))
+    pages = dict.fromkeys(map(page, ranked))
+    for source, lines in pages:
+        for line in set(lines):
+            holders[source, line].append((source, lines))
+    frequent = {key: some for key, some in holders.items() if len(some) > rules.line_docs_limit}
+    for source, lines in pages:
+        if depletes([line for line in lines if (source, line) in frequent], lines):
+            depleted.add((source, lines))
+    keepers = {key: some[0] for key, some in frequent.items() if depleted.issuperset(some)}
+
+    for row in rows:
+        (doc_id, text, *_), (source, own) = row, page(row)
+        removed = [line for line in own if (source, line) in frequent and keepers.get((source, line)) != (source, own)]
+        found, lines, is_depleted = words(text), lines_of(text), depletes(removed, own)
+        repeats, failed = repeats_and_failure(found)
         yield (
             doc_id, len(found), sum(map(len, found)), len(re.findall("[#*$%&|<>]", text or "")),
-            len(lines) - len(set(lines)), repeats, failed, not (failed or depleted),
-            len(removed), sum(removed), depleted,
+            len(lines) - len(set(lines)), repeats, failed, not (failed or is_depleted),
+            len(removed), len(words(" ".join(removed))), is_depleted,
         )
 
 
@@ -60,7 +79,7 @@ def test_the_line_limit_is_the_same_on_a_small_and_a_large_host(spark):
     texts = [f"{prose(n, 20)}\n{prose(9_000, 40) if n < 6 else ''}" for n in range(2_000)]
     rows = [(n, texts[n], None, host) for host, pages in (("small", 10), ("large", 2_000)) for n in range(pages)]
     rejected = QualityFilter(documents(spark, rows)).report().where("NOT kept")
-    assert rows_of(rejected, "doc_id", "n_removed_lines") == sorted(2 * [(n, 1) for n in range(6)])
+    assert rows_of(rejected, "doc_id", "n_removed_lines") == sorted(2 * [(n, 1) for n in range(1, 6)])
 
 
 def test_a_footer_goes_only_where_its_host_repeats_it_and_copies_count_once(spark):
@@ -75,3 +94,23 @@ def test_a_footer_goes_only_where_its_host_repeats_it_and_copies_count_once(spar
     ]
     expected = [*[(n, f"{prose(n, 40)}\n\nbye{'!' * n}") for n in range(5)], *[row[:2] for row in rows[6:]]]
     assert rows_of(QualityFilter(documents(spark, rows)).cleaned(), "doc_id", "text") == expected
+
+
+def test_one_of_many_near_copies_stays_and_loses_only_the_footer(spark):
+    article, footer = [prose(n, 20) for n in range(10)], prose(99, 10)
+
+    def edited(number):
+        return "\n".join(f"{line} indeed" if place == number else line for place, line in enumerate(article))
+
+    counted = [(n, f"{' ' * n}\n".join(article) + f"\n{n} views", None, "news") for n in range(10, 16)]
+    rows = [(n, f"{edited(n)}\n{footer}", None, "blog") for n in range(8)]
+    rows.append((9, f"{prose(50, 40)}\n{footer}", None, "blog"))
+    cleaned = QualityFilter(documents(spark, rows + counted)).cleaned()
+    assert rows_of(cleaned, "doc_id", "text") == [(0, edited(0)), (9, prose(50, 40)), *[row[:2] for row in counted]]
+
+
+def test_web_pages_are_counted_by_the_hosts_of_their_urls(spark, sample_dir):
+    pages = read_table(sample_dir, "pages")
+    rows = [(page["page_id"], re.sub("<[^>]*>", "\n", page["html"]), None, page["url"].split("/")[2]) for page in pages]
+    report = QualityFilter(documents(spark, rows).withColumnRenamed("source", "host"), host="host").report()
+    assert rows_of(report) == in_order(by_hand(rows)) and report.where("kept AND n_removed_lines > 0").count() > 50
