@@ -1,6 +1,7 @@
 """A battery of tests of whether a string was drawn at random from an alphabet, in DataFrame functions."""
 
 import re
+from math import pi, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from offerprep.operators.tuning import computed_once
 
 # The alphabets of the usual encodings, smallest first, each in the order of its digits' values.
 ENCODINGS = {
+    "decimal": digits,
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
     "letters": ascii_lowercase,
@@ -21,11 +23,16 @@ ENCODINGS = {
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
+    "printable": "".join(map(chr, range(ord("!"), ord("~") + 1))),
 }
+# Hexadecimal digits in groups, as in a UUID. The dashes carry nothing.
+_DASHED_HEX = r"^[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+)++$"
 
 _CLASSES = ("[A-Z]", "[a-z]", "[^A-Za-z]")
 # Letters of one case are all of one class. These stand in for the three: vowels, common and rare consonants.
 _LETTER_CLASSES = {"A": "aeiou", "a": "cdhlnrst", "0": "bfgjkmpqvwxyz"}
+# So are digits. Dates, amounts and padded counters have too many of the first two.
+_DIGIT_CLASSES = {"A": "01", "a": "2345", "0": "6789"}
 # Letter pairs that are common in English, German, French or Spanish: a fifth of all pairs.
 _COMMON_PAIRS = """
     ab ac ad ai al am an ar as at au be bl ca ce ch ci co ct da de di do ea eb ec ed ee eg eh ei el em en er es et eu
@@ -41,8 +48,9 @@ _HALVINGS = 64
 def with_p_values(strings: DataFrame) -> DataFrame:
     """Add the ``encoding`` of each ``value``, and how likely a random string is to look as regular: ``p_value``.
 
-    The encoding is the smallest that has all the value's characters; values that fit none are left
-    out. Four tests are combined by Fisher's method, and also given singly:
+    The encoding is the smallest that has all the value's characters, less the dashes between groups
+    of hexadecimal digits. Only values with more than printable ASCII fit none, and are left out.
+    ``bits`` is what a random one would hold. Four tests are combined by Fisher's method, and also given singly:
 
     p_symbols: chi-squared over the alphabet, which notices repeated characters.
     p_classes: chi-squared over upper case, lower case and the rest, which has power on short strings.
@@ -50,17 +58,22 @@ def with_p_values(strings: DataFrame) -> DataFrame:
     p_serial: the correlation of each character's value with the next one's, high in sequences.
 
     For letters of one case, the classes are vowels, common and rare consonants, and p_runs judges
-    the number of common letter pairs, of which words have too many.
+    the number of common letter pairs, of which words have too many. Digits are classed by size.
     """
-    value, alphabet = F.col("value"), F.col("code.alphabet")
-    codes = [
-        F.when(value.rlike(f"^[{re.escape(letters)}]+$"), F.expr(f"struct('{name}' AS name, '{letters}' AS alphabet)"))
-        for name, letters in ENCODINGS.items()
-    ]
-    coded = strings.select("*", computed_once(F.coalesce(*codes)).alias("code")).where("code IS NOT NULL")
+    written, value, alphabet = F.col("value"), F.col("symbols"), F.col("code.alphabet")
+    undashed = F.when(written.rlike(_DASHED_HEX), F.replace(written, F.lit("-"))).otherwise(written)
+
+    def code(name: str, letters: str) -> Column:
+        described = F.struct(F.lit(name).alias("name"), F.lit(letters).alias("alphabet"))
+        return F.when(value.rlike(f"^[{re.escape(letters)}]+$"), described)
+
+    smallest = computed_once(F.coalesce(*[code(*encoding) for encoding in ENCODINGS.items()]))
+    with_symbols = strings.withColumn("symbols", computed_once(undashed))
+    coded = with_symbols.withColumn("code", smallest).where("code IS NOT NULL")
     tests = {"p_symbols": _symbol_test, "p_classes": _class_test, "p_runs": _runs_test, "p_serial": _serial_test}
     results = F.struct(*[test(value, alphabet).alias(name) for name, test in tests.items()])
-    tested = coded.select(*strings.columns, F.col("code.name").alias("encoding"), F.inline(F.array(results)))
+    bits = (F.length(value) * F.log2(F.length(alphabet))).alias("bits")
+    tested = coded.select(*strings.columns, F.col("code.name").alias("encoding"), bits, F.inline(F.array(results)))
     # Twice this sum is chi-squared with eight degrees of freedom, whose tail has a closed form.
     surprise = -sum(F.log(name) for name in tests)
     return tested.withColumn("p_value", bind(surprise, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6)))
@@ -96,20 +109,15 @@ def _symbol_test(value: Column, alphabet: Column) -> Column:
 
 
 def _class_test(value: Column, alphabet: Column) -> Column:
-    letters = "".join(_LETTER_CLASSES.values())
-    signs = "".join(sign * len(members) for sign, members in _LETTER_CLASSES.items())
-    seen, expected = (
-        _class_shares(F.when(_is_one_case(alphabet), F.translate(F.lower(text), letters, signs)).otherwise(text))
-        for text in (value, alphabet)
-    )
+    seen, expected = (_class_shares(_with_stand_ins(text, alphabet)) for text in (value, alphabet))
     terms = [F.zeroifnull(F.try_divide((share - due) ** 2, due)) for share, due in zip(seen, expected)]
     return _chi_squared_tail(F.length(value) * sum(terms), sum(F.signum(due) for due in expected) - 1)
 
 
 def _runs_test(value: Column, alphabet: Column) -> Column:
-    shares, pairs = _class_shares(alphabet), F.length(value) - 1
+    shares, pairs = _class_shares(_with_stand_ins(alphabet, alphabet)), F.length(value) - 1
     two_alike, three_alike = sum(share**2 for share in shares), sum(share**3 for share in shares)
-    changes = F.regexp_count(value, F.lit("|".join(f"{one}+" for one in _CLASSES))) - 1
+    changes = F.regexp_count(_with_stand_ins(value, alphabet), F.lit("|".join(f"{one}+" for one in _CLASSES))) - 1
 
     def score(alike: Column) -> Column:
         variance = pairs * alike * (1 - alike) + 2 * (pairs - 1) * (three_alike - alike**2)
@@ -135,18 +143,34 @@ def _serial_test(value: Column, alphabet: Column) -> Column:
         """Twice the distance from the alphabet's middle, which is a whole number."""
         return 2 * F.position(F.substring(content, place, 1).cast("string"), alphabet) - symbols - 1
 
-    def products(content: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), pairs), lambda at: centred(content, at) * centred(content, at + 1))
+    def score(content: Column) -> Column:
+        def add(so_far: Column, at: Column) -> Column:
+            one, other = centred(content, at), centred(content, at + 1)
+            # Counting goes on from 9 to 0, so digits are correlated as points on a circle.
+            on_circle = F.when(alphabet == digits, sqrt(2) * F.cos((one - other) * pi / symbols))
+            return so_far + on_circle.otherwise(3 * one * other / (symbols**2 - 1))
+
+        return F.try_divide(F.aggregate(F.sequence(F.lit(1), pairs), F.lit(0.0), add), F.sqrt(pairs))
 
     # Unlike characters, bytes are found without reading all those before them.
-    covariance = total(bind(value.cast("binary"), products))
-    return 2 * _normal_tail(F.abs(F.try_divide(covariance, (symbols**2 - 1) / 3 * F.sqrt(pairs))))
+    return 2 * _normal_tail(F.abs(bind(value.cast("binary"), score)))
 
 
 def _is_one_case(alphabet: Column) -> Column:
     return alphabet.isin(ascii_lowercase, ascii_uppercase)
 
 
+def _with_stand_ins(text: Column, alphabet: Column) -> Column:
+    """The text, or where its alphabet has only one class, a member of each character's substitute class."""
+
+    def substituted(classes: dict[str, str]) -> Column:
+        signs = "".join(sign * len(members) for sign, members in classes.items())
+        return F.translate(F.lower(text), "".join(classes.values()), signs)
+
+    one_case = F.when(_is_one_case(alphabet), substituted(_LETTER_CLASSES))
+    return one_case.when(alphabet == digits, substituted(_DIGIT_CLASSES)).otherwise(text)
+
+
 def _class_shares(text: Column) -> list[Column]:
     return [1 - F.length(F.regexp_replace(text, f"{one}+", "")) / F.length(text) for one in _CLASSES]
 

@@ -15,6 +15,8 @@ BASE_PATTERNS = {
 }
 MIN_ASSIGNED_LENGTH = 6
 KINDS = (*BASE_PATTERNS, "random")
+# A string that cannot hold this much is too easily guessed to be a key. It takes 20 decimal digits.
+MIN_KEY_BITS = 64
 
 
 def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.02) -> DataFrame:
@@ -23,12 +25,18 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
     Offsets count code points from 0, and the end is exclusive. A null or empty text has no spans.
     Base spans are the leftmost matches of each known form that do not overlap each other.
 
-    Any other run of at least ``min_length`` encoded characters is reported as ``random`` unless the
-    test battery clears it, or it is a plain number. Of the strings cleared, about
-    ``false_discovery_rate`` at most are random after all.
+    Any other run of at least ``min_length`` printable ASCII characters that can hold ``MIN_KEY_BITS``
+    is reported as ``random`` unless the test battery clears it. Of the strings cleared, about
+    ``false_discovery_rate`` at most are random after all. Below 16 characters, the battery has too
+    little power to clear ordinary words.
+
+    Long texts are scanned whole, repeated rows get the same spans, an empty table gives an empty
+    one, and further columns may have any name.
     """
     # Runs are tried with and without signs, so that a key is also found behind a prefix or in a path.
     runs = [f"(?<![{letters}])[{letters}]{{{min_length},}}" for letters in ("A-Za-z0-9+/_-", "A-Za-z0-9")]
+    # Runs with some other sign inside are taken from one space to the next, as passwords are written.
+    runs.append(f"(?<![!-~])(?=[!-~]{{{min_length}}})[!-~][A-Za-z0-9+/_-]*+[!-~]{{2,}}")
     finders = [*BASE_PATTERNS.items(), *[("random", pattern) for pattern in runs]]
     found = bind(whole_text(), lambda text: F.array(*[_matches(text, *finder) for finder in finders]))
     scanned = materialize(docs.select(row_id(), document_id(), found.alias("found")))
@@ -42,7 +50,8 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
     assigned = F.regexp_extract("value", BASE_PATTERNS["assign"], 2)
     is_base = F.col("finder") < len(BASE_PATTERNS)
     known = located.where(is_base & ((F.col("kind") != "assign") | (F.length(assigned) >= MIN_ASSIGNED_LENGTH)))
-    tested = materialize(with_p_values(located.where(~is_base & ~F.col("value").rlike("^[0-9]+$"))))
+    proposed = _without_punctuation(located.where(~is_base)).where(F.length("value") >= min_length)
+    tested = materialize(with_p_values(proposed).where(F.col("bits") >= MIN_KEY_BITS))
     spans = known.unionByName(not_refuted(tested, false_discovery_rate).select(*known.columns))
     spans = spans.withColumns({"start": F.col("end") - F.length("value"), "base": is_base})
 
@@ -57,6 +66,18 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
     return scanned.join(listed, "row_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _without_punctuation(runs: DataFrame) -> DataFrame:
+    """Take a sentence's last sign and then the quotes around a value off each run, and move its ``end`` to match."""
+    bare = runs.withColumn("bare", F.regexp_replace("value", r"[.,;]\z", ""))
+    text, last = F.col("bare"), F.right("bare", F.lit(1))
+    is_opened = text.startswith(last) | text.contains(F.concat(F.lit("="), last))
+    is_quoted = last.isin('"', "'") & (is_opened | text.contains(F.concat(F.lit(":"), last)))
+    length, opening = F.length(text) - is_quoted.cast("int"), (is_quoted & text.startswith(last)).cast("int")
+    return bare.withColumns({
+        "end": F.col("end") - F.length("value") + length, "value": F.substr(text, opening + 1, length - opening)
+    }).drop("bare")
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Each match with its ``advance``: how far its end lies beyond that of the match before."""
 

@@ -3,9 +3,14 @@
 import hashlib
 import random
 import re
+import uuid
+from collections import Counter
+from itertools import pairwise
+from math import erfc, exp, factorial, log, sqrt
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
+import pytest
 
 from offerprep.llm.queries import secret_spans
 from offerprep.llm.randomness import ENCODINGS, not_refuted, with_p_values
@@ -59,12 +64,13 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 
 def test_random_keys_are_added_and_ordinary_strings_are_not(spark):
     draw = random.Random(3)
-    alphabets = [letters for name, letters in ENCODINGS.items() if name != "hex"]
+    alphabets = [letters for name, letters in ENCODINGS.items() if name not in ("decimal", "hex")]
     keys = ["".join(draw.choices(letters, k=length)) for letters in alphabets for length in range(24, 90)]
-    texts = [f"é {value}, then" for value in keys + ORDINARY] + [f"token = {keys[-1]}"]
+    assigned = "".join(draw.choices(ENCODINGS["base64url"], k=89))
+    texts = [f"é {value}, then" for value in keys + ORDINARY] + [f"token = {assigned}"]
     spans = [spans for _, spans in found_spans(documents(spark, list(enumerate(texts))), False)]
     assert np.mean([found == [("random", 2, 2 + len(key))] for key, found in zip(keys, spans)]) > 0.97
-    assert not any(spans[len(keys):])
+    assert [value for value, found in zip([*ORDINARY, "token"], spans[len(keys) :]) if found] == []
 
 
 def test_short_keys_and_keys_in_one_case_are_added_and_long_words_are_not(spark):
@@ -99,3 +105,48 @@ def test_false_discoveries_are_controlled_in_each_length_band_apart(spark):
     long = [(f"{'l' * 40}{n}", "hex", p) for n, p in enumerate([1e-30, 0.03, 0.03, 0.9])]
     tested = spark.createDataFrame(short + long + short[:1] * 50, "value string, encoding string, p_value double")
     assert set(rows_of(not_refuted(tested, 0.05))) == {*short, long[-1]}
+
+
+def test_dashed_hex_long_numbers_and_passwords_with_signs_are_added(spark):
+    draw = random.Random(6)
+    keys = [str(uuid.UUID(int=draw.getrandbits(128), version=4)) for _ in range(200)]
+    for name, length in (("decimal", 20), ("printable", 24)):
+        keys += ["".join(draw.choices(ENCODINGS[name], k=length)) for _ in range(200)]
+    ordinary = [
+        "00000000-0000-0000-0000-000000000000", "20240101000000000001", "1" + "0" * 20, "12345678901234567890",
+        "4929817305266481", "https://www.example.com/docs/index.html?page=2", "first.last@mail.example.org",
+        "self.assertEqual(result,expected)", "std::vector<std::string>", '{"name":"value","count":12}',
+    ]
+    frames = [("use ", " now"), ("use ", ", then"), ('is "', '".')]
+    texts = [value.join(frames[number % 3]) for number, value in enumerate(keys + ordinary)]
+    spans = [spans for _, spans in found_spans(documents(spark, list(enumerate(texts))), False)]
+    hits = np.reshape([found == [("random", 4, 4 + len(key))] for key, found in zip(keys, spans)], (3, -1))
+    assert hits.mean(axis=1).min() > 0.9 and [one for one, found in zip(ordinary, spans[len(keys) :]) if found] == []
+
+
+def test_p_values_equal_the_textbook_formulas(spark):
+    def chi_squared_tail(statistic, freedom):
+        half = statistic / 2
+        return exp(-half) * sum(half**term / factorial(term) for term in range(freedom // 2))
+
+    def by_hand(value, alphabet=ENCODINGS["base62"]):
+        size, pairs, kinds = len(value), len(value) - 1, [(one.isupper(), one.islower()) for one in value]
+        shares = {(True, False): 26 / 62, (False, True): 26 / 62, (False, False): 10 / 62}
+        symbols = sum((value.count(one) - size / 62) ** 2 / (size / 62) for one in alphabet)
+        classes = sum((Counter(kinds)[kind] - size * share) ** 2 / (size * share) for kind, share in shares.items())
+        two, three = (sum(share**power for share in shares.values()) for power in (2, 3))
+        changes = sum(left != right for left, right in pairwise(kinds)) - pairs * (1 - two)
+        products = sum((alphabet.index(a) - 30.5) * (alphabet.index(b) - 30.5) for a, b in pairwise(value))
+        return (
+            (chi_squared_tail(symbols, 60) + chi_squared_tail(symbols, 62)) / 2,
+            chi_squared_tail(classes, 2),
+            erfc(abs(changes) / sqrt(2 * (pairs * two * (1 - two) + 2 * (pairs - 1) * (three - two**2)))),
+            erfc(abs(products) / np.var(range(62)) / sqrt(2 * pairs)),
+        )
+
+    draw = random.Random(7)
+    values = [("zZ" + "".join(draw.choices(ENCODINGS["base62"], k=length)),) for length in range(20, 120)]
+    for row in with_p_values(spark.createDataFrame(values, "value string")).collect():
+        singly = row.p_symbols, row.p_classes, row.p_runs, row.p_serial
+        assert singly == pytest.approx(by_hand(row.value), abs=0.015)
+        assert row.p_value == pytest.approx(chi_squared_tail(-2 * sum(map(log, singly)), 8))
