@@ -27,10 +27,13 @@ NOT_NAMES = _words("""
     united university
 """)
 
-# The last word of a street's name.
+# Kinds of street: English ones follow the name, French and Spanish ones lead it, and German ones end it.
 STREET_WORDS = _words("""
     alley ave avenue blvd boulevard close court crescent drive lane place rd road square st street terrace way
+    allée chemin impasse quai route rue
+    avenida calle camino carrera paseo plaza ronda
 """)
+STREET_ENDINGS = ("allee", "damm", "gasse", "markt", "platz", "str", "strasse", "straße", "ufer", "weg")
 
 # Mailboxes that belong to a role, and the endings of most personal addresses.
 ROLE_MAILBOXES = _words("abuse admin contact help info no-reply noreply postmaster sales support webmaster")
@@ -49,7 +52,21 @@ CUES = {
     "phone": _words("call cell fax handy mobile phone tel telefon teléfono téléphone"),
     "national_id": _words("security social ssn taxpayer"),
     "iban": _words("account bank compte cuenta iban konto transfer"),
-    "name": _words("author called contact dear dr frau herr madame monsieur mr mrs ms name patient señor signed"),
-    "address": _words("address adresse dirección lives living resides ship"),
+    "name": _words("""
+        according ask author by called cher chère colleague contact dear director doctor dr estimada estimado frau
+        friend hello herr hi interviewed liebe lieber madame manager met mme monsieur mr mrs ms name named patient prof
+        regards said says señor señora signed sincerely spoke sr sra thank thanks told
+    """),
+    "address": _words("""
+        address adresse anschrift deliver dirección domicilio habite lived lives living moved resides send ship vive
+        wohnt
+    """),
 }
 COUNTER_CUES = _words("build chapter invoice isbn item model order part release section serial sku tracking version")
+
+# Words that follow a person's name, and words that stand before the name of a place or thing instead.
+PERSON_SEQUELS = _words("""
+    added aged agreed answered asked believes born called died dijo dit explained joined lived lives married met née
+    noted quien replied retired sagte said says schrieb sent signed spoke thinks told who whose worked works wrote
+""")
+THING_OPENERS = _words("a an at das dem der die el en im in la le les near our the this")

@@ -1,8 +1,9 @@
 """Personal data in texts, found by weak supervision.
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each. From their
-agreement over the whole corpus, expectation-maximisation estimates how reliable each is for each
-kind. The resulting soft labels train the classifier that decides.
+agreement over the whole corpus, expectation-maximisation estimates for each kind how common true
+spans are, and how each labeler votes on true and on false ones. The resulting soft labels train the
+classifier that decides.
 """
 
 from bisect import bisect_left
@@ -16,14 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from offerprep.llm.arrays import slices, text_blocks
+from offerprep.llm.arrays import offsets_of, slices, text_blocks
 from offerprep.llm.documents import document_id, whole_text
 from offerprep.llm.pii_labelers import FEATURE_COUNT, KINDS, LABELERS, features, find_candidates
-from offerprep.llm.weak_labels import estimate_accuracies, fit_logistic, sigmoid, soft_labels
+from offerprep.llm.weak_labels import LabelModel, fit_label_model, fit_logistic, sigmoid
 from offerprep.storage.folders import materialize
 
-# How likely a candidate is to be personal data before any vote. Most capitalised pairs are no names.
-PRIORS = dict.fromkeys(KINDS, 0.4) | {"name": 0.1, "address": 0.3}
+# Labelers are not truly independent, and a lone vote is neither confirmed nor disputed, so a free fit
+# drifts to classes that mean something else. The log odds of a vote are held between these multiples of
+# the assumed ones, and the prior in a range where a span needs a vote in its favour but a good one will do.
+_EVIDENCE_RANGE = (0.75, 2)
+_PRIOR_RANGE = (0.2, 0.45)
 
 _PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
 _CANDIDATES = pa.list_(pa.struct({**_PLACE, "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())}))
@@ -34,10 +38,10 @@ _SPANS_AT_ONCE = 20_000
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The weight of each hashed feature, and for each kind the estimated accuracy of each labeler."""
+    """The weight of each hashed feature, and for each kind what was estimated of the labelers."""
 
     weights: np.ndarray
-    accuracies: dict[str, np.ndarray]
+    label_models: dict[str, LabelModel]
 
     def classify(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Turn the result of ``propose_spans`` into that of ``find_personal_data``."""
@@ -46,21 +50,29 @@ class SpanClassifier:
         def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for some in slices(batch.value_lengths().to_numpy(), _SPANS_AT_ONCE):
-                    yield pa.array([self._choose(spans, threshold) for spans in batch[some].to_pylist()], _SPANS)
+                    likely = self._likely(batch[some], threshold).to_pylist()
+                    yield pa.array([spans and self._without_overlaps(spans) for spans in likely], _SPANS)
 
         return candidates.select("doc_id", choose("candidates").alias("spans"))
 
-    def _choose(self, candidates: list[dict], threshold: float) -> list[dict]:
+    def _likely(self, texts: pa.Array, threshold: float) -> pa.Array:
+        """Score the candidates of many texts at once, and keep the base spans and those above the threshold."""
+        spans = texts.flatten()
+        hashed = spans.field("features")
+        starts = offsets_of(hashed.value_lengths().to_numpy())[:-1]
+        probability = sigmoid(np.add.reduceat(self.weights[hashed.flatten().to_numpy()], starts, dtype=np.float64))
+        stays = spans.field("base").to_numpy(zero_copy_only=False) | (probability > threshold)
+        scored = pa.StructArray.from_arrays([*map(spans.field, _PLACE), probability], fields=list(_SPANS.value_type))
+        bounds = offsets_of(stays)[offsets_of(texts.value_lengths().to_numpy())]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), scored.filter(stays))
+
+    @staticmethod
+    def _without_overlaps(candidates: list[dict]) -> list[dict]:
+        base, added = [], []
         for span in candidates:
-            span["probability"] = float(sigmoid(self.weights[span["features"]].sum()))
-        base = [span for span in candidates if span["base"]]
-        starts = [span["start"] for span in base]
-        reach = list(accumulate((span["end"] for span in base), max, initial=0))
-        added = []
-        for span in candidates:
-            if span["probability"] <= threshold or reach[bisect_left(starts, span["end"])] > span["start"]:
-                continue
-            if not added or added[-1]["end"] <= span["start"]:
+            if span["base"]:
+                base.append(span)
+            elif not added or added[-1]["end"] <= span["start"]:
                 added.append(span)
             elif span["probability"] > added[-1]["probability"]:
                 added[-1] = span
@@ -75,7 +87,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, max_training_spa
 
     Base spans are well-formed email and IPv4 addresses, card numbers and international phone
     numbers. They always stay. Others are added if their probability is above the threshold and
-    they overlap no base span; of two that overlap each other, the likelier stays.
+    they overlap no base span; of two that overlap each other, the likelier stays. Long texts
+    are searched whole, an empty table gives an empty one, and further columns may have any name.
     """
     candidates = materialize(propose_spans(docs))
     return fit_span_classifier(candidates, max_training_spans).classify(candidates, threshold)
@@ -93,33 +106,43 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 
 
 def fit_span_classifier(candidates: DataFrame, max_training_spans: int = 4_000) -> SpanClassifier:
-    """Estimate the labelers' accuracies from all candidates, and train on ``max_training_spans`` of each kind.
+    """Fit each kind's label model to all candidates, and train on ``max_training_spans`` of each kind.
 
     Candidates with equal features count once, so that a much-copied text does not outvote the rest.
+    Base spans are the examples that are known to be positive.
     """
-    distinct = materialize(candidates.select(F.inline("candidates")).select("kind", "votes", "features").distinct())
-    # At most one row for each kind and each of the 3^7 patterns of votes.
-    patterns = sorted(distinct.groupBy("kind", "votes").agg(F.expr("count(*) AS spans")).collect())
-    accuracies, rates = {}, []
+    pattern = ["kind", "votes", "base"]
+    distinct = materialize(candidates.select(F.inline("candidates")).select(*pattern, "features").distinct())
+    # At most two rows for each kind and each of the 3^7 patterns of votes.
+    patterns = sorted(distinct.groupBy(*pattern).agg(F.expr("count(*) AS spans")).collect())
+    models, shares, accuracies = {}, [], np.array(list(LABELERS.values()))
     for kind in KINDS:
-        own = [pattern for pattern in patterns if pattern.kind == kind]
-        votes = np.array([pattern.votes for pattern in own]).reshape(-1, len(LABELERS))
-        accuracies[kind] = estimate_accuracies(votes, np.array([pattern.spans for pattern in own]))
+        own = [row for row in patterns if row.kind == kind]
+        votes = np.array([row.votes for row in own], int).reshape(-1, len(LABELERS))
+        counts, certain = np.array([row.spans for row in own]), np.array([row.base for row in own], bool)
+        models[kind] = fit_label_model(votes, counts, certain, accuracies, _EVIDENCE_RANGE, _PRIOR_RANGE)
+        labels = np.where(certain, 1.0, models[kind].soft_labels(votes)).tolist()
         # Each pattern gets an equal share of the sample, so that rare ones are learned too.
-        rates += [(kind, pattern.votes, max_training_spans / len(own) / pattern.spans) for pattern in own]
+        shares += [(*row[:3], max_training_spans / len(own) / row.spans, label) for row, label in zip(own, labels)]
 
-    shares = candidates.sparkSession.createDataFrame(rates, "kind string, votes array<tinyint>, rate double")
+    schema = "kind string, votes array<tinyint>, base boolean, rate double, label double"
     drawn = distinct.selectExpr("*", f"pmod(xxhash64(features), {2**53}) / {2**53} AS draw")
-    chosen = drawn.join(F.broadcast(shares), ["kind", "votes"]).where("draw < rate")
-    sample = chosen.orderBy(F.expr("draw / rate"), "features").take(max_training_spans * len(KINDS))
-    labels = np.array([soft_labels(np.array(span.votes), accuracies[span.kind], PRIORS[span.kind]) for span in sample])
-    return SpanClassifier(fit_logistic([span.features for span in sample], labels, FEATURE_COUNT), accuracies)
+    chosen = drawn.join(F.broadcast(candidates.sparkSession.createDataFrame(shares, schema)), pattern)
+    in_order = chosen.where("draw < rate").orderBy(F.expr("draw / rate"), "features", "base")
+    sample = in_order.select("features", "label").take(max_training_spans * len(KINDS))
+    labels = np.array([span.label for span in sample])
+    return SpanClassifier(fit_logistic([span.features for span in sample], labels, FEATURE_COUNT), models)
 
 
 def _voted(text: str) -> Iterator[dict]:
-    for span in find_candidates(text):
-        votes = [labeler(span) for labeler in LABELERS]
-        yield {**dict(zip(_PLACE, span)), "votes": votes, "features": features(span, votes)}
+    """The candidates, but for pieces of base spans, which could never be added and would only mislead the fit."""
+    found = list(find_candidates(text))
+    base = sorted((span.start, span.end) for span in found if span.base)
+    reach = list(accumulate((end for _, end in base), max, initial=0))
+    for span in found:
+        if span.base or reach[bisect_left(base, (span.end,))] <= span.start:
+            votes = [labeler(span) for labeler in LABELERS]
+            yield {**dict(zip(_PLACE, span)), "votes": votes, "features": features(span, votes)}
 
 
 def _reading_order(span: dict) -> tuple[int, int]:

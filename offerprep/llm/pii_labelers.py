@@ -20,8 +20,11 @@ from offerprep.llm.gazetteers import (
     IBAN_COUNTRIES,
     MAIL_ENDINGS,
     NOT_NAMES,
+    PERSON_SEQUELS,
     ROLE_MAILBOXES,
+    STREET_ENDINGS,
     STREET_WORDS,
+    THING_OPENERS,
 )
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -49,11 +52,20 @@ _OTHER_NUMBERS = {
     "ip": re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
     "national_id": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    "address": re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}"),
 }
+_HOUSE_NUMBER = re.compile(r"[0-9](?<![\w.-].)[0-9]{0,4}+[a-z]?\b")
+_PLACE_WORD = rf"{_CAPITALISED}(?:-{_CAPITALISED}){{0,2}}"
+_PARTICLES = r"(?:(?:de|del|des|du|la|las|los) |[dl]'){0,2}"
+_STREET_AFTER_NUMBER = re.compile(rf",? [^\W\d_]{{2,20}}+(?: {_PARTICLES}{_PLACE_WORD}){{1,3}}")
+_STREET_BEFORE_NUMBER = re.compile(
+    rf"(?:{_PLACE_WORD}|\b(?:avenida|calle|paseo|plaza))(?: {_PARTICLES}{_PLACE_WORD}){{0,2}}(?:(?<=tr)\.|,)? $"
+)
+_POSTCODE_AND_TOWN = re.compile(rf",? [0-9]{{4,5}} {_PLACE_WORD}")
 _SPELLED_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++")
-_NAME = re.compile(rf"{_CAPITALISED}(?= ((?:[A-Z]\. )?{_CAPITALISED}))")
-_INTRODUCTION = re.compile(r"(?i)\b(?:mrs?|ms|dr|prof|herr|frau|mme|monsieur|madame|sra?|señora?|name(?: is|:))\.? $")
+_FAMILY_NAME = rf"(?:(?:da|de|van|von) )?(?:O'|Ma?c(?=[A-Z]))?[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++(?:-{_CAPITALISED})?"
+_NAME = re.compile(rf"{_CAPITALISED}(?:-{_CAPITALISED})?(?= ((?:[A-Z]\. )?{_FAMILY_NAME}))")
+_CAPITALISED_BEFORE, _CAPITALISED_AFTER = re.compile(rf"({_CAPITALISED}) $"), re.compile(rf" {_CAPITALISED}")
+_SENTENCE_END = re.compile(r"(?<!\b[DMS]r)(?<!\bMs)(?<!\bMrs)(?<!\bSra)(?<!\bProf)\.|[!?|]|(?<!,)\n")
 _USUAL_FORMS = {
     "card": re.compile(_CARD),
     "phone": re.compile(r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9]{2,4}[ /].*"),
@@ -90,12 +102,23 @@ def find_candidates(text: str) -> Iterator[Candidate]:
                 yield at(kind, *found.span(), base=_is_strict(kind, found[0]))
     for kind, pattern in _OTHER_NUMBERS.items():
         yield from (at(kind, *found.span()) for found in pattern.finditer(text))
+    yield from (at("address", *span) for span in _address_spans(text))
 
 
 def vote_on_form(span: Candidate) -> int:
     """Regex labeler: is it written as such data usually is?"""
     if span.kind == "name":
-        return int(bool(_INTRODUCTION.search(span.before)) or ". " in span.value)
+        # A middle initial speaks for a name. Further capitalised words, but for a title or a sentence's
+        # first word, make it part of a heading.
+        leading = _CAPITALISED_BEFORE.search(span.before)
+        is_led = leading and leading[1].lower() not in CUES["name"] and len(_sentence_before(span)) > 1
+        is_part = is_led or _CAPITALISED_AFTER.match(span.after)
+        return -1 if is_part else int(". " in span.value)
+    if span.kind == "address":
+        return int(bool(_POSTCODE_AND_TOWN.search(span.value)))
+    if span.kind == "card":
+        # Nearly every candidate has the form, which beside its prefix would count the same thing twice.
+        return 0 if _USUAL_FORMS["card"].fullmatch(span.value) else -1
     if span.kind in _USUAL_FORMS:
         return 1 if _USUAL_FORMS[span.kind].fullmatch(span.value) else -1
     return int(span.kind == "email")
@@ -107,7 +130,8 @@ def vote_on_validity(span: Candidate) -> int:
         case "card":
             valid = _is_strict("card", span.value)
         case "phone":
-            valid = 9 <= len(_digits(span.value)) <= 15
+            # Unlike a check digit, a fitting length is no sign of anything.
+            return -(not 9 <= len(_digits(span.value)) <= 15)
         case "ip":
             valid = span.base or _address(span.value) is not None
         case "iban":
@@ -121,6 +145,8 @@ def vote_on_validity(span: Candidate) -> int:
 def vote_on_edges(span: Candidate) -> int:
     """Regex labeler: against a piece of some longer code, and against one word or digit repeated."""
     is_piece = re.fullmatch(r".?\w|\w[./-]", span.before[-2:]) or re.match(r"\w|[./-]\w", span.after)
+    if span.kind == "phone":
+        is_piece = is_piece or re.fullmatch("[0-9] ", span.before[-2:]) or re.match(" [0-9]", span.after)
     parts = span.value.split() if span.kind == "name" else re.findall(r"\w", span.value)
     return -1 if is_piece or len(set(parts)) == 1 else 0
 
@@ -154,23 +180,30 @@ def vote_on_end(span: Candidate) -> int:
         case "name":
             return (last in FAMILY_NAMES) - (last in NOT_NAMES)
         case "address":
-            return -1 if STREET_WORDS.isdisjoint(_words(span.value)[1:]) else 1
+            return 1 if any(one in STREET_WORDS or one.endswith(STREET_ENDINGS) for one in _words(span.value)) else -1
     return 0
 
 
 def vote_on_cues(span: Candidate) -> int:
-    """Context labeler: do the words before announce such data?"""
+    """Context labeler: do the words before announce such data, or those after say what only a person does?"""
+    if span.kind == "name":
+        sequel = _words(_SENTENCE_END.split(span.after)[0])[:2]
+        return int(not (CUES["name"].isdisjoint(_sentence_before(span)[-2:]) and PERSON_SEQUELS.isdisjoint(sequel)))
     return int(not CUES[span.kind].isdisjoint(_words(span.before)[-_CONTEXT_WORDS:]))
 
 
 def vote_on_counter_cues(span: Candidate) -> int:
     """Context labeler: do the words before announce something else?"""
+    if span.kind == "name" and not THING_OPENERS.isdisjoint(_sentence_before(span)[-1:]):
+        return -1
     return -(not COUNTER_CUES.isdisjoint(_words(span.before)[-2:]))
 
 
-LABELERS = (
-    vote_on_form, vote_on_validity, vote_on_edges, vote_on_start, vote_on_end, vote_on_cues, vote_on_counter_cues
-)
+# The labelers, each with the accuracy that is assumed of it before any vote is seen.
+LABELERS = {
+    vote_on_form: 0.8, vote_on_validity: 0.99, vote_on_edges: 0.95, vote_on_start: 0.85, vote_on_end: 0.9,
+    vote_on_cues: 0.9, vote_on_counter_cues: 0.9,
+}
 
 
 def features(span: Candidate, votes: list[int]) -> list[int]:
@@ -197,6 +230,17 @@ def _email_spans(text: str) -> Iterator[tuple[int, int]]:
         free_from = domain.end() if start < domain.start() else domain.start() + 1
 
 
+def _address_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Each house number with the street after or before it, and with postcode and town if they follow."""
+    for number in _HOUSE_NUMBER.finditer(text):
+        after = _STREET_AFTER_NUMBER.match(text, number.end())
+        before = _STREET_BEFORE_NUMBER.search(text, max(0, number.start() - _CONTEXT_CHARS), number.start())
+        for street in filter(None, (after, before)):
+            start, end = min(street.start(), number.start()), max(street.end(), number.end())
+            town = _POSTCODE_AND_TOWN.match(text, end)
+            yield start, town.end() if town else end
+
+
 def _is_strict(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in value.split("."))
@@ -218,5 +262,9 @@ def _digits(text: str) -> list[str]:
     return _DIGIT.findall(text)
 
 
+def _sentence_before(span: Candidate) -> list[str]:
+    return _words(_SENTENCE_END.split(span.before)[-1])
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())

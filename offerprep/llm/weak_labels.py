@@ -1,11 +1,23 @@
 """Learning from the votes of unreliable labelers, without true labels."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-# Labelers start out, and without evidence stay, as reliable as if 16 of 20 votes had been right.
-_PRIOR_ACCURACY = 0.8
-_PRIOR_VOTES = 20
-_ACCURACY_RANGE = (0.5, 0.99)
+_VOTES = np.array([-1, 0, 1])
+# What is assumed of a labeler counts as much as so many spans of each class.
+_ASSUMED_SPANS = 20
+
+
+class LabelModel(NamedTuple):
+    """The share of positive spans, and for each labeler the ``evidence`` of -1, 0 and 1 as log odds. 0 is none."""
+
+    prior: float
+    evidence: np.ndarray
+
+    def soft_labels(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that each row is positive, given its votes."""
+        return sigmoid(logit(self.prior) + self.evidence[np.arange(len(self.evidence)), votes + 1].sum(axis=-1))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -16,28 +28,37 @@ def logit(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, max_iterations: int = 500) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation (Dawid and Skene 1979).
+def fit_label_model(
+    votes: np.ndarray,
+    counts: np.ndarray,
+    certain: np.ndarray,
+    accuracies: np.ndarray,
+    evidence_range: tuple[float, float] = (0, 4),
+    prior_range: tuple[float, float] = (0, 1),
+    max_iterations: int = 500,
+) -> LabelModel:
+    """Estimate the prior and each labeler's rates per class by expectation-maximisation (Dawid and Skene 1979).
 
-    ``votes`` has one row for each pattern of votes, and ``counts`` says how often it was seen. Only
-    agreement between labelers tells anything, so patterns with a single vote are left out.
+    ``votes`` has one row for each pattern of votes, ``counts`` says how often it was seen, and
+    ``certain`` whether those spans are known to be positive. The prior is that of the others. The
+    labelers start out as voting on both classes equally often, with the assumed ``accuracies``. The
+    evidence of a vote is held within ``evidence_range``, in multiples of what those imply.
     """
-    telling = np.count_nonzero(votes, axis=1) > 1
-    votes, counts = votes[telling], counts[telling]
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
+    coverage = (counts @ (votes != 0) + 1) / (counts.sum() + 2)
+    positive = np.stack([coverage * (1 - accuracies), 1 - coverage, coverage * accuracies], axis=1)
+    assumed = np.stack([positive[:, ::-1], positive])
+    model, cast = LabelModel(np.mean(prior_range), np.log(assumed[1] / assumed[0])), votes[..., None] == _VOTES
+    lowest, highest = np.sort([model.evidence * multiple for multiple in evidence_range], axis=0)
+    doubtful = counts * (~certain & votes.any(axis=1))
     for _ in range(max_iterations):
-        positive = sigmoid(votes @ logit(accuracies))[:, None]
-        right = counts @ ((votes > 0) * positive + (votes < 0) * (1 - positive))
-        estimate = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        accuracies, before = estimate.clip(*_ACCURACY_RANGE), accuracies
-        if np.allclose(accuracies, before, rtol=0, atol=1e-7):
+        labels = np.where(certain, 1.0, model.soft_labels(votes))
+        seen = np.tensordot(np.stack([1 - labels, labels]) * counts, cast, 1) + _ASSUMED_SPANS * assumed
+        rates = seen / seen.sum(axis=-1, keepdims=True)
+        prior = np.clip((labels @ doubtful + 1) / (doubtful.sum() + 2), *prior_range)
+        before, model = model, LabelModel(prior, np.log(rates[1] / rates[0]).clip(lowest, highest))
+        if np.allclose(model.evidence, before.evidence, rtol=0, atol=1e-7) and np.isclose(prior, before.prior):
             break
-    return accuracies
-
-
-def soft_labels(votes: np.ndarray, accuracies: np.ndarray, prior: float) -> np.ndarray:
-    """The probability that each row is positive, given its votes."""
-    return sigmoid(logit(prior) + votes @ logit(accuracies))
+    return model
 
 
 def fit_logistic(
