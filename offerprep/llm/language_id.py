@@ -13,7 +13,6 @@ from offerprep.operators.tuning import broadcast_if_small
 from offerprep.storage.folders import materialize, scratch_scope
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _CALIBRATION_ONE_IN = 8
 _TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
@@ -40,7 +39,8 @@ class LanguageIdentifier:
         The score is the probability of that language among those learned; of equal ones, the first
         by name wins. A text is rejected if it fits even that language too badly. One that is null or
         has no letter is ``und`` with score 0, and rejected. If no language was learned, all are
-        ``und``, but only those are rejected.
+        ``und``, but only those are rejected. Long texts are scored whole, repeated rows get the same
+        verdict, and further columns may have any name.
         """
         return self._verdicts(docs, document_id()).withColumnRenamed("tag", "doc_id")
 
@@ -74,14 +74,12 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows that have both; repeated rows count each time.
 
-    The models keep every n-gram; tasks hold up to ``max_ngrams`` and look up the others by a join.
+    Every language gets a model with every n-gram; tasks hold up to ``max_ngrams`` and join the others.
     Trial models, fitted without one text in eight, score those texts to calibrate the scores and
     the limits for rejection. The result reads a scratch table, so it lasts as long as that does.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
     # Copies of a text are set aside together, so none is scored by a model that has seen it.
     numbered = labelled.select(
         "text",
@@ -128,7 +126,7 @@ def _fit_limits(scored: DataFrame, languages: int, false_rejection_rate: float)
     others, pair = binned.where("model != language"), ["model", "language"]
     median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY bin) / {_BINS_PER_BIT} AS median")
     comparable = others.groupBy(*pair).agg(median).where(F.col("median") < UNIFORM_BITS)
-    for row in others.join(F.broadcast(comparable), pair, "left_semi").groupBy("model").agg(median).collect():
+    for row in others.join(comparable, pair, "left_semi").groupBy("model").agg(median).collect():
         foreign[row.model] = row.median
 
     def quantile(texts: np.ndarray, share: float, default: float) -> np.ndarray:

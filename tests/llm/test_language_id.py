@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from math import log2
 
 import numpy as np
@@ -23,14 +24,15 @@ from tests.tables import rows_of
 TRAINING_TEXTS = [prose(1, 80), "Él, BAde! x-ray 42 ba2de", ""]
 
 
-def trigrams(text):
+def ngrams(text, order):
     runs = re.findall(r"[^\W\d_]+", text.lower())
-    return [f"  {run} "[start : start + 3] for run in runs for start in range(len(run) + 1)]
+    return [f"{' ' * (order - 1)}{run} "[start : start + order] for run in runs for start in range(len(run) + 1)]
 
 
 def probability_by_hand(gram, texts):
-    levels = [Counter(gram for text in texts for gram in trigrams(text))]
-    for _ in range(2):
+    order = len(gram)
+    levels = [Counter(gram for text in texts for gram in ngrams(text, order))]
+    for _ in range(order - 1):
         levels.append(Counter())
         for longer, count in levels[-2].items():
             levels[-1][longer[1:]] += count if longer.startswith("  ") else 1
@@ -44,20 +46,20 @@ def probability_by_hand(gram, texts):
     return probability
 
 
-@pytest.fixture(scope="module")
-def trigram_weights(spark):
+@cache
+def weights_of_order(spark, order):
     texts = spark.createDataFrame([(0, text) for text in TRAINING_TEXTS], "model int, text string")
-    return smoothed_weights(count_ngrams(texts, 3), 3)
+    return smoothed_weights(count_ngrams(texts, order), order)
 
 
-@pytest.mark.parametrize("max_ngrams", [10_000, 40, 0])
-def test_cross_entropy_equals_the_textbook_formula(spark, trigram_weights, max_ngrams):
+@pytest.mark.parametrize(("order", "max_ngrams"), [(3, 10_000), (3, 40), (3, 0), (4, 10_000), (4, 40)])
+def test_cross_entropy_equals_the_textbook_formula(spark, order, max_ngrams):
     texts = [prose(2, 10), "ba, unseen ωords", "É"]
-    models = CharacterModels(trigram_weights, [0], 3, max_ngrams)
+    models = CharacterModels(weights_of_order(spark, order), [0], order, max_ngrams)
     scored = models.cross_entropies(documents(spark, list(enumerate(texts)), 1), F.col("doc_id"))
     _, bits, symbols = zip(*rows_of(scored.selectExpr("tag", "bits[0] AS bits", "symbols")))
-    expected = [np.mean([-log2(probability_by_hand(gram, TRAINING_TEXTS)) for gram in trigrams(t)]) for t in texts]
-    assert list(bits) == pytest.approx(expected, rel=1e-5) and list(symbols) == [len(trigrams(t)) for t in texts]
+    expected = [np.mean([-log2(probability_by_hand(gram, TRAINING_TEXTS)) for gram in ngrams(t, order)]) for t in texts]
+    assert list(bits) == pytest.approx(expected, rel=1e-5) and list(symbols) == [len(ngrams(t, order)) for t in texts]
 
 
 def test_verdicts_do_not_depend_on_how_many_ngrams_a_task_holds(spark, small_dir):
@@ -74,8 +76,8 @@ def test_verdicts_do_not_depend_on_how_many_ngrams_a_task_holds(spark, small_dir
     assert joined == pytest.approx(held, abs=1e-9) and accepted_after_join == accepted
 
 
-def test_a_model_adds_up_to_one(trigram_weights):
-    model = CharacterModel(*weight_arrays(trigram_weights.toArrow(), [0]))
+def test_a_model_adds_up_to_one(spark):
+    model = CharacterModel(*weight_arrays(weights_of_order(spark, 3).toArrow(), [0]))
     for context in ("  ", " b", "ba", "zz"):
         grams = np.array([[*map(ord, context), point] for point in range(2**UNIFORM_BITS)], np.uint32)
         assert np.exp2(-model.bits(grams)).sum() == pytest.approx(1, rel=1e-5)
@@ -138,3 +140,11 @@ def test_equal_languages_and_no_languages(spark, no_docs):
     untaught = fit_language_identifier(no_docs)
     assert untaught.identify(no_docs).isEmpty()
     assert rows_of(untaught.identify(twins), "lang_pred", "rejected") == [("und", False), ("und", False), ("und", True)]
+
+
+def test_three_hundred_languages(spark):
+    # Made-up languages of three characters each.
+    alphabets = [" ".join(chr(0x4E00 + 3 * language + place) for place in range(3)) for language in range(300)]
+    rows = [(n, prose(n, 20, alphabets[n % 300]), f"l{n % 300}") for n in range(900)]
+    verdicts = fit_language_identifier(documents(spark, rows[:600])).identify(documents(spark, rows[600:]))
+    assert rows_of(verdicts, "doc_id", "lang_pred") == [(doc_id, lang) for doc_id, _, lang in rows[600:]]
