@@ -7,6 +7,7 @@ home of each point that is close to it (Afrati et al. 2012, "Fuzzy joins using M
 Over all 64 bits, that takes some 10,000 copies of each fingerprint at a threshold of 3. But close
 fingerprints have a half in which at most half the differences lie. So 31 bits of each half are
 covered, by the perfect Hamming code of radius 1: 31 copies on average, among 2^27 anchors.
+An anchor that is crowded, as all are in a very large corpus, is divided by the other half's bits.
 """
 
 import json
@@ -36,7 +37,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TIL
 
     Tasks emit spanning trees of what they find, so links stay few even among many near copies.
     """
-    tiles = _split_crowded(replicate(fingerprints, max_distance), tile_side)
+    tiles = assign_tiles(replicate(fingerprints, max_distance), max_distance, tile_side)
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +63,26 @@ def replicate(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def assign_tiles(replicas: DataFrame, max_distance: int, side: int) -> DataFrame:
+    """Give each replica the ``tile`` within which residents and visitors are compared.
+
+    Of ``max_distance + 1`` blocks of their other half, two close fingerprints share at least one. So
+    an anchor with more than ``side`` visitors is replaced by one for each block and each value of it.
+    """
+    visitors = replicas.groupBy("anchor").agg(F.expr("count_if(NOT resident) AS visitors"))
+    crowded = materialize(visitors.where(f"visitors > {side}").hint("rebalance"))
+    bits, other_half = 32 // (max_distance + 1), f"if(anchor < {2**CODE_BITS}L, 32, 0)"
+    blocks = ", ".join(
+        f"xxhash64(anchor, {block}, shiftright(fingerprint, {other_half} + {block * bits}) & {2**bits - 1}L)"
+        for block in range(max_distance + 1)
+    )
+    divided = replicas.join(broadcast_if_small(crowded), "anchor", "left").selectExpr(
+        f"explode(if(visitors IS NULL, array(anchor), array({blocks}))) AS anchor",
+        "fingerprint", "resident", "visitors",
+    )
+    return _split_crowded(divided, side)
+
+
 def _moves(reach: int) -> list[list[int]]:
     """For each syndrome, the ways to flip at most ``reach`` bits and arrive at a code word, shortest first."""
     moves = [[] for _ in range(CODE_BITS + 1)]
@@ -72,8 +93,8 @@ def _moves(reach: int) -> list[list[int]]:
 
 
 def _split_crowded(replicas: DataFrame, side: int) -> DataFrame:
-    """Give each replica a ``tile``. A crowded anchor becomes a grid of residents by visitors."""
-    grids = replicas.groupBy("anchor").agg(
+    """An anchor that is still crowded, as by many near copies, becomes a grid of residents by visitors."""
+    grids = replicas.where("visitors IS NOT NULL").groupBy("anchor").agg(
         F.expr(f"greatest(ceil(count_if(resident) / {side}), 1) AS height"),
         F.expr(f"ceil(count_if(NOT resident) / {side}) AS width"),
     )

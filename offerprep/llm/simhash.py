@@ -43,7 +43,9 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest doc_id that links lead to.
 
     Fingerprints link if at most ``max_distance`` bits differ, and no link is missed. Null and
-    empty texts link like any other. A group in which no row has a doc_id has no component_id.
+    empty texts link like any other. A group in which no row has a doc_id has no component_id. Long
+    texts are hashed whole, repeated rows share a group, an empty table gives an empty one, and
+    further columns may have any name.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, tile_side)
     return grouped.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")

@@ -4,8 +4,9 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from offerprep.llm.anchors import CODE_BITS, close_links, replicate
+from offerprep.llm.anchors import CODE_BITS, assign_tiles, close_links, replicate
 from offerprep.llm.queries import near_duplicates
 from offerprep.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, smallest_id, stored_rows, words
@@ -65,7 +66,7 @@ def test_a_large_group_of_near_copies_in_small_tiles(spark):
     assert unsigned(near_duplicate_groups(documents(spark, rows), tile_side=8)) == expected
 
 
-@pytest.mark.parametrize(("distance", "tile_side"), [(1, 512), (3, 512), (3, 2), (4, 512)])
+@pytest.mark.parametrize(("distance", "tile_side"), [(1, 512), (3, 512), (3, 2), (4, 512), (4, 1)])
 def test_anchors_miss_no_link_and_add_none(spark, distance, tile_side):
     draw, points = random.Random(distance), set()
     for _ in range(250):
@@ -87,3 +88,10 @@ def test_a_fingerprint_visits_every_code_word_within_two_bits_and_lives_at_the_n
     assert rows_of(copies.where("NOT resident"), "anchor") == sorted((word,) for word in ball if is_code_word(word))
     [(home,)] = rows_of(copies.where("resident"), "anchor")
     assert is_code_word(home) and (home ^ point).bit_count() <= 1
+
+
+def test_unrelated_fingerprints_of_a_crowded_anchor_are_seldom_compared(spark):
+    sharing_a_half = spark.range(3_000).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint")
+    tiles = assign_tiles(replicate(sharing_a_half, 3), 3, 512).groupBy("tile")
+    comparisons = tiles.agg(F.expr("count_if(resident) * count_if(NOT resident) AS pairs")).agg(F.sum("pairs"))
+    assert comparisons.first()[0] < 3_000**2 / 50
