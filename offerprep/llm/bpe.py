@@ -90,7 +90,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, packed: bool = False
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``. A null or empty text has no ids.
 
     ``packed`` gives the ids as little-endian 32-bit integers in one binary cell instead of an
-    array. ``decoded`` adds the bytes that the ids decode to.
+    array. ``decoded`` adds the bytes that the ids decode to. Long texts are encoded whole, repeated
+    rows each time, an empty table gives an empty one, and further columns may have any name.
     """
     names = ["n_tokens", "ids", "decoded"] if decoded else ["n_tokens", "ids"]
     fields = ", ".join(map(" ".join, zip(names, ["long", ids_type(packed), "binary"])))

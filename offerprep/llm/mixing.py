@@ -34,6 +34,7 @@ class SourceMix:
     Mixes are nested: a larger budget takes every document at least as often as a smaller one. Whole
     documents are taken, so a source misses its target by at most half a document. Rows with the
     same doc_id and text are taken or left together, and count as one document in that bound.
+    Long texts count whole, an empty table gives an empty mix, and further columns may have any name.
     """
 
     def __init__(

@@ -29,7 +29,8 @@ def token_count(text: Column, encoder: Encoder) -> Column:
 class LengthHistogram:
     """Documents counted by encoded length. The corpus is read once; every answer comes from suffix sums.
 
-    A null or empty text has length 0, and repeated rows count each time. ``table`` has one row for
+    A null or empty text has length 0, a long one its whole length, and repeated rows count each time.
+    An empty table has no lengths, and further columns may have any name. ``table`` has one row for
     each length ``n_tokens`` that occurs:
 
     n_docs: the documents of exactly this length.

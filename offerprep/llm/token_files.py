@@ -86,7 +86,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Rows with equal ``doc_id`` are all written, in an
     order that their ids settle, and rows without one come last. No document is cut, so a shard
-    exceeds ``shard_tokens`` if one document does.
+    exceeds ``shard_tokens`` if one document does. An empty table gives no shard, and further
+    columns may have any name.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):

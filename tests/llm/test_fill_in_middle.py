@@ -90,7 +90,8 @@ def test_documents_keep_their_columns_and_are_not_shuffled(odd_docs, no_docs):
 def test_other_sentinels_must_be_told_apart(spark):
     infilling = FillInMiddle(percent=100, suffix_first_percent=100, sentinels=("<|pre|>", "<|suf|>", "<|mid|>"))
     examples = infilling.examples(documents(spark, [(1, "a <P> b | c")]))
-    assert rows_of(examples.select("form", infilling.restore(examples.output, examples.form))) == [("spm", "a <P> b | c")]
+    restored = infilling.restore(examples.output, examples.form)
+    assert rows_of(examples.select("form", restored)) == [("spm", "a <P> b | c")]
     for sentinels in (("|P|", "|S|", "|M|"), ("<P>", "<P>", "<M>"), ("", "<S>", "<M>")):
         with pytest.raises(ValueError, match="Sentinels"):
             FillInMiddle(sentinels=sentinels)

@@ -70,3 +70,14 @@ def test_named_weights_and_nested_budgets(spark):
     totals = [[sum(copies for _, copies in one[source::3]) for source in range(3)] for one in mixes]
     assert totals == [[30, 10, 0], [120, 40, 0], [200, 200, 0]]
     assert all(small <= middle <= large for small, middle, large in zip(*mixes))
+
+
+def test_the_documents_taken_are_those_that_a_sort_by_hash_takes(spark, small_dir):
+    rows, expected = stored_rows(small_dir), {}
+    hashed = documents(spark, rows).selectExpr("doc_id", "shiftrightunsigned(xxhash64(0, doc_id, text), 4)")
+    draws, (sizes, targets) = dict(hashed.collect()), targets_by_hand(rows)
+    left = {source: target % sizes[source] for source, target in targets.items()}
+    for doc_id, text, _, source in sorted(rows, key=lambda row: draws[row[0]]):
+        expected[doc_id] = targets[source] // sizes[source] + (2 * left[source] > len(words(text)))
+        left[source] -= len(words(text))
+    assert dict(rows_of(source_mix(spark, small_dir), "doc_id", "copies")) == expected

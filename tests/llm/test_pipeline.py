@@ -11,7 +11,8 @@ from offerprep.llm.secret_scan import find_secrets
 from offerprep.llm.token_files import read_token_files, write_token_files
 from offerprep.llm.tokenizing import WordTokenizer, vocabulary_file
 from offerprep.storage import folders
-from tests.llm.corpus import documents, stored_rows, words
+from tests.llm.corpus import SCHEMA, documents, in_order, stored_rows, words
+from tests.llm.test_mixing import targets_by_hand
 from tests.tables import rows_of
 from tests.test_lost_tasks import dying_once
 
@@ -62,6 +63,17 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, request, tmp_pat
     assert all(result.dtypes == docs.dtypes for result in filtered)
     assert encoded.isEmpty() == docs.isEmpty()
 
+    with_letters = [row for row in rows_of(docs, *SCHEMA.names) if any(map(str.isalpha, row[1] or ""))]
+    known, exact, near, mixed = (rows_of(result, *SCHEMA.names) for result in filtered)
+    assert known == with_letters and near == exact
+    assert [row[:2] for row in exact] == in_order({row[:2] for row in with_letters})
+    sizes, targets = targets_by_hand(near)
+    assert all(mixed.count(row) - targets[row[3]] // sizes[row[3]] in (0, 1) for row in near)
+    assert set(mixed) <= set(near)
+    assert rows_of(encoded, "doc_id", "decoded_sha256") == in_order(
+        (doc_id, sha256(text.encode()).hexdigest()) for doc_id, text, *_ in mixed
+    )
+
 
 def test_native_operators_run_no_python_on_the_executors(spark, monkeypatch):
     plans, save_table = [], folders.save_table

@@ -16,10 +16,11 @@ from tests.llm.corpus import in_order
 from tests.tables import read_table, rows_of
 
 ODD_URLS = [
-    None, "", "example.com/en/", "://", "http://example.com", "http://example.com?x=/en/", "HTTP://WWW.Example.COM/en/a",
+    None, "", "example.com/en/", "://", "http://example.com", "http://example.com?x=/en/", "http://.",
     "http://a.www.example.com/en/", "http://awww.example.com/en/#x", "http://notexample.com/en/", "http://com/",
     "http://example.com/EN/", "http://example.com/en", "http://example.com:80/en/", "http://ÉCOLE.net/fr/\n?a#b",
-    "x?u=ftp://b.net/es/://c.com/", "http://" + "a." * 50_000 + "net/es/" + "p" * 100_000, "http://.", "http://[::1]:8/",
+    "x?u=ftp://b.net/es/://c.com/", "http://" + "a." * 50_000 + "net/es/" + "p" * 100_000,
+    "HTTP://WWW.Example.COM/en/a", "http://[::1]:8/",
 ]
 # Bad pages and labelled pages of each host: sound domains, one bad domain, and a whole bad suffix.
 WEB = {
