@@ -1,6 +1,7 @@
 """From raw documents to token ids for training: identify languages, drop copies, mix sources, encode.
 
-Each stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``.
+Each stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever
+their names. All read texts of any length whole, and turn an empty table into an empty one.
 """
 
 import argparse
@@ -29,22 +30,35 @@ from offerprep.storage.folders import materialize_step, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the documents that are in none of them."""
+    """Learn the languages of the labelled documents, and drop the documents that are in none of them.
+
+    Texts that are null, empty or without a letter go too. Rows with a null ``lang`` teach nothing but
+    are judged; if all are such, every text with a letter stays. Repeated rows stay or go together.
+    """
     return fit_language_identifier(docs).accepted(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose texts differ in white space at most, keep that with the smallest doc_id."""
+    """Of the documents whose texts differ in white space at most, keep that with the smallest doc_id.
+
+    A null text equals the empty one, a null id comes last, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose SimHash fingerprints are linked, keep that with the smallest doc_id."""
+    """Of the documents whose SimHash fingerprints are linked, keep that with the smallest doc_id.
+
+    Null and empty texts have fingerprint 0, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. A repeat keeps its doc_id."""
+    """Leave out or repeat documents until each source has its share of the words. A repeat keeps its doc_id.
+
+    Null is a source, a null or empty text has no words, and repeated rows are taken or left together.
+    """
     return SourceMix(docs, SOURCE_WEIGHTS, MAX_REPEATS).documents()
 
 
