@@ -16,7 +16,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Lines are then never shuffled for its sake, even where automatic broadcasts are off. A list that
     has outgrown the limit is joined like any other table.
     """
-    return F.broadcast(table) if _planned_bytes(table) <= _SMALL_BYTES else table
+    return F.broadcast(table) if planned_bytes(table) <= _SMALL_BYTES else table
 
 
 def near_values(rows: DataFrame, key: str, reach: int = 0) -> Column:
@@ -65,8 +65,9 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     parallel, but one of them holds its only row group. Larger scans are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _planned_bytes(rows) < cores * _SPLIT_BYTES else rows
+    return rows.repartition(cores) if planned_bytes(rows) < cores * _SPLIT_BYTES else rows
 
 
-def _planned_bytes(rows: DataFrame) -> int:
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a stored table, that is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +32,35 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_root(spark)}/offerprep/{job}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, stem: str) -> str:
+    """Make a folder whose path is the stem and a random ending. Only such folders can be removed again."""
+    folder = qualify(spark, f"{stem}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if ``new_folder`` made it in this process, and say whether that was so."""
+    if folder not in _own_folders:
+        return False
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+    _own_folders.discard(folder)
+    return True
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under the shared root, removed when the application or the enclosing ``scratch_scope`` ends."""
+    folder = new_folder(spark, f"{shared_root(spark)}/offerprep/scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back."""
     rows.write.mode("overwrite").parquet(path)
@@ -44,13 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     column by column, and have a true size for Spark to plan joins with. That table is removed
     when it is released, or when the application or the enclosing ``scratch_scope`` ends.
     """
-    spark = rows.sparkSession
-    folder = output_folder(spark, None, "scratch")
+    folder = scratch_folder(rows.sparkSession)
     stored = save_table(rows, folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    if (scope := _scoped_tables.get()) is not None:
-        scope.append(folder)
     _scratch_folders[stored] = folder
     return stored
 
@@ -59,7 +84,7 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and nothing will read again. Others are left alone."""
     for table in tables:
         if folder := _scratch_folders.pop(table, None):
-            _remove_scratch(table.sparkSession, folder)
+            remove_own_folder(table.sparkSession, folder)
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
@@ -81,7 +106,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_tables.reset(token)
         for folder in made:
-            _remove_scratch(spark, folder)
+            remove_own_folder(spark, folder)
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -134,12 +159,6 @@ def write_marker(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def _remove_scratch(spark: SparkSession, folder: str) -> None:
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
-    file_system.cancelDeleteOnExit(path)
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

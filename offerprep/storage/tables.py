@@ -2,26 +2,48 @@
 
 Each batch is a numbered subfolder that counts once Spark has put ``_SUCCESS`` in it. A job that
 stops midway therefore leaves the table as it was, and a batch costs what it changes, not what
-the table holds. A table takes one writer at a time.
+the table holds. A folder that replaces earlier ones takes over the record of their labels, so
+they can go. A table takes one writer at a time.
 """
 
+import json
+import re
+import time
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerprep.functions.text import column
+from offerprep.functions.text import column, quoted
 from offerprep.operators.joins import skew_join
-from offerprep.storage.folders import glob, read_marker, write_marker
+from offerprep.operators.tuning import planned_bytes, task_count
+from offerprep.storage.folders import (
+    glob,
+    materialize,
+    new_folder,
+    read_marker,
+    remove_own_folder,
+    scratch_scope,
+    write_marker,
+)
 
 # So many folders are compacted into one, so many of those into one again, and so on. The folders
 # to read, and the times that a row is rewritten, thus grow with the logarithm of the batches.
 COMPACT_AFTER = 16
+FILE_BYTES = 128 << 20
+# Unless asked to release them at once, a table keeps replaced folders this long for those still reading them.
+READER_SECONDS = 3_600
+MAX_LISTED_KEYS = 2_000
 
-_FULL, _PART, _SINCE = "full", "part", "since"
+_FULL, _PART, _SINCE, _BUCKETS = "full", "part", "since", "buckets"
+_LABEL = re.compile(r"[\w .+-]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(\w+)-(.*?)(?:-in-[0-9a-f]{32})?")
 
 
 class _Batch(NamedTuple):
@@ -35,29 +57,46 @@ class _Batch(NamedTuple):
         """The number of the first batch that this folder stands for."""
         return {_FULL: 1, _PART: self.number}.get(self.kind) or int(self.kind.removeprefix(_SINCE))
 
+    @property
+    def is_compacted(self) -> bool:
+        return self.kind.startswith(_SINCE)
+
 
-class _BatchedTable(ABC):
+class _BatchedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         """Without a schema, the table can be read only once something is written to it."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self._stamp, self._listed = None, []
+        self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any batch is completely written."""
         return bool(self._batches())
 
     def labels(self) -> list[str]:
-        """The labels of the completely written batches, oldest first."""
-        return [batch.label for batch in self._batches() if batch.kind in (_FULL, _PART)]
+        """The labels of all batches that were ever completely written, oldest first."""
+        labels = {batch.number: batch.label for batch in self._batches() if not batch.is_compacted}
+        labels |= self._recorded_labels(self._current_batches())
+        return [labels[number] for number in sorted(labels)]
 
     def has_batch(self, label: str) -> bool:
         return label in self.labels()
 
-    @abstractmethod
-    def _combined(self, batches: list[_Batch]) -> DataFrame:
-        """The rows of one folder that can stand for these consecutive ones."""
+    def release(self, after_seconds: float = 0) -> list[str]:
+        """Remove the folders that were replaced at least so long ago, and return the replaced ones that are left.
+
+        Only folders that this process made are removed. Those of earlier runs are never read
+        again either, and whoever owns the table may delete them.
+        """
+        current, now = self._current_batches(), time.monotonic()
+        replaced = [batch.path for batch in self._batches() if batch not in current]
+        self._replaced_at = {path: self._replaced_at.get(path, now) for path in replaced}
+        due = [path for path in replaced if now - self._replaced_at[path] >= after_seconds]
+        removed = {path for path in due if remove_own_folder(self.spark, path)}
+        self._listed = [batch for batch in self._listed if batch.path not in removed]
+        return [path for path in replaced if path not in removed]
 
     def _batches(self) -> list[_Batch]:
         """A writer lists the folders only once, unless somebody else has written since."""
@@ -66,34 +105,43 @@ class _BatchedTable(ABC):
         batches = []
         for marker in glob(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
             folder = marker.rpartition("/")[0]
-            number, kind, label = folder.rpartition("/")[2].split("-", 2)
+            number, kind, label = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]).groups()
             batches.append(_Batch(int(number), kind, label, folder))
-        return sorted(batches, key=lambda batch: (batch.number, -batch.first))
+        return batches
 
     def _current_batches(self) -> list[_Batch]:
         """The folders that no later one stands for, oldest first."""
         current = []
-        for batch in reversed(self._batches()):
+        for batch in sorted(self._batches(), key=lambda one: (one.number, -one.first, one.is_compacted), reverse=True):
             if not current or batch.number < current[-1].first:
                 current.append(batch)
         return current[::-1]
 
-    def _begin_batch(self) -> int:
-        """Compact what is due, and return the next number. The newest batch so always has a folder of its own."""
-        while len(newest := self._current_batches()[-COMPACT_AFTER:]) == COMPACT_AFTER:
-            spans = [batch.number - batch.first + 1 for batch in newest]
-            if max(spans) >= COMPACT_AFTER * min(spans):
-                break
-            self._write(self._combined(newest), newest[-1].number, f"{_SINCE}{newest[0].first}", "compaction")
-        return newest[-1].number + 1 if newest else 1
+    def _next_number(self) -> int:
+        return max((batch.number for batch in self._batches()), default=0) + 1
+
+    def _recorded_labels(self, batches: list[_Batch]) -> dict[int, str]:
+        """By number, the labels of the batches that these folders replaced."""
+        records = [read_marker(self.spark, f"{batch.path}/_replaces") for batch in batches if batch.kind != _PART]
+        return {number: label for record in records for number, label in json.loads(record or "[]")}
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        batch = _Batch(number, kind, label, f"{self.path}/{number:08d}-{kind}-{label}")
+        """Every attempt gets a new folder, so what a stopped one left is never mixed in."""
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label is part of a folder's name, so it cannot be {label!r}.")
         earlier, stamp = self._batches(), uuid.uuid4().hex
+        batch = _Batch(number, kind, label, new_folder(self.spark, f"{self.path}/{number:08d}-{kind}-{label}-in"))
+        if kind != _PART:
+            labels = {one.number: one.label for one in earlier if one.number >= batch.first and not one.is_compacted}
+            labels |= self._recorded_labels([one for one in self._current_batches() if one.number >= batch.first])
+            write_marker(self.spark, f"{batch.path}/_replaces", json.dumps(sorted(labels.items())))
         write_marker(self.spark, f"{self.path}/_writer", stamp)
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(batch.path)
+        self._save(rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), batch)
         self._stamp, self._listed = stamp, [*earlier, batch]
+        self.release(READER_SECONDS)
+
+    def _save(self, writer: DataFrameWriter, batch: _Batch) -> None:
+        writer.parquet(batch.path)
 
     def _scan(self, batches: list[_Batch], schema: StructType | None) -> DataFrame:
         if not batches and schema is None:
@@ -104,37 +152,73 @@ class _BatchedTable(ABC):
         return reader.parquet(*[batch.path for batch in batches])
 
 
-class AppendTable(_BatchedTable):
+class GrowingTable(_BatchedTable, ABC):
+    """A table that gains a folder with each batch, and merges them as they pile up or when it is told to."""
+
+    def compact(self, file_bytes: int = FILE_BYTES, keep_newest: bool = False) -> list[str]:
+        """Rewrite the table in files of about that size, then ``release`` what they replace and return what is left.
+
+        The rows stay the same, but a DataFrame from an earlier ``read`` may lose its files.
+        ``keep_newest`` leaves out the last batch, which a stream that was stopped may need again.
+        """
+        batches = self._current_batches()[: -1 if keep_newest else None]
+        if len(batches) > 1 or (batches and not batches[0].is_compacted):
+            self._compact(batches, file_bytes)
+        return self.release()
+
+    @abstractmethod
+    def _compacted(self, batches: list[_Batch], files: int) -> DataFrame:
+        """The rows of one folder that can stand for these consecutive ones, in so many partitions."""
+
+    def _compact(self, batches: list[_Batch], file_bytes: int) -> None:
+        files = max(1, ceil(planned_bytes(self._scan(batches, self.schema)) / file_bytes))
+        self._write(self._compacted(batches, files), batches[-1].number, f"{_SINCE}{batches[0].first}", "compaction")
+
+    def _begin_batch(self) -> int:
+        """Compact what is due, and return the next number. The newest batch so always has a folder of its own."""
+        while len(newest := self._current_batches()[-COMPACT_AFTER:]) == COMPACT_AFTER:
+            spans = [batch.number - batch.first + 1 for batch in newest]
+            if max(spans) >= COMPACT_AFTER * min(spans):
+                break
+            self._compact(newest, FILE_BYTES)
+        return self._next_number()
+
+
+class AppendTable(GrowingTable):
     """A table that only grows, by labelled batches that are each stored exactly once.
 
-    Its files are sorted by the ``cluster_by`` column, so that a filter on it skips most of them.
+    Its files are sorted by the ``cluster_by`` columns, so that a filter on the first skips most of
+    them. Further ones let compaction split a hot value of the first over several files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, cluster_by: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType | None = None, cluster_by: str | Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path, schema)
-        self.cluster_by = cluster_by
+        self.cluster_by = [cluster_by] if isinstance(cluster_by, str) else list(cluster_by)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store the batch unless it is there already, and return it as stored."""
+        """Store the batch unless that was ever done. Returns it as stored, or as given if it has been compacted."""
         if not self.has_batch(label):
             self._write(self._sorted(rows), self._begin_batch(), _PART, label)
-        return self._scan([batch for batch in self._batches() if batch.label == label], rows.schema)
+        stored = [batch for batch in self._current_batches() if batch.label == label and not batch.is_compacted]
+        return self._scan(stored, rows.schema) if stored else rows
 
     def read(self, except_label: str | None = None) -> DataFrame:
         """All rows, or all but those of the newest batch if it has that label."""
         return self._scan([batch for batch in self._current_batches() if batch.label != except_label], self.schema)
 
-    def _combined(self, batches: list[_Batch]) -> DataFrame:
+    def _compacted(self, batches: list[_Batch], files: int) -> DataFrame:
         rows = self._scan(batches, self.schema)
-        return self._sorted(rows.repartitionByRange(self.cluster_by)) if self.cluster_by else rows
+        if not self.cluster_by:
+            return rows.repartition(files)
+        return self._sorted(rows.repartitionByRange(files, *self.cluster_by))
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
 
 
-class KeyedTable(_BatchedTable):
+class KeyedTable(GrowingTable):
     """A table whose rows are inserted, updated and deleted by key.
 
     A key may have several rows; they are replaced together. Key columns must not be null.
@@ -162,6 +246,12 @@ class KeyedTable(_BatchedTable):
         """The table as it is now. Later changes do not show in the returned DataFrame."""
         return self._combined(self._current_batches()).where("NOT _deleted").drop("_deleted", "_batch")
 
+    def _compacted(self, batches: list[_Batch], files: int) -> DataFrame:
+        rows = self._combined(batches)
+        # A deletion must be remembered only as long as an older folder may hold its key.
+        kept = rows.where("NOT _deleted") if batches[0].first == 1 else rows
+        return kept.repartitionByRange(files, *self.key).sortWithinPartitions(*self.key)
+
     def _combined(self, batches: list[_Batch]) -> DataFrame:
         schema = None
         if self.schema:
@@ -177,3 +267,67 @@ class KeyedTable(_BatchedTable):
         number = self._begin_batch()
         self._write(rows.withColumn("_batch", F.lit(number)), number, kind, label)
         self.schema = self.schema or rows.drop("_deleted").schema
+
+
+class BucketedTable(_BatchedTable):
+    """A table that is replaced as a whole, and that joins on its key without being shuffled.
+
+    Spark learns of buckets only from its catalog. A version is entered there as an external table
+    just while it is written or opened, so no lasting metastore is needed and none is littered.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        super().__init__(spark, path)
+        self.key = key
+        self._opened: tuple[list[_Batch], DataFrame] | None = None
+
+    def replace(self, rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
+        """Make these rows the table, with one sorted file of at most about that size for each bucket."""
+        with scratch_scope(self.spark):
+            stored = materialize(rows)
+            buckets = max(task_count(self.spark), ceil(planned_bytes(stored) / file_bytes))
+            self._write(stored.repartition(buckets, self.key), self._next_number(), _FULL, f"{_BUCKETS}{buckets}")
+
+    def read(self) -> DataFrame:
+        """The newest version. Later ones do not show in the returned DataFrame."""
+        current = self._current_batches()
+        if self._opened is None or self._opened[0] != current:
+            self._opened = current, self._open(self._scan(current, None).schema, *current)
+        return self._opened[1]
+
+    def rows_for(self, asked: DataFrame) -> DataFrame:
+        """The rows whose integer key some row of a stored table has. Only its distinct keys are shuffled.
+
+        A few keys become a filter instead, by which Spark skips the other buckets and Parquet the other pages.
+        """
+        keys = asked.select(self.key).dropna().distinct()
+        listed = [str(key) for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            return self.read().where(f"{self.key} IN ({', '.join(listed) or 'NULL'})")
+        return self.read().join(keys, self.key, "left_semi")
+
+    def _save(self, writer: DataFrameWriter, batch: _Batch) -> None:
+        bucketed = writer.bucketBy(int(batch.label.removeprefix(_BUCKETS)), self.key).sortBy(self.key)
+        with self._catalog_entry() as name:
+            bucketed.saveAsTable(name, "parquet", path=batch.path)
+
+    def _open(self, schema: StructType, batch: _Batch) -> DataFrame:
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        location = re.sub(r"['\\]", r"\\\g<0>", batch.path)
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}' CLUSTERED BY ({self.key}) "
+                f"SORTED BY ({self.key}) INTO {batch.label.removeprefix(_BUCKETS)} BUCKETS"
+            )
+            # SQL cannot state the columns' metadata, which the files have.
+            described = [column(field.name).alias(field.name, metadata=field.metadata) for field in schema]
+            return self.spark.table(name).select(*described)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A name for an external table. Dropping such a table leaves its files alone."""
+        name = f"offerprep_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

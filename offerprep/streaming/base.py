@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offerprep.storage.folders import scratch_scope
+from offerprep.storage.tables import FILE_BYTES, GrowingTable
 
 
 class StreamJob(ABC):
@@ -45,3 +46,8 @@ class StreamJob(ABC):
         """Work through all that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Compact the job's tables while it is stopped, and return the replaced folders that could not be released."""
+        tables = [table for table in vars(self).values() if isinstance(table, GrowingTable)]
+        return [folder for table in tables for folder in table.compact(file_bytes, keep_newest=True)]
