@@ -56,17 +56,23 @@ def market_trailing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each offer's shortlist from the market data exported by the time that the offer arrived.
+    """Rebuild each offer's shortlist from the market data exported by the time that the offer arrived."""
+    return shortlist_on_receipt(SourcingRun.standard(spark, data_dir)).drop("received_at", "rank")
+
+
+def shortlist_on_receipt(run: SourcingRun) -> DataFrame:
+    """The listings that were sellable when their offer was ``received_at``, with that snapshot and its worse ``rank``.
 
     Listings and snapshots are merged into one timeline per ASIN, along which the latest snapshot
     is carried forward. If that one fails the market tests, no older one takes its place.
     """
-    run = SourcingRun.standard(spark, data_dir)
-    sellable = (sells_well(run.options.max_rank) & has_price_and_fee()).alias("sellable")
-    snapshots = clean_market(run.inputs["market_history"]).select("asin", *SNAPSHOT_ORDER, "bb", "fba_fee", sellable)
+    snapshots = clean_market(run.inputs["market_history"]).select(
+        "asin", *SNAPSHOT_ORDER, "bb", "fba_fee", F.greatest("rank_current", "rank_avg30").alias("rank"),
+        (sells_well(run.options.max_rank) & has_price_and_fee()).alias("sellable"),
+    )
     exports = snapshots.distinct().selectExpr(
         "asin", "exported_at AS moment", "false AS asks", "snapshot_id AS id", "0L AS barcode",
-        "struct(snapshot_id, exported_at, bb, fba_fee, sellable) AS snapshot",
+        "struct(snapshot_id, exported_at, bb, fba_fee, rank, sellable) AS snapshot",
     )
     receipts = run.inputs["offer_files"].select("offer_id", "received_at")
     questions = skew_join(run.listings, receipts, "offer_id").selectExpr(
@@ -77,4 +83,4 @@ def report_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
         events, latest=last_known("snapshot")
     )
     kept = answered.where("asks AND latest.sellable")
-    return kept.selectExpr("id AS offer_id", "barcode", "asin", "latest.*").drop("sellable")
+    return kept.selectExpr("id AS offer_id", "barcode", "asin", "latest.*", "moment AS received_at").drop("sellable")

@@ -65,6 +65,16 @@ def running_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def running_min(value: ColumnOrName) -> Measure:
+    """The lowest value up to this row that is not null."""
+    return Measure(
+        lambda window: F.min(value).over(_up_to(window, 0)),
+        lambda place: F.min(value),
+        lambda summary, slices: F.min(summary).over(_up_to(slices, -1)),
+        F.least,
+    )
+
+
 def group_sum(value: ColumnOrName) -> Measure:
     """The sum over all rows of the key."""
     return Measure(

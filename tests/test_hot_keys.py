@@ -32,6 +32,7 @@ def test_sliced_windows_equal_plain_ones(events, min_slice_rows):
         F.lead("value").over(window),
         F.last("value", ignorenulls=True).over(window),
         F.sum("serial").over(window),
+        F.min(F.col("value") - F.col("serial") % 97).over(window),
         F.row_number().over(window),
         F.count("*").over(Window.partitionBy("key")),
     )
@@ -41,6 +42,7 @@ def test_sliced_windows_equal_plain_ones(events, min_slice_rows):
         after=sequences.following("value"),
         known=sequences.last_known("value"),
         so_far=sequences.running_sum("serial"),
+        lowest=sequences.running_min(F.col("value") - F.col("serial") % 97),
         number=sequences.row_number(),
         total=sequences.row_count(),
     )
