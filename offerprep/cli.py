@@ -12,14 +12,19 @@ from offerprep.functions.brands import FIRST_TOKEN, HYPHEN
 from offerprep.jobs import all_jobs
 from offerprep.options import MAX_RANK, MIN_STOCK, Options
 from offerprep.plans.intake import as_offers, load_workbook_folder, report_on_workbooks
-from offerprep.plans.run import SourcingRun
 from offerprep.plans.staged import STAGES, StagedRun, StageError
 from offerprep.session import build_session
+from offerprep.sinks.worklists import export_worklist
 from offerprep.sources.aliases import alias_table
+from offerprep.sources.export_files import FILE_FORMATS
 from offerprep.sources.exports import scan_table
 from offerprep.sources.inputs import InputError, Inputs, read_parquet
 from offerprep.sources.workbooks import OfferScan
-from offerprep.storage.folders import save_table
+from offerprep.storage.folders import glob, save_table
+from offerprep.streaming.workbooks import InboxReports
+from offerprep.upkeep.archive import LineArchive, monthly_batches
+from offerprep.upkeep.index import ListingIndex, open_run
+from offerprep.upkeep.lookups import LookupStore
 
 _PARQUET_INPUTS = ("offer_files", "offer_lines", "header_aliases")
 _EXPORTED_INPUTS = {
@@ -45,16 +50,64 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = SourcingRun(_inputs(spark, args), _options(args), own_options=not args.same_options)
+    run = open_run(_inputs(spark, args), _options(args), not args.same_options, _stored_index(spark, args))
     print(f"{save_table(run.report, f'{args.out}/report').count()} rows in {args.out}/report")
 
 
+def _worklist(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs, folder = _inputs(spark, args), f"{args.out}/barcode_worklist"
+    if args.inbox:
+        inputs = inputs.replacing(**as_offers(_scan_inbox(inputs, args)))
+    missing = open_run(inputs, _options(args), index=_stored_index(spark, args)).missing_barcodes
+    print(f"{export_worklist(missing, 'barcode', folder).count()} barcodes in {folder}/list")
+
+
 def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
-    report_on_workbooks(inputs, _scan_inbox(inputs, args), args.out, args.run_date, _options(args), args.report_name)
+    scan, index = _scan_inbox(inputs, args), _stored_index(spark, args)
+    report_on_workbooks(inputs, scan, args.out, args.run_date, _options(args), args.report_name, index)
     _print_delivery(spark.read.parquet(f"{args.out}/workbooks/index"), args.out)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs, run_date = _with_aliases(_inputs(spark, args)), None if args.every else args.run_date
+    job = InboxReports(inputs, args.inbox, args.out, _options(args), run_date, _stored_index(spark, args))
+    if args.every:
+        job.start(processingTime=f"{args.every} seconds").awaitTermination()
+    versions, reports = job.catch_up().selectExpr("count(*)", "count(report_path)").first()
+    print(f"{versions} versions in {args.out}/ledger, {reports} reports in {args.out}/workbooks/files")
+    if args.compact:
+        _print_replaced(job.compact())
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    index = ListingIndex(spark, f"{args.out}/index")
+    index.rebuild(open_run(_inputs(spark, args), _options(args)))
+    print(f"{index.read().count()} rows in {index.path}")
+    _print_replaced(index.release())
+
+
+def _lookups(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = LookupStore(spark, args.out)
+    if not store.load(args.exports):
+        print("These files are loaded already")
+    print(f"{store.lookup().count()} rows in {args.out}/lookup, {store.rejects().count()} in {args.out}/rejects")
+    if passed_over := store.files().where("file_format IS NULL").count():
+        print(f"{passed_over} files of other formats were not read; see {args.out}/files")
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive = LineArchive(spark, f"{args.out}/lines")
+    if args.add:
+        lines = read_parquet(spark, args.add)
+        for label, batch in ({args.label: lines} if args.label else monthly_batches(lines, args.run_date)).items():
+            print(f"Batch {label} is {'there already' if archive.has_batch(label) else 'new'}")
+            archive.append(batch, label)
+    if args.compact:
+        _print_replaced(archive.compact())
+    print(f"{archive.read().count()} lines in {archive.path}")
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args)
     if args.inbox and args.stage == "prepare":
@@ -75,13 +128,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _scan_inbox(inputs: Inputs, args: argparse.Namespace) -> OfferScan:
-    if "header_aliases" not in inputs:
-        inputs = inputs.replacing(header_aliases=alias_table(inputs.spark))
-    scan = load_workbook_folder(inputs, args.inbox, args.out)
+    scan = load_workbook_folder(_with_aliases(inputs), args.inbox, args.out)
     print(f"{scan.rejected.count()} files set aside in {args.out}/rejected")
     return scan
 
 
+def _with_aliases(inputs: Inputs) -> Inputs:
+    return inputs if "header_aliases" in inputs else inputs.replacing(header_aliases=alias_table(inputs.spark))
+
+
+def _stored_index(spark: SparkSession, args: argparse.Namespace) -> ListingIndex | None:
+    return ListingIndex(spark, args.index) if args.index else None
+
+
+def _print_replaced(folders: list[str]) -> None:
+    for folder in folders:
+        print(f"No longer read, and yours to delete: {folder}")
+
+
 def _print_delivery(index: DataFrame, out: str) -> None:
     written, too_large = index.selectExpr("count(path)", "count_if(path IS NULL)").first()
     print(f"{written} reports in {out}/workbooks/files")
@@ -93,13 +157,17 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     given = vars(args)
     tables = {name: read_parquet(spark, given[name]) for name in _PARQUET_INPUTS if given[name]}
     for kind, name in _EXPORTED_INPUTS.items():
-        if given[kind] and args.format:
+        if given[kind] and (args.format or not _is_table(spark, given[kind])):
             tables[name] = scan_table(spark, given[kind], kind, args.format, multi_line=args.multi_line)
         elif given[kind]:
             tables[name] = read_parquet(spark, given[kind])
     return Inputs(spark, args.data, **tables)
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or bool(glob(spark, f"{path}/part-00000-*.parquet"))
+
+
 def _options(args: argparse.Namespace) -> Options:
     return Options(
         min_stock=args.min_stock,
@@ -129,8 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     for name in (*_PARQUET_INPUTS, *_EXPORTED_INPUTS):
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
     inputs.add_argument(
-        "--format", choices=("csv", "xlsx", "parquet"),
-        help="read catalog, restrictions, lookup and market as exported files, by their headers",
+        "--format", choices=FILE_FORMATS,
+        help="of the catalog, restrictions, lookup and market files (default: a Parquet table, or files of any format)",
     )
     inputs.add_argument(
         "--multi-line", action=argparse.BooleanOptionalAction,
@@ -147,18 +215,44 @@ def _parser() -> argparse.ArgumentParser:
     naming = argparse.ArgumentParser(add_help=False, parents=[sourcing])
     naming.add_argument("--report-name", metavar="NAME", help="of the spreadsheets (default: that of each price list)")
 
+    on_index = argparse.ArgumentParser(add_help=False)
+    on_index.add_argument("--index", metavar="PATH", help="a stored index, in place of catalog, lookup and market")
+
     parser = argparse.ArgumentParser(prog="offerprep", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    report = commands.add_parser("report", parents=[sourcing], help="shortlist offers that are loaded as tables")
+    report = commands.add_parser("report", parents=[sourcing, on_index], help="shortlist offers loaded as tables")
     report.add_argument("--same-options", action="store_true", help="ignore the offers' own thresholds and switches")
     report.set_defaults(handler=_report)
 
-    workbooks = commands.add_parser("workbooks", parents=[naming], help="make a report for each supplier workbook")
+    worklist = commands.add_parser("worklist", parents=[sourcing, on_index], help="list the barcodes to look up")
+    worklist.add_argument("--inbox", help="take the offers from these .xlsx price lists")
+    worklist.set_defaults(handler=_worklist)
+
+    workbooks = commands.add_parser("workbooks", parents=[naming, on_index], help="make a report for each workbook")
     workbooks.add_argument("inbox", help="folder of .xlsx price lists, or one of them")
     workbooks.set_defaults(handler=_workbooks)
 
+    watch = commands.add_parser("watch", parents=[sourcing, on_index], help="report on each new version in an inbox")
+    watch.add_argument("inbox", help="folder to which .xlsx price lists are delivered")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep running, and date reports as they arrive")
+    watch.add_argument("--compact", action="store_true", help="compact the stream's tables after catching up")
+    watch.set_defaults(handler=_watch)
+
+    index = commands.add_parser("index", parents=[sourcing], help="store each barcode's listings and market values")
+    index.set_defaults(handler=_index)
+
+    lookups = commands.add_parser("lookups", parents=[common], help="load hand-saved lookup exports")
+    lookups.add_argument("exports", help="folder of CSV, Parquet and .xlsx files")
+    lookups.set_defaults(handler=_lookups)
+
+    archive = commands.add_parser("archive", parents=[common], help="add to the archive of offer lines, or compact it")
+    archive.add_argument("--add", metavar="PATH", help="Parquet table of offer lines")
+    archive.add_argument("--label", help="of that batch (default: a batch for each month that is over)")
+    archive.add_argument("--compact", action="store_true")
+    archive.set_defaults(handler=_archive)
+
     stage = commands.add_parser("stage", parents=[naming], help="run one stage and stop for the next export")
     stage.add_argument("stage", choices=STAGES)
     stage.add_argument("--redo", action="store_true", help="run it even if it is complete")

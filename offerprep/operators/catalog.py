@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from offerprep.functions.cells import clean_asin, parse_barcode
 from offerprep.functions.text import blank_null_words
+from offerprep.operators.columns import headers_of, with_headers_of
 from offerprep.operators.sequences import first_per_group
 from offerprep.operators.tuning import computed_once
 
@@ -19,7 +20,7 @@ SUPERSEDED_COLUMNS = ("description", "qnty", "price", "Value")
 def prune_catalog(catalog: DataFrame) -> DataFrame:
     """Drop whichever stale and superseded columns the catalog has."""
     unwanted = {name.lower() for name in STALE_COLUMNS + SUPERSEDED_COLUMNS}
-    return catalog.drop(*[name for name in catalog.columns if name.lower() in unwanted])
+    return catalog.drop(*[name for name, header in headers_of(catalog).items() if header.lower() in unwanted])
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
@@ -27,13 +28,13 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     pruned = prune_catalog(catalog)
     texts = [name for name, data_type in pruned.dtypes if data_type == "string" and name != "barcode"]
     cleaned = pruned.withColumns({**{name: blank_null_words(name) for name in texts}, "asin": clean_asin("asin")})
-    return cleaned.withColumn("barcode", computed_once(parse_barcode("barcode")))
+    return with_headers_of(catalog, cleaned.withColumn("barcode", computed_once(parse_barcode("barcode"))))
 
 
 def dedupe_listings(catalog: DataFrame) -> DataFrame:
     """The first row of each barcode and ASIN pair. Rows that lack either are no listing."""
     pairs = catalog.where("barcode IS NOT NULL AND asin IS NOT NULL")
-    return first_per_group(pairs, ["barcode", "asin"], ["catalog_row"])
+    return with_headers_of(catalog, first_per_group(pairs, ["barcode", "asin"], ["catalog_row"]))
 
 
 def filter_prohibited(listings: DataFrame) -> DataFrame:

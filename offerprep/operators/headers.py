@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.functions.text import NULL_WORDS, blank_null_words, fold, text_array
+from offerprep.functions.typed_cells import kind_at, typed_cell
 from offerprep.operators.joins import skew_join
 from offerprep.operators.tuning import computed_once
 from offerprep.sources.inputs import InputError
@@ -72,10 +73,10 @@ def rejected_sheets(grid: DataFrame, layouts: DataFrame) -> DataFrame:
 def bind_lines(grid: DataFrame, layouts: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
     """The data rows of usable sheets as raw offer lines. Rows with nothing in them are left out.
 
-    The supplier's further columns come twice: ``extra_cells`` has a cell for each of the layout's
-    extra columns, and ``extras`` has 'name=cell' for those that are filled.
+    The supplier's further columns come twice: ``extra_cells`` has a typed cell for each of the
+    layout's extra columns, and ``extras`` has 'name=cell' for those that are filled. A grid holds only text.
     """
-    rows = grid.where("row_pos > 1").select("sheet_id", "row_pos", "cells")
+    rows = grid.where("row_pos > 1").selectExpr("sheet_id", "row_pos", "cells", "'' AS kinds")
     return _as_lines(skew_join(rows, _usable(layouts), "sheet_id"), null_words)
 
 
@@ -94,11 +95,14 @@ def _as_lines(rows: DataFrame, null_words: tuple[str, ...]) -> DataFrame:
     def cell(place: Column | str) -> Column:
         return F.try_element_at("cells", place)
 
+    def typed(place: Column) -> Column:
+        return typed_cell(kind_at(F.col("kinds"), place), cell(place))
+
     cells = computed_once(F.transform("cells", lambda text: blank_null_words(text, null_words)))
     lines = rows.withColumn("cells", cells).select(
         "sheet_id", "row_pos", *[cell(name).alias(name) for name in FIELDS], "has_stock", "has_brand",
-        F.transform("extra_columns.column_pos", cell).alias("extra_cells"), "extra_columns",
+        F.transform("extra_columns.column_pos", typed).alias("extra_cells"), "extra_columns",
     )
-    extras = "array_compact(zip_with(extra_columns.column_name, extra_cells, (name, cell) -> name || '=' || cell))"
+    extras = "array_compact(zip_with(extra_columns.column_name, extra_cells, (name, c) -> name || '=' || c.text))"
     filled = f"coalesce({', '.join(FIELDS)}) IS NOT NULL OR size(extras) > 0"
     return lines.withColumn("extras", F.expr(extras)).drop("extra_columns").where(filled)

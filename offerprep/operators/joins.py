@@ -1,6 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerprep.operators.columns import rename_apart
+
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -19,8 +24,29 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
 
 def resolve_collisions(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Join two tables. Of a column that both have, the right one's stays, even where it is null."""
-    shared = {name.lower() for name in right.columns} - set(on)
-    return skew_join(right, left.drop(*[name for name in left.columns if name.lower() in shared]), on)
+    return skew_join(right, give_way(left, right, on), on)
+
+
+def give_way(left: DataFrame, right: DataFrame, keep: list[str]) -> DataFrame:
+    """The left table without the columns that the right one has too, but for those to keep.
+
+    Names that differ in case are different columns. The left one is renamed, and keeps its header.
+    """
+    rest = left.drop(*[name for name in left.columns if name in right.columns and name not in keep])
+    taken = {name.lower() for name in right.columns}
+    alike = [name for name in rest.columns if name.lower() in taken and name not in keep]
+    return rename_apart(rest, dict(zip(alike, alike)), right.columns)
+
+
+def only_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table, found without shuffling them.
+
+    That takes a broadcast, so the stored rows are counted first. If they are more than
+    ``MAX_BROADCAST_KEYS``, all rows are returned, and the join that follows has to pick them out.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys.select(key)), key, "left_semi")
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:

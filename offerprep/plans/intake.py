@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.operators.headers import bind_lines, header_columns, rejected_sheets, sheet_layouts
+from offerprep.operators.report import HEADERS
 from offerprep.operators.sequences import annotate_all, row_number
 from offerprep.operators.tuning import spread
 from offerprep.options import RUN_DATE, STANDARD, Options
-from offerprep.plans.run import SourcingRun
-from offerprep.sinks.workbooks import export_workbooks
+from offerprep.sinks.workbooks import export_workbooks, reopen_workbooks
+from offerprep.sources.exports import scan_table
 from offerprep.sources.inputs import Inputs
 from offerprep.sources.workbooks import OfferScan, restore_workbooks, scan_offers, workbook_files
 from offerprep.storage.folders import materialize, output_folder, save_table
+from offerprep.upkeep.index import ListingIndex, open_run
 
 
 def load_workbook_folder(inputs: Inputs, inbox: str, folder: str) -> OfferScan:
@@ -34,15 +36,35 @@ def as_offers(scan: OfferScan, name: str | None = None) -> dict[str, DataFrame]:
 
 
 def report_on_workbooks(
-    inputs: Inputs, scan: OfferScan, folder: str, run_date: date, options: Options = STANDARD, name: str | None = None
+    inputs: Inputs,
+    scan: OfferScan,
+    folder: str,
+    run_date: date,
+    options: Options = STANDARD,
+    name: str | None = None,
+    index: ListingIndex | None = None,
 ) -> DataFrame:
     """Deliver a dated report workbook for each usable workbook of a scan, and return their rows."""
-    run = SourcingRun(inputs.replacing(**as_offers(scan, name)), options)
+    run = open_run(inputs.replacing(**as_offers(scan, name)), options, index=index)
     report = save_table(run.report, f"{folder}/report")
     export_workbooks(report, run.inputs["offer_files"], run_date, f"{folder}/workbooks")
     return report
 
 
+def deliver_in_buyer_format(
+    inputs: Inputs, inbox: str, catalog: str, folder: str, name: str, run_date: date, options: Options = STANDARD
+) -> DataFrame:
+    """Report on an inbox's workbooks with the buyer's catalog files, all under one name and each in its own folder.
+
+    Returns the cells that were passed through from the catalog and the suppliers, as the saved files
+    hold them, so that their headers and types can be held against the originals.
+    """
+    inputs = inputs.replacing(catalog_listings=scan_table(inputs.spark, catalog, "catalog"))
+    report_on_workbooks(inputs, load_workbook_folder(inputs, inbox, folder), folder, run_date, options, name)
+    cells = reopen_workbooks(inputs.spark.read.parquet(f"{folder}/workbooks/index"), f"{folder}/workbooks")
+    return cells.where(~F.col("header").isin("brand", *HEADERS.values()))
+
+
 def workbook_sourcing_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

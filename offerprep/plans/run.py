@@ -12,9 +12,10 @@ from offerprep.operators.brands import (
     flag_restricted,
 )
 from offerprep.operators.catalog import clean_catalog
-from offerprep.operators.joins import skew_join
+from offerprep.operators.columns import headers_of, rename_apart, with_headers_of
+from offerprep.operators.joins import give_way, only_keys, skew_join
 from offerprep.operators.listings import find_missing_barcodes, listing_index
-from offerprep.operators.lookup import lookup_pairs
+from offerprep.operators.lookup import explode_barcodes, lookup_pairs
 from offerprep.operators.market import MARKET_VALUES, attach_market, clean_market, filter_sales_rank, filter_sellable
 from offerprep.operators.offers import (
     OFFER_BARCODE,
@@ -24,7 +25,7 @@ from offerprep.operators.offers import (
     parse_lines,
 )
 from offerprep.operators.report import attach_offer, backfill_description, layout_report, share_first_description
-from offerprep.operators.tuning import spread
+from offerprep.operators.tuning import planned_bytes, spread
 from offerprep.options import STANDARD, Options
 from offerprep.sources.inputs import REQUIRED_COLUMNS, Inputs
 from offerprep.storage.folders import materialize
@@ -32,7 +33,10 @@ from offerprep.storage.folders import materialize
 # The options that an offer may set for itself, if the run lets it.
 OWN_OPTIONS = ("min_stock", "max_rank", "use_lookup", "drop_restricted")
 
-# Names that a run gives to columns of its own. An input column with such a name gets a prefix.
+# With so many bytes of catalog files for each offered row, most of the catalog is not offered.
+NARROW_OFFER_BYTES = 100
+
+# Names that a run gives to columns of its own. An input column with such a name gets a prefix, and keeps its header.
 _WORKING_NAMES = frozenset([
     *REQUIRED_COLUMNS["offer_files"], *REQUIRED_COLUMNS["offer_lines"], *REQUIRED_COLUMNS["catalog_listings"],
     *OWN_OPTIONS, *MARKET_VALUES, "brand_rule", "allowed_brands", "brand_key", "restricted",
@@ -51,6 +55,7 @@ class SourcingRun:
     def __init__(self, inputs: Inputs, options: Options = Options(), own_options: bool = False) -> None:
         self.inputs = inputs
         self.options = options
+        self.own_options = own_options
         self._own = [name for name in OWN_OPTIONS if own_options and name in inputs["offer_files"].columns]
 
     @classmethod
@@ -60,12 +65,13 @@ class SourcingRun:
 
     def check_inputs(self) -> None:
         """Fail before any work is done, naming all that the report's inputs lack."""
-        names = ["offer_files", "offer_lines", "catalog_listings", "market_listings"]
-        if self._drops_brands:
-            names.append("restricted_brands")
-        if self.uses_lookup:
-            names.append("lookup_listings")
-        self.inputs.check(names)
+        restrictions = ["restricted_brands"] if self._drops_brands else []
+        self.inputs.check(["offer_files", "offer_lines", *restrictions, *self.product_inputs])
+
+    @property
+    def product_inputs(self) -> list[str]:
+        """The inputs that say which listings a barcode has and how they sell."""
+        return ["catalog_listings", "market_listings", *(["lookup_listings"] if self.uses_lookup else [])]
 
     def option(self, name: str) -> Column:
         """An option's value on lines and prepared rows: the offer's own, or else the run's."""
@@ -76,6 +82,13 @@ class SourcingRun:
         """Whether barcodes are recovered for any offer. No lookup is the same as an empty one."""
         return (self.options.use_lookup or "use_lookup" in self._own) and "lookup_listings" in self.inputs
 
+    @cached_property
+    def loosest_rank(self) -> int:
+        """The highest rank limit of any offer."""
+        if "max_rank" in self._own:
+            return self.offer_settings.agg(F.max("max_rank")).first()[0] or 0
+        return self.options.max_rank
+
     @cached_property
     def offer_settings(self) -> DataFrame:
         """What the lines need to know of their offer, with defaults filled in and exceptions in lower case."""
@@ -140,13 +153,12 @@ class SourcingRun:
     @cached_property
     def missing_barcodes(self) -> DataFrame:
         """The offered barcodes that the catalog lacks, each with its ``offer_count``."""
-        offered = self.offered_barcodes.groupBy("barcode").agg(F.expr("count(*) AS offer_count"))
-        return find_missing_barcodes(offered, self.catalog)
+        return self.not_in_catalog(self.offered_barcodes.groupBy("barcode").agg(F.expr("count(*) AS offer_count")))
 
     @cached_property
     def catalog(self) -> DataFrame:
         own = (*REQUIRED_COLUMNS["catalog_listings"], "brand")
-        return _keep_apart(clean_catalog(self.inputs["catalog_listings"]), own, "catalog")
+        return _keep_apart(clean_catalog(self.inputs["catalog_listings"]), own, "catalog", "extras", "extra_cells")
 
     @cached_property
     def lookup_pairs(self) -> DataFrame:
@@ -181,7 +193,8 @@ class SourcingRun:
     def report(self) -> DataFrame:
         """The shortlist. The prepared offers are saved on the way, so the lines are read once."""
         self.check_inputs()
-        return self.report_of(materialize(self.prepared), self.sellable_listings)
+        prepared = materialize(self.prepared)
+        return self.report_of(prepared, self.sellable_listings_of(prepared))
 
     @cached_property
     def offer_columns(self) -> list[str]:
@@ -191,14 +204,31 @@ class SourcingRun:
 
     def merge_lines(self, kept_lines: DataFrame) -> DataFrame:
         """Prepared rows from the given kept lines."""
-        return consolidate_offers(kept_lines, ["has_brand", *self.offer_columns, *self._own])
+        merged = consolidate_offers(kept_lines, ["has_brand", *self.offer_columns, *self._own])
+        return with_headers_of(kept_lines, merged)
+
+    def not_in_catalog(self, rows: DataFrame) -> DataFrame:
+        """The rows whose barcode no catalog row has."""
+        return find_missing_barcodes(rows, self.catalog)
+
+    def sellable_listings_of(self, offered: DataFrame) -> DataFrame:
+        """The sellable listings of at least the barcodes of these stored rows.
+
+        If those are few beside the catalog, then catalog, lookup and market are reduced as they are
+        scanned, and only rows of the offered barcodes and their listings are ever shuffled.
+        """
+        if offered.count() * NARROW_OFFER_BYTES > planned_bytes(self.inputs["catalog_listings"]):
+            return self.sellable_listings
+        pairs = None
+        if self.uses_lookup:
+            codes = only_keys(explode_barcodes(self.inputs["lookup_listings"]), offered, "barcode")
+            pairs = codes.select("barcode", "asin").distinct()
+        listings = materialize(listing_index(only_keys(self.catalog, offered, "barcode"), pairs))
+        return attach_market(listings, only_keys(filter_sellable(self.market, self.loosest_rank), listings, "asin"))
 
     def with_market(self, listings: DataFrame) -> DataFrame:
         """The listings, once for each of their market rows that can pass for some offer."""
-        if "max_rank" in self._own:
-            loosest = self.offer_settings.agg(F.max("max_rank")).first()[0]
-            return attach_market(listings, filter_sellable(self.market, loosest or 0))
-        return attach_market(listings, self.sellable_market)
+        return attach_market(listings, filter_sellable(self.market, self.loosest_rank))
 
     def shortlist(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
         """One row per prepared row and sellable listing of its barcode, not yet laid out."""
@@ -208,12 +238,15 @@ class SourcingRun:
         return rows.where(self._origin_is_wanted())
 
     def report_of(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
-        """The report for saved prepared rows and the sellable listings of their barcodes."""
-        from_offer = ["brand", *_passed_through(prepared)]
-        taken = {name.lower() for name in from_offer}
-        from_catalog = [name for name in _passed_through(listings) if name.lower() not in taken]
+        """The report for saved prepared rows and the sellable listings of their barcodes.
+
+        A supplier's column takes the place of the catalog's only if their headers are exactly the same.
+        """
+        from_offer = _passed_through(prepared)
+        replaced = [name for name, header in _passed_through(listings).items() if header in from_offer.values()]
+        listings = give_way(listings.drop(*replaced), prepared, ["barcode", "brand"])
         rows = self.shortlist(share_first_description(prepared), listings)
-        return layout_report(backfill_description(rows), from_catalog + from_offer)
+        return layout_report(backfill_description(rows), [*_passed_through(listings), "brand", *from_offer])
 
     @property
     def _drops_brands(self) -> bool:
@@ -227,10 +260,10 @@ class SourcingRun:
         return self.option("use_lookup") | F.expr("origin = 'catalog'")
 
 
-def _passed_through(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in _WORKING_NAMES]
+def _passed_through(rows: DataFrame) -> dict[str, str]:
+    return {name: header for name, header in headers_of(rows).items() if name not in _WORKING_NAMES}
 
 
-def _keep_apart(table: DataFrame, own: tuple[str, ...], prefix: str) -> DataFrame:
-    clashing = [name for name in table.columns if name.lower() in _WORKING_NAMES and name not in own]
-    return table.withColumnsRenamed({name: f"{prefix} {name}" for name in clashing}) if clashing else table
+def _keep_apart(table: DataFrame, own: tuple[str, ...], prefix: str, *reserved: str) -> DataFrame:
+    clashing = [name for name in table.columns if name.lower() in (*_WORKING_NAMES, *reserved) and name not in own]
+    return rename_apart(table, {name: f"{prefix} {name}" for name in clashing})

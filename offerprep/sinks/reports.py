@@ -13,7 +13,7 @@ from offerprep.functions.text import column
 from offerprep.operators.joins import skew_join
 from offerprep.operators.report import HEADERS
 from offerprep.operators.tuning import task_count
-from offerprep.sources.exports import CSV_DIALECT
+from offerprep.sources.export_files import CSV_DIALECT
 from offerprep.storage.tables import KeyedTable
 
 _ORDER = ["offer_id", "barcode", "asin"]

@@ -13,13 +13,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType
 
 from offerprep.functions.labels import report_name
-from offerprep.functions.text import as_text
+from offerprep.functions.text import column
+from offerprep.functions.typed_cells import NUMBER, TYPED_CELL, initial_of, kind_and_text, kind_at
+from offerprep.operators.columns import headers_of
 from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.report import HEADERS, LAYOUT
 from offerprep.operators.tuning import task_count
+from offerprep.sources.workbooks import decode_workbooks
 from offerprep.sources.xlsx import MAX_ROWS, write_sheet
 from offerprep.storage.files import open_location, whole_file, with_content
 from offerprep.storage.folders import qualify, save_table
@@ -42,17 +45,29 @@ def export_workbooks(
 ) -> DataFrame:
     """Write each offer's workbook to ``<folder>/files/<offer_id>/``, in place of one with the same name.
 
-    ``<folder>/index`` gets a row per offer, and is returned: offer_id, file_name, headers, row_count
-    and the file's ``path`` under the folder. An offer too large for one sheet is not cut: its path is
-    null, and its rows are not gathered. The others' rows stream into their files, never held whole.
+    Those of other offers or names stay. ``<folder>/index`` lists this export, as ``write_workbooks``
+    does, and is returned.
+    """
+    return save_table(write_workbooks(report, offers, run_date, folder, max_rows), f"{folder}/index")
+
+
+def write_workbooks(
+    report: DataFrame, offers: DataFrame, run_date: date, folder: str, max_rows: int = MAX_ROWS
+) -> DataFrame:
+    """A row per offer, whose workbook is written as that row is computed. So save the result, once.
+
+    It has offer_id, file_name, headers, row_count and the file's ``path`` under the folder. An offer
+    too large for one sheet is not cut: its path is null, and its rows are not gathered. The others'
+    rows stream into their files, never held whole.
 
     The report is read twice, so pass a stored one. Qnty shows only for offers that have stock.
-    If offers have ``extra_names``, the report's ``extra_cells`` are spread into those columns, each
-    in place of a catalog column with its name.
+    Every column shows its header and every cell keeps its type. If offers have ``extra_names``, the
+    report's ``extra_cells`` are spread into those columns, each in place of a catalog column with
+    exactly that header.
     """
     if "extra_names" not in offers.columns:
-        nothing = F.array().cast("array<string>")
-        offers, report = offers.withColumn("extra_names", nothing), report.withColumn("extra_cells", nothing)
+        offers = offers.withColumn("extra_names", F.array().cast("array<string>"))
+        report = report.withColumn("extra_cells", F.array().cast(ArrayType(TYPED_CELL)))
     shown = [name for name in report.columns if name not in _NOT_SHOWN]
 
     sizes = report.groupBy("offer_id").count()
@@ -65,7 +80,7 @@ def export_workbooks(
     )
     sheets = offers.join(sizes, "offer_id", "left").select("offer_id", sheet.alias("sheet"))
     rows = skew_join(report, sheets.where("sheet.fits").select("offer_id"), "offer_id", "left_semi").select(
-        "offer_id", "barcode", "asin", "row_pos", F.concat(F.array(*map(as_text, shown)), "extra_cells").alias("cells")
+        "offer_id", "barcode", "asin", "row_pos", *_row_cells(report, shown)
     )
     # Encoding costs far more than the rows' bytes suggest, so the tasks must not be merged for being small.
     # By offer_id itself, Spark would skip this shuffle for that of the joins, which it is free to split later.
@@ -77,7 +92,7 @@ def export_workbooks(
         for entries in batched(_write_sheets(batches, location), _ENTRIES_PER_BATCH):
             yield pa.record_batch(list(zip(*entries)), schema=_INDEX)
 
-    return save_table(ordered.select("sheet", "cells").mapInArrow(write, from_arrow_schema(_INDEX)), f"{folder}/index")
+    return ordered.select("sheet", "cells", "kinds").mapInArrow(write, from_arrow_schema(_INDEX))
 
 
 def read_exported(index: DataFrame, folder: str) -> DataFrame:
@@ -86,22 +101,53 @@ def read_exported(index: DataFrame, folder: str) -> DataFrame:
     return files.drop("path").withColumnRenamed("content", "file_bytes")
 
 
+def reopen_workbooks(index: DataFrame, folder: str) -> DataFrame:
+    """Every filled data cell of an export's files, as a spreadsheet program would find it.
+
+    Each has offer_id, file_name, its row's ``row_pos``, ``barcode`` and ``asin``, its ``header`` and
+    its ``cell_type``. A 'number' is in ``number_value``, a 'boolean' or 'text' in ``text_value``.
+    """
+    files = read_exported(index.where("path IS NOT NULL"), folder).withColumnRenamed("offer_id", "workbook_id")
+    damage = F.concat("file_name", F.lit(" of offer "), "sheet_id", F.lit(" is unreadable: "), "problem")
+    pieces = decode_workbooks(files).where(F.assert_true(F.isnull("problem"), damage).isNull())
+    cells = pieces.selectExpr("sheet_id", "file_name", "header", "inline(rows)").selectExpr(
+        "sheet_id AS offer_id", "file_name", "row_pos", "bigint(cells[0]) AS barcode", "cells[1] AS asin", "kinds",
+        "posexplode(arrays_zip(header, cells)) AS (place, cell)",
+    )
+    kind, text = kind_at(F.col("kinds"), F.col("place") + 1), F.col("cell.cells")
+    return cells.where(text.isNotNull()).select(
+        "offer_id", "file_name", "row_pos", "barcode", "asin", "cell.header", kind.alias("cell_type"),
+        F.when(kind == NUMBER, text.try_cast("double")).alias("number_value"),
+        F.when(kind != NUMBER, text).alias("text_value"),
+    )
+
+
+def _row_cells(report: DataFrame, shown: list[str]) -> list[Column]:
+    """A row's ``cells`` as text and the initials of their ``kinds``. Stock and price are numbers unless labelled."""
+    kinds, texts = zip(*[kind_and_text(column(name), report.schema[name].dataType) for name in shown])
+    initials = [initial_of(F.lit(NUMBER) if name in ("qnty", "price") else kind) for name, kind in zip(shown, kinds)]
+    return [
+        F.concat(F.array(*texts), "extra_cells.text").alias("cells"),
+        F.concat(*initials, F.array_join(F.transform("extra_cells.kind", initial_of), "")).alias("kinds"),
+    ]
+
+
 def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
-    """Each offer's columns in report order: header, index into the cells, and whether numeric."""
+    """Each offer's columns in report order: header, and index into the cells."""
+    headers = headers_of(report) | HEADERS
 
-    def described(header: Column, source: Column, numeric: bool | None) -> Column:
-        return F.struct(header.alias("header"), source.alias("source"), F.lit(numeric).cast("boolean").alias("numeric"))
+    def described(header: Column, source: Column) -> Column:
+        return F.struct(header.alias("header"), source.alias("source"))
 
     def fixed(name: str) -> Column:
-        numeric = name in ("qnty", "price") or isinstance(report.schema[name].dataType, NumericType)
-        entry = described(F.lit(HEADERS.get(name, name)), F.lit(shown.index(name)), numeric)
+        entry = described(F.lit(headers[name]), F.lit(shown.index(name)))
         if name == "qnty":
             return F.when(F.col("has_stock"), entry)
-        return entry if name in HEADERS else F.when(~F.array_contains("extra_names", name.lower()), entry)
+        return entry if name in HEADERS else F.when(~F.array_contains("extra_names", headers[name]), entry)
 
     others = F.concat(
         F.array_compact(F.array(*[fixed(name) for name in shown if name not in LAYOUT])),
-        F.transform("extra_names", lambda name, index: described(name, index + len(shown), None)),
+        F.transform("extra_names", lambda name, index: described(name, index + len(shown))),
     )
 
     def piece(part: str | slice) -> Column:
@@ -115,15 +161,20 @@ def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
 def _write_sheets(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[tuple]:
     """Write each sheet with the rows that follow it, and give its entry in the index."""
     file_system, root = open_location(location)
-    stream = (pair for batch in batches for pair in zip(batch["sheet"], batch["cells"].to_numpy(zero_copy_only=False)))
-    for described, _ in stream:
+    stream = (
+        row
+        for batch in batches
+        for row in zip(batch["sheet"], batch["cells"].to_numpy(zero_copy_only=False), batch["kinds"].to_pylist())
+    )
+    for described, *_ in stream:
         sheet, path = described.as_py(), None
-        headers, sources, numeric = zip(*[entry.values() for entry in sheet["columns"]])
+        headers, sources = zip(*[entry.values() for entry in sheet["columns"]])
         if sheet["fits"]:
             path = f"files/{sheet['offer_id']}/{_name_on_disk(sheet['file_name'])}"
-            rows = map(itemgetter(*sources), (cells for _, cells in islice(stream, sheet["row_count"])))
+            in_order = itemgetter(*sources)
+            rows = ((in_order(cells), in_order(kinds)) for _, cells, kinds in islice(stream, sheet["row_count"]))
             with whole_file(file_system, f"{root}/{path}") as file:
-                write_sheet(file, headers, numeric, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
+                write_sheet(file, headers, rows, large=sheet["row_count"] > _LARGE_SHEET_ROWS)
         yield sheet["offer_id"], sheet["file_name"], headers, sheet["row_count"], path
 
 

@@ -1,32 +1,26 @@
 """Folders of files with fixed headers: the catalog, the restrictions and the service's two exports."""
 
-import csv
-import io
-import sys
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 from offerprep.functions.cells import MONEY, clean_asin, parse_decimal, parse_double
-from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, as_text, blank_null_words, column, fold, strip
-from offerprep.operators.joins import skew_join
+from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, blank_null_words, column
+from offerprep.functions.typed_cells import BOOLEAN, NUMBER, TEXT, is_typed_cell, kind_and_text, typed_cell
+from offerprep.operators.columns import free_name, headed, with_headers_of
+from offerprep.operators.joins import stack
 from offerprep.operators.sequences import annotate_all, row_number
+from offerprep.sources.export_files import FileGroup, find_exports, read_exports
 from offerprep.sources.inputs import InputError
-from offerprep.sources.workbooks import decode_workbooks, workbook_files
-from offerprep.sources.xlsx import EXACT_NUMBER, MAX_COLUMNS
-from offerprep.storage.files import open_location
-from offerprep.storage.folders import materialize_measured
+from offerprep.storage.folders import materialize, materialize_measured, save_table
 
-# Tasks carry this module's functions with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# CSV as spreadsheets write it: quotes are doubled and white space is kept.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A number that a spreadsheet holds without dropping a leading zero or rounding a digit before the point.
+_PLAIN_NUMBER = r"^-?(0|[1-9][0-9]{0,14})(\.[0-9]+(E-?[0-9]{1,2})?)?\z"
+_ROW_DETAILS = ("_path", "_row", "_cells", "_malformed")
 
 
 class Field(NamedTuple):
@@ -74,193 +68,158 @@ FILE_KINDS = {
         Field("FBA Fees:", "fba_fee", _money),
     ),
 }
-# Further columns that jobs know by these names. All others keep the spelling of their header.
-_KNOWN_FURTHER = ("catalog_row", "brand", "exported_at")
 
 
 def scan_table(
     spark: SparkSession,
     path: str,
     kind: str,
-    file_format: str = "csv",
+    file_format: str | None = None,
     folder_columns: dict[str, str] | None = None,
     null_words: tuple[str, ...] = NULL_WORDS,
     multi_line: bool | None = None,
     further_types: dict[str, str] | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Read all 'csv', 'parquet' or 'xlsx' files under a path into one typed table.
+    """Read the 'csv', 'parquet' and 'xlsx' files under a path, or those of one format, into one typed table.
 
     Columns are found by each file's own header, in any order and case, under the service's
-    headers or the table's names. Null words and unreadable numbers give null. A file that lacks a
-    required column fails the scan. ``folder_columns`` gives the names and types of values that
-    folders such as 'export_day=2026-06-30' state.
+    headers or the table's names, as numbers or as text. Null words and unreadable numbers give
+    null. A file that lacks a required column fails the scan. So does a row with more cells than
+    headers, unless ``rejects`` names a table for such rows. ``folder_columns`` gives the names and
+    types of values that folders such as 'export_day=2026-06-30' state.
 
     Further columns are kept under their own headers: all of a catalog's, and otherwise
-    ``exported_at`` and those in ``further_types``. Each has the type declared there, or else its
-    type in Parquet; in other formats it is numeric if all its cells are plain numbers. A catalog
-    is numbered by path and row if it has no catalog_row.
-
-    Spark can split a CSV file only if no cell holds a line break. Say so with ``multi_line``, or
-    leave it to one more parallel pass to find out.
+    ``exported_at`` and those in ``further_types``. Each has the type declared there, or else the
+    type that its cells share, or else holds typed cells. CSV has no types, so its cells are numbers
+    if all of a column's are plain numbers. A catalog is numbered by path and row if it has no catalog_row.
     """
-    fields = FILE_KINDS[kind]
-    if file_format == "xlsx":
-        headers, rows = _workbook_parts(spark, path)
-    elif file_format in ("csv", "parquet"):
-        headers, rows = _file_headers(spark, path, file_format), None
-    else:
-        raise InputError(f"Unknown file format {file_format!r}.")
-
-    headers, width = _check_headers(headers, fields)
-    declared = {header.lower().strip(WHITE_SPACE): data_type for header, data_type in (further_types or {}).items()}
-    spellings = _further_headers(headers, fields) if width > len(fields) else {}
-    further = [name for name in spellings if kind == "catalog" or name in ("exported_at", *declared)]
-    if file_format == "csv":
-        rows = _csv_rows(spark, path, width, _has_line_breaks(spark, path) if multi_line is None else multi_line)
-    if file_format == "parquet":
-        cells = _parquet_cells(spark, path, fields, further)
+    groups = read_exports(find_exports(spark, path, file_format), multi_line)
+    rows = align_rows(spark, groups, kind, folder_columns, null_words, further_types)
+    if rejects:
+        rows = materialize(rows)
+        save_table(rows.where("_malformed").selectExpr("_path AS file", "_cells AS cells"), rejects)
+        rows = rows.where("NOT _malformed")
     else:
-        names = [*[field.name for field in fields], *further]
-        places = F.transform(F.lit(names), _place_among_names).alias("_places")
-        located = skew_join(rows, headers.select("_file", "_path", places), "_file")
-        picked = [F.get("_cells", F.get("_places", index)).alias(name) for index, name in enumerate(names)]
-        cells = located.select("_path", "_row", *picked)
-
-    texts = [name for name, data_type in cells.dtypes[2:] if data_type == "string"]
-    cells = cells.withColumns({name: blank_null_words(name, null_words) for name in texts})
+        fault = F.concat("_path", F.lit(" has a row with more cells than headers: "), F.to_json("_cells"))
+        rows = rows.where(F.assert_true(~F.col("_malformed"), fault).isNull())
     if kind == "catalog":
-        further = [name for name in further if name != "catalog_row"]
-        untyped = [] if file_format == "parquet" else [name for name in further if name not in _KNOWN_FURTHER]
-        cells, inferred = _infer_types(cells, untyped)
-        cells, declared = _with_catalog_rows(cells), inferred | declared
-
-    def typed(name: str) -> Column:
-        if name in declared:
-            return column(name).try_cast(declared[name])
-        return _instant(column(name)) if name == "exported_at" and name in texts else column(name)
-
-    filed = [
-        F.regexp_extract("_path", f".*/{name}=([^/]*)/", 1).try_cast(data_type).alias(name)
-        for name, data_type in (folder_columns or {}).items()
-    ]
-    return cells.select(
-        *(["catalog_row"] if kind == "catalog" else []),
-        *filed,
-        *[field.parse(column(field.name)).alias(field.name) for field in fields],
-        *[typed(name).alias(name if name in _KNOWN_FURTHER else spellings[name]) for name in further],
-    )
-
-
-def _infer_types(cells: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Materialize the cells, and find a numeric type for those of the named columns that hold only numbers."""
-
-    def data_type(text: Column) -> Column:
-        is_number, is_whole = F.bool_and(text.rlike(rf"^{EXACT_NUMBER}\z")), F.bool_and(~text.contains("."))
-        return F.when(is_number & is_whole, "long").when(is_number, "double").otherwise("string")
-
-    metrics = {f"type{place}": data_type(column(name)) for place, name in enumerate(names)}
-    stored, measured = materialize_measured(cells, rows=F.count("*"), **metrics)
-    return stored, {name: measured[metric] for name, metric in zip(names, metrics)}
-
+        rows = with_headers_of(rows, _with_catalog_rows(_settle_types(rows.drop("_cells", "_malformed"))))
+    return rows.drop(*_ROW_DETAILS)
 
-def _with_catalog_rows(cells: DataFrame) -> DataFrame:
-    if "catalog_row" not in cells.columns:
-        return annotate_all(cells, ["_path", "_row"], catalog_row=row_number())
-    blank = F.raise_error(F.concat("_path", F.lit(" has a row without a readable catalog_row")))
-    return cells.withColumn("catalog_row", F.coalesce(F.col("catalog_row").try_cast("long"), blank))
-
-
-def _place_among_names(name: Column) -> Column:
-    return (F.array_position("_names", name) - 1).cast("int")
-
-
-def _check_headers(headers: DataFrame, fields: tuple[Field, ...]) -> tuple[DataFrame, int]:
-    """Each file's column names, and the most that any file has. Fails if one is missing."""
-    table_names = F.create_map(*[F.lit(text) for field in fields for text in (field.header.lower(), field.name)])
-    names = F.transform("_header", lambda text: F.coalesce(F.try_element_at(table_names, fold(text)), fold(text)))
-    absent = F.concat_ws(
-        ", ", *[F.when(_place_among_names(F.lit(field.name)) < 0, repr(field.header)) for field in fields]
-    )
-    fault = F.when(absent != "", F.concat("_path", F.lit(" lacks "), absent))
-    named, measured = materialize_measured(
-        headers.withColumn("_names", names).withColumn("_fault", fault),
-        width=F.max(F.size("_names")), fault=F.min("_fault"), faulty=F.count("_fault"),
-    )
-    if measured["faulty"]:
-        raise InputError(f"{measured['fault']}. Files that lack a column: {measured['faulty']}.")
-    return named, measured["width"] or 1
-
-
-def _further_headers(headers: DataFrame, fields: tuple[Field, ...]) -> dict[str, str]:
-    """The other columns' names in lower case, each with its spelling in the first file that has it."""
-    names = headers.select("_path", "_header", F.posexplode("_names"))
-    others = names.where(~F.col("col").isin([field.name for field in fields])).groupBy("col")
-    spelled = others.agg(F.min("pos").alias("pos"), strip(F.expr("min_by(_header[pos], (_path, pos))")).alias("header"))
-    found = spelled.orderBy("pos", "col").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise InputError(f"The files have more than {MAX_COLUMNS} different headers.")
-    return {row["col"]: row["header"] for row in found}
-
-
-def _workbook_parts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    pieces, measured = materialize_measured(
-        decode_workbooks(workbook_files(spark, path)),
-        problem=F.min(F.concat("file_name", F.lit(" is unreadable: "), "problem")),
-    )
-    if measured["problem"]:
-        raise InputError(measured["problem"])
-    return (
-        pieces.where("piece = 0").selectExpr("sheet_id AS _file", "file_name AS _path", "header AS _header"),
-        pieces.selectExpr("sheet_id AS _file", "inline(rows) AS (_row, _cells)"),
-    )
-
-
-def _file_headers(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Have the executors read just the header or schema of every file."""
-
-    def read_header(location: str) -> list[str]:
-        file_system, file_path = open_location(location)
-        if file_format == "parquet":
-            return pq.read_schema(file_path, filesystem=file_system).names
-        with io.TextIOWrapper(file_system.open_input_stream(file_path), "utf-8-sig", "replace", "") as text:
-            return next(filter(None, csv.reader(text)), [])
-
-    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [read_header(location) for location in batch["_path"].to_pylist()]
-            yield batch.append_column("_header", pa.array(found, pa.list_(pa.string())))
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    listed = files.selectExpr("_metadata.file_path AS _file", "path AS _path")
-    return listed.mapInArrow(add_headers, "_file string, _path string, _header array<string>")
-
-
-def _has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line opens a quoted cell that it does not close."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
-    return not lines.where(F.regexp_replace("value", r'(^|,)"(?:[^"]++|"")*+"', "$1x").rlike('(^|,)"')).isEmpty()
 
+def align_rows(
+    spark: SparkSession,
+    groups: list[FileGroup],
+    kind: str,
+    folder_columns: dict[str, str] | None = None,
+    null_words: tuple[str, ...] = NULL_WORDS,
+    further_types: dict[str, str] | None = None,
+) -> DataFrame:
+    """All rows of some groups of files, malformed ones too, with their details and the columns of ``scan_table``."""
+    fields, filed = FILE_KINDS[kind], folder_columns or {}
+    declared = {_folded(header): data_type for header, data_type in (further_types or {}).items()}
+    groups = groups or [_without_files(spark, fields)]
+    places = [_column_places(group.header, kind) for group in groups]
+    _check_headers(groups, places, fields)
+
+    names = {(field.name, 0): field.name for field in fields}
+    for key in dict.fromkeys(key for found in places for key in found if key not in names):
+        if kind == "catalog" or _folded(key[0]) in ("exported_at", *declared):
+            names[key] = free_name(key[0], [*_ROW_DETAILS, *filed, *names.values()])
+    parsers = {(field.name, 0): field.parse for field in fields} | {("brand", 0): column}
+    types = [
+        {key: group.rows.schema[f"c{place}"].dataType for key, place in found.items()}
+        for group, found in zip(groups, places)
+    ]
 
-def _csv_rows(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
-    names = [f"c{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
-    return reader.csv(path, recursiveFileLookup=True, multiLine=multi_line, **CSV_DIALECT).selectExpr(
-        "_metadata.file_path AS _file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS _row",
-        f"array({', '.join(names)}) AS _cells",
+    def converted(key: tuple[str, int], value: Column, data_type: DataType) -> Column:
+        cell_kind, written = kind_and_text(value, data_type)
+        text = blank_null_words(written, null_words)
+        plain = text if is_typed_cell(data_type) or data_type == StringType() else value
+        if key in parsers:
+            return parsers[key](text)
+        if _folded(key[0]) in declared or key == ("catalog_row", 0):
+            return plain.try_cast(declared.get(_folded(key[0]), "long"))
+        if key == ("exported_at", 0):
+            return value if data_type == TimestampType() else _instant(text)
+        is_uniform = not is_typed_cell(data_type) and all(own.get(key, data_type) == data_type for own in types)
+        return plain if is_uniform else typed_cell(cell_kind, text)
+
+    rows = stack(*[
+        group.rows.select(*_ROW_DETAILS, *[
+            converted(key, F.col(f"c{found[key]}"), own[key]).alias(name) for key, name in names.items() if key in found
+        ])
+        for group, found, own in zip(groups, places, types)
+    ])
+    return rows.select(
+        *_ROW_DETAILS,
+        *[F.regexp_extract("_path", f".*/{name}=([^/]*)/", 1).try_cast(filed[name]).alias(name) for name in filed],
+        *[headed(column(name), name, header) for (header, _), name in names.items()],
     )
 
 
-def _parquet_cells(spark: SparkSession, path: str, fields: tuple[Field, ...], further: list[str]) -> DataFrame:
-    """The required columns as text, and the further ones as they are."""
-    table = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
-
-    def spelled(*spellings: str) -> list[str]:
-        return [name for name in table.columns if name.lower().strip(WHITE_SPACE) in spellings]
-
-    return table.select(
-        F.expr("_metadata.file_path AS _path"),
-        F.expr("_metadata.row_index AS _row"),
-        *[F.coalesce(*map(as_text, spelled(field.name, field.header.lower()))).alias(field.name) for field in fields],
-        *[F.coalesce(*map(column, spelled(name))).alias(name) for name in further],
-    )
+def _folded(header: str) -> str:
+    return header.lower().strip(WHITE_SPACE)
+
+
+def _column_places(header: list[str | None], kind: str) -> dict[tuple[str, int], int]:
+    """Where each column stands. It is known by its name or exact header, and by how many like it came before."""
+    known = {spelling: field.name for field in FILE_KINDS[kind] for spelling in (field.name, field.header.lower())}
+    known |= {"catalog_row": "catalog_row", "exported_at": "exported_at"}
+    places, seen = {}, Counter()
+    for place, text in enumerate(header):
+        if spelled := (text or "").strip(WHITE_SPACE):
+            name = known.get(_folded(spelled), spelled)
+            name = spelled if seen[name] else name
+            places[name, seen[name]] = place
+            seen[name] += 1
+    return places
+
+
+def _check_headers(groups: list[FileGroup], places: list[dict], fields: tuple[Field, ...]) -> None:
+    absent = [", ".join(repr(field.header) for field in fields if (field.name, 0) not in found) for found in places]
+    faulty = [(group, headers) for group, headers in zip(groups, absent) if headers]
+    if faulty:
+        count = sum(group.files for group, _ in faulty)
+        raise InputError(f"{faulty[0][0].first_path} lacks {faulty[0][1]}. Files that lack a column: {count}.")
+
+
+def _without_files(spark: SparkSession, fields: tuple[Field, ...]) -> FileGroup:
+    columns = "".join(f", c{place} string" for place in range(len(fields)))
+    rows = spark.createDataFrame([], f"_path string, _row long, _cells array<string>, _malformed boolean{columns}")
+    return FileGroup([field.header for field in fields], 0, "", rows.limit(0))
+
+
+def _settle_types(rows: DataFrame) -> DataFrame:
+    """Materialize the rows, and turn each column of typed cells that are all of one kind into plain values."""
+    names = [field.name for field in rows.schema if is_typed_cell(field.dataType)]
+    metrics = {}
+    for place, name in enumerate(names):
+        kind, text = column(name)["kind"], column(name)["text"]
+        are_numbers = F.bool_and(F.when(kind.isNull(), text.rlike(_PLAIN_NUMBER)))
+        metrics |= {
+            f"first{place}": F.min(kind),
+            f"last{place}": F.max(kind),
+            f"untyped{place}": F.when(are_numbers, NUMBER).when(~are_numbers, TEXT),
+            f"whole{place}": F.bool_and(text.rlike(r"^-?[0-9]{1,18}\z")),
+        }
+    stored, measured = materialize_measured(rows, rows=F.count("*"), **metrics)
+
+    def settled(place: int, cell: Column) -> Column:
+        kinds = {measured[f"{metric}{place}"] for metric in ("first", "last", "untyped")} - {None}
+        if len(kinds) > 1:
+            return typed_cell(F.coalesce(cell["kind"], F.lit(measured[f"untyped{place}"])), cell["text"])
+        plain_types = {NUMBER: "long" if measured[f"whole{place}"] else "double", BOOLEAN: "boolean", TEXT: "string"}
+        return cell["text"].try_cast(plain_types[min(kinds, default=TEXT)])
+
+    return stored.withColumns({name: settled(place, column(name)) for place, name in enumerate(names)})
+
+
+def _with_catalog_rows(rows: DataFrame) -> DataFrame:
+    others = [column(name) for name in rows.columns if name != "catalog_row"]
+    if "catalog_row" not in rows.columns:
+        numbered = annotate_all(rows, ["_path", "_row"], catalog_row=row_number())
+        return numbered.select("catalog_row", *others)
+    blank = F.raise_error(F.concat("_path", F.lit(" has a row without a readable catalog_row")))
+    return rows.select(F.coalesce("catalog_row", blank).alias("catalog_row"), *others)

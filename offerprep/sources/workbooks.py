@@ -12,21 +12,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerprep.functions.text import NULL_WORDS
 from offerprep.operators.headers import bind_rows, with_layout
+from offerprep.sources.inbox import read_inbox
 from offerprep.sources.xlsx import Cells, read_first_sheet
-from offerprep.storage.files import ANY_FILE_AGE, list_files, with_content, write_files
+from offerprep.storage.files import list_files, with_content, write_files
 from offerprep.storage.folders import make_folder, materialize, qualify
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STREAM_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True, **ANY_FILE_AGE}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# The names of files and folders that Spark's file sources pass over.
-_UNDERSCORED = r"/(?!_metadata|_common_metadata)_[^/=]*(/|\z)"
 _CELLS = pa.list_(pa.string())
 _PIECES = pa.schema({
     "sheet_id": pa.int64(), "file_name": pa.string(), "problem": pa.string(), "header": _CELLS, "piece": pa.int32(),
-    "rows": pa.list_(pa.struct({"row_pos": pa.int64(), "cells": _CELLS})),
+    "rows": pa.list_(pa.struct({"row_pos": pa.int64(), "cells": _CELLS, "kinds": pa.string()})),
 })
 _PIECE_BYTES = 16 << 10
 _BATCH_BYTES = 4 << 20
@@ -51,43 +48,32 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every .xlsx file under a folder: workbook_id, file_name (its whole path) and file_bytes.
 
     The id is a hash of the whole path, so equal names in two subfolders are two workbooks. A file
-    that lies where ``restore_workbooks`` puts it has its id in the archive. Names that begin with
-    a dot are hidden.
+    that lies where ``restore_workbooks`` puts it has its id in the archive. No name is passed over.
     """
-    return read_workbook_files(list_files(spark, folder, ".xlsx"), folder)
+    paths = list_files(spark, folder).where(F.lower("path").endswith(".xlsx")).selectExpr("path", "1 AS version_no")
+    return _identify(with_content(paths), folder).drop("version_no")
 
 
-def read_workbook_files(paths: DataFrame, folder: str) -> DataFrame:
-    """The files at each ``path`` under a folder, as ``workbook_files`` gives them."""
-    return _identify(with_content(paths), folder)
+def workbook_file_stream(spark: SparkSession, folder: str, log: str, files_per_batch: int) -> DataFrame:
+    """The files as they arrive or are replaced, with a ``version_no`` each. Every version has an id of its own."""
+    return _identify(read_inbox(spark, folder, ".xlsx", log, files_per_batch), folder)
 
 
-def workbook_file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files as they arrive, but for those of ``unstreamed_paths``."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _identify(reader.options(maxFilesPerTrigger=files_per_batch, **_STREAM_OPTIONS).load(folder), folder)
-
-
-def unstreamed_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each workbook that no stream shows: empty ones, and those under names like '_june'."""
-    below = F.substr("path", F.lit(len(qualify(spark, folder)) + 1))
-    return list_files(spark, folder, ".xlsx").where((F.col("size") == 0) | below.rlike(_UNDERSCORED)).select("path")
-
-
-def restore_workbooks(archive: DataFrame, folder: str) -> int:
+def restore_workbooks(archive: DataFrame, folder: str, replace: bool = True) -> int:
     """Put the workbooks of an archive table back into subfolders of a folder as files, and count them."""
     make_folder(archive.sparkSession, folder)
     named = archive.select(_restored_path(F.col("workbook_id")).alias("path"), F.col("file_bytes").alias("content"))
-    return write_files(named, folder)
+    return write_files(named, folder, replace)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, beyond_header: bool = False) -> DataFrame:
     """Each file's first sheet in pieces of bounded size, with the workbook's id as ``sheet_id``.
 
-    A piece has the ``file_name``, the ``header`` and some ``rows`` of row_pos and cells. Every file
-    has a ``piece`` 0, which for an unreadable one says what the ``problem`` is.
+    A piece has the ``file_name``, the ``header`` and some ``rows`` of row_pos, cells and their kinds.
+    Every file has a ``piece`` 0, which for an unreadable one says what the ``problem`` is.
     """
-    return files.select("workbook_id", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_PIECES))
+    contents = files.select("workbook_id", "file_name", "file_bytes")
+    return contents.mapInArrow(lambda batches: _decode(batches, beyond_header), from_arrow_schema(_PIECES))
 
 
 def scan_offers(files: DataFrame, aliases: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> OfferScan:
@@ -118,21 +104,27 @@ def _restored_path(workbook_id: Column) -> Column:
 def _identify(found: DataFrame, folder: str) -> DataFrame:
     number = F.regexp_extract("path", r"/workbook-(-?[0-9]+)\.xlsx$", 1).try_cast("long")
     is_restored = F.col("path") == F.concat(F.lit(f"{qualify(found.sparkSession, folder)}/"), _restored_path(number))
-    identified = found.withColumn("workbook_id", F.coalesce(F.when(is_restored, number), F.xxhash64("path")))
-    return identified.selectExpr("workbook_id", "path AS file_name", "content AS file_bytes")
+    first_id = F.coalesce(F.when(is_restored, number), F.xxhash64("path"))
+    workbook_id = F.when(F.col("version_no") == 1, first_id).otherwise(F.xxhash64("path", "version_no"))
+    identified = found.withColumn("workbook_id", workbook_id)
+    return identified.selectExpr("workbook_id", "path AS file_name", "version_no", "content AS file_bytes")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], beyond_header: bool) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in zip(*batch.columns))
-    pieces = (piece for file in files for piece in _sized_pieces(*[value.as_py() for value in file]))
+    pieces = (piece for file in files for piece in _sized_pieces(*[value.as_py() for value in file], beyond_header))
     for some, _ in _gather(pieces, _BATCH_BYTES):
         if some:
             yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
 
-def _sized_pieces(workbook_id: int, file_name: str, content: bytes) -> Iterator[tuple[tuple, int]]:
+def _sized_pieces(
+    workbook_id: int, file_name: str, content: bytes | None, beyond_header: bool
+) -> Iterator[tuple[tuple, int]]:
     try:
-        (header, rows), problem = read_first_sheet(content), None
+        if content is None:
+            raise FileNotFoundError("it was replaced or removed before it could be read")
+        (header, rows), problem = read_first_sheet(content, beyond_header), None
     except MemoryError:
         raise
     except Exception as error:

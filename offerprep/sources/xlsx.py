@@ -1,4 +1,4 @@
-"""Cell texts out of and into one .xlsx file. Spark has no reader for the format; tasks call these."""
+"""Cells out of and into one .xlsx file. Spark has no reader for the format; tasks call these."""
 
 import io
 import posixpath
@@ -17,13 +17,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-# A number that a spreadsheet holds without dropping a leading zero or rounding a digit before the point.
-EXACT_NUMBER = r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+(E-?[0-9]{1,2})?)?"
-
 Cells = list[str | None]
+# A row's kinds are one letter for each cell: 'n' for a number, 'b' for a boolean and 't' for text.
+_NO_CELL = None, "t"
 
 _HELD_BYTES = 32 << 20
-_CELL_BYTES = 100
+_CELL_BYTES = 160
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -51,59 +50,59 @@ _FIXED_PARTS = {
     "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", "worksheets/sheet1.xml"),
 }
 
-_PLAIN_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?")
-_EXACT_NUMBER = re.compile(EXACT_NUMBER)
+_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # The format writes characters that XML forbids as _xHHHH_, and so the '_' of text that looks like that.
 _UNSAFE = re.compile(rf"[&<>\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x[0-9A-Fa-f]{{4}})")
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def read_first_sheet(content: bytes) -> tuple[Cells, Iterator[tuple[int, Cells]]]:
-    """Row 1 of the first sheet in tab order, and the other rows with their numbers. Raises if the file is damaged.
+def read_first_sheet(content: bytes, beyond_header: bool = False) -> tuple[Cells, Iterator[tuple[int, Cells, str]]]:
+    """Row 1 of the first sheet in tab order, and each other row's number, cells and kinds. Raises if it is damaged.
 
-    Empty rows and cells beyond the last header are left out. A large sheet is never held whole: it
-    is read once to see that it is sound, and again as its rows are asked for.
+    Empty rows are left out, and so are cells beyond the last header unless asked for. A large sheet is
+    never held whole: it is read once to see that it is sound, and again as its rows are asked for.
     """
     header, held, size = {}, [], 0
     for number, cells in _filled_rows(content):
-        size += sum(map(len, cells.values())) + _CELL_BYTES * (len(cells) + 2)
+        size += sum(len(text) for text, _ in cells.values()) + _CELL_BYTES * (len(cells) + 2)
         header = cells if number == 1 else header
         if size <= _HELD_BYTES:
             held.append((number, cells))
-    width = max(header, default=-1) + 1
+    width = MAX_COLUMNS if beyond_header else max(header, default=-1) + 1
 
-    def in_place(cells: dict[int, str]) -> Cells:
-        return list(map(cells.get, range(max((place + 1 for place in cells if place < width), default=0))))
+    def in_place(cells: dict[int, tuple[str, str]]) -> tuple[Cells, str]:
+        length = max((place + 1 for place in cells if place < width), default=0)
+        row = [cells.get(place, _NO_CELL) for place in range(length)]
+        return [text for text, _ in row], "".join([kind for _, kind in row])
 
     rows = held if size <= _HELD_BYTES else _filled_rows(content)
-    return in_place(header), ((number, row) for number, cells in rows if number > 1 and (row := in_place(cells)))
+    return in_place(header)[0], ((number, *row) for number, cells in rows if number > 1 and (row := in_place(cells))[0])
 
 
 def write_sheet(
-    target: BinaryIO, headers: Cells, numeric: Sequence[bool | None], rows: Iterable[Cells], large: bool = False
+    target: BinaryIO, headers: Cells, rows: Iterable[tuple[Cells, Sequence[str]]], large: bool = False
 ) -> None:
-    """Write a workbook of one sheet, compressing the rows as they come.
+    """Write a workbook of one sheet from each row's cells and kinds, compressing the rows as they come.
 
-    In ``numeric`` columns, texts that are plain numbers become numbers. Where that is None, only
-    those do that lose no digit by it. ``large`` allows for more than 2 GiB before compression.
+    A cell that is said to be a number but is none, like '80+' or 'NaN', is written as text.
+    ``large`` allows for more than 2 GiB before compression.
     """
     letters = [_column_letters(place) for place in range(len(headers))]
-    numbers = [{True: _PLAIN_NUMBER, None: _EXACT_NUMBER}.get(kind) for kind in numeric]
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
         for name, text in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_PROLOG + text).encode())
         with archive.open(_SHEET_PART, "w", force_zip64=large) as part:
             part.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            part.write(_row_xml(1, letters, [None] * len(headers), headers))
-            for number, cells in enumerate(rows, 2):
-                part.write(_row_xml(number, letters, numbers, cells))
+            part.write(_row_xml(1, letters, headers, "t" * len(headers)))
+            for number, (cells, kinds) in enumerate(rows, 2):
+                part.write(_row_xml(number, letters, cells, kinds))
             part.write(b"</sheetData></worksheet>")
 
 
-def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row's number, and its cells that have a value by column index."""
+def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+    """Each row's number, and by column index the text and kind of its cells that have a value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _target_of(_links(archive, ""), "officeDocument", "xl/workbook.xml")
         links = _links(archive, workbook)
@@ -125,8 +124,8 @@ def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             seen[number], cells, place = True, {}, -1
             for cell in row.findall(space + "c"):
                 place = _column_index(cell.get("r")) if cell.get("r") else place + 1
-                if (text := _cell_text(cell, space, strings)) is not None:
-                    cells[place] = text
+                if found := _text_and_kind(cell, space, strings):
+                    cells[place] = found
             yield number, cells
 
 
@@ -162,17 +161,20 @@ def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _cell_text(cell: ElementTree.Element, space: str, strings: list[str]) -> str | None:
-    kind = cell.get("t")
-    if kind == "inlineStr":
+def _text_and_kind(cell: ElementTree.Element, space: str, strings: list[str]) -> tuple[str, str] | None:
+    """A formula's cell has the type of its stored result."""
+    cell_type = cell.get("t", "n")
+    if cell_type == "inlineStr":
         item = cell.find(space + "is")
-        return None if item is None else _string(item, space)
+        return None if item is None else (_string(item, space), "t")
     value = cell.findtext(space + "v")
-    if not value or kind == "e":
+    if not value or cell_type == "e":
         return None
-    if kind == "b":
-        return "TRUE" if value.strip() in ("1", "true") else "FALSE"
-    return strings[int(value)] if kind == "s" else _unescape(value)
+    if cell_type == "n":
+        return value, "n"
+    if cell_type == "b":
+        return "TRUE" if value.strip() in ("1", "true") else "FALSE", "b"
+    return strings[int(value)] if cell_type == "s" else _unescape(value), "t"
 
 
 def _column_index(address: str) -> int:
@@ -193,13 +195,15 @@ def _escape(match: re.Match) -> str:
     return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
 
 
-def _row_xml(number: int, letters: list[str], numbers: list[re.Pattern | None], cells: Cells) -> bytes:
+def _row_xml(number: int, letters: list[str], cells: Cells, kinds: Sequence[str]) -> bytes:
     parts = []
-    for letter, as_number, text in zip(letters, numbers, cells):
+    for letter, text, kind in zip(letters, cells, kinds):
         if text is None:
             continue
-        if as_number and as_number.fullmatch(text):
+        if kind == "n" and _NUMBER.fullmatch(text):
             parts.append(f'<c r="{letter}{number}"><v>{text}</v></c>')
+        elif kind == "b":
+            parts.append(f'<c r="{letter}{number}" t="b"><v>{int(text == "TRUE")}</v></c>')
         else:
             safe = _UNSAFE.sub(_escape, text)
             parts.append(f'<c r="{letter}{number}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>')

@@ -1,5 +1,6 @@
 """Single files, written, read and listed by the executors."""
 
+import shutil
 import sys
 import uuid
 from collections.abc import Iterator
@@ -49,16 +50,27 @@ def whole_file(file_system: fs.FileSystem, target: str) -> Iterator[pa.NativeFil
     file_system.move(draft, target)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` in the folder, and count the files."""
+def copy_file(source: str, target: str) -> None:
+    """Copy a file from one qualified location to another, where it appears whole."""
+    file_system, path = open_location(source)
+    with file_system.open_input_file(path) as original, whole_file(*open_location(target)) as copy:
+        shutil.copyfileobj(original, copy, _BYTES_PER_BATCH)
+
+
+def write_files(files: DataFrame, folder: str, replace: bool = True) -> int:
+    """Write each row's ``content`` to its relative ``path`` in the folder, and count the rows.
+
+    Without ``replace``, a file that is there already is left untouched.
+    """
     location = qualify(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with whole_file(file_system, f"{root}/{path}") as stream:
-                    stream.write(content.as_py())
+                if replace or not file_system.get_file_info(f"{root}/{path}").is_file:
+                    with whole_file(file_system, f"{root}/{path}") as stream:
+                        stream.write(content.as_py())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("path", "content").mapInArrow(write, "files long")
@@ -87,11 +99,12 @@ def with_content(files: DataFrame, location: str = "") -> DataFrame:
     return files.mapInArrow(read, StructType(list(files.schema)).add("content", "binary"))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The qualified ``path`` and ``size`` of every file with a suffix under a folder, shared evenly among tasks.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder, shared evenly among tasks.
 
-    Unlike Spark's file scans, this shows empty files and names that begin with an underscore. Only
-    names that begin with a dot are hidden. The subfolders are listed in parallel.
+    Each has its qualified ``path``, the part of that ``below`` the folder, its ``size``, and when it
+    was ``modified``, in nanoseconds. Unlike Spark's file scans, this shows empty files and names that
+    begin with a dot or an underscore. The subfolders are listed in parallel.
     """
     location = qualify(spark, folder)
 
@@ -99,17 +112,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
         file_system, root = open_location(location)
         for batch in batches:
             yield batch.filter(batch["size"].is_valid())
-            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                found = [file_system.get_file_info(root + path)]
+            for below in batch["below"].filter(batch["size"].is_null()).to_pylist():
+                found = [file_system.get_file_info(root + below)]
                 if not found[0].is_file:
-                    found = file_system.get_file_info(fs.FileSelector(root + path, recursive=recursive))
+                    found = file_system.get_file_info(fs.FileSelector(root + below, recursive=recursive))
+                paths = [entry.path[len(root) :] for entry in found]
                 sizes = [entry.size if entry.is_file else None for entry in found]
-                yield pa.record_batch([[entry.path[len(root):] for entry in found], sizes], batch.schema)
+                yield pa.record_batch([paths, sizes, [entry.mtime_ns for entry in found]], batch.schema)
 
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS below", "bigint(NULL) size", "bigint(NULL) modified")
     tasks = task_count(spark)
-    top_level = start.mapInArrow(lambda batches: find(batches, False), start.schema).repartition(tasks, "path")
-    below = top_level.mapInArrow(lambda batches: find(batches, True), start.schema)
-    files = below.where("size IS NOT NULL AND NOT contains(path, '/.')")
-    located = files.withColumn("path", F.concat(F.lit(location), "path"))
-    return located.where(F.lower("path").endswith(suffix)).repartition(tasks, "path")
+    top_level = start.mapInArrow(lambda batches: find(batches, False), start.schema).repartition(tasks, "below")
+    files = top_level.mapInArrow(lambda batches: find(batches, True), start.schema).where("size IS NOT NULL")
+    return files.select(F.concat(F.lit(location), "below").alias("path"), "*").repartition(tasks, "path")

@@ -14,10 +14,11 @@ from offerprep.operators.tuning import broadcast_if_small, near_values
 from offerprep.options import STANDARD
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
-from offerprep.storage.folders import materialize, output_folder
-from offerprep.storage.tables import AppendTable, KeyedTable
+from offerprep.storage.folders import materialize, output_folder, scratch_folder
+from offerprep.storage.tables import AppendTable, BucketedTable, KeyedTable
 from offerprep.streaming.base import StreamJob
 from offerprep.streaming.feeds import replay
+from offerprep.upkeep.index import IndexedRun, indexed
 
 
 class ReportStream(StreamJob):
@@ -25,16 +26,16 @@ class ReportStream(StreamJob):
 
     Kept lines are stored as they come. Each batch redoes the report rows of just those offers and
     barcodes that it brought a line for, from all their lines so far. The stored lines of offers
-    between those are skipped, so a late line does not cost a scan of everything since.
+    between those are skipped, so a late line does not cost a scan of everything since. Listings
+    come from the run's stored index, or else from one that is built at the start.
     """
 
     def __init__(self, run: SourcingRun, folder: str) -> None:
         run.check_inputs()
         super().__init__(run.kept_lines.drop("allowed_brands", "brand_rule", "loaded_at"), folder)
-        self.run = run
+        self.run = indexed(run)
         self.lines = AppendTable(self.spark, f"{folder}/lines", self.rows.schema, cluster_by="offer_id")
-        self.listings = materialize(run.sellable_listings)
-        schema = run.report_of(run.merge_lines(self.lines.read()), self.listings).schema
+        schema = run.report_of(run.merge_lines(self.lines.read()), self.run.sellable_listings).schema
         self.report = KeyedTable(self.spark, f"{folder}/report", OFFER_BARCODE, schema)
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -43,7 +44,8 @@ class ReportStream(StreamJob):
         arrived = self.lines.append(batch, label)
         nearby = self.lines.read().where(near_values(arrived, "offer_id"))
         affected = skew_join(nearby, arrived.select(*OFFER_BARCODE).distinct(), OFFER_BARCODE, "left_semi")
-        self.report.merge(self.run.report_of(materialize(self.run.merge_lines(affected)), self.listings), label)
+        prepared = materialize(self.run.merge_lines(affected))
+        self.report.merge(self.run.report_of(prepared, self.run.sellable_listings_of(prepared)), label)
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -53,19 +55,24 @@ class BarcodeWorklistStream(StreamJob):
     """The barcodes to look up, each appended once, for a run whose offer_lines are a stream.
 
     The stored list is its own memory. Each batch is reduced to its distinct barcodes before the
-    shuffle, which a streaming dropDuplicates would not do for a hot one. The list and the catalog
-    are read only near those barcodes, and are not shuffled for a small batch.
+    shuffle, which a streaming dropDuplicates would not do for a hot one. The list is read only
+    near those barcodes. The catalog's are looked up in buckets, those of the run's index if it has one.
     """
 
     def __init__(self, run: SourcingRun, folder: str) -> None:
         super().__init__(run.kept_lines.select("barcode"), folder)
-        self.known = materialize(known_barcodes(run.catalog).sort("barcode"))
+        if isinstance(run, IndexedRun):
+            self.known = run.index
+        else:
+            self.known = BucketedTable(self.spark, scratch_folder(self.spark), "barcode")
+            self.known.replace(known_barcodes(run.catalog).withColumn("origin", F.lit("catalog")))
         self.worklist = AppendTable(self.spark, f"{folder}/worklist", self.rows.schema, cluster_by="barcode")
 
     def store(self, batch: DataFrame, label: str) -> None:
         asked = materialize(batch.distinct())
-        nearby = self.known.union(self.read()).where(near_values(asked, "barcode"))
-        answered = nearby.join(broadcast_if_small(asked), "barcode", "left_semi")
+        nearby = self.read().where(near_values(asked, "barcode"))
+        in_catalog = self.known.rows_for(asked).where("origin = 'catalog'").select("barcode")
+        answered = in_catalog.union(nearby.join(broadcast_if_small(asked), "barcode", "left_semi"))
         self.worklist.append(asked.join(answered, "barcode", "left_anti"), label)
 
     def read(self) -> DataFrame:

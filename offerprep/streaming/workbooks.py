@@ -1,7 +1,7 @@
-"""An inbox folder to which suppliers' workbooks are delivered."""
+"""An inbox folder to which suppliers' workbooks are delivered, often under the name of the last one."""
 
-import time
-import uuid
+from abc import abstractmethod
+from datetime import date, datetime, timezone
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,80 +9,126 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerprep.functions.cells import parse_barcode, parse_price
+from offerprep.operators.joins import skew_join, stack
+from offerprep.options import STANDARD, Options
+from offerprep.plans.intake import as_offers
+from offerprep.sinks.workbooks import write_workbooks
 from offerprep.sources.inputs import Inputs
-from offerprep.sources.workbooks import (
-    read_workbook_files,
-    restore_workbooks,
-    scan_offers,
-    unstreamed_paths,
-    workbook_file_stream,
-)
-from offerprep.storage.folders import materialize_measured, output_folder, scratch_scope
+from offerprep.sources.workbooks import OfferScan, restore_workbooks, scan_offers, workbook_file_stream
+from offerprep.storage.folders import output_folder
 from offerprep.storage.tables import AppendTable
 from offerprep.streaming.base import StreamJob
+from offerprep.upkeep.index import IndexedRun, ListingIndex, indexed, open_run
 
-_LEDGER = (
-    "workbook_id long, file_name string, file_status string, reason string, "
-    "line_count long, coded_lines long, priced_lines long"
-)
+_ENTRY = "workbook_id long, file_name string, version_no int, file_status string, reason string, line_count long"
 
 
-class WorkbookIntake(StreamJob):
-    """Loads each file of the inbox once, however old. Files must be moved there whole, not written in place.
+class InboxJob(StreamJob):
+    """Takes up each version of each .xlsx file once, whatever its name and however old. Files must arrive whole.
 
-    The lines of accepted files go to ``lines``. Every file goes to ``ledger``, with the reason if
-    it was rejected. Spark's stream shows neither empty files nor names that begin with an
-    underscore. A sweep finds those: after ``catch_up``, and with a batch every ``sweep_seconds``.
+    Every version is an offer of its own. Its bytes go to ``received`` first, so a batch that is
+    stopped can be finished even if the supplier has overwritten the file since. Last, it is entered
+    in ``ledger``, with the reason if it was rejected.
     """
 
-    def __init__(
-        self, inbox: str, aliases: DataFrame, folder: str, files_per_batch: int = 10_000, sweep_seconds: float = 600
-    ) -> None:
-        super().__init__(workbook_file_stream(aliases.sparkSession, inbox, files_per_batch), folder)
-        self.inbox = inbox
+    def __init__(self, inbox: str, aliases: DataFrame, folder: str, files_per_batch: int, counts: str) -> None:
+        spark = aliases.sparkSession
+        super().__init__(workbook_file_stream(spark, inbox, f"{folder}/progress/versions", files_per_batch), folder)
         self.aliases = aliases
-        self.lines = AppendTable(self.spark, f"{folder}/lines")
-        self.ledger = AppendTable(self.spark, f"{folder}/ledger", StructType.fromDDL(_LEDGER))
-        self._swept = AppendTable(self.spark, f"{folder}/swept", StructType.fromDDL("path string"))
-        self._sweep_seconds, self._last_sweep = sweep_seconds, time.monotonic()
+        self.received = AppendTable(spark, f"{folder}/received")
+        self.ledger = AppendTable(spark, f"{folder}/ledger", StructType.fromDDL(f"{_ENTRY}, {counts}"))
+
+    @abstractmethod
+    def process(self, files: DataFrame, scan: OfferScan, label: str) -> list[DataFrame]:
+        """Store what a batch's workbooks give, and return the ledger's further columns in tables by workbook_id."""
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._load(batch, label)
-        if time.monotonic() - self._last_sweep >= self._sweep_seconds:
-            self._sweep()
+        if self.ledger.has_batch(label):
+            return
+        files = self.received.append(batch.withColumn("received_on", F.lit(datetime.now(timezone.utc).date())), label)
+        scan, names = scan_offers(files, self.aliases), self.ledger.schema.names
+        parts = stack(files.select("workbook_id", "version_no"), scan.files, *self.process(files, scan, label))
+        entries = parts.groupBy("workbook_id").agg(*[F.max(name).alias(name) for name in names[1:]])
+        self.ledger.append(entries.fillna(0), label)
 
     def catch_up(self) -> DataFrame:
-        super().catch_up()
-        with scratch_scope(self.spark):
-            self._sweep()
+        query = self.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.read()
 
     def read(self) -> DataFrame:
         return self.ledger.read()
 
     def rejected(self) -> DataFrame:
-        """The files that were set aside, and why."""
-        return self.read().where("file_status != 'ok'").select("workbook_id", "file_name", "file_status", "reason")
+        """The versions that were set aside, and why."""
+        entries = self.ledger.read().where("file_status != 'ok'")
+        return entries.select("workbook_id", "file_name", "version_no", "file_status", "reason")
 
-    def _load(self, files: DataFrame, label: str) -> None:
-        if self.ledger.has_batch(label):
-            return
-        scan = scan_offers(files, self.aliases)
+
+class WorkbookIntake(InboxJob):
+    """Appends the lines of the accepted workbooks to ``lines``."""
+
+    def __init__(self, inbox: str, aliases: DataFrame, folder: str, files_per_batch: int = 10_000) -> None:
+        super().__init__(inbox, aliases, folder, files_per_batch, "coded_lines long, priced_lines long")
+        self.lines = AppendTable(self.spark, f"{folder}/lines")
+
+    def process(self, files: DataFrame, scan: OfferScan, label: str) -> list[DataFrame]:
         counts = self.lines.append(scan.lines, label).groupBy("workbook_id").agg(
             F.count("*").alias("line_count"),
             F.count(parse_barcode("barcode")).alias("coded_lines"),
             F.count(parse_price("price")).alias("priced_lines"),
         )
-        entries = scan.files.join(counts, "workbook_id", "left").select(*self.ledger.schema.names)
-        self.ledger.append(entries.fillna(0), label)
+        return [counts]
+
+
+class InboxReports(InboxJob):
+    """Writes a report workbook for each accepted version as it arrives, and appends its rows to ``reports``.
+
+    The workbook is named after the price list and dated ``run_date``, or else by the UTC day of
+    arrival. The ledger has its ``report_path`` under ``<folder>/workbooks``, which no later version
+    touches. Listings come from the given index, whose rebuilds count from the next batch on, or
+    else from the inputs as they are at the start.
+    """
 
-    def _sweep(self) -> None:
-        """The paths are stored before they are loaded, so a sweep that was cut short is finished by the next."""
-        new = unstreamed_paths(self.spark, self.inbox).join(self._swept.read(), "path", "left_anti")
-        paths, measured = materialize_measured(new, files=F.count("*"))
-        for label in self._swept.labels()[-1:] + ([f"sweep{uuid.uuid4().hex}"] if measured["files"] else []):
-            self._load(read_workbook_files(self._swept.append(paths, label), self.inbox), label)
-        self._last_sweep = time.monotonic()
+    def __init__(
+        self,
+        inputs: Inputs,
+        inbox: str,
+        folder: str,
+        options: Options = STANDARD,
+        run_date: date | None = None,
+        index: ListingIndex | None = None,
+        files_per_batch: int = 10_000,
+    ) -> None:
+        counts = "report_rows long, asin_count long, report_path string"
+        super().__init__(inbox, inputs["header_aliases"], folder, files_per_batch, counts)
+        self.inputs, self.options, self.run_date = inputs, options, run_date
+        self.index = indexed(open_run(inputs, options, index=index)).index
+        self.reports = AppendTable(self.spark, f"{folder}/reports", cluster_by=("offer_id", "barcode"))
+
+    def process(self, files: DataFrame, scan: OfferScan, label: str) -> list[DataFrame]:
+        run = IndexedRun(self.inputs.replacing(**as_offers(scan)), self.index, self.options)
+        report = self.reports.append(run.report, label)
+        run_date = self.run_date or files.agg(F.max("received_on")).first()[0] or date.min
+        written = write_workbooks(report, run.inputs["offer_files"], run_date, f"{self.folder}/workbooks")
+        return [
+            scan.lines.groupBy("workbook_id").agg(F.expr("count(*) AS line_count")),
+            report.groupBy(F.expr("offer_id AS workbook_id")).agg(
+                F.expr("count(*) AS report_rows"), F.expr("count(DISTINCT asin) AS asin_count")
+            ),
+            written.selectExpr("offer_id AS workbook_id", "path AS report_path"),
+        ]
+
+    def read(self) -> DataFrame:
+        """The ledger, in which each file's last accepted version ``is_current``."""
+        entries = self.ledger.read()
+        last = entries.where("file_status = 'ok'").groupBy("file_name").agg(F.expr("max(version_no) AS last_accepted"))
+        return skew_join(entries, last, "file_name", "left").select(
+            *entries.columns, F.expr("version_no <=> last_accepted AS is_current")
+        )
 
 
 def stream_workbook_intake(
@@ -90,6 +136,6 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Restore the archived workbooks to an inbox, load each exactly once, and return the ledger."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "workbook_intake")
-    files = restore_workbooks(inputs["offer_workbooks"], f"{folder}/inbox")
+    files = restore_workbooks(inputs["offer_workbooks"], f"{folder}/inbox", replace=False)
     intake = WorkbookIntake(f"{folder}/inbox", inputs["header_aliases"], folder, max(1, ceil(files / batches)))
-    return intake.catch_up().drop("file_name", "reason")
+    return intake.catch_up().drop("file_name", "version_no", "reason")

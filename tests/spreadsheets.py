@@ -12,9 +12,17 @@ from offerprep.sources.xlsx import write_sheet
 FIELDS = ["barcode", "description", "price", "qnty", "brand"]
 
 
-def workbook_of(headers, rows=(), numeric: bool | None = False) -> bytes:
+def workbook_of(headers, rows=(), numeric: bool = False) -> bytes:
+    """Cells have the types of their values. With ``numeric``, texts that are numbers are stored as such."""
+
+    def kind(cell) -> str:
+        return "b" if isinstance(cell, bool) else "t" if isinstance(cell, str) and not numeric else "n"
+
+    def text(cell) -> str | None:
+        return cell if cell is None or isinstance(cell, str) else str(cell).upper()
+
     buffer = io.BytesIO()
-    write_sheet(buffer, headers, [numeric] * len(headers), rows)
+    write_sheet(buffer, headers, [(list(map(text, row)), list(map(kind, row))) for row in rows])
     return buffer.getvalue()
 
 
@@ -40,7 +48,7 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     return buffer.getvalue()
 
 
-def open_workbook(content: bytes, number=Decimal) -> dict[int, dict[int, object]]:
+def open_workbook(content: bytes, number=Decimal, booleans=(False, True)) -> dict[int, dict[int, object]]:
     """The first tab's cells by row number and column index. Handles columns A to Z."""
     archive = zipfile.ZipFile(io.BytesIO(content))
 
@@ -57,7 +65,7 @@ def open_workbook(content: bytes, number=Decimal) -> dict[int, dict[int, object]
         "s": lambda cell: strings[int(text(cell, "v"))],
         "inlineStr": lambda cell: text(cell, "t"),
         "str": lambda cell: text(cell, "v"),
-        "b": lambda cell: ["FALSE", "TRUE"][int(text(cell, "v"))],
+        "b": lambda cell: booleans[int(text(cell, "v"))],
         "e": lambda cell: None,
         "": lambda cell: number(text(cell, "v")),
     }
@@ -77,7 +85,7 @@ def records(content: bytes) -> tuple[list[str], list[list]]:
 def scan_by_hand(content: bytes, aliases: dict[str, str]) -> tuple[str, list[str], list[str], list[tuple]]:
     """A supplier workbook's status, clashing headers, missing fields and lines."""
     try:
-        rows = open_workbook(content, number=str)
+        rows = open_workbook(content, str, ("FALSE", "TRUE"))
     except zipfile.BadZipFile:
         return "unreadable", [], [], []
     headers = rows.pop(1, {})

@@ -66,12 +66,12 @@ def test_spreadsheets_in_and_a_spreadsheet_out(tmp_path, in_stages):
 
 def test_numbers_headers_and_the_chosen_name_reach_the_report(tmp_path):
     files = {
-        "offer": (["EAN", "Item", "Price", "Cartons"], ["7", "Alba", "5", "12"]),
-        "catalog": (["Barcode", "ASIN", "SKU", "prohibited", "Size ML", "Shelf"], ["7", "B1", "x", "0", "7.5", "007"]),
-        "market": ([field.header for field in FILE_KINDS["market"]], ["B1", "1", "1", "9", "9", "9", "2"]),
+        "offer": (["EAN", "Item", "Price", "Cartons"], [7, "Alba", 5, 12]),
+        "catalog": (["Barcode", "ASIN", "SKU", "prohibited", "Size ML", "Shelf"], [7, "B1", "x", 0, 7.5, "007"]),
+        "market": ([field.header for field in FILE_KINDS["market"]], ["B1", 1, 1, 9, 9, 9, 2]),
     }
     for name, (headers, row) in files.items():
-        (tmp_path / f"{name}.xlsx").write_bytes(workbook_of(headers, [row], numeric=None))
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook_of(headers, [row]))
     assert main([
         "workbooks", f"{tmp_path}/offer.xlsx", f"--catalog={tmp_path}/catalog.xlsx", f"--market={tmp_path}/market.xlsx",
         "--format=xlsx", "--report-name=Spring deal", "--run-date=2026-03-09", f"--out={tmp_path}/out",

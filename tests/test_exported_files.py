@@ -1,4 +1,5 @@
 import csv
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ import pytest
 
 from offerprep import InputError
 from offerprep.operators.catalog import clean_catalog
+from offerprep.operators.columns import headers_of
 from offerprep.sources.exports import FILE_KINDS, scan_table
 from tests.spreadsheets import workbook_of
 from tests.tables import NEW_YEAR, rows_of
@@ -67,7 +69,7 @@ def test_a_catalog_keeps_its_order_and_further_columns(spark, tmp_path, file_for
     )
     catalog = clean_catalog(scan_table(spark, str(tmp_path), "catalog", file_format))
     assert catalog.columns == ["catalog_row", "barcode", "asin", "sku", "prohibited", "Vol. ml"]
-    volume = "50" if file_format == "parquet" else 50
+    volume = 50 if file_format == "csv" else "50"
     assert rows_of(catalog) == [
         (1, 2, "B2", "first", 1, volume), (2, 1, "B1", None, None, None), (3, 3, "B3", "third", 1, None)
     ]
@@ -109,3 +111,65 @@ def test_a_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, c
     table = scan_table(spark, str(tmp_path), "restrictions")
     assert rows_of(table) == sorted((str(n),) for n in range(500))
     assert (table.rdd.getNumPartitions() > 1) == splits
+
+
+def test_one_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    for name, title in (("plain", "one line"), ("with breaks", '"two\nlines"')):
+        (tmp_path / f"{name}.csv").write_text("title,brand\n" + "".join(f"{title},{n}\n" for n in range(500)))
+    table = scan_table(spark, str(tmp_path), "restrictions")
+    assert rows_of(table) == sorted([(str(n),) for n in range(500)] * 2) and table.rdd.getNumPartitions() > 3
+
+
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path, file_format, export):
+    names = ["a", "_june", ".july", "_metadata 5", "_old/b", "day=3/_12:30 +%41", "day=4/[1] {a,b}* +%41"]
+    for name in names:
+        export(name, ["brand"], [name])
+    for marker in ("_SUCCESS", ".a.csv.crc", "_committed_1"):
+        (tmp_path / marker).write_text("no data")
+    table = scan_table(spark, str(tmp_path), "restrictions", file_format, {"day": "int"})
+    assert rows_of(table, "brand", "day") == sorted(zip(names, [None] * 5 + [3, 4]))
+    assert rows_of(scan_table(spark, str(tmp_path / f"_june.{file_format}"), "restrictions")) == [("_june",)]
+
+
+def test_codes_may_be_numbers_in_one_file_and_text_in_another(spark, tmp_path):
+    headers = [field.header for field in FILE_KINDS["lookup"]]
+    for name, code in (("long", 4006381333931), ("double", 4006381333931.0), ("text", "01,02")):
+        pq.write_table(pa.table([[name], [code], pa.array([None], pa.string())], headers), tmp_path / f"{name}.parquet")
+    (tmp_path / "book.xlsx").write_bytes(workbook_of(headers, [["book", 7, "08"]]))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{','.join(headers)}\npacked,9\n".encode()))
+    assert rows_of(scan_table(spark, str(tmp_path), "lookup")) == [
+        ("book", "7", "08"), ("double", "4.006381333931E12", None), ("long", "4006381333931", None),
+        ("packed", "9", None), ("text", "01,02", None),
+    ]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_row_with_too_many_cells_fails_the_scan_or_is_set_aside(spark, tmp_path, multi_line):
+    path, rejects = tmp_path / "list.csv", str(tmp_path / "rejects")
+    path.write_text('ASIN,Product Codes: EAN,Product Codes: UPC\nB1,111,"2,""2",333\nB2,"4,5",\nB3\nB4,,,\n')
+    with pytest.raises(Exception, match=r"list\.csv has a row with more cells than headers"):
+        scan_table(spark, str(path), "lookup", multi_line=multi_line).count()
+    table = scan_table(spark, str(path), "lookup", multi_line=multi_line, rejects=rejects)
+    assert rows_of(table) == [("B2", "4,5", None), ("B3", None, None)]
+    assert rows_of(spark.read.parquet(rejects)) == [
+        (f"file:{path}", ["B1", "111", '2,"2', "333"]), (f"file:{path}", ["B4", None, None, None])
+    ]
+
+
+def test_further_columns_have_the_type_of_their_cells_or_keep_each_cells_own(spark, tmp_path):
+    headers = ["Barcode", "ASIN", "SKU", "prohibited", "Size", "Boxed", "Lot", "lot", "Wt."]
+    (tmp_path / "a.xlsx").write_bytes(workbook_of(headers, [[1, "B1", "x", 0, 50, True, "24.10", 3, 1.5]]))
+    (tmp_path / "b.xlsx").write_bytes(workbook_of(headers[::-1], [[2, "B2", "y", 0, "set", False, "7", 4, 2][::-1]]))
+    catalog = scan_table(spark, str(tmp_path), "catalog")
+    assert list(headers_of(catalog).values())[5:] == headers[4:]
+    assert [row[5:] for row in rows_of(catalog)] == [
+        (("number", "50"), True, "24.10", 3, 1.5), (("text", "set"), False, "7", 4, 2.0)
+    ]
+
+
+def test_an_empty_folder_is_an_empty_table_and_a_damaged_file_is_named(spark, tmp_path, file_format):
+    assert rows_of(scan_table(spark, str(tmp_path), "catalog", file_format), "catalog_row", "prohibited") == []
+    (tmp_path / f"cut.{file_format}").write_bytes(b"")
+    with pytest.raises(InputError, match=rf"cut\.{file_format} (is unreadable|lacks 'Barcode')"):
+        scan_table(spark, str(tmp_path), "catalog")

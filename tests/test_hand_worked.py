@@ -334,6 +334,30 @@ CASES = {
         ),
         [("B", "stale", MONTH_BEFORE_RUN - MOMENT, 1), ("C", "absent", None, 1)],
     ),
+    "recover_listings": (
+        dict(
+            offer_files=[offer(1), offer(2)],
+            offer_lines=lines((1, "1"), (1, "2"), (1, "02"), (1, "3"), (1, "4"), (1, "5", None, "19"), (2, "2")),
+            catalog_listings=catalog(("1", "A", None, 1)),
+            lookup_listings=[("B", "1, 2,2,5,9"), ("C", "N/A", "002,3"), ("D", " ", "4"), (None, "4")],
+        ),
+        [(1, 2, "B"), (1, 2, "C"), (1, 3, "C"), (2, 2, "B"), (2, 2, "C")],
+    ),
+    "build_listing_index": (
+        dict(
+            catalog_listings=catalog(
+                ("01", "A", "first"), ("1", "A", "second", 1), ("1", "a"), ("2", "A", None, 1), ("2", "A"), ("3", None),
+                ("0", "A"),
+            ),
+            lookup_listings=[("A", "2,4"), ("B", "4")],
+            market_listings=[market("A"), market("A"), market("B", fee=None)],
+        ),
+        [
+            *[(1, "catalog", "A", 1, "first", *[None] * 4, 30, 5)] * 2, (1, "catalog", "a", 3, *[None] * 7),
+            (2, "catalog", *[None] * 9), (3, "catalog", *[None] * 9),
+            *[(4, "lookup", "A", *[None] * 6, 30, 5)] * 2, (4, "lookup", "B", *[None] * 8),
+        ],
+    ),
 }
 
 

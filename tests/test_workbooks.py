@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from offerprep import Inputs, Options, SourcingRun
@@ -34,7 +35,7 @@ REPORT_HEADERS = [
 
 def read_first_sheet(content):
     header, rows = xlsx.read_first_sheet(content)
-    return {1: header, **dict(rows)}
+    return {1: header, **{number: cells for number, cells, _ in rows}}
 
 
 def scan_archive_by_hand(data_dir, aliases):
@@ -77,6 +78,7 @@ def test_every_kind_of_cell_is_read_in_its_place():
     assert read_first_sheet(content) == {
         1: [None, None, None, None, "1"], 2: [None, "Alba ", "TRUE", None, "4.0E12"], 3: [None, "a\rb", None, " x "]
     }
+    assert [kinds for *_, kinds in xlsx.read_first_sheet(content)[1]] == ["ttbtn", "tttt"]
 
 
 @pytest.mark.parametrize("far_cell", ['<c r="XFD{0}" s="1"/>', '<c r="XFD{0}"><v>9</v></c>'])
@@ -86,15 +88,16 @@ def test_a_sparse_sheet_is_read_in_little_memory(monkeypatch, far_cell):
     content = workbook_from_xml('<row r="1"><c><v>1</v></c></row>' + rows)
     tracemalloc.start()
     try:
-        assert sum(cells == [str(number)] for number, cells in xlsx.read_first_sheet(content)[1]) == 19_998
+        assert sum(cells == [str(number)] for number, cells, _ in xlsx.read_first_sheet(content)[1]) == 19_998
         assert tracemalloc.get_traced_memory()[1] < 10 << 20
     finally:
         tracemalloc.stop()
 
 
-def test_further_columns_become_numbers_only_if_no_digit_is_lost():
-    cells = ["50", "-0.25", "1.5E-3", "007", "1234567890123456", "12E4", "50 ml"]
-    assert records(workbook_of(cells, [cells], numeric=None))[1] == [[*map(Decimal, cells[:3]), *cells[3:]]]
+def test_each_cell_is_written_with_its_own_type():
+    cells = [50, "50", "24.10", Decimal("1.5E+20"), Decimal("-0.25"), "007", True, False, "TRUE"]
+    [row] = records(workbook_of(["x"] * len(cells), [cells]))[1]
+    assert row == cells and [type(cell) for cell in row[1:]] == [type(cell) for cell in cells[1:]]
 
 
 @settings(max_examples=200)
@@ -255,7 +258,7 @@ def test_the_inbox_stream_enters_bad_and_empty_files_once(spark, inbox, tmp_path
 def inbox_of_namesakes(tmp_path):
     """Price lists with equal names, or names that Spark hides, each of which has its own place as barcode."""
     names = ["a/workbook-1.xlsx", "b/workbook-1.xlsx", "archive-0/workbook-1.xlsx", "_june.xlsx", "_old/x.xlsx"]
-    for place, name in enumerate([*names, "_a=b.xlsx", ".draft.xlsx"], start=1):
+    for place, name in enumerate([*names, "_a=b.xlsx", ".draft.xlsx", "_metadata june.xlsx"], start=1):
         order = 1 if place % 2 else -1
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         content = workbook_of(["ean", "item", "price"][::order], [[str(place), "x", "0.5"][::order]])
@@ -266,8 +269,8 @@ def inbox_of_namesakes(tmp_path):
 def test_every_file_is_an_offer_of_its_own(spark, inbox_of_namesakes):
     scan = workbooks.scan_offers(workbooks.workbook_files(spark, str(inbox_of_namesakes)), alias_table(spark))
     lines = rows_of(scan.lines, "barcode", "price", "workbook_id")
-    assert [line[:2] for line in lines] == [(str(place), "0.5") for place in range(1, 7)]
-    assert len({line[2] for line in lines}) == 6 and lines[2][2] == 1
+    assert [line[:2] for line in lines] == [(str(place), "0.5") for place in range(1, 9)]
+    assert len({line[2] for line in lines}) == 8 and lines[2][2] == 1
 
 
 def test_a_sheet_in_many_pieces_keeps_its_lines_without_a_shuffle(spark):
@@ -283,13 +286,14 @@ def test_the_inbox_stream_loads_old_and_hidden_files_once(spark, inbox_of_namesa
     def job():
         return WorkbookIntake(str(inbox_of_namesakes), alias_table(spark), str(tmp_path / "out"))
 
-    # The stop comes when the swept files' lines are stored, but not yet their entries in the ledger.
-    stop_after_call(monkeypatch, AppendTable, "append", 4)
-    with pytest.raises(InterruptedError):
+    # The stop comes when the files' lines are stored, but not yet their entries in the ledger.
+    stop_after_call(monkeypatch, AppendTable, "append", 2)
+    with pytest.raises(StreamingQueryException, match="power cut"):
         job().catch_up()
-    for name, barcode in (("old.xlsx", "7"), ("_later.xlsx", "8")):
+    for name, barcode in (("old.xlsx", "9"), ("_june.xlsx", "10")):
         (inbox_of_namesakes / name).write_bytes(workbook_of(["ean", "item", "price"], [[barcode, "x", "1"]]))
         os.utime(inbox_of_namesakes / name, LONG_AGO)
     for _ in range(2):
-        assert job().catch_up().count() == 8
-    assert rows_of(job().lines.read(), "barcode") == [(str(place),) for place in range(1, 9)]
+        assert job().catch_up().select("workbook_id").distinct().count() == 10
+    assert rows_of(job().lines.read(), "barcode") == sorted((str(place),) for place in range(1, 11))
+    assert rows_of(job().read(), "version_no") == [(1,)] * 9 + [(2,)]
