@@ -21,7 +21,25 @@ _BITS_PER_HASH = 3
 _SECTION_BITS = 21
 
 
-class RepeatFilter:
+class BloomFilter:
+    """Every ``digest`` of a table of at most so many rows, in at most ``max_words`` words for broadcasting."""
+
+    def __init__(self, digests: DataFrame, rows: int, max_words: int = MAX_FILTER_WORDS) -> None:
+        self._words = max(1, min(max_words, rows // _ROWS_PER_WORD))
+        self._table = materialize(self._set_bits(digests, rows))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``digest`` is surely not in the filter, and the others. Neither is shuffled."""
+        mask = sum(_bits())
+        probed = rows.withColumn("word", _word(self._words)).join(F.broadcast(self._table), "word", "left")
+        suspect = F.zeroifnull("bits").bitwiseAND(mask) == mask
+        return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
+
+    def _set_bits(self, digests: DataFrame, rows: int) -> DataFrame:
+        return digests.groupBy(_word(self._words).alias("word")).agg(F.bit_or(sum(_bits())).alias("bits"))
+
+
+class RepeatFilter(BloomFilter):
     """A Bloom filter that holds every ``digest`` that occurs twice or more, and about 1% of the others.
 
     It is the bits that were set at least twice in a counting filter. That one grows with the rows
@@ -29,28 +47,21 @@ class RepeatFilter:
     broadcasting; where they crowd them, more rows are taken for repeats, but none is missed.
     """
 
-    def __init__(self, digests: DataFrame, rows: int, max_words: int = MAX_FILTER_WORDS) -> None:
-        self._words = max(1, min(max_words, rows // _ROWS_PER_WORD))
+    def _set_bits(self, digests: DataFrame, rows: int) -> DataFrame:
         folds = max(1, -(-(rows // _ROWS_PER_WORD) // self._words))
         cells = digests.select(_word(folds * self._words).alias("word"), F.explode(F.array(*_bits())).alias("bit"))
         twice = cells.groupBy("word", "bit").count().where("count > 1")
         telling = twice.groupBy("word").agg(F.expr("bit_or(bit) AS bits")).where(f"bit_count(bits) >= {_BITS_PER_HASH}")
         if folds > 1:
             telling = telling.groupBy(F.expr(f"word % {self._words} AS word")).agg(F.expr("bit_or(bits) AS bits"))
-        self._table = materialize(telling)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are surely unique, and those that may be repeated. Neither is shuffled."""
-        mask = sum(_bits())
-        probed = rows.withColumn("word", _word(self._words)).join(F.broadcast(self._table), "word", "left")
-        suspect = F.zeroifnull("bits").bitwiseAND(mask) == mask
-        return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
+        return telling
 
 
 def exact_duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Exactly one row of each group is kept, even if rows repeat: that with the smallest doc_id, null last.
+    Long texts are compared whole, an empty table gives an empty one, and further columns may have any name.
     """
     fill_in_settings(docs.sparkSession)
     digests, measured = materialize_measured(docs.select(document_id(), row_id(), _digest()), rows=F.count("*"))
@@ -65,10 +76,18 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_FILTER_W
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
-    """Exactly one row of each text, with all its columns: that with the smallest ``doc_id``, null last."""
-    rows = docs.select(whole_row(), _digest())
-    unique, suspects = RepeatFilter(rows, docs.count(), max_filter_words).split(rows)
-    return unique.select("row").union(first_rows(suspects, "digest")).select("row.*")
+    """Exactly one row of each text, with all its columns: that with the smallest ``doc_id``, null last.
+
+    The suspects of the first pass are known again by a quick hash of their raw text, so only their
+    texts are normalised and digested a second time.
+    """
+    quick_hash = F.xxhash64("text")
+    digests, measured = materialize_measured(docs.select(_digest(), quick_hash.alias("quick")), rows=F.count("*"))
+    _, repeated = RepeatFilter(digests, measured["rows"], max_filter_words).split(digests)
+    known_again = BloomFilter(repeated.selectExpr("quick AS digest"), measured["rows"], max_filter_words)
+    unique, suspects = known_again.split(docs.select(whole_row(), quick_hash.alias("digest")))
+    compared = suspects.select("row", "row.text").select("row", _digest())
+    return unique.select("row").union(first_rows(compared, "digest")).select("row.*")
 
 
 def _digest() -> Column:
