@@ -33,6 +33,11 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # How the names of each format's files end.
 FILE_FORMATS = {"csv": r"\.csv(\.gz|\.bz2)?", "parquet": r"\.parquet", "xlsx": r"\.xlsx"}
 
+# What writers and file systems leave beside the data: markers, checksums and unfinished files.
+_NO_DATA = (
+    r"/(_temporary|_spark_metadata)/|/(_SUCCESS|_(common_)?metadata|_(committed|started)_[0-9]+|\.DS_Store)\z"
+    r"|/\.[^/]*\.(crc|part)\z|(\._COPYING_|_\$folder\$)\z"
+)
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 # Spark's scans pass over names that begin with a dot or an underscore, and fail on a colon.
 _UNSCANNABLE = re.compile(r"/([_.]|[^/]*:)[^/]*\Z")
@@ -65,10 +70,8 @@ def find_exports(spark: SparkSession, path: str, file_format: str | None = None)
         raise InputError(f"Unknown file format {file_format!r}.")
     if not exists(spark, path):
         raise InputError(f"{path} does not exist.")
-    below = F.col("below")
     by_ending = F.coalesce(*[F.when(F.col("path").rlike(rf"(?i){end}\z"), name) for name, end in FILE_FORMATS.items()])
-    is_marker = by_ending.isNull() & (below.rlike("/[_.]") | (F.col("size") == 0))
-    files = list_files(spark, path).where(~is_marker & ~below.rlike(r"/_temporary/|\._COPYING_\z"))
+    files = list_files(spark, path).where(~F.col("below").rlike(_NO_DATA))
     if file_format:
         assumed = F.lit(None if file_format == "xlsx" else file_format)
         by_ending = F.when(F.coalesce(by_ending, assumed) == file_format, file_format)
@@ -76,14 +79,14 @@ def find_exports(spark: SparkSession, path: str, file_format: str | None = None)
 
 
 def read_exports(files: DataFrame, multi_line: bool | None = None) -> list[FileGroup]:
-    """The files of ``find_exports`` in groups, by their first path. Fails naming a file that cannot be read.
+    """The files of ``find_exports`` in groups, by their first path. Fails naming any that cannot be read.
 
     Spark can split a CSV file only if no cell holds a line break. Unless ``multi_line`` says
     whether any does, the files that are large enough to split are searched for one, each by itself.
     """
     spark = files.sparkSession
     copies = scratch_folder(spark)
-    described = materialize(_describe(files.where("file_format IS NOT NULL"), copies))
+    described = materialize(_describe(files, copies))
     is_large = F.col("size") > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     shapes = described.withColumn("is_large", is_large & (F.col("file_format") == "csv"))
 
@@ -122,7 +125,9 @@ def _describe(files: DataFrame, copies: str) -> DataFrame:
         "header": pa.list_(pa.string()), "types": pa.string(), "problem": pa.string(), "location": pa.string()
     })
 
-    def describe(path: str, file_format: str) -> dict:
+    def describe(path: str, file_format: str | None) -> dict:
+        if file_format is None:
+            return {"problem": "its ending is not that of a format asked for"}
         if file_format == "xlsx":
             return {}
         try:

@@ -81,13 +81,13 @@ def scan_table(
     further_types: dict[str, str] | None = None,
     rejects: str | None = None,
 ) -> DataFrame:
-    """Read the 'csv', 'parquet' and 'xlsx' files under a path, or those of one format, into one typed table.
+    """Read all files under a path into one typed table, be they 'csv', 'parquet', 'xlsx' or by default any of these.
 
     Columns are found by each file's own header, in any order and case, under the service's
     headers or the table's names, as numbers or as text. Null words and unreadable numbers give
-    null. A file that lacks a required column fails the scan. So does a row with more cells than
-    headers, unless ``rejects`` names a table for such rows. ``folder_columns`` gives the names and
-    types of values that folders such as 'export_day=2026-06-30' state.
+    null. A file that has another format or lacks a required column fails the scan. So does a row
+    with more cells than headers, unless ``rejects`` names a table for such rows. ``folder_columns``
+    gives the names and types of values that folders such as 'export_day=2026-06-30' state.
 
     Further columns are kept under their own headers: all of a catalog's, and otherwise
     ``exported_at`` and those in ``further_types``. Each has the type declared there, or else the

@@ -40,7 +40,8 @@ class LookupStore:
             receipt = repr((folder_columns, *files.agg(content_digest("path", "size", "modified")).first()[0]))
             if read_marker(self.spark, self._receipt) == receipt:
                 return False
-            rows = materialize(_judged(align_rows(self.spark, read_exports(files), "lookup", folder_columns)))
+            groups = read_exports(files.where("file_format IS NOT NULL"))
+            rows = materialize(_judged(align_rows(self.spark, groups, "lookup", folder_columns)))
             write_marker(self.spark, self._receipt, "")
             save_table(rows.where("reason IS NULL").drop("reason", "cells"), f"{self.folder}/lookup")
             save_table(rows.where("reason IS NOT NULL").drop("asin"), f"{self.folder}/rejects")

@@ -173,3 +173,11 @@ def test_an_empty_folder_is_an_empty_table_and_a_damaged_file_is_named(spark, tm
     (tmp_path / f"cut.{file_format}").write_bytes(b"")
     with pytest.raises(InputError, match=rf"cut\.{file_format} (is unreadable|lacks 'Barcode')"):
         scan_table(spark, str(tmp_path), "catalog")
+
+
+def test_a_file_of_another_format_is_read_or_refused_by_name(spark, tmp_path):
+    for name in ("a.csv", "_june.txt"):
+        (tmp_path / name).write_text(f"brand\n{name}\n")
+    assert rows_of(scan_table(spark, str(tmp_path), "restrictions", "csv")) == [("_june.txt",), ("a.csv",)]
+    with pytest.raises(InputError, match=r"_june\.txt is unreadable"):
+        scan_table(spark, str(tmp_path), "restrictions")
