@@ -187,7 +187,8 @@ class SourcingRun:
 
     @cached_property
     def sellable_listings(self) -> DataFrame:
-        return self.with_market(self.listing_index)
+        """Every barcode's listings, once for each of their market rows that can pass for some offer."""
+        return attach_market(self.listing_index, filter_sellable(self.market, self.loosest_rank))
 
     @cached_property
     def report(self) -> DataFrame:
@@ -211,24 +212,26 @@ class SourcingRun:
         """The rows whose barcode no catalog row has."""
         return find_missing_barcodes(rows, self.catalog)
 
-    def sellable_listings_of(self, offered: DataFrame) -> DataFrame:
-        """The sellable listings of at least the barcodes of these stored rows.
+    def listings_of(self, offered: DataFrame) -> DataFrame:
+        """The permitted listings of at least the barcodes of these stored rows.
 
-        If those are few beside the catalog, then catalog, lookup and market are reduced as they are
-        scanned, and only rows of the offered barcodes and their listings are ever shuffled.
+        Catalog and lookup are reduced as they are scanned, so only rows of those barcodes are shuffled.
         """
-        if offered.count() * NARROW_OFFER_BYTES > planned_bytes(self.inputs["catalog_listings"]):
-            return self.sellable_listings
         pairs = None
         if self.uses_lookup:
             codes = only_keys(explode_barcodes(self.inputs["lookup_listings"]), offered, "barcode")
             pairs = codes.select("barcode", "asin").distinct()
-        listings = materialize(listing_index(only_keys(self.catalog, offered, "barcode"), pairs))
-        return attach_market(listings, only_keys(filter_sellable(self.market, self.loosest_rank), listings, "asin"))
+        return listing_index(only_keys(self.catalog, offered, "barcode"), pairs)
 
     def with_market(self, listings: DataFrame) -> DataFrame:
-        """The listings, once for each of their market rows that can pass for some offer."""
-        return attach_market(listings, filter_sellable(self.market, self.loosest_rank))
+        """Stored listings, once for each of their market rows that can pass for some offer. No others are shuffled."""
+        return attach_market(listings, only_keys(filter_sellable(self.market, self.loosest_rank), listings, "asin"))
+
+    def sellable_listings_of(self, offered: DataFrame) -> DataFrame:
+        """The sellable listings of these stored rows' barcodes, or of all if picking those out would not pay."""
+        if offered.count() * NARROW_OFFER_BYTES > planned_bytes(self.inputs["catalog_listings"]):
+            return self.sellable_listings
+        return self.with_market(materialize(self.listings_of(offered)))
 
     def shortlist(self, prepared: DataFrame, listings: DataFrame) -> DataFrame:
         """One row per prepared row and sellable listing of its barcode, not yet laid out."""

@@ -60,7 +60,7 @@ class StagedRun:
 
         def work() -> None:
             offered = self.saved("prepared").select("barcode").distinct()
-            index = SourcingRun(self.inputs, options).listing_index
+            index = SourcingRun(self.inputs, options).listings_of(self.saved("prepared"))
             listings = save_table(skew_join(index, offered, "barcode", "left_semi"), f"{self.folder}/listings")
             export_worklist(distinct_asins(listings), "asin", f"{self.folder}/asin_worklist")
 
