@@ -136,12 +136,12 @@ class _BatchedTable:
             labels |= self._recorded_labels([one for one in self._current_batches() if one.number >= batch.first])
             write_marker(self.spark, f"{batch.path}/_replaces", json.dumps(sorted(labels.items())))
         write_marker(self.spark, f"{self.path}/_writer", stamp)
-        self._save(rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), batch)
+        self._save(rows, batch)
         self._stamp, self._listed = stamp, [*earlier, batch]
         self.release(READER_SECONDS)
 
-    def _save(self, writer: DataFrameWriter, batch: _Batch) -> None:
-        writer.parquet(batch.path)
+    def _save(self, rows: DataFrame, batch: _Batch) -> None:
+        _writer(rows).parquet(batch.path)
 
     def _scan(self, batches: list[_Batch], schema: StructType | None) -> DataFrame:
         if not batches and schema is None:
@@ -158,10 +158,14 @@ class GrowingTable(_BatchedTable, ABC):
     def compact(self, file_bytes: int = FILE_BYTES, keep_newest: bool = False) -> list[str]:
         """Rewrite the table in files of about that size, then ``release`` what they replace and return what is left.
 
-        The rows stay the same, but a DataFrame from an earlier ``read`` may lose its files.
+        The rows stay the same, but a DataFrame from an earlier ``read`` may lose its files. A compacted
+        folder of full files waits until half as much has followed, so each row is rewritten only a few times.
         ``keep_newest`` leaves out the last batch, which a stream that was stopped may need again.
         """
         batches = self._current_batches()[: -1 if keep_newest else None]
+        sizes = [planned_bytes(self._scan([batch], self.schema)) for batch in batches]
+        while batches and batches[0].is_compacted and sizes[0] > max(file_bytes, 2 * sum(sizes[1:])):
+            batches, sizes = batches[1:], sizes[1:]
         if len(batches) > 1 or (batches and not batches[0].is_compacted):
             self._compact(batches, file_bytes)
         return self.release()
@@ -279,7 +283,7 @@ class BucketedTable(_BatchedTable):
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         super().__init__(spark, path)
         self.key = key
-        self._opened: tuple[list[_Batch], DataFrame] | None = None
+        self._opened: tuple[_Batch, DataFrame] | None = None
 
     def replace(self, rows: DataFrame, file_bytes: int = FILE_BYTES) -> None:
         """Make these rows the table, with one sorted file of at most about that size for each bucket."""
@@ -291,8 +295,10 @@ class BucketedTable(_BatchedTable):
     def read(self) -> DataFrame:
         """The newest version. Later ones do not show in the returned DataFrame."""
         current = self._current_batches()
-        if self._opened is None or self._opened[0] != current:
-            self._opened = current, self._open(self._scan(current, None).schema, *current)
+        if not current:
+            raise FileNotFoundError(f"Nothing is stored in {self.path}.")
+        if self._opened is None or self._opened[0] != current[0]:
+            self._opened = current[0], self._open(current[0])
         return self._opened[1]
 
     def rows_for(self, asked: DataFrame) -> DataFrame:
@@ -306,20 +312,24 @@ class BucketedTable(_BatchedTable):
             return self.read().where(f"{self.key} IN ({', '.join(listed) or 'NULL'})")
         return self.read().join(keys, self.key, "left_semi")
 
-    def _save(self, writer: DataFrameWriter, batch: _Batch) -> None:
-        bucketed = writer.bucketBy(int(batch.label.removeprefix(_BUCKETS)), self.key).sortBy(self.key)
+    def _save(self, rows: DataFrame, batch: _Batch) -> None:
+        """Spark clears a new table's folder and writes no file for an empty bucket, so the schema lies beside it."""
+        write_marker(self.spark, f"{batch.path}/_schema", rows.schema.json())
+        bucketed = _writer(rows).bucketBy(int(batch.label.removeprefix(_BUCKETS)), self.key).sortBy(self.key)
         with self._catalog_entry() as name:
-            bucketed.saveAsTable(name, "parquet", path=batch.path)
+            bucketed.saveAsTable(name, "parquet", path=f"{batch.path}/rows")
+        write_marker(self.spark, f"{batch.path}/_SUCCESS", "")
 
-    def _open(self, schema: StructType, batch: _Batch) -> DataFrame:
+    def _open(self, batch: _Batch) -> DataFrame:
+        schema = StructType.fromJson(json.loads(read_marker(self.spark, f"{batch.path}/_schema")))
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        location = re.sub(r"['\\]", r"\\\g<0>", batch.path)
+        location = re.sub(r"['\\]", r"\\\g<0>", f"{batch.path}/rows")
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}' CLUSTERED BY ({self.key}) "
                 f"SORTED BY ({self.key}) INTO {batch.label.removeprefix(_BUCKETS)} BUCKETS"
             )
-            # SQL cannot state the columns' metadata, which the files have.
+            # SQL cannot state the columns' metadata.
             described = [column(field.name).alias(field.name, metadata=field.metadata) for field in schema]
             return self.spark.table(name).select(*described)
 
@@ -331,3 +341,7 @@ class BucketedTable(_BatchedTable):
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

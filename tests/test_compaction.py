@@ -32,6 +32,12 @@ def test_files_follow_the_bytes_and_one_offer_is_read_alone(spark, tmp_path):
     assert rows_of(archive.read_offer(250)) == rows_of(lines.where("offer_id = 250"))
     assert scanned_records(archive.read_offer(250)) < 15_000 and archive.read().count() == 60_000
 
+    compacted = set(files_in(tmp_path))
+    for late in range(2):
+        archive.append(spark.sql(f"SELECT 250L AS offer_id, {60_000 + late}L AS row_pos, 'late' AS lot"), f"late{late}")
+    assert archive.compact(file_bytes) == [] and len(set(files_in(tmp_path)) ^ compacted) == 1
+    assert archive.read_offer(250).count() == lines.where("offer_id = 250").count() + 2
+
 
 def test_a_batch_is_known_after_its_files_are_gone(spark, tmp_path):
     def table():

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from offerprep import InputError, Inputs, Options, SourcingRun
@@ -18,6 +19,7 @@ from tests import worked_example as example
 from tests.comparison import assert_matches_sql
 from tests.plans import scanned_records, shuffled_records
 from tests.tables import rows_of
+from tests.test_streaming import stop_after_call
 
 PRODUCTS = 50_000
 
@@ -91,16 +93,12 @@ def test_a_stopped_rebuild_leaves_the_old_index(spark, example_dir, tmp_path, mo
     def selling():
         return ListingIndex(spark, str(tmp_path)).read().where("bb IS NOT NULL").count()
 
-    def save_without_finishing(self, writer, batch):
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(batch.path)
-        raise InterruptedError
-
     index, inputs = ListingIndex(spark, str(tmp_path)), Inputs(spark, example_dir)
     with pytest.raises(InputError, match="no listing index"):
         IndexedRun(inputs, index)
     index.rebuild(SourcingRun(inputs))
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(ListingIndex, "_save", save_without_finishing)
+        stop_after_call(stopped, DataFrameWriter, "saveAsTable", 1)
         index.rebuild(SourcingRun(inputs, Options(max_rank=101)))
     assert selling() == 9
     index.rebuild(SourcingRun(inputs, Options(max_rank=101)))
