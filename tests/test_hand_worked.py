@@ -341,7 +341,7 @@ CASES = {
             catalog_listings=catalog(("1", "A", None, 1)),
             lookup_listings=[("B", "1, 2,2,5,9"), ("C", "N/A", "002,3"), ("D", " ", "4"), (None, "4")],
         ),
-        [(1, 2, "B"), (1, 2, "C"), (1, 3, "C"), (2, 2, "B"), (2, 2, "C")],
+        [(2, 1, "B"), (2, 1, "C"), (2, 2, "B"), (2, 2, "C"), (3, 1, "C")],
     ),
     "build_listing_index": (
         dict(
