@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from offerprep.functions.cells import choose_codes, parse_barcode
 from offerprep.functions.digests import content_digest
 from offerprep.functions.text import blank_null_words
+from offerprep.operators.joins import skew_join, stack
 from offerprep.sources.export_files import find_exports, read_exports
 from offerprep.sources.exports import align_rows
 from offerprep.sources.inputs import InputError
 from offerprep.storage.folders import materialize, read_marker, save_table, scratch_scope, write_marker
 
 LOADED, MALFORMED, NO_ASIN = "loaded", "malformed", "no_asin"
+_VERSION = ["path", "size", "modified"]
 
 
 class LookupStore:
@@ -31,17 +33,23 @@ class LookupStore:
     def load(self, exports: str, folder_columns: dict[str, str] | None = None) -> bool:
         """Make the tables those of all CSV, Parquet and .xlsx files under a path, and say whether they changed.
 
-        If the same files were loaded last, nothing is read or written. A file that is damaged or
-        lacks a required header fails the load before any table is touched. Rows with nothing but
-        empty cells and null words are skipped.
+        Only files that are new or changed since the last load are read, and if the folder is the same,
+        nothing is written. A file that is damaged or lacks a required header fails the load before any
+        table is touched. Rows with nothing but empty cells and null words are skipped.
         """
         with scratch_scope(self.spark):
             files = materialize(find_exports(self.spark, exports))
-            receipt = repr((folder_columns, *files.agg(content_digest("path", "size", "modified")).first()[0]))
-            if read_marker(self.spark, self._receipt) == receipt:
+            settings, earlier = f"{folder_columns} ", read_marker(self.spark, self._receipt) or ""
+            receipt = settings + " ".join(map(str, files.agg(content_digest(*_VERSION)).first()[0]))
+            if earlier == receipt:
                 return False
-            groups = read_exports(files.where("file_format IS NOT NULL"))
-            rows = materialize(_judged(align_rows(self.spark, groups, "lookup", folder_columns)))
+            due, kept = files.where("file_format IS NOT NULL"), []
+            if earlier.startswith(settings):
+                unchanged = due.join(self.files(), _VERSION, "left_semi").selectExpr("path AS file")
+                kept = [skew_join(table, unchanged, "file", "left_semi") for table in (self.lookup(), self.rejects())]
+                due = due.join(self.files(), _VERSION, "left_anti")
+            new = _judged(align_rows(self.spark, read_exports(due), "lookup", folder_columns))
+            rows = materialize(stack(new, *kept))
             write_marker(self.spark, self._receipt, "")
             save_table(rows.where("reason IS NULL").drop("reason", "cells"), f"{self.folder}/lookup")
             save_table(rows.where("reason IS NOT NULL").drop("asin"), f"{self.folder}/rejects")
@@ -60,8 +68,7 @@ class LookupStore:
 
     def outcomes(self) -> DataFrame:
         """The rows of lookup and rejects, each with its ``row_status`` and its readable ``barcodes`` in order."""
-        loaded = self.lookup().withColumn("reason", F.lit(LOADED))
-        rows = loaded.unionByName(self.rejects().drop("cells"), allowMissingColumns=True)
+        rows = stack(self.lookup().withColumn("reason", F.lit(LOADED)), self.rejects().drop("cells"))
         pieces = F.coalesce(F.split(choose_codes("ean_codes", "upc_codes"), ","), F.array())
         listed = rows.withColumn("barcodes", F.filter(F.transform(pieces, parse_barcode), F.isnotnull))
         return listed.withColumnRenamed("reason", "row_status").drop("ean_codes", "upc_codes")
