@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import column
+from offerprep.operators.columns import headers_of, with_headers_of
 from offerprep.operators.joins import skew_join
 from offerprep.operators.report import HEADERS
 from offerprep.operators.tuning import task_count
@@ -66,7 +67,7 @@ def write_report(report: DataFrame, folder: str, name: str | None, run_date: dat
     """
     if file_format == "csv":
         nested = [field for field, data_type in report.dtypes if "<" in data_type]
-        report = report.withColumns({field: F.to_json(column(field)) for field in nested})
+        report = with_headers_of(report, report.withColumns({field: F.to_json(column(field)) for field in nested}))
     dated_name = report.sparkSession.range(1).select(report_name(F.lit(name), run_date)).first()[0]
     escaped = re.sub(r"[^\w .-]", lambda sign: f"%{ord(sign[0]):02X}" if sign[0].isascii() else sign[0], dated_name)
     _ordered_writer(_as_shown(report)).save(f"{folder}/dated_name={escaped}", file_format, "overwrite", **CSV_DIALECT)
@@ -81,7 +82,12 @@ def read_report(spark: SparkSession, folder: str, schema: StructType, file_forma
 
 
 def _as_shown(report: DataFrame) -> DataFrame:
-    return report.drop("row_pos").withColumnsRenamed(HEADERS)
+    """Columns go under their headers, but for those that Spark's writers would confuse with another."""
+    shown = report.drop("row_pos")
+    for name, header in (headers_of(shown) | HEADERS).items():
+        if header != name and header.lower() not in [other.lower() for other in shown.columns if other != name]:
+            shown = shown.withColumnRenamed(name, header)
+    return shown
 
 
 def _ordered_writer(report: DataFrame) -> DataFrameWriter:

@@ -10,6 +10,7 @@ from offerprep.cli import main
 from offerprep.operators.columns import headers_of
 from offerprep.operators.joins import resolve_collisions
 from offerprep.plans.intake import deliver_in_buyer_format
+from offerprep.sinks.reports import write_report
 from offerprep.sources.frames import single_offer
 from tests.spreadsheets import records, workbook_of
 from tests.tables import rows_of
@@ -99,10 +100,12 @@ def test_only_exactly_equal_names_collide(spark):
     }
 
 
-def test_columns_named_like_the_runs_own_collide_by_their_headers(spark, example_dir):
+def test_columns_named_like_the_runs_own_collide_by_their_headers(spark, example_dir, tmp_path):
     inputs = Inputs(spark, example_dir)
     sheet = spark.sql(f"SELECT 1 AS place, '{ALBA}' AS ean, 'Alba' AS item, '5' AS cost, 'supplier' AS Origin")
     catalog = inputs["catalog_listings"].selectExpr("*", "'buyer' AS origin", "'buyer' AS extras")
     report = SourcingRun(inputs.replacing(catalog_listings=catalog, **single_offer(sheet, "place"))).report
     cells = zip(headers_of(report).values(), report.first())
     assert [cell for cell in cells if cell[0] in ("origin", "extras")] == [("extras", "buyer"), ("origin", "supplier")]
+    write_report(report, str(tmp_path), None, date(2026, 7, 1))
+    assert {"Barcode", "extras", "origin"} <= set(next(tmp_path.glob("*/*.csv")).read_text().splitlines()[0].split(","))
