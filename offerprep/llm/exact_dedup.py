@@ -42,16 +42,26 @@ class BloomFilter:
 class RepeatFilter(BloomFilter):
     """A Bloom filter that holds every ``digest`` that occurs twice or more, and about 1% of the others.
 
-    It is the bits that were set at least twice in a counting filter. That one grows with the rows
-    and stays spread over the cluster. Those bits are folded into at most ``max_words`` words for
-    broadcasting; where they crowd them, more rows are taken for repeats, but none is missed.
+    Tasks build two bitmaps, of the bits set at all and of those set an odd number of times, and
+    count each word's rows. Merged, these give the bits that were set twice. The bitmaps grow with
+    the rows and stay spread over the cluster. Those bits are folded into at most ``max_words`` words
+    for broadcasting; where they crowd them, more rows are taken for repeats, but none is missed.
     """
 
     def _set_bits(self, digests: DataFrame, rows: int) -> DataFrame:
-        folds = max(1, -(-(rows // _ROWS_PER_WORD) // self._words))
-        cells = digests.select(_word(folds * self._words).alias("word"), F.explode(F.array(*_bits())).alias("bit"))
-        twice = cells.groupBy("word", "bit").count().where("count > 1")
-        telling = twice.groupBy("word").agg(F.expr("bit_or(bit) AS bits")).where(f"bit_count(bits) >= {_BITS_PER_HASH}")
+        folds, mask = max(1, -(-(rows // _ROWS_PER_WORD) // self._words)), sum(_bits())
+        words = digests.groupBy(_word(folds * self._words).alias("word")).agg(
+            F.bit_or(mask).alias("seen"), F.bit_xor(mask).alias("odd"), F.count("*").alias("rows")
+        )
+
+        def set_twice(section: int) -> Column:
+            seen = F.col("seen").bitwiseAND((2**_SECTION_BITS - 1) << section * _SECTION_BITS)
+            even = seen.bitwiseAND(F.bitwise_not("odd"))
+            # Rows that are left over mean that some bit was set three times, and any may be that one.
+            return F.when(F.bit_count(seen) + F.bit_count(even) == F.col("rows"), even).otherwise(seen)
+
+        sections = [set_twice(section) for section in range(_BITS_PER_HASH)]
+        telling = words.where(F.least(*sections) != 0).select("word", sum(sections).alias("bits"))
         if folds > 1:
             telling = telling.groupBy(F.expr(f"word % {self._words} AS word")).agg(F.expr("bit_or(bits) AS bits"))
         return telling

@@ -4,10 +4,13 @@ import re
 import pytest
 
 from offerprep.definitions import sql_for
+from offerprep.llm import exact_dedup
 from offerprep.llm.exact_dedup import RepeatFilter, drop_exact_duplicates, exact_duplicate_groups
 from offerprep.llm.queries import exact_duplicates
+from offerprep.storage.folders import materialize
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, documents, in_order
+from tests.plans import shuffled_records
 from tests.tables import rows_of
 
 
@@ -57,3 +60,11 @@ def test_all_repeats_and_few_others_are_suspects_and_the_rest_are_not_shuffled(s
     assert found >= {*range(500), *range(19_500, 20_000)} and len(found) < 1_200
     assert unique.count() == 20_000 - len(found)
     assert "hashpartitioning" not in unique._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_of_any_size_are_suspects_for_fewer_records_than_rows(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: built.append(rows) or materialize(rows))
+    digests = spark.range(3_000).selectExpr("id", "explode(array_repeat(string(id), int(1 + id % 7))) AS digest")
+    unique, _ = RepeatFilter(digests, digests.count()).split(digests)
+    assert {row.id % 7 for row in unique.collect()} == {0} and shuffled_records(built[0]) < 3_000
