@@ -4,7 +4,6 @@ Tasks put the unit boundaries of a block of texts into one ``BoundarySet`` and s
 two cuts from it. Only those offsets leave Python. Spark moves the parts, and nothing is shuffled.
 """
 
-import re
 from dataclasses import dataclass
 from itertools import permutations, product
 
@@ -82,10 +81,15 @@ class FillInMiddle:
 
     def restore(self, output: Column, form: Column) -> Column:
         """The text that an output was made of."""
-        parts = F.split(output, "|".join(map(re.escape, self.sentinels)))
+        prefix, suffix, middle = self.sentinels
+
+        def between(opening: str, closing: str) -> Column:
+            return F.substring_index(F.substring_index(output, closing, 1), opening, -1)
+
+        last = F.substring_index(output, middle, -1)
         return (
-            F.when(form == PREFIX_FIRST, F.concat(parts[1], parts[3], parts[2]))
-            .when(form == SUFFIX_FIRST, F.concat(parts[2], parts[3], parts[1]))
+            F.when(form == PREFIX_FIRST, F.concat(between(prefix, suffix), last, between(suffix, middle)))
+            .when(form == SUFFIX_FIRST, F.concat(between(prefix, middle), last, between(suffix, prefix)))
             .otherwise(output)
         )
 
