@@ -24,8 +24,11 @@ def headed(value: Column, name: str, header: str) -> Column:
 
 
 def free_name(wanted: str, taken: Iterable[str]) -> str:
-    """The wanted name, followed by its place among the taken ones if Spark would confuse it with any of them."""
-    used = [name.lower() for name in taken]
+    """The wanted name, followed by its place among the taken ones if Spark would confuse it with any of them.
+
+    Names that begin with an underscore are left to the operators' own helper columns.
+    """
+    wanted, used = f"#{wanted}" if wanted.startswith("_") else wanted, [name.lower() for name in taken]
     return free_name(f"{wanted} #{len(used) + 1}", used) if wanted.lower() in used else wanted
 
 

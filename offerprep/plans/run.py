@@ -268,5 +268,5 @@ def _passed_through(rows: DataFrame) -> dict[str, str]:
 
 
 def _keep_apart(table: DataFrame, own: tuple[str, ...], prefix: str, *reserved: str) -> DataFrame:
-    clashing = [name for name in table.columns if name.lower() in (*_WORKING_NAMES, *reserved) and name not in own]
-    return rename_apart(table, {name: f"{prefix} {name}" for name in clashing})
+    clashing = [name for name in table.columns if name.lower() in (*_WORKING_NAMES, *reserved) or name.startswith("_")]
+    return rename_apart(table, {name: f"{prefix} {name}" for name in clashing if name not in own})

@@ -1,8 +1,8 @@
 """The rows of a folder of CSV, Parquet and .xlsx files, whatever their names, headers and types.
 
 Tasks read each file's header. Files with the same format, header and types then share one of
-Spark's own scans, so no file is ever read under another's schema. The driver holds their paths, as
-it does for any file scan, but no rows.
+Spark's own scans, so no file is ever read under another's schema. Their paths are collected, as
+they are for any file scan, but no rows.
 """
 
 import csv

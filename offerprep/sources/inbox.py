@@ -5,7 +5,7 @@ over empty files and names like '_june'. This source knows a version by its path
 modification. Each listing that finds new versions adds an entry to a log, and an offset is the
 number of entries. A batch that is run again thus has the same versions under the same numbers.
 
-As with Spark's own, the driver lists the folder and remembers each path. Tasks read the contents.
+As with Spark's own, one process lists the folder and remembers each path. Tasks read the contents.
 """
 
 import json

@@ -92,6 +92,15 @@ def test_headers_and_types_survive_every_way_to_the_report(spark, example_dir, f
     ]
 
 
+def test_a_catalog_may_have_any_headers(spark, example_dir, files):
+    headers = ["a.b", "`x`", "Notes", "NOTES", "Notes", "_all", "_row", "_key_0", "cells", "offer_id", "Asin", "גודל"]
+    rows = [[ALBA, "B01", "x", 0, *range(len(headers))], [DUNA, "B05", "x", 0, *headers]]
+    (files / "odd.xlsx").write_bytes(workbook_of([*REQUIRED, *headers], rows))
+    inbox, catalog, out = (f"{files}/{name}" for name in ("inbox/b.xlsx", "odd.xlsx", "out"))
+    cells = deliver_in_buyer_format(Inputs(spark, example_dir), inbox, catalog, out, "June", date(2026, 6, 2))
+    assert rows_of(cells, "number_value", "header") == list(enumerate(headers))
+
+
 def test_only_exactly_equal_names_collide(spark):
     left = spark.sql("SELECT 1 AS key, 'left' AS Notes, 'left' AS lot")
     joined = resolve_collisions(left, spark.sql("SELECT 1 AS key, 'right' AS notes, string(NULL) AS lot"), ["key"])
