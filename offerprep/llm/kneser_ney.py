@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerprep.llm.arrays import BLOCK_BYTES, offsets_of, pack, places_within, slices, text_blocks, unpack
+from offerprep.llm.arrays import BLOCK_BYTES, offsets_of, slices, text_blocks
 from offerprep.llm.documents import whole_text
 from offerprep.operators.joins import stack
 from offerprep.storage.folders import materialize, materialize_step
@@ -69,6 +69,7 @@ class TextGrams:
         words = split.flatten().dictionary_encode()
         self._texts, self._text_of = len(texts), pc.list_parent_indices(split).to_numpy()
         self._words, self._word_of = len(words.dictionary), words.indices.to_numpy()
+        self._spellings = words.dictionary
 
         runs = pc.replace_substring_regex(pc.utf8_lower(words.dictionary), r"[^\pL\pM]+", " ")
         points = np.frombuffer((" " * order + " ".join([*runs.to_pylist(), ""])).encode("utf-32-le"), np.uint32)
@@ -90,22 +91,20 @@ class TextGrams:
         per_word = np.bincount(self._word_of, minlength=self._words)
         return np.bincount(self._gram_of, per_word[self._owner], len(self.grams)).astype(np.int64)
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum of the values of the n-grams in it."""
-        per_word = np.bincount(self._owner, values[self._gram_of], self._words)
+    def sums(self, values: np.ndarray, of_words: np.ndarray | bool = True) -> np.ndarray:
+        """For each text, the sum of the values of the n-grams in all its words, or in the chosen ones."""
+        per_word = np.bincount(self._owner, values[self._gram_of], self._words) * of_words
         return np.bincount(self._text_of, per_word[self._word_of], self._texts)
 
-    def listed(self, chosen: np.ndarray) -> pa.Array:
-        """For each text, a binary cell with the code points and the count of each chosen n-gram in it."""
-        is_chosen = chosen[self._gram_of]
-        per_word = np.bincount(self._owner[is_chosen], minlength=self._words)
-        places = np.flatnonzero(per_word[self._word_of])
-        words, texts = self._word_of[places], self._text_of[places].astype(np.int64)
-        sizes = per_word[words]
-        found = self._gram_of[is_chosen][np.repeat(offsets_of(per_word)[words], sizes) + places_within(sizes)]
-        pairs, counts = np.unique(np.repeat(texts, sizes) << 32 | found, return_counts=True)
-        rows = np.column_stack([self.grams[pairs & 0xFFFFFFFF], counts.astype(np.uint32)])
-        return pack(rows.ravel(), offsets_of(np.bincount(pairs >> 32, minlength=self._texts)) * rows.shape[1], "<u4")
+    def words_with(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each distinct word has any of the chosen n-grams."""
+        return np.bincount(self._owner[chosen[self._gram_of]], minlength=self._words) > 0
+
+    def reduced_to(self, words: np.ndarray) -> pa.Array:
+        """Each text with nothing but the chosen words."""
+        stays = words[self._word_of]
+        bounds = offsets_of(np.bincount(self._text_of[stays], minlength=self._texts)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, self._spellings.take(self._word_of[stays])), " ")
 
 
 class CharacterModels:
@@ -130,7 +129,7 @@ class CharacterModels:
         """Each row's ``tag``, and of its text ``has_letter``, ``symbols`` and each model's ``bits`` per symbol."""
         scorer, rows = self._scorer, texts.select(tag.alias("tag"), whole_text().alias("text"))
         schema = f"tag {dict(rows.dtypes)['tag']}, has_letter boolean, symbols long, bits array<double>"
-        scored = rows.mapInArrow(scorer.begin, f"{schema}, block long, rest binary, wanted long")
+        scored = rows.mapInArrow(scorer.begin, f"{schema}, block long, rest string, wanted long")
         if not scorer.holds_all:
             begun = materialize(scored)
             wanted = begun.where("wanted IS NOT NULL").selectExpr("block AS asker", "wanted AS key")
@@ -152,7 +151,7 @@ class _Scorer:
         self._held_keys = HashArray(keys, np.ones(len(keys)))
 
     def begin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's bits as far as they are known here, with the ``rest`` of its n-grams.
+        """Each text's bits as far as they are known here, with the ``rest`` of its words: never more than the text.
 
         After each ``block`` of texts comes one row for each key that is ``wanted`` for those.
         """
@@ -164,13 +163,10 @@ class _Scorer:
                 pa.default_memory_pool().release_unused()
 
     def finish(self, texts: pa.Table, fetched: pa.Table) -> pa.Table:
-        """Add the bits of the ``rest`` of a block's n-grams, given the weights that it wanted."""
-        numbers, bounds = unpack(texts["rest"].combine_chunks(), "<u4")
-        rows = numbers.reshape(-1, self._order + 1)
-        text_of = np.repeat(np.arange(len(texts)), np.diff(bounds) // rows.shape[1])
-        _, example, gram_of = np.unique(hash_rows(rows[:, :-1]), return_index=True, return_inverse=True)
+        """Add the bits of the ``rest`` of a block's words, given the weights that it wanted."""
+        block = TextGrams(texts["rest"].combine_chunks(), self._order)
         models = map(CharacterModel, self._held, weight_arrays(fetched, self._numbers))
-        added = [np.bincount(text_of, model.bits(rows[example, :-1])[gram_of] * rows[:, -1]) for model in models]
+        added = [block.sums(model.bits(block.grams)) for model in models]
         bits = pc.list_flatten(texts["bits"]).to_numpy().reshape(len(texts), -1) + np.stack(added, axis=1)
         return texts.select(["tag", "has_letter", "symbols"]).append_column("bits", _as_lists(bits))
 
@@ -178,17 +174,17 @@ class _Scorer:
         block = TextGrams(rows["text"], self._order)
         keys = np.concatenate(list(_weight_keys(block.grams)))
         is_wanted = (self._held_keys.get(keys.ravel(), float(self.holds_all)) == 0).reshape(keys.shape)
-        waits = is_wanted.any(axis=0)
+        waits = block.words_with(is_wanted.any(axis=0))
         bits = np.empty((len(rows), len(self._held)))
         for place, held in enumerate(self._held):
-            bits[:, place] = block.sums(np.where(waits, 0, CharacterModel(held).bits(block.grams)))
+            bits[:, place] = block.sums(CharacterModel(held).bits(block.grams), ~waits)
         texts = pa.table({
             "tag": rows["tag"],
             "has_letter": pc.match_substring_regex(rows["text"], r"\pL"),
             "symbols": block.sums(np.ones(len(block.grams))).astype(np.int64),
             "bits": _as_lists(bits),
             "block": np.full(len(rows), number),
-            "rest": block.listed(waits),
+            "rest": block.reduced_to(waits),
         })
         wanted = np.unique(keys[is_wanted]).view(np.int64)
         requests = pa.table({"block": np.full(len(wanted), number), "wanted": wanted})
