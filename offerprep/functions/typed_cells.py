@@ -1,17 +1,24 @@
-"""Cells that keep their own type, for spreadsheet columns that mix numbers, booleans and text.
+"""Cells that keep their own type, for spreadsheet columns that mix numbers, dates, booleans and text.
 
 A typed cell is a struct of its ``kind`` and its ``text``: a number exactly as it was stored, 'TRUE'
-or 'FALSE', or the text itself. An empty cell is null. Where whole rows pass to or from Python,
-their kinds travel as one string of initials.
+or 'FALSE', or the text itself. A date is stored as a number too, that of the days since 30 December
+1899. An empty cell is null. Where whole rows pass to or from Python, their kinds travel as one
+string of initials.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
-NUMBER, BOOLEAN, TEXT = "number", "boolean", "text"
+from offerprep.functions.dates import MICROS_PER_DAY
+
+NUMBER, DATE, BOOLEAN, TEXT = "number", "date", "boolean", "text"
 TYPED_CELL = StructType().add("kind", StringType()).add("text", StringType())
 
+_NEW_YEAR_1970 = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# The numbers that spreadsheets give to 1 January 1970 and to 1 January 10000, the first day that they cannot show.
+_DAY_OF_1970, _DAY_OF_10000 = 25_569, 2_958_466
+
 
 def typed_cell(kind: Column, text: Column) -> Column:
     return F.when(text.isNotNull(), F.struct(kind.alias("kind"), text.alias("text")))
@@ -22,19 +29,37 @@ def is_typed_cell(data_type: DataType) -> bool:
 
 
 def kind_and_text(value: Column, data_type: DataType) -> tuple[Column, Column]:
-    """How a value of any type, a typed cell included, stands in a spreadsheet."""
+    """How a value of any type, a typed cell included, stands in a spreadsheet. Instants show their time in UTC."""
     if is_typed_cell(data_type):
         return value["kind"], value["text"]
     if isinstance(data_type, BooleanType):
         return F.lit(BOOLEAN), F.upper(value.cast("string"))
+    if data_type.typeName() == "timestamp":
+        return F.lit(DATE), _day_number(F.unix_micros(value))
+    if data_type.typeName() in ("date", "timestamp_ntz"):
+        seconds = (value.cast("timestamp_ntz") - F.expr(_NEW_YEAR_1970)).cast("decimal(20,6)")
+        return F.lit(DATE), _day_number((seconds * 1_000_000).cast("long"))
     return F.lit(NUMBER if isinstance(data_type, NumericType) else TEXT), value.cast("string")
 
 
+def castable_text(kind: Column, text: Column) -> Column:
+    """A cell's text with a date written out to the millisecond, as casts need it. An impossible date is null."""
+    days = text.try_cast("double")
+    millis = F.round((days - _DAY_OF_1970) * (MICROS_PER_DAY // 1_000)).cast("long")
+    moment = F.expr(_NEW_YEAR_1970) + F.expr("INTERVAL 1 MILLISECOND") * millis
+    return F.when(kind == DATE, F.when((days >= 0) & (days < _DAY_OF_10000), moment.cast("string"))).otherwise(text)
+
+
 def kind_at(initials: Column, position: Column) -> Column:
     """The kind of a row's cell, counting from 1. Without an initial it is text."""
     initial = F.substr(initials, position, F.lit(1))
-    return F.when(initial == NUMBER[0], NUMBER).when(initial == BOOLEAN[0], BOOLEAN).otherwise(TEXT)
+    return F.coalesce(*[F.when(initial == kind[0], kind) for kind in (NUMBER, DATE, BOOLEAN)], F.lit(TEXT))
 
 
 def initial_of(kind: Column) -> Column:
     return F.substring(F.coalesce(kind, F.lit(TEXT)), 1, 1)
+
+
+def _day_number(micros: Column) -> Column:
+    days = micros / MICROS_PER_DAY + _DAY_OF_1970
+    return F.when(days % 1 == 0, days.cast("long").cast("string")).otherwise(days.cast("string"))

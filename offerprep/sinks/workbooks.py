@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from offerprep.functions.labels import report_name
 from offerprep.functions.text import column
-from offerprep.functions.typed_cells import NUMBER, TYPED_CELL, initial_of, kind_and_text, kind_at
+from offerprep.functions.typed_cells import DATE, NUMBER, TYPED_CELL, initial_of, kind_and_text, kind_at
 from offerprep.operators.columns import headers_of
 from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.report import HEADERS, LAYOUT
@@ -105,7 +105,8 @@ def reopen_workbooks(index: DataFrame, folder: str) -> DataFrame:
     """Every filled data cell of an export's files, as a spreadsheet program would find it.
 
     Each has offer_id, file_name, its row's ``row_pos``, ``barcode`` and ``asin``, its ``header`` and
-    its ``cell_type``. A 'number' is in ``number_value``, a 'boolean' or 'text' in ``text_value``.
+    its ``cell_type``. A 'number' or the day number of a 'date' is in ``number_value``, a 'boolean'
+    or 'text' in ``text_value``.
     """
     files = read_exported(index.where("path IS NOT NULL"), folder).withColumnRenamed("offer_id", "workbook_id")
     damage = F.concat("file_name", F.lit(" of offer "), "sheet_id", F.lit(" is unreadable: "), "problem")
@@ -117,8 +118,8 @@ def reopen_workbooks(index: DataFrame, folder: str) -> DataFrame:
     kind, text = kind_at(F.col("kinds"), F.col("place") + 1), F.col("cell.cells")
     return cells.where(text.isNotNull()).select(
         "offer_id", "file_name", "row_pos", "barcode", "asin", "cell.header", kind.alias("cell_type"),
-        F.when(kind == NUMBER, text.try_cast("double")).alias("number_value"),
-        F.when(kind != NUMBER, text).alias("text_value"),
+        F.when(kind.isin(NUMBER, DATE), text.try_cast("double")).alias("number_value"),
+        F.when(~kind.isin(NUMBER, DATE), text).alias("text_value"),
     )
 
 

@@ -10,7 +10,16 @@ from pyspark.sql.types import DataType, StringType, TimestampType
 
 from offerprep.functions.cells import MONEY, clean_asin, parse_decimal, parse_double
 from offerprep.functions.text import NULL_WORDS, WHITE_SPACE, blank_null_words, column
-from offerprep.functions.typed_cells import BOOLEAN, NUMBER, TEXT, is_typed_cell, kind_and_text, typed_cell
+from offerprep.functions.typed_cells import (
+    BOOLEAN,
+    DATE,
+    NUMBER,
+    TEXT,
+    castable_text,
+    is_typed_cell,
+    kind_and_text,
+    typed_cell,
+)
 from offerprep.operators.columns import free_name, headed, with_headers_of
 from offerprep.operators.joins import stack
 from offerprep.operators.sequences import annotate_all, row_number
@@ -136,13 +145,13 @@ def align_rows(
     def converted(key: tuple[str, int], value: Column, data_type: DataType) -> Column:
         cell_kind, written = kind_and_text(value, data_type)
         text = blank_null_words(written, null_words)
-        plain = text if is_typed_cell(data_type) or data_type == StringType() else value
+        plain = castable_text(cell_kind, text) if is_typed_cell(data_type) or data_type == StringType() else value
         if key in parsers:
             return parsers[key](text)
         if _folded(key[0]) in declared or key == ("catalog_row", 0):
             return plain.try_cast(declared.get(_folded(key[0]), "long"))
         if key == ("exported_at", 0):
-            return value if data_type == TimestampType() else _instant(text)
+            return value if data_type == TimestampType() else _instant(plain.cast("string"))
         is_uniform = not is_typed_cell(data_type) and all(own.get(key, data_type) == data_type for own in types)
         return plain if is_uniform else typed_cell(cell_kind, text)
 
@@ -203,15 +212,17 @@ def _settle_types(rows: DataFrame) -> DataFrame:
             f"last{place}": F.max(kind),
             f"untyped{place}": F.when(are_numbers, NUMBER).when(~are_numbers, TEXT),
             f"whole{place}": F.bool_and(text.rlike(r"^-?[0-9]{1,18}\z")),
+            f"impossible{place}": F.bool_or(text.isNotNull() & castable_text(kind, text).isNull()),
         }
     stored, measured = materialize_measured(rows, rows=F.count("*"), **metrics)
 
     def settled(place: int, cell: Column) -> Column:
         kinds = {measured[f"{metric}{place}"] for metric in ("first", "last", "untyped")} - {None}
-        if len(kinds) > 1:
+        if len(kinds) > 1 or measured[f"impossible{place}"]:
             return typed_cell(F.coalesce(cell["kind"], F.lit(measured[f"untyped{place}"])), cell["text"])
-        plain_types = {NUMBER: "long" if measured[f"whole{place}"] else "double", BOOLEAN: "boolean", TEXT: "string"}
-        return cell["text"].try_cast(plain_types[min(kinds, default=TEXT)])
+        number, date = ("long", "date") if measured[f"whole{place}"] else ("double", "timestamp_ntz")
+        plain_types = {NUMBER: number, DATE: date, BOOLEAN: "boolean", TEXT: "string"}
+        return castable_text(cell["kind"], cell["text"]).try_cast(plain_types[min(kinds, default=TEXT)])
 
     return stored.withColumns({name: settled(place, column(name)) for place, name in enumerate(names)})
 

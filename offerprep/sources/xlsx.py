@@ -6,6 +6,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -18,7 +19,7 @@ MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 Cells = list[str | None]
-# A row's kinds are one letter for each cell: 'n' for a number, 'b' for a boolean and 't' for text.
+# A row's kinds are one letter for each cell: 'n' for a number, 'd' for a date, 'b' for a boolean and 't' for text.
 _NO_CELL = None, "t"
 
 _HELD_BYTES = 32 << 20
@@ -29,10 +30,8 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK_TYPES = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-_LINK = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-    f'<Relationship Id="rId1" Type="{_LINK_TYPES}/{{}}" Target="{{}}"/></Relationships>'
-)
+_LINKS = f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{{}}</Relationships>'
+_LINK = f'<Relationship Id="rId{{}}" Type="{_LINK_TYPES}/{{}}" Target="{{}}"/>'
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
@@ -40,16 +39,32 @@ _FIXED_PARTS = {
         f'<Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>'
         '<Default Extension="xml" ContentType="application/xml"/><Override PartName="/xl/workbook.xml" '
         f'ContentType="{_MEDIA}-officedocument.spreadsheetml.sheet.main+xml"/><Override PartName="/{_SHEET_PART}" '
-        f'ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/></Types>'
+        f'ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/><Override PartName="/xl/styles.xml" '
+        f'ContentType="{_MEDIA}-officedocument.spreadsheetml.styles+xml"/></Types>'
     ),
-    "_rels/.rels": _LINK.format("officeDocument", "xl/workbook.xml"),
+    "_rels/.rels": _LINKS.format(_LINK.format(1, "officeDocument", "xl/workbook.xml")),
     "xl/workbook.xml": (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}">'
         '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
     ),
-    "xl/_rels/workbook.xml.rels": _LINK.format("worksheet", "worksheets/sheet1.xml"),
+    "xl/_rels/workbook.xml.rels": _LINKS.format(
+        _LINK.format(1, "worksheet", "worksheets/sheet1.xml") + _LINK.format(2, "styles", "styles.xml")
+    ),
+    # Style 1 shows a day, and style 2 a day with its time.
+    "xl/styles.xml": (
+        f'<styleSheet xmlns="{_MAIN}"><fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+        '<fills count="2"><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/>'
+        '</fill></fills><borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+        '<cellXfs count="3"><xf/><xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/>'
+        "</cellXfs></styleSheet>"
+    ),
 }
 
+# The standard's built-in number formats that show a day, and the parts of a custom one that are no placeholders.
+_DATE_FORMATS = ("14", "15", "16", "17", "22")
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^]]*]')
+_DAYS_FROM_1900_TO_1904 = 1_462
+
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # The format writes characters that XML forbids as _xHHHH_, and so the '_' of text that looks like that.
@@ -106,7 +121,8 @@ def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str, str
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _target_of(_links(archive, ""), "officeDocument", "xl/workbook.xml")
         links = _links(archive, workbook)
-        tab = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
+        outline = ElementTree.fromstring(archive.read(workbook))
+        tab = outline.find("{*}sheets/{*}sheet")
         if tab is None:
             raise ValueError("the workbook has no sheet")
         link_id = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
@@ -116,6 +132,9 @@ def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str, str
         if strings_part in archive.namelist():
             strings = [_string(item, space) for item, space in _elements(archive, strings_part, "si")]
 
+        date_styles = _date_styles(archive, _target_of(links, "styles", "xl/styles.xml"))
+        from_1904 = any(entry.get("date1904") in ("1", "true") for entry in outline.iterfind("{*}workbookPr"))
+
         seen, number = bytearray(MAX_ROWS + 1), 0
         for row, space in _elements(archive, links[link_id][1], "row"):
             number = int(row.get("r") or number + 1)
@@ -125,10 +144,29 @@ def _filled_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple[str, str
             for cell in row.findall(space + "c"):
                 place = _column_index(cell.get("r")) if cell.get("r") else place + 1
                 if found := _text_and_kind(cell, space, strings):
-                    cells[place] = found
+                    cells[place] = _as_date(*found, from_1904) if cell.get("s", "0") in date_styles else found
             yield number, cells
 
 
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles that show a date. Nothing else tells a date from a number."""
+    if part not in archive.namelist():
+        return set()
+    styles, is_date = ElementTree.fromstring(archive.read(part)), dict.fromkeys(_DATE_FORMATS, True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        placeholders = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
+        is_date[custom.get("numFmtId")] = "d" in placeholders or "y" in placeholders
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(place) for place, number_format in enumerate(formats) if is_date.get(number_format)}
+
+
+def _as_date(text: str, kind: str, from_1904: bool) -> tuple[str, str]:
+    """A cell in a date style. Its days are counted from 1900, also if its workbook counts from 1904."""
+    if kind != "n" or not _NUMBER.fullmatch(text):
+        return text, kind
+    return str(Decimal(text) + _DAYS_FROM_1900_TO_1904) if from_1904 else text, "d"
+
+
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     folder, name = posixpath.split(part)
     listing = posixpath.join(folder, "_rels", f"{name}.rels")
@@ -202,6 +240,8 @@ def _row_xml(number: int, letters: list[str], cells: Cells, kinds: Sequence[str]
             continue
         if kind == "n" and _NUMBER.fullmatch(text):
             parts.append(f'<c r="{letter}{number}"><v>{text}</v></c>')
+        elif kind == "d" and _NUMBER.fullmatch(text):
+            parts.append(f'<c r="{letter}{number}" s="{1 if float(text).is_integer() else 2}"><v>{text}</v></c>')
         elif kind == "b":
             parts.append(f'<c r="{letter}{number}" t="b"><v>{int(text == "TRUE")}</v></c>')
         else:

@@ -26,14 +26,15 @@ def workbook_of(headers, rows=(), numeric: bool = False) -> bytes:
     return buffer.getvalue()
 
 
-def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
+def workbook_from_xml(rows: str, shared_strings: str = "", styles: str = "", properties: str = "") -> bytes:
     """A workbook whose first tab holds these rows, but is the second sheet in the archive."""
     parts = {
         "xl/worksheets/sheet1.xml": '<worksheet xmlns="urn:s"><sheetData><row r="1"/></sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="urn:s"><sheetData>{rows}</sheetData></worksheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="urn:s">{shared_strings}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="urn:s">{styles}</styleSheet>',
         "xl/workbook.xml": (
-            '<workbook xmlns="urn:s" xmlns:r="urn:r"><sheets>'
+            f'<workbook xmlns="urn:s" xmlns:r="urn:r">{properties}<sheets>'
             '<sheet sheetId="2" r:id="b"/><sheet sheetId="1" r:id="a"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": (
