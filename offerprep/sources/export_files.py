@@ -1,10 +1,11 @@
 """The rows of a folder of CSV, Parquet and .xlsx files, whatever their names, headers and types.
 
-Tasks read each file's header. Files with the same format, header and types then share one of
+Tasks read each file's header. Files with the same format, dialect, header and types then share one of
 Spark's own scans, so no file is ever read under another's schema. Their paths are collected, as
 they are for any file scan, but no rows.
 """
 
+import codecs
 import csv
 import io
 import re
@@ -31,13 +32,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # CSV as spreadsheets write it: quotes are doubled and white space is kept.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # How the names of each format's files end.
-FILE_FORMATS = {"csv": r"\.csv(\.gz|\.bz2)?", "parquet": r"\.parquet", "xlsx": r"\.xlsx"}
+FILE_FORMATS = {"csv": r"\.[ct]sv(\.gz|\.bz2)?", "parquet": r"\.parquet", "xlsx": r"\.xlsx"}
 
 # What writers and file systems leave beside the data: markers, checksums and unfinished files.
 _NO_DATA = (
     r"/(_temporary|_spark_metadata)/|/(_SUCCESS|_(common_)?metadata|_(committed|started)_[0-9]+|\.DS_Store)\z"
     r"|/\.[^/]*\.(crc|part)\z|(\._COPYING_|_\$folder\$)\z"
 )
+_SEPARATORS = ",;\t"
+_HEADER_BYTES = 1 << 20
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 # Spark's scans pass over names that begin with a dot or an underscore, and fail on a colon.
 _UNSCANNABLE = re.compile(r"/([_.]|[^/]*:)[^/]*\Z")
@@ -50,13 +53,14 @@ class FileGroup(NamedTuple):
     Their ``rows`` have the file's ``_path``, a ``_row`` that orders it, all ``_cells`` as text,
     whether there are more of those than headers (``_malformed``), and a column for each header:
     c0, c1 and so on. In Parquet these have their own types. Otherwise they are typed cells, whose
-    kind CSV leaves null.
+    kind CSV leaves null. Spreadsheets separate cells by semicolons where numbers have a ``decimal_comma``.
     """
 
     header: list[str | None]
     files: int
     first_path: str
     rows: DataFrame
+    decimal_comma: bool = False
 
 
 def find_exports(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
@@ -81,8 +85,10 @@ def find_exports(spark: SparkSession, path: str, file_format: str | None = None)
 def read_exports(files: DataFrame, multi_line: bool | None = None) -> list[FileGroup]:
     """The files of ``find_exports`` in groups, by their first path. Fails naming any that cannot be read.
 
-    Spark can split a CSV file only if no cell holds a line break. Unless ``multi_line`` says
-    whether any does, the files that are large enough to split are searched for one, each by itself.
+    A CSV file is in UTF-8, or in UTF-16 if it begins with that byte order mark. Its cells are separated
+    by commas, semicolons or tabs, whichever gives the most headers. Spark can split it only if it is in
+    UTF-8 and no cell holds a line break. Unless ``multi_line`` says whether any does, the files that
+    are large enough to split are searched for one, each by itself.
     """
     spark = files.sparkSession
     copies = scratch_folder(spark)
@@ -90,8 +96,8 @@ def read_exports(files: DataFrame, multi_line: bool | None = None) -> list[FileG
     is_large = F.col("size") > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     shapes = described.withColumn("is_large", is_large & (F.col("file_format") == "csv"))
 
-    groups = []
-    for group in _grouped(shapes, ["file_format", "header", "types", "is_large"], F.collect_list("location")):
+    groups, shape = [], ["file_format", "header", "types", "separator", "encoding", "is_large"]
+    for group in _grouped(shapes, shape, F.collect_list("location")):
         locations = sorted(group[-1])
         if group.file_format == "xlsx":
             groups += _workbook_groups(described.where("file_format = 'xlsx'"))
@@ -99,11 +105,11 @@ def read_exports(files: DataFrame, multi_line: bool | None = None) -> list[FileG
         if group.file_format == "parquet":
             rows = _parquet_rows(spark, locations)
         else:
-            rows = _csv_rows(spark, locations, len(group.header), group.is_large, multi_line)
+            rows = _csv_rows(spark, locations, group, multi_line)
         scanned = _unescaped(F.col("_path"))
         original = F.when(scanned.startswith(f"{copies}/"), _unescaped(F.substr(scanned, F.lit(len(copies) + 2))))
         rows = rows.withColumn("_path", F.coalesce(original, scanned))
-        groups.append(FileGroup(group.header, group.files, group.first_path, rows))
+        groups.append(FileGroup(group.header, group.files, group.first_path, rows, group.separator == ";"))
     return sorted(groups, key=lambda group: group.first_path)
 
 
@@ -117,12 +123,14 @@ def _grouped(files: DataFrame, keys: list[str], *aggregates: Column) -> list[Row
 
 
 def _describe(files: DataFrame, copies: str) -> DataFrame:
-    """Add a CSV or Parquet file's ``header`` and ``types``, and a ``location`` at which Spark can scan it.
+    """Add a file's ``header``, with its ``types`` if it is Parquet and its ``separator`` and ``encoding`` if CSV.
 
-    For a name that Spark would pass over, that is a copy whose own path spells out the original's.
+    Spark can scan it at its ``location``. For a name that Spark would pass over, that is a copy whose
+    own path spells out the original's.
     """
     added = pa.schema({
-        "header": pa.list_(pa.string()), "types": pa.string(), "problem": pa.string(), "location": pa.string()
+        "header": pa.list_(pa.string()),
+        **dict.fromkeys(("types", "separator", "encoding", "problem", "location"), pa.string()),
     })
 
     def describe(path: str, file_format: str | None) -> dict:
@@ -131,14 +139,14 @@ def _describe(files: DataFrame, copies: str) -> DataFrame:
         if file_format == "xlsx":
             return {}
         try:
-            header, types = _read_header(path, file_format)
+            shape = _read_shape(path, file_format)
         except (pa.ArrowInvalid, csv.Error) as error:
             return {"problem": str(error)}
         location = path
         if _UNSCANNABLE.search(path):
             location = f"{copies}/" + _ESCAPED_IN_COPIES.sub(lambda sign: f"%{ord(sign[0]):02X}", path)
             copy_file(path, location)
-        return {"header": header, "types": types, "location": location}
+        return {**shape, "location": location}
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,18 +156,26 @@ def _describe(files: DataFrame, copies: str) -> DataFrame:
 
     return files.select("path", "size", "file_format").mapInArrow(
         describe_all,
-        "path string, size long, file_format string, header array<string>, types string, problem string, "
-        "location string",
+        "path string, size long, file_format string, header array<string>, types string, separator string, "
+        "encoding string, problem string, location string",
     )
 
 
-def _read_header(path: str, file_format: str) -> tuple[list[str], str | None]:
+def _read_shape(path: str, file_format: str) -> dict:
     file_system, file_path = open_location(path)
     if file_format == "parquet":
         schema = pq.read_schema(file_path, filesystem=file_system)
-        return schema.names, str(schema.types)
-    with io.TextIOWrapper(file_system.open_input_stream(file_path), "utf-8-sig", "replace", "") as text:
-        return next(filter(None, csv.reader(text)), []), None
+        return {"header": schema.names, "types": str(schema.types)}
+    with file_system.open_input_stream(file_path) as stream:
+        start = stream.read(_HEADER_BYTES)
+    encoding = "UTF-16" if start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) else "UTF-8"
+    text = start.decode(encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
+
+    def header(separator: str) -> list[str]:
+        return next(filter(None, csv.reader(io.StringIO(text, ""), delimiter=separator)), [])
+
+    separator = max(_SEPARATORS, key=lambda sign: len(header(sign)))
+    return {"header": header(separator), "separator": separator, "encoding": encoding}
 
 
 def _workbook_groups(files: DataFrame) -> list[FileGroup]:
@@ -188,35 +204,37 @@ def _parquet_rows(spark: SparkSession, locations: list[str]) -> DataFrame:
     )
 
 
-def _csv_rows(
-    spark: SparkSession, locations: list[str], width: int, is_large: bool, multi_line: bool | None
-) -> DataFrame:
-    if multi_line is not None or not is_large:
-        return _scan_csv(spark, locations, width, multi_line is not False)
+def _csv_rows(spark: SparkSession, locations: list[str], shape: Row, multi_line: bool | None) -> DataFrame:
+    if shape.encoding != "UTF-8":
+        return _scan_csv(spark, locations, shape, True)
+    if multi_line is not None or not shape.is_large:
+        return _scan_csv(spark, locations, shape, multi_line is not False)
     lines = spark.read.text(_literal(locations), recursiveFileLookup=True).where(F.col("value").contains('"'))
-    unclosed = lines.where(F.regexp_replace("value", f"(^|,){_QUOTED_CELL}", "$1x").rlike('(^|,)"'))
+    cell_start = f"(^|{shape.separator})"
+    unclosed = lines.where(F.regexp_replace("value", cell_start + _QUOTED_CELL, "$1x").rlike(f'{cell_start}"'))
     broken = {path for (path,) in unclosed.select(_unescaped(F.col("_metadata.file_path"))).distinct().collect()}
     parts = {True: sorted(broken), False: sorted(set(locations) - broken)}
-    first, *others = (_scan_csv(spark, some, width, has_breaks) for has_breaks, some in parts.items() if some)
+    first, *others = (_scan_csv(spark, some, shape, has_breaks) for has_breaks, some in parts.items() if some)
     return first.union(*others) if others else first
 
 
-def _scan_csv(spark: SparkSession, locations: list[str], width: int, multi_line: bool) -> DataFrame:
+def _scan_csv(spark: SparkSession, locations: list[str], shape: Row, multi_line: bool) -> DataFrame:
     """Spark keeps the text of a row with too few or too many cells. Only the latter has lost any."""
+    width, separator = len(shape.header), shape.separator
     names = [f"c{at}" for at in range(max(1, width))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "_text"]))
     # A parser that skips the unused columns does not count a row's cells.
     table = reader.option("columnPruning", False).csv(
         _literal(locations), recursiveFileLookup=True, multiLine=multi_line, columnNameOfCorruptRecord="_text",
-        **CSV_DIALECT,
+        sep=separator, encoding=shape.encoding, **CSV_DIALECT,
     )
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return null_if_empty(F.when(cell.rlike(rf"^{_QUOTED_CELL}\z"), inner).otherwise(cell))
 
-    record = F.concat(F.lit(","), F.btrim("_text", F.lit("\r\n")))
-    written = F.regexp_extract_all(record, F.lit(rf",({_QUOTED_CELL}(?=,|\z)|[^,]*+)"), 1)
+    record = F.concat(F.lit(separator), F.btrim("_text", F.lit("\r\n")))
+    written = F.regexp_extract_all(record, F.lit(rf"{separator}({_QUOTED_CELL}(?={separator}|\z)|[^{separator}]*+)"), 1)
     is_malformed = F.isnotnull("_text") & (F.isnotnull(names[-1]) | (F.size(written) > width))
     return table.select(
         F.expr("_metadata.file_path AS _path"),

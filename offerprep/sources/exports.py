@@ -53,6 +53,8 @@ def _flag(text: Column) -> Column:
     return F.when(F.upper(text) == "TRUE", 1).when(number % 1 == 0, number.try_cast("int"))
 
 
+_NUMBER_PARSERS = (parse_double, _money, _flag)
+
 # The columns that each kind of file must have.
 FILE_KINDS = {
     "catalog": (
@@ -96,7 +98,8 @@ def scan_table(
     headers or the table's names, as numbers or as text. Null words and unreadable numbers give
     null. A file that has another format or lacks a required column fails the scan. So does a row
     with more cells than headers, unless ``rejects`` names a table for such rows. ``folder_columns``
-    gives the names and types of values that folders such as 'export_day=2026-06-30' state.
+    gives the names and types of values that folders such as 'export_day=2026-06-30' state. CSV may be
+    separated by commas, tabs or semicolons; with those, ranks and prices may have a decimal comma.
 
     Further columns are kept under their own headers: all of a catalog's, and otherwise
     ``exported_at`` and those in ``further_types``. Each has the type declared there, or else the
@@ -142,12 +145,13 @@ def align_rows(
         for group, found in zip(groups, places)
     ]
 
-    def converted(key: tuple[str, int], value: Column, data_type: DataType) -> Column:
+    def converted(key: tuple[str, int], value: Column, data_type: DataType, decimal_comma: bool) -> Column:
         cell_kind, written = kind_and_text(value, data_type)
         text = blank_null_words(written, null_words)
         plain = castable_text(cell_kind, text) if is_typed_cell(data_type) or data_type == StringType() else value
         if key in parsers:
-            return parsers[key](text)
+            has_comma = decimal_comma and parsers[key] in _NUMBER_PARSERS
+            return parsers[key](F.translate(text, ",", ".") if has_comma else text)
         if _folded(key[0]) in declared or key == ("catalog_row", 0):
             return plain.try_cast(declared.get(_folded(key[0]), "long"))
         if key == ("exported_at", 0):
@@ -157,7 +161,8 @@ def align_rows(
 
     rows = stack(*[
         group.rows.select(*_ROW_DETAILS, *[
-            converted(key, F.col(f"c{found[key]}"), own[key]).alias(name) for key, name in names.items() if key in found
+            converted(key, F.col(f"c{found[key]}"), own[key], group.decimal_comma).alias(name)
+            for key, name in names.items() if key in found
         ])
         for group, found, own in zip(groups, places, types)
     ])
