@@ -1,7 +1,8 @@
 """URL filtering with DataFrame functions alone: explicit rules first, and else the host's reputation.
 
 Rules and reputations are settled once for each distinct host. The pages then take part in a single
-join by host, in which a hot host is split.
+join by host, in which a hot host is split. A domain with very many rules, as in a list of single
+pages, does not carry them along: the beginnings of its pages' paths are looked up by a join.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,7 @@ from offerprep.session import fill_in_settings
 from offerprep.storage.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
+_URL = ["host", "path"]
 
 
 def rule_table(spark: SparkSession, rules: Iterable[str]) -> DataFrame:
@@ -44,6 +46,8 @@ class UrlFilter:
         count once however often they are labelled, as bad if any label says so. Null labels are none.
     rules: ``verdict``, ``host`` and ``path``, as from ``rule_table``. A rule fits its host and all
         subdomains where the path starts with its own. The longest wins, then the longer host, then 'block'.
+    max_carried_rules: a domain's rules travel with its pages up to this number, and are joined beyond
+        it. That never changes a verdict.
 
     A page that no rule fits is blocked if its host's share of bad pages is above ``max_bad_rate``
     with the given confidence; so without labels none is. Urls that are null, empty or lack '://'
@@ -59,11 +63,12 @@ class UrlFilter:
         max_bad_rate: float = 0.5,
         confidence: float = 0.95,
         public_suffixes: Sequence[str] = (),
+        max_carried_rules: int = 32,
     ) -> None:
         fill_in_settings(pages.sparkSession)
         self._pages, self._max_bad_rate = pages, max_bad_rate
         hosts = materialize(pages.select(host_and_path()[0]).distinct())
-        fitting = _rules_by_host(hosts, rules)
+        fitting, self._listed = _fitting_rules(pages, hosts, rules, max_carried_rules)
 
         labelled = outcomes.groupBy(*host_and_path()).agg(F.bool_or(F.col("bad").cast("boolean")).alias("bad"))
         counts = stack(hosts, labelled).groupBy(site_of(F.col("host")).alias("site")).agg(
@@ -88,6 +93,8 @@ class UrlFilter:
     def _verdicts(self, tag: Column) -> DataFrame:
         pages = self._pages.select(tag.alias("tag"), *host_and_path())
         winner = F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))")
+        if self._listed is not None:
+            pages, winner = pages.join(broadcast_if_small(self._listed), _URL, "left"), F.greatest(winner, "listed")
         by_reputation = F.when(F.col("lower_bound") > self._max_bad_rate, BLOCK).otherwise(ALLOW)
         return pages.join(broadcast_if_small(self._hosts), "host", "left").withColumn("winner", winner).select(
             "tag", "host", "path", F.concat("winner.host", "winner.path").alias("rule"),
@@ -95,11 +102,21 @@ class UrlFilter:
         )
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rules`` of each host and of the domains above it, as structs of which the greatest wins."""
+def _fitting_rules(
+    pages: DataFrame, hosts: DataFrame, rules: DataFrame, max_carried: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``rules`` of each host and of the domains above it, as structs of which the greatest wins.
+
+    Domains with too many are left out. If there are any, a second table has their best rule for each url.
+    """
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     is_sound = host.isNotNull() & F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
-    labels, unsound = rules.agg(F.max(F.size(F.split(host, "[.]"))), F.count_if(~is_sound)).first()
+    domains = rules.groupBy(host.alias("ending")).agg(
+        (F.count("*") > max_carried).alias("is_crowded"), F.count_if(~is_sound).alias("unsound")
+    )
+    labels, unsound, any_crowded = domains.selectExpr(
+        "max(size(split(ending, '[.]')))", "sum(unsound)", "bool_or(is_crowded)"
+    ).first()
     if unsound:
         raise ValueError(f"{unsound} rules lack a host, or have a verdict other than {ALLOW!r} and {BLOCK!r}.")
     precedence = F.struct(
@@ -108,8 +125,23 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     )
     endings = F.array(*[F.substring_index("host", ".", -count) for count in range(1, (labels or 1) + 1)])
     asked = hosts.select("host", F.explode(F.array_distinct(endings)).alias("ending"))
-    found = asked.join(rules.select(host.alias("ending"), precedence.alias("rule")), "ending")
-    return found.groupBy("host").agg(F.collect_set("rule").alias("rules"))
+    carried, listed = rules.select(host.alias("ending"), precedence.alias("rule")), None
+    if any_crowded:
+        crowded = broadcast_if_small(materialize(domains.where("is_crowded").select("ending")))
+        listed = materialize(_best_rule_by_url(pages, asked, materialize(carried.join(crowded, "ending", "left_semi"))))
+        carried = carried.join(crowded, "ending", "left_anti")
+    return asked.join(carried, "ending").groupBy("host").agg(F.collect_set("rule").alias("rules")), listed
+
+
+def _best_rule_by_url(pages: DataFrame, asked: DataFrame, rules: DataFrame) -> DataFrame:
+    """A url is cut once at each length that its domain's rules have, so it never meets a rule that does not fit."""
+    lengths = rules.groupBy("ending").agg(F.collect_set(F.length("rule.path")).alias("lengths"))
+    concerned = broadcast_if_small(materialize(skew_join(asked, lengths, "ending")))
+    starts = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    urls = pages.select(*host_and_path()).join(concerned, "host")
+    cut = urls.selectExpr(*_URL, "ending", f"explode({starts}) AS start")
+    by_start = rules.groupBy("ending", F.expr("rule.path AS start")).agg(F.expr("max(rule) AS rule"))
+    return skew_join(cut, by_start, ["ending", "start"]).groupBy(*_URL).agg(F.max("rule").alias("listed"))
 
 
 def _lower(host: Column) -> Column:

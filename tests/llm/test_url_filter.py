@@ -31,15 +31,15 @@ WEB = {
 }
 
 
-def by_hand(page_id, url):
+def by_hand(page_id, url, rules=URL_RULES):
     rest = (url or "").partition("://")[2]
     host = re.split("[/?#]", rest)[0]
     path, host = re.split("[?#]", rest[len(host) :])[0], re.sub("[A-Z]", lambda one: one[0].lower(), host)
     fitting = []
-    for verdict, rule in map(str.split, URL_RULES):
+    for verdict, rule in map(str.split, rules):
         domain, _, start = rule.partition("/")
         if f".{host}".endswith(f".{domain}") and path.startswith(f"/{start}"):
-            fitting.append((len(rule), rule, verdict))
+            fitting.append(((len(rule), len(domain)), rule, verdict))
     return page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:]
 
 
@@ -71,17 +71,28 @@ def test_query_follows_the_rules_and_runs_no_python(spark, sample_dir, monkeypat
     assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop|html:", "".join(plans))
 
 
-def test_odd_rows_without_labels(spark):
+@pytest.mark.parametrize("carried", [32, 0])
+def test_odd_rows_without_labels(spark, carried):
     rows = [*enumerate(ODD_URLS), (4, ODD_URLS[4]), (None, ODD_URLS[8])]
     pages = spark.createDataFrame(rows, "page_id long, url string")
     pages = pages.withColumns({name: F.lit(name) for name in ("host", "path", "tag", "rules", "verdict", "a.b")})
-    judged = UrlFilter(pages, outcomes_of(spark, {}), rule_table(spark, URL_RULES))
+    judged = UrlFilter(pages, outcomes_of(spark, {}), rule_table(spark, URL_RULES), max_carried_rules=carried)
     expected = in_order(by_hand(*row) for row in rows)
     assert rows_of(judged.report().drop("bad_rate", "lower_bound")) == expected
     assert judged.allowed().dtypes == pages.dtypes
     assert rows_of(judged.allowed(), "page_id") == [row[:1] for row in expected if row[4] == "allow"]
 
 
+def test_a_domain_with_thousands_of_rules_gets_the_same_verdicts_without_carrying_them(spark):
+    rules = [f"{'allow' if n % 3 else 'block'} big.test/{n}" for n in range(0, 9_000, 2)]
+    rules += ["block big.test/8", "block test/", "allow a.big.test/1", "block test/4444444", "allow big.test/é😀"]
+    paths = [*range(0, 50_000, 97), 8, 1_002, 44_444_440, "", "é😀x"]
+    urls = [f"http://{host}/{path}" for host in ("big.test", "a.big.test", "notbig.test") for path in paths]
+    judged = UrlFilter(pages_of(spark, urls), outcomes_of(spark, {}), rule_table(spark, rules))
+    assert rows_of(judged.report().drop("bad_rate", "lower_bound")) == [by_hand(*row, rules) for row in enumerate(urls)]
+    assert judged._hosts.agg(F.max(F.size("rules"))).first()[0] == 3
+
+
 def test_no_pages_no_rules_and_unsound_rules(spark):
     outcomes = outcomes_of(spark, {"a.test": (1, 2)})
     assert UrlFilter(pages_of(spark, []), outcomes, rule_table(spark, [])).report().isEmpty()
