@@ -1,9 +1,9 @@
 """Personal data in texts, found by weak supervision.
 
-Patterns propose spans, and regex, gazetteer and context labelers vote on each. From their
-agreement over the whole corpus, expectation-maximisation estimates for each kind how common true
-spans are, and how each labeler votes on true and on false ones. The resulting soft labels train the
-classifier that decides.
+Patterns propose spans, and regex, gazetteer and context labelers vote on each. One gazetteer, of
+names, is learned from the corpus itself. From the labelers' agreement over the whole corpus,
+expectation-maximisation estimates for each kind how common true spans are, and how each labeler
+votes on true and on false ones. The resulting soft labels train the classifier that decides.
 """
 
 from bisect import bisect_left
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from offerprep.llm.arrays import offsets_of, slices, text_blocks
-from offerprep.llm.documents import document_id, whole_text
-from offerprep.llm.pii_labelers import FEATURE_COUNT, KINDS, LABELERS, features, find_candidates
+from offerprep.llm.documents import document_id, row_id, whole_text
+from offerprep.llm.name_gazetteer import LEARNED_ACCURACIES, with_learned_votes
+from offerprep.llm.pii_labelers import FEATURE_COUNT, KINDS, LABELERS, features, find_candidates, name_words
 from offerprep.llm.weak_labels import LabelModel, fit_label_model, fit_logistic, sigmoid
-from offerprep.storage.folders import materialize
+from offerprep.storage.folders import materialize, materialize_step
 
 # Labelers are not truly independent, and a lone vote is neither confirmed nor disputed, so a free fit
 # drifts to classes that mean something else. The log odds of a vote are held between these multiples of
@@ -30,7 +31,9 @@ _EVIDENCE_RANGE = (0.75, 2)
 _PRIOR_RANGE = (0.2, 0.45)
 
 _PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}
-_CANDIDATES = pa.list_(pa.struct({**_PLACE, "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())}))
+_CANDIDATES = pa.list_(pa.struct({
+    **_PLACE, "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32()), "name_words": pa.list_(pa.string())
+}))
 _SPANS = pa.list_(pa.struct({**_PLACE, "probability": pa.float64()}))
 _TEXT_BYTES_AT_ONCE = 256 << 10
 _SPANS_AT_ONCE = 20_000
@@ -90,19 +93,20 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, max_training_spa
     they overlap no base span; of two that overlap each other, the likelier stays. Long texts
     are searched whole, an empty table gives an empty one, and further columns may have any name.
     """
-    candidates = materialize(propose_spans(docs))
+    candidates = propose_spans(docs)
     return fit_span_classifier(candidates, max_training_spans).classify(candidates, threshold)
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``candidates``, with their votes and features. Only this step reads the texts."""
+    """A stored table of each row's ``doc_id`` and ``candidates``, with votes and features. It reads the texts once."""
 
     @F.arrow_udf(from_arrow_type(_CANDIDATES))
     def propose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
             yield pa.array([sorted(_voted(text), key=_reading_order) for text in texts.to_pylist()], _CANDIDATES)
 
-    return docs.select(document_id(), propose(whole_text()).alias("candidates"))
+    proposed = docs.select(document_id(), propose(whole_text()).alias("candidates")).select("*", row_id())
+    return materialize_step(docs.sparkSession, lambda: with_learned_votes(materialize(proposed)))
 
 
 def fit_span_classifier(candidates: DataFrame, max_training_spans: int = 4_000) -> SpanClassifier:
@@ -113,12 +117,12 @@ def fit_span_classifier(candidates: DataFrame, max_training_spans: int = 4_000)
     """
     pattern = ["kind", "votes", "base"]
     distinct = materialize(candidates.select(F.inline("candidates")).select(*pattern, "features").distinct())
-    # At most two rows for each kind and each of the 3^7 patterns of votes.
+    # At most two rows for each kind and each of the 3^9 patterns of votes.
     patterns = sorted(distinct.groupBy(*pattern).agg(F.expr("count(*) AS spans")).collect())
-    models, shares, accuracies = {}, [], np.array(list(LABELERS.values()))
+    models, shares, accuracies = {}, [], np.array([*LABELERS.values(), *LEARNED_ACCURACIES])
     for kind in KINDS:
         own = [row for row in patterns if row.kind == kind]
-        votes = np.array([row.votes for row in own], int).reshape(-1, len(LABELERS))
+        votes = np.array([row.votes for row in own], int).reshape(-1, len(accuracies))
         counts, certain = np.array([row.spans for row in own]), np.array([row.base for row in own], bool)
         models[kind] = fit_label_model(votes, counts, certain, accuracies, _EVIDENCE_RANGE, _PRIOR_RANGE)
         labels = np.where(certain, 1.0, models[kind].soft_labels(votes)).tolist()
@@ -142,7 +146,8 @@ def _voted(text: str) -> Iterator[dict]:
     for span in found:
         if span.base or reach[bisect_left(base, (span.end,))] <= span.start:
             votes = [labeler(span) for labeler in LABELERS]
-            yield {**dict(zip(_PLACE, span)), "votes": votes, "features": features(span, votes)}
+            described = {"votes": votes, "features": features(span, votes), "name_words": name_words(span)}
+            yield dict(zip(_PLACE, span)) | described
 
 
 def _reading_order(span: dict) -> tuple[int, int]:

@@ -212,12 +212,25 @@ def features(span: Candidate, votes: list[int]) -> list[int]:
     names = [
         "bias",
         f"shape {shape}",
-        *[f"vote {place} {vote}" for place, vote in enumerate(votes) if vote],
         *[f"word {word}" for word in set(_words(span.value))],
         *[f"before {word}" for word in set(_words(span.before)[-_CONTEXT_WORDS:])],
         *[f"after {word}" for word in _words(span.after)[:1]],
     ]
-    return sorted(zlib.crc32(f"{span.kind} {name}".encode()) % FEATURE_COUNT for name in names)
+    voted = [vote_feature(span.kind, labeler, vote) for labeler, vote in enumerate(votes) if vote]
+    return sorted(voted + [_hashed(span.kind, name) for name in names])
+
+
+def vote_feature(kind: str, labeler: int, vote: int) -> int:
+    return _hashed(kind, f"vote {labeler} {vote}")
+
+
+def name_words(span: Candidate) -> list[str | None]:
+    """A name's first and last word, and two nulls for any other kind."""
+    return [span.value.partition(" ")[0], span.value.rpartition(" ")[2]] if span.kind == "name" else [None, None]
+
+
+def _hashed(kind: str, name: str) -> int:
+    return zlib.crc32(f"{kind} {name}".encode()) % FEATURE_COUNT
 
 
 def _email_spans(text: str) -> Iterator[tuple[int, int]]:

@@ -31,9 +31,23 @@ DECOYS = [
     "Read more about {} here.", "A Short Guide To {} Today", "See {} {number} for more.",
     "There are {number} good {} guides.", "The order {digits} has shipped.", "Its number is {digits} in our books.",
 ]
+# Half of these give no sign of a person, and three of the decoys give a misleading one.
+HARD_NAME_SENTENCES = [
+    "{} opened the shop at nine.", "The keys belong to {}.", "Nobody had seen {} since Friday.",
+    "It was {} on the phone.", "Give the blue folder to {} tomorrow.", "{} replied within the hour.",
+    "The photo was taken by {}.", "I met {} last spring.", "Our colleague {} is away.",
+    "{}, whose car broke, was late.",
+]
+HARD_DECOYS = [
+    "The trip was paid for by {}.", "{} said its profits fell.", "{} works well for most.", "{} is growing fast.",
+    "They compared it with {}.", "We stayed in {} for a week.", "Prices at {} are high.", "The {} story is long.",
+    "It lies near {}.", "This {} guide is new.",
+]
 
 
-def planted(count: int, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def planted(
+    count: int, seed: int = 0, name_sentences: list[str] = NAME_SENTENCES, decoys: list[str] = DECOYS
+) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Sentences with their true spans: a third names, a third addresses and a third decoys."""
     draw, sentences = random.Random(seed), []
     for _ in range(count // 3):
@@ -42,10 +56,10 @@ def planted(count: int, seed: int = 0) -> list[tuple[str, list[tuple[str, int, i
             "name": f"{draw.choice(GIVEN)} {draw.choice(FAMILY)}",
             "address": form.format(name=draw.choice(STREETS[form].split()), number=number),
         }
-        for (kind, value), frames in zip(values.items(), (NAME_SENTENCES, ADDRESS_SENTENCES)):
+        for (kind, value), frames in zip(values.items(), (name_sentences, ADDRESS_SENTENCES)):
             frame = draw.choice(frames)
             sentences.append((frame.format(value), [(kind, frame.index("{"), frame.index("{") + len(value))]))
         # All these numbers fail the Luhn check.
         digits = f"411111111111111{draw.randint(2, 9)}"
-        sentences.append((draw.choice(DECOYS).format(draw.choice(THINGS), number=number, digits=digits), []))
+        sentences.append((draw.choice(decoys).format(draw.choice(THINGS), number=number, digits=digits), []))
     return sentences
