@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerprep.functions.dates import MICROS_PER_DAY
+from offerprep.functions.dates import MICROS_PER_DAY, utc_day
 from offerprep.functions.market import sells_well
 from offerprep.history.snapshots import shortlist_on_receipt
+from offerprep.operators.joins import skew_join
 from offerprep.operators.market import clean_market
 from offerprep.operators.ranges import aggregate_following
 from offerprep.plans.run import SourcingRun
+from offerprep.pricing.rates import DOLLARS, in_dollars, with_rate_on
 from offerprep.storage.folders import materialize
 
 FOLLOW_UP_DAYS = 30
@@ -75,3 +77,29 @@ def backtest_rank_limits(spark: SparkSession, data_dir: str, days: int = FOLLOW_
         F.expr("count_if(price_outcome = 'fell') AS fell_rows"),
         F.expr("count_if(low_price < bb) AS undercut_rows"),
     )
+
+
+def backtest_margins(spark: SparkSession, data_dir: str, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Show whether the listings that promised a profit on receipt could be sold without a loss in the next 30 days.
+
+    A listing breaks even at the offer's lowest price, at the rate of the day it was sent, plus the
+    fee known on receipt. Its ``margin_outcome`` is 'safe' if no later selling price was below that,
+    'dipped' if some were but their mean was not, else 'lost'; without any it is 'unobserved'.
+    """
+    run = SourcingRun.standard(spark, data_dir)
+    rated = with_rate_on(run.inputs["offer_files"], utc_day("sent_at"), run.inputs["exchange_rates"])
+    prices = run.prepared.where("price > 0").groupBy("offer_id", "barcode").agg(F.expr("min(price) AS price"))
+    costs = skew_join(prices, rated.select("offer_id", "supplier_id", "usd_per_unit"), "offer_id")
+
+    identity = ["offer_id", "supplier_id", "barcode", "asin"]
+    break_even = (in_dollars("price") + F.col("fba_fee")).cast(DOLLARS)
+    costed = skew_join(shortlist_on_receipt(run), costs, ["offer_id", "barcode"]).select(
+        *identity, "received_at", (F.col("bb") - break_even).alias("expected_margin_usd"), break_even.alias("bb")
+    )
+    promising = materialize(costed.where("expected_margin_usd > 0"))
+    return follow_up(promising, run.inputs["market_history"], run.options.max_rank, days).selectExpr(
+        *identity, "bb AS break_even_usd", "expected_margin_usd", "low_price - bb AS worst_margin_usd",
+        """CASE WHEN low_price IS NULL THEN 'unobserved' WHEN low_price >= bb THEN 'safe'
+                WHEN price_outcome = 'held' THEN 'dipped' ELSE 'lost' END AS margin_outcome""",
+        "period_complete",
+    )
