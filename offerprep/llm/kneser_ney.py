@@ -25,6 +25,9 @@ _SPACE = ord(" ")
 # A context is keyed as an n-gram that ends in this code point, which is no character.
 _ANY = "\U0010ffff"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LEVELS_PER_DOUBLING = 64
+# Blocks ask for their weights together until their waiting rows and wanted keys fill this much.
+REQUEST_BYTES = 16 << 20
 
 
 class HashArray:
@@ -41,20 +44,35 @@ class HashArray:
         return np.where(self._keys[places] == keys, self._values[places], default).astype(np.float64)
 
 
+class WeightKeys:
+    """The keys that some n-grams need, ``distinct`` and sorted, so that each model is searched once for each."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        contexts = grams.copy()
+        contexts[:, -1] = ord(_ANY)
+        lengths = range(1, grams.shape[1] + 1)
+        keys = np.array([[hash_rows(rows[:, -length:]) for rows in (grams, contexts)] for length in lengths])
+        numbered = pa.array(keys.ravel()).dictionary_encode()
+        self.distinct, ranks = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
+        # From the lowest order up, the places of the n-grams' endings and of those endings' contexts.
+        self.places = ranks[numbered.indices.to_numpy()].reshape(keys.shape)
+
+
 class CharacterModel:
     """The discounted probability of each n-gram and what each context leaves to the order below, in several parts."""
 
     def __init__(self, *parts: HashArray) -> None:
         self._parts = parts
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The cost of each row's last character after those before it."""
-        probability = np.full(len(grams), 2.0**-UNIFORM_BITS)
-        for gram, context in _weight_keys(grams):
-            share, left_over = 0.0, 1.0
-            for part in self._parts:
-                share, left_over = part.get(gram, share), part.get(context, left_over)
-            probability = share + left_over * probability
+    def bits(self, keys: WeightKeys) -> np.ndarray:
+        """The cost of each n-gram's last character after those before it."""
+        weights = np.nan
+        for part in self._parts:
+            weights = part.get(keys.distinct, weights)
+        shares, left_over = np.nan_to_num(weights, nan=0.0), np.nan_to_num(weights, nan=1.0)
+        probability = 2.0**-UNIFORM_BITS
+        for endings, contexts in keys.places:
+            probability = shares[endings] + left_over[contexts] * probability
         return -np.log2(probability)
 
 
@@ -114,27 +132,28 @@ class CharacterModels:
     """
 
     def __init__(self, weights: DataFrame, numbers: Sequence[int], order: int, max_ngrams: int) -> None:
-        own, doublings = weights.where(F.col("model").isin(list(numbers))), F.length(F.bin("uses"))
+        own = weights.where(F.col("model").isin(list(numbers)))
+        use_level = 1 + F.floor(_LEVELS_PER_DOUBLING * F.log2("uses"))
         held, floor = 0, 0
-        # One row for each doubling of the uses, so at most 63.
-        for level, size in sorted(own.groupBy(doublings).count().collect(), reverse=True):
+        # Uses fit 63 bits, so there are about 4,000 levels at most.
+        for level, size in sorted(own.groupBy(use_level).count().collect(), reverse=True):
             held += size
             if held > max_ngrams:
                 floor = level
                 break
-        self._rest = own.where(doublings <= floor).drop("uses")
-        self._scorer = _Scorer(own.where(doublings > floor).drop("uses").toArrow(), numbers, order, not floor)
+        self._rest = own.where(use_level <= floor).drop("uses")
+        self._scorer = _Scorer(own.where(use_level > floor).drop("uses").toArrow(), numbers, order, not floor)
 
     def cross_entropies(self, texts: DataFrame, tag: Column) -> DataFrame:
         """Each row's ``tag``, and of its text ``has_letter``, ``symbols`` and each model's ``bits`` per symbol."""
         scorer, rows = self._scorer, texts.select(tag.alias("tag"), whole_text().alias("text"))
         schema = f"tag {dict(rows.dtypes)['tag']}, has_letter boolean, symbols long, bits array<double>"
-        scored = rows.mapInArrow(scorer.begin, f"{schema}, block long, rest string, wanted long")
+        scored = rows.mapInArrow(scorer.begin, f"{schema}, request long, rest string, wanted long")
         if not scorer.holds_all:
             begun = materialize(scored)
-            wanted = begun.where("wanted IS NOT NULL").selectExpr("block AS asker", "wanted AS key")
+            wanted = begun.where("wanted IS NOT NULL").selectExpr("request AS asker", "wanted AS key")
             fetched = wanted.join(self._rest, "key").groupBy("asker")
-            waiting = begun.where("length(rest) > 0").groupBy("block")
+            waiting = begun.where("length(rest) > 0").groupBy("request")
             finished = waiting.cogroup(fetched).applyInArrow(lambda some, found: scorer.finish(some, found), schema)
             scored = stack(begun.where("length(rest) = 0"), finished)
         per_symbol = "transform(bits, cost -> cost / greatest(symbols, 1)) AS bits"
@@ -146,49 +165,57 @@ class _Scorer:
 
     def __init__(self, weights: pa.Table, numbers: Sequence[int], order: int, holds_all: bool) -> None:
         self._numbers, self._order, self.holds_all = numbers, order, holds_all
-        self._held = weight_arrays(weights, numbers)
+        self._held, self._request_bytes = weight_arrays(weights, numbers), REQUEST_BYTES
         keys = np.empty(0, np.uint64) if holds_all else np.unique(weights["key"].to_numpy().view(np.uint64))
         self._held_keys = HashArray(keys, np.ones(len(keys)))
 
     def begin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's bits as far as they are known here, with the ``rest`` of its words: never more than the text.
 
-        After each ``block`` of texts comes one row for each key that is ``wanted`` for those.
+        The texts of many blocks share a ``request``, which ends with one row for each key ``wanted`` for them.
         """
-        number = TaskContext.get().partitionId() << 32
+        request, waiting, wanted = TaskContext.get().partitionId() << 32, 0, np.empty(0, np.uint64)
         for batch in batches:
             for stretch in slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
-                yield from self._begin_block(batch[stretch], number).to_batches()
-                number += 1
+                texts, keys = self._begin_block(batch[stretch], request)
+                yield from texts.to_batches()
+                waiting, wanted = waiting + texts.nbytes, pc.unique(np.concatenate([wanted, keys])).to_numpy()
+                if waiting + wanted.nbytes > self._request_bytes:
+                    yield from _request_rows(texts.schema, request, wanted)
+                    request, waiting, wanted = request + 1, 0, wanted[:0]
                 pa.default_memory_pool().release_unused()
+        if len(wanted):
+            yield from _request_rows(texts.schema, request, wanted)
 
     def finish(self, texts: pa.Table, fetched: pa.Table) -> pa.Table:
-        """Add the bits of the ``rest`` of a block's words, given the weights that it wanted."""
-        block = TextGrams(texts["rest"].combine_chunks(), self._order)
-        models = map(CharacterModel, self._held, weight_arrays(fetched, self._numbers))
-        added = [block.sums(model.bits(block.grams)) for model in models]
-        bits = pc.list_flatten(texts["bits"]).to_numpy().reshape(len(texts), -1) + np.stack(added, axis=1)
+        """Add the bits of the ``rest`` of a request's words, given the weights that it wanted."""
+        models, added = list(map(CharacterModel, self._held, weight_arrays(fetched, self._numbers))), []
+        for rest in text_blocks([texts["rest"].combine_chunks()]):
+            block = TextGrams(rest, self._order)
+            keys = WeightKeys(block.grams)
+            added.append(np.stack([block.sums(model.bits(keys)) for model in models], axis=1))
+        bits = pc.list_flatten(texts["bits"]).to_numpy().reshape(len(texts), -1) + np.concatenate(added)
         return texts.select(["tag", "has_letter", "symbols"]).append_column("bits", _as_lists(bits))
 
-    def _begin_block(self, rows: pa.RecordBatch, number: int) -> pa.Table:
+    def _begin_block(self, rows: pa.RecordBatch, request: int) -> tuple[pa.Table, np.ndarray]:
+        """The rows of a block's texts, and the keys that they need and the task does not hold."""
         block = TextGrams(rows["text"], self._order)
-        keys = np.concatenate(list(_weight_keys(block.grams)))
-        is_wanted = (self._held_keys.get(keys.ravel(), float(self.holds_all)) == 0).reshape(keys.shape)
-        waits = block.words_with(is_wanted.any(axis=0))
+        keys = WeightKeys(block.grams)
+        is_wanted = self._held_keys.get(keys.distinct, float(self.holds_all)) == 0
+        waits = block.words_with(is_wanted[keys.places].any(axis=(0, 1)))
         bits = np.empty((len(rows), len(self._held)))
         for place, held in enumerate(self._held):
-            bits[:, place] = block.sums(CharacterModel(held).bits(block.grams), ~waits)
+            bits[:, place] = block.sums(CharacterModel(held).bits(keys), ~waits)
         texts = pa.table({
             "tag": rows["tag"],
             "has_letter": pc.match_substring_regex(rows["text"], r"\pL"),
             "symbols": block.sums(np.ones(len(block.grams))).astype(np.int64),
             "bits": _as_lists(bits),
-            "block": np.full(len(rows), number),
+            "request": np.full(len(rows), request),
             "rest": block.reduced_to(waits),
+            "wanted": pa.nulls(len(rows), pa.int64()),
         })
-        wanted = np.unique(keys[is_wanted]).view(np.int64)
-        requests = pa.table({"block": np.full(len(wanted), number), "wanted": wanted})
-        return pa.concat_tables([texts, requests], promote_options="default")
+        return texts, keys.distinct[is_wanted]
 
 
 def hash_rows(points: np.ndarray) -> np.ndarray:
@@ -248,12 +275,9 @@ def smoothed_weights(counts: DataFrame, order: int) -> DataFrame:
     return materialize_step(counts.sparkSession, weigh)
 
 
-def _weight_keys(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the lowest order up, the keys of the n-grams' endings and of those endings' contexts."""
-    contexts = grams.copy()
-    contexts[:, -1] = ord(_ANY)
-    for length in range(1, grams.shape[1] + 1):
-        yield hash_rows(grams[:, -length:]), hash_rows(contexts[:, -length:])
+def _request_rows(schema: pa.Schema, request: int, keys: np.ndarray) -> list[pa.RecordBatch]:
+    rows = pa.table({"request": np.full(len(keys), request), "wanted": keys.view(np.int64)})
+    return pa.concat_tables([schema.empty_table(), rows], promote_options="default").to_batches()
 
 
 def _as_lists(rows: np.ndarray) -> pa.Array:

@@ -8,16 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerprep.llm import kneser_ney
 from offerprep.llm.kneser_ney import (
     UNIFORM_BITS,
     CharacterModel,
     CharacterModels,
+    WeightKeys,
     count_ngrams,
     smoothed_weights,
     weight_arrays,
 )
 from offerprep.llm.language_id import fit_language_identifier
 from offerprep.llm.queries import document_languages
+from offerprep.storage.folders import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, stored_rows
 from tests.tables import rows_of
 
@@ -76,11 +79,28 @@ def test_verdicts_do_not_depend_on_how_many_ngrams_a_task_holds(spark, small_dir
     assert joined == pytest.approx(held, abs=1e-9) and accepted_after_join == accepted
 
 
+@pytest.mark.parametrize(("request_bytes", "requests"), [(kneser_ney.REQUEST_BYTES, 1), (0, 3)])
+def test_blocks_ask_for_each_weight_once_per_request(spark, monkeypatch, request_bytes, requests):
+    # Each text fills more than half a block, so none shares one.
+    docs = documents(spark, [(n, f"{prose(n, 400)} " * 700) for n in range(3)], 1)
+    stored = []
+    monkeypatch.setattr(kneser_ney, "REQUEST_BYTES", request_bytes)
+    monkeypatch.setattr(kneser_ney, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    def bits(max_ngrams):
+        scored = CharacterModels(weights_of_order(spark, 4), [0], 4, max_ngrams).cross_entropies(docs, F.col("doc_id"))
+        return [cost for _, cost in rows_of(scored.selectExpr("tag", "bits[0] AS bits"))]
+
+    assert bits(10_000) == pytest.approx(bits(40), abs=1e-9)
+    asked = rows_of(stored[-1].where("wanted IS NOT NULL"), "request", "wanted")
+    assert len(set(asked)) == len(asked) and len({request for request, _ in asked}) == requests
+
+
 def test_a_model_adds_up_to_one(spark):
     model = CharacterModel(*weight_arrays(weights_of_order(spark, 3).toArrow(), [0]))
     for context in ("  ", " b", "ba", "zz"):
         grams = np.array([[*map(ord, context), point] for point in range(2**UNIFORM_BITS)], np.uint32)
-        assert np.exp2(-model.bits(grams)).sum() == pytest.approx(1, rel=1e-5)
+        assert np.exp2(-model.bits(WeightKeys(grams))).sum() == pytest.approx(1, rel=1e-5)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
