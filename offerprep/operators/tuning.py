@@ -1,5 +1,7 @@
 """Hints that change how much work a plan does, never its result."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ _SMALL_BYTES = 2 << 20
 _SPLIT_BYTES = 4 << 20
 _RANGE_BUCKETS = 4_096
 _MAX_RANGES = 64
+# By default, Spark hands Parquet the single values of a list only up to this length.
+_SHORT_LIST = 10
+_MAX_SHORT_LISTS = 25
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,6 +41,20 @@ def near_values(rows: DataFrame, key: str, reach: int = 0) -> Column:
     return F.expr(" OR ".join(f"{key} >= {start} AND {key} <= {end}" for start, end in zip(edges[::2], edges[1::2])))
 
 
+def among_values(key: str, values: list[int]) -> Column:
+    """A filter that holds where an integer key has one of the values.
+
+    Parquet skips pages by the lowest and highest value of a long list, which is of no use for
+    scattered ones. So a few are named again in short lists, and only their own pages are read.
+    """
+
+    def is_in(some: tuple[int, ...]) -> str:
+        return f"{key} IN ({', '.join(map(str, some)) or 'NULL'})"
+
+    whole, short = F.expr(is_in(tuple(values))), list(map(is_in, batched(sorted(values), _SHORT_LIST)))
+    return whole & F.expr(" OR ".join(short)) if 1 < len(short) <= _MAX_SHORT_LISTS else whole
+
+
 def computed_once(value: Column) -> Column:
     """A costly value that later steps filter or join on.
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerprep.functions.text import column, quoted
-from offerprep.operators.joins import skew_join
-from offerprep.operators.tuning import planned_bytes, task_count
+from offerprep.operators.joins import MAX_BROADCAST_KEYS, skew_join
+from offerprep.operators.tuning import among_values, planned_bytes, task_count
 from offerprep.storage.folders import (
     glob,
     materialize,
@@ -212,6 +212,10 @@ class AppendTable(GrowingTable):
         """All rows, or all but those of the newest batch if it has that label."""
         return self._scan([batch for batch in self._current_batches() if batch.label != except_label], self.schema)
 
+    def rows_for(self, asked: DataFrame) -> DataFrame:
+        """The rows whose first ``cluster_by`` column, an integer, has a value that a stored table has too."""
+        return rows_with_keys(self.read(), asked, self.cluster_by[0])
+
     def _compacted(self, batches: list[_Batch], files: int) -> DataFrame:
         rows = self._scan(batches, self.schema)
         if not self.cluster_by:
@@ -302,15 +306,8 @@ class BucketedTable(_BatchedTable):
         return self._opened[1]
 
     def rows_for(self, asked: DataFrame) -> DataFrame:
-        """The rows whose integer key some row of a stored table has. Only its distinct keys are shuffled.
-
-        A few keys become a filter instead, by which Spark skips the other buckets and Parquet the other pages.
-        """
-        keys = asked.select(self.key).dropna().distinct()
-        listed = [str(key) for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
-        if len(listed) <= MAX_LISTED_KEYS:
-            return self.read().where(f"{self.key} IN ({', '.join(listed) or 'NULL'})")
-        return self.read().join(keys, self.key, "left_semi")
+        """The rows whose integer key some row of a stored table has. Only its distinct keys are ever shuffled."""
+        return rows_with_keys(self.read(), asked, self.key)
 
     def _save(self, rows: DataFrame, batch: _Batch) -> None:
         """Spark clears a new table's folder and writes no file for an empty bucket, so the schema lies beside it."""
@@ -343,5 +340,18 @@ class BucketedTable(_BatchedTable):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def rows_with_keys(rows: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer key some row of the stored table ``asked`` has.
+
+    A few keys become a filter, by which Spark skips other buckets and Parquet other pages of sorted
+    files. More are counted and broadcast, and only those too many for that take a shuffle.
+    """
+    keys = asked.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(among_values(key, listed))
+    return rows.join(F.broadcast(keys) if asked.count() <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

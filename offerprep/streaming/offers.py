@@ -10,7 +10,7 @@ from offerprep.operators.joins import skew_join, stack
 from offerprep.operators.listings import find_missing_barcodes
 from offerprep.operators.lookup import explode_barcodes
 from offerprep.operators.offers import OFFER_BARCODE, filter_valid_barcodes
-from offerprep.operators.tuning import broadcast_if_small, near_values
+from offerprep.operators.tuning import near_values
 from offerprep.options import STANDARD
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
@@ -55,8 +55,8 @@ class BarcodeWorklistStream(StreamJob):
     """The barcodes to look up, each appended once, for a run whose offer_lines are a stream.
 
     The stored list is its own memory. Each batch is reduced to its distinct barcodes before the
-    shuffle, which a streaming dropDuplicates would not do for a hot one. The list is read only
-    near those barcodes. The catalog's are looked up in buckets, those of the run's index if it has one.
+    shuffle, which a streaming dropDuplicates would not do for a hot one. They are looked up in
+    the catalog's buckets, those of the run's index if it has one, and only the rest in the sorted list.
     """
 
     def __init__(self, run: SourcingRun, folder: str) -> None:
@@ -70,10 +70,8 @@ class BarcodeWorklistStream(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         asked = materialize(batch.distinct())
-        nearby = self.read().where(near_values(asked, "barcode"))
-        in_catalog = self.known.rows_for(asked).where("origin = 'catalog'").select("barcode")
-        answered = in_catalog.union(nearby.join(broadcast_if_small(asked), "barcode", "left_semi"))
-        self.worklist.append(asked.join(answered, "barcode", "left_anti"), label)
+        missing = materialize(find_missing_barcodes(asked, self.known.rows_for(asked).where("origin = 'catalog'")))
+        self.worklist.append(missing.join(self.worklist.rows_for(missing), "barcode", "left_anti"), label)
 
     def read(self) -> DataFrame:
         return self.worklist.read()

@@ -62,10 +62,11 @@ def test_a_small_offer_shuffles_only_the_rows_of_its_barcodes(spark, large_run,
     assert shuffled_records(large_run.sellable_listings.agg(F.max("sku"))) > 4 * PRODUCTS
 
 
-@pytest.mark.parametrize("max_listed", [0, 100])
-def test_a_reopened_index_is_never_shuffled(spark, large_run, tmp_path, monkeypatch, configure, max_listed):
+@pytest.mark.parametrize(("max_listed", "max_sent"), [(0, 0), (0, 10**6), (100, 0)])
+def test_a_reopened_index_is_never_shuffled(spark, large_run, tmp_path, monkeypatch, configure, max_listed, max_sent):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tables, "MAX_LISTED_KEYS", max_listed)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", max_sent)
     folder = str(tmp_path / "buyer's index")
     ListingIndex(spark, folder).rebuild(large_run)
     rows = ListingIndex(spark, folder).rows_for(materialize(spark.range(9_000).selectExpr("7 + id % 2 AS barcode")))
