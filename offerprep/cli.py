@@ -87,6 +87,20 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_replaced(index.release())
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    index, inputs, folder = ListingIndex(spark, f"{args.out}/index"), _inputs(spark, args), f"{args.out}/asin_worklist"
+    steps = {"lookup_listings": index.add_lookup, "market_listings": index.apply_market}
+    given = [name for name in steps if name in inputs]
+    if not index.exists():
+        raise InputError(f"{index.path} holds no listing index.")
+    if not given:
+        raise InputError("Name the new exports with --lookup, --market or both.")
+    inputs.check(given)
+    for name in given:
+        steps[name](inputs[name], args.label)
+    print(f"{export_worklist(index.unpriced_asins(), 'asin', folder).count()} ASINs to request in {folder}/list")
+
+
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> None:
     store = LookupStore(spark, args.out)
     if not store.load(args.exports):
@@ -243,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     index = commands.add_parser("index", parents=[sourcing], help="store each barcode's listings and market values")
     index.set_defaults(handler=_index)
 
+    update = commands.add_parser("update", parents=[sourcing], help="add lookup and market exports to a stored index")
+    update.add_argument("--label", required=True, help="of these exports; those of a known label change nothing")
+    update.set_defaults(handler=_update)
+
     lookups = commands.add_parser("lookups", parents=[common], help="load hand-saved lookup exports")
     lookups.add_argument("exports", help="folder of CSV, Parquet and .xlsx files")
     lookups.set_defaults(handler=_lookups)

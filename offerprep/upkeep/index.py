@@ -3,16 +3,32 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerprep.functions.market import has_price_and_fee, sells_well
+from offerprep.functions.text import column
 from offerprep.operators.catalog import known_barcodes
-from offerprep.operators.joins import skew_join
+from offerprep.operators.joins import only_keys, skew_join, stack
 from offerprep.operators.listings import find_missing_barcodes, permitted_listings, union_listings
-from offerprep.operators.market import MARKET_VALUES, filter_sales_rank, filter_sellable
+from offerprep.operators.lookup import lookup_pairs
+from offerprep.operators.market import (
+    MARKET_VALUES,
+    attach_market,
+    clean_market,
+    filter_sales_rank,
+    filter_sellable,
+    newest_snapshots,
+)
 from offerprep.options import Options
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import InputError, Inputs
-from offerprep.storage.folders import materialize, output_folder, scratch_folder
-from offerprep.storage.tables import BucketedTable
+from offerprep.storage.folders import glob, materialize, output_folder, scratch_folder, scratch_scope
+from offerprep.storage.tables import AppendTable, BucketedTable, KeyedTable, rows_with_keys
+
+_PAIR = ["barcode", "asin"]
+_SHOWN = (
+    "barcode", "origin", "asin", "catalog_row", "sku", "size_ml", "gender", "product_type", "weight_g", "bb", "fba_fee"
+)
 
 
 class ListingIndex(BucketedTable):
@@ -21,23 +37,104 @@ class ListingIndex(BucketedTable):
     A listing that does not sell keeps one row without market values, and a catalog barcode without
     a permitted listing one without an ``asin``. So the index also tells which barcodes need no lookup.
     A rebuild is written beside the old index and takes its place only when it is complete.
+
+    Later lookup and market exports are stored beside the buckets and merged in on reading, so they
+    rewrite nothing. A rebuild starts afresh from its own inputs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "barcode")
 
-    def rebuild(self, run: SourcingRun) -> None:
-        """Store what the run's catalog, lookup and market say, under its rank limit. It needs no offers."""
+    def rebuild(self, run: SourcingRun, market: DataFrame | None = None) -> None:
+        """Store what the run's catalog, lookup and market say, under its rank limit. It needs no offers.
+
+        Cleaned ``market`` rows, such as the newest snapshots, may take the place of the run's.
+        """
         run.inputs.check(run.product_inputs)
         in_catalog = skew_join(known_barcodes(run.catalog).dropna(), permitted_listings(run.catalog), "barcode", "left")
         listings = union_listings(in_catalog, run.not_in_catalog(run.lookup_pairs) if run.uses_lookup else None)
-        market = filter_sellable(run.market, run.loosest_rank).select("asin", *MARKET_VALUES)
-        self.replace(skew_join(listings, market, "asin", "left").withMetadata("bb", {"max_rank": run.loosest_rank}))
+        sellable = filter_sellable(run.market if market is None else market, run.loosest_rank)
+        valued = skew_join(listings, sellable.select("asin", *MARKET_VALUES), "asin", "left")
+        self.replace(valued.withMetadata("bb", {"max_rank": run.loosest_rank}))
+
+    def add_lookup(self, lookup: DataFrame, label: str) -> None:
+        """Add the export's listings of barcodes that the catalog lacks, unless its label was added before.
+
+        They get the market values that the index has for their ASIN, and else none until an export names it.
+        """
+        recovered, built = self._recovered(), super().read()
+        if recovered.has_batch(label):
+            return
+        with scratch_scope(self.spark):
+            pairs = materialize(lookup_pairs(lookup))
+            stored = materialize(self._stored_for(pairs).select(*_PAIR, "origin"))
+            unknown = find_missing_barcodes(pairs, stored.where("origin = 'catalog'"))
+            added = materialize(skew_join(unknown, stored, _PAIR, "left_anti").withColumn("origin", F.lit("lookup")))
+            valued = skew_join(added, _market_rows(only_keys(built, added, "asin")), "asin", "left")
+            recovered.append(valued.select(*recovered.schema.names), label)
+
+    def apply_market(self, market: DataFrame, label: str) -> None:
+        """Give each ASIN that the export names its values from there, unless its label was applied before.
+
+        An ASIN that no longer sells loses its values, and one that the export leaves out keeps them.
+        """
+        exports = self._exports()
+        if exports.has_batch(label):
+            return
+        with scratch_scope(self.spark):
+            sells = (sells_well(self.max_rank) & has_price_and_fee()).alias("sells")
+            rows = materialize(clean_market(market).select("asin", *MARKET_VALUES, sells))
+            named = rows.select("asin").distinct()
+            exports.merge(skew_join(named, rows.where("sells").drop("sells"), "asin", "left"), label)
+
+    def unpriced_asins(self) -> DataFrame:
+        """The ASINs that lookups have added without market values, and that no export has named since."""
+        added = self._recovered().read().where("bb IS NULL").select("asin").distinct()
+        return added.join(self._exports().read(), "asin", "left_anti")
+
+    def read(self) -> DataFrame:
+        return self._revalued(stack(super().read(), self._recovered().read()), self._exports())
+
+    def rows_for(self, asked: DataFrame) -> DataFrame:
+        return self._revalued(self._stored_for(asked), self._exports(), few=True)
+
+    def release(self, after_seconds: float = 0) -> list[str]:
+        """As for any table. The updates of earlier builds are never removed, so they are among those left."""
+        updates = glob(self.spark, f"{self.path}/updates/*")
+        return super().release(after_seconds) + [folder for folder in updates if not folder.endswith(self._updates())]
 
     @property
     def max_rank(self) -> int:
         """The rank limit that the stored market rows passed."""
-        return self.read().schema["bb"].metadata["max_rank"]
+        return super().read().schema["bb"].metadata["max_rank"]
+
+    def _updates(self) -> str:
+        return f"/updates/{self._next_number() - 1}"
+
+    def _recovered(self) -> AppendTable:
+        schema = super().read().select(*_PAIR, "origin", *MARKET_VALUES).schema
+        return AppendTable(self.spark, f"{self.path}{self._updates()}/recovered", schema, cluster_by=_PAIR)
+
+    def _exports(self) -> KeyedTable:
+        """Each exported ASIN's last sellable rows, or one without values."""
+        schema = super().read().select("asin", *MARKET_VALUES).schema
+        return KeyedTable(self.spark, f"{self.path}{self._updates()}/market", ["asin"], schema)
+
+    def _stored_for(self, asked: DataFrame) -> DataFrame:
+        built, recovered = rows_with_keys(super().read(), asked, self.key), self._recovered()
+        return stack(built, recovered.rows_for(asked)) if recovered.exists() else built
+
+    @staticmethod
+    def _revalued(rows: DataFrame, exports: KeyedTable, few: bool = False) -> DataFrame:
+        """The rows with the exported values. For a ``few``, the exports are first reduced to their ASINs."""
+        if not exports.exists():
+            return rows
+        exported = exports.read()
+        if few:
+            rows = materialize(rows)
+            exported = materialize(only_keys(exported, rows, "asin"))
+        changed = attach_market(rows.drop(*MARKET_VALUES).dropDuplicates(_PAIR), exported)
+        return stack(skew_join(rows, exported, "asin", "left_anti"), changed).select(*map(column, rows.columns))
 
 
 class IndexedRun(SourcingRun):
@@ -62,7 +159,7 @@ class IndexedRun(SourcingRun):
 
     @cached_property
     def listing_index(self) -> DataFrame:
-        return self.index.read().where("asin IS NOT NULL").drop(*MARKET_VALUES).dropDuplicates(["barcode", "asin"])
+        return self.index.read().where("asin IS NOT NULL").drop(*MARKET_VALUES).dropDuplicates(_PAIR)
 
     @cached_property
     def sellable_listings(self) -> DataFrame:
@@ -96,7 +193,22 @@ def build_listing_index(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store every known barcode's permitted listings and market values, so that one offer is quickly answered."""
     index = ListingIndex(spark, output_folder(spark, out_dir, "listing_index") + "/index")
     index.rebuild(SourcingRun.standard(spark, data_dir))
-    return index.read().select(
-        "barcode", "origin", "asin", "catalog_row", "sku", "size_ml", "gender", "product_type", "weight_g",
-        "bb", "fba_fee",
-    )
+    return index.read().select(*_SHOWN)
+
+
+def update_listing_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring an index of the catalog and its last snapshots up to date with the lookup and the current market."""
+    index = ListingIndex(spark, output_folder(spark, out_dir, "updated_index") + "/index")
+    inputs = Inputs(spark, data_dir)
+    last_known = newest_snapshots(clean_market(inputs["market_history"]))
+    index.rebuild(SourcingRun(inputs, Options(use_lookup=False)), last_known)
+    index.add_lookup(inputs["lookup_listings"], "lookup")
+    index.apply_market(inputs["market_listings"], "market")
+    return index.read().select(*_SHOWN)
+
+
+def _market_rows(indexed_rows: DataFrame) -> DataFrame:
+    """Each ASIN's market rows, which the index repeats under every barcode of that ASIN."""
+    valued = materialize(indexed_rows.where("bb IS NOT NULL").select(*_PAIR, *MARKET_VALUES))
+    first = valued.groupBy("asin").agg(F.min("barcode").alias("barcode"))
+    return skew_join(valued, first, _PAIR, "left_semi").drop("barcode")
