@@ -1,27 +1,38 @@
-"""A gazetteer of given and family names that is learned from the corpus (after Collins and Singer 1999).
+"""A gazetteer of names and of their contexts that is learned from the corpus (after Collins and Singer 1999).
 
 No list knows most names, and many stand where nothing announces a person. But a word that begins or
 ends a name in one place tends to do so in others. So each first and last word of a candidate votes
-as the other labelers did on its other mentions. The table grows with the corpus and is joined.
+as the other labelers did on its other mentions. The words before and after a candidate vote likewise,
+by the spelling of what else stands beside them, which carries over from common names to one that is
+seen only once. The table grows with the corpus and is joined.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerprep.llm.pii_labelers import LABELERS, vote_feature, vote_on_end, vote_on_start
+from offerprep.llm.pii_labelers import (
+    LABELERS,
+    vote_feature,
+    vote_on_counter_cues,
+    vote_on_cues,
+    vote_on_end,
+    vote_on_start,
+)
 from offerprep.operators.joins import skew_join
 from offerprep.operators.tuning import broadcast_if_small
 from offerprep.storage.folders import materialize
 
-# The accuracies that are assumed of the first and the last word's votes. These follow those of ``LABELERS``.
-LEARNED_ACCURACIES = (0.85, 0.85)
+# The accuracies that are assumed of the votes of the ``name_words``. These follow those of ``LABELERS``.
+LEARNED_ACCURACIES = (0.85, 0.85, 0.85, 0.85)
 
+# For each of those roles, the labelers that read the same words. A word learns only from the others.
+_OWN_LABELERS = [[vote_on_start], [vote_on_end], *[[vote_on_cues, vote_on_counter_cues]] * 2]
 _MIN_MENTIONS = 2
 _MIN_NAME_SHARE = 0.2
 
 
 def with_learned_votes(candidates: DataFrame) -> DataFrame:
-    """Add two votes, and their features, to the ``candidates`` of each stored row with a ``row_id``.
+    """Add four votes, and their features, to the ``candidates`` of each stored row with a ``row_id``.
 
     A word speaks for a name if at least two of its other mentions, and a fifth of them, look like
     names, and under half as many like things. It speaks against if at least two look like things
@@ -46,11 +57,11 @@ def with_learned_votes(candidates: DataFrame) -> DataFrame:
 
 
 def _mentions(candidates: DataFrame) -> DataFrame:
-    """Two rows for each candidate. A word's ``lean`` is what the labelers say, but for the list that may hold it."""
+    """A row for each candidate and role. A word's ``lean`` is what the labelers say, but for its own."""
     spans = candidates.select("row_id", F.posexplode("candidates").alias("place", "span"))
     words = spans.select("*", F.posexplode("span.name_words").alias("role", "word"))
-    own_list = F.lit([list(LABELERS).index(labeler) for labeler in (vote_on_start, vote_on_end)])[F.col("role")]
-    votes = F.filter("span.votes", lambda _, labeler: labeler != own_list)
+    own = F.lit([list(map(list(LABELERS).index, labelers)) for labelers in _OWN_LABELERS])[F.col("role")]
+    votes = F.filter("span.votes", lambda _, labeler: ~F.array_contains(own, labeler))
     lean = F.when(F.array_min(votes) < 0, -1).otherwise(F.array_max(votes))
     return words.select(
         "row_id", "place", "role", "word", lean.alias("lean"), F.xxhash64("span.features").alias("context")
@@ -65,7 +76,8 @@ def _gazetteer(mentions: DataFrame) -> DataFrame:
 
 
 def _extended(span: Column, place: Column) -> Column:
-    votes = [F.zeroifnull(F.get("learned", 2 * place + role)).cast("tinyint") for role in (0, 1)]
+    roles = len(_OWN_LABELERS)
+    votes = [F.zeroifnull(F.get("learned", roles * place + role)).cast("tinyint") for role in range(roles)]
     features = [
         F.when(vote == value, vote_feature("name", labeler, value))
         for labeler, vote in enumerate(votes, start=len(LABELERS))

@@ -117,7 +117,7 @@ def fit_span_classifier(candidates: DataFrame, max_training_spans: int = 4_000)
     """
     pattern = ["kind", "votes", "base"]
     distinct = materialize(candidates.select(F.inline("candidates")).select(*pattern, "features").distinct())
-    # At most two rows for each kind and each of the 3^9 patterns of votes.
+    # At most two rows for each kind and pattern of votes, of which names have 3^11 and other kinds 3^7.
     patterns = sorted(distinct.groupBy(*pattern).agg(F.expr("count(*) AS spans")).collect())
     models, shares, accuracies = {}, [], np.array([*LABELERS.values(), *LEARNED_ACCURACIES])
     for kind in KINDS:

@@ -187,7 +187,7 @@ def vote_on_end(span: Candidate) -> int:
 def vote_on_cues(span: Candidate) -> int:
     """Context labeler: do the words before announce such data, or those after say what only a person does?"""
     if span.kind == "name":
-        sequel = _words(_SENTENCE_END.split(span.after)[0])[:2]
+        sequel = _sentence_after(span)[:2]
         return int(not (CUES["name"].isdisjoint(_sentence_before(span)[-2:]) and PERSON_SEQUELS.isdisjoint(sequel)))
     return int(not CUES[span.kind].isdisjoint(_words(span.before)[-_CONTEXT_WORDS:]))
 
@@ -225,8 +225,11 @@ def vote_feature(kind: str, labeler: int, vote: int) -> int:
 
 
 def name_words(span: Candidate) -> list[str | None]:
-    """A name's first and last word, and two nulls for any other kind."""
-    return [span.value.partition(" ")[0], span.value.rpartition(" ")[2]] if span.kind == "name" else [None, None]
+    """A name's first and last word, and the two words before and after it in its sentence. Nulls for other kinds."""
+    if span.kind != "name":
+        return [None] * 4
+    around = [" ".join(words) or None for words in (_sentence_before(span)[-2:], _sentence_after(span)[:2])]
+    return [span.value.partition(" ")[0], span.value.rpartition(" ")[2], *around]
 
 
 def _hashed(kind: str, name: str) -> int:
@@ -279,5 +282,9 @@ def _sentence_before(span: Candidate) -> list[str]:
     return _words(_SENTENCE_END.split(span.before)[-1])
 
 
+def _sentence_after(span: Candidate) -> list[str]:
+    return _words(_SENTENCE_END.split(span.after)[0])
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())

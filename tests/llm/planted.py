@@ -1,6 +1,9 @@
 """Sentences with made-up names and addresses that no word list has, and decoys that look like them."""
 
 import random
+from itertools import product
+
+from offerprep.llm.gazetteers import FAMILY_NAMES, GIVEN_NAMES
 
 GIVEN = "Kevin Aisha Mehmet Priya Oksana Thiago Ingrid Kwame Yuki Noor Fiona Dmitri Tobias Anne-Laure Inés".split()
 FAMILY = "Murphy Okafor Yilmaz Nair Kovalenko Tanaka O'Brien McAllister Haddad Lindqvist Nguyen Rossi Brandt".split()
@@ -45,6 +48,15 @@ HARD_DECOYS = [
 ]
 
 
+def common_and_unique_names(count: int, seed: int = 0) -> tuple[list[str], list[str]]:
+    """So many listed names, and twice as many made-up ones of which no word comes twice."""
+    draw = random.Random(seed)
+    common = [f"{draw.choice(sorted(GIVEN_NAMES))} {draw.choice(sorted(FAMILY_NAMES))}".title() for _ in range(count)]
+    spellings = ["".join(parts).title() for parts in product("ka zo ri ven tul mi osh".split(), repeat=4)]
+    words = draw.sample(spellings, 4 * count)
+    return common, [f"{given} {family}" for given, family in zip(words[::2], words[1::2])]
+
+
 def planted(
     count: int, seed: int = 0, name_sentences: list[str] = NAME_SENTENCES, decoys: list[str] = DECOYS
 ) -> list[tuple[str, list[tuple[str, int, int]]]]:
