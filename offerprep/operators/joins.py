@@ -22,6 +22,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return rows.join(generated.drop(*keys).withColumnsRenamed(hidden), keys, how)
 
 
+def shuffle_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A ``skew_join`` that broadcasts neither side, for two tables that both grow with the input.
+
+    Spark sizes a side by its share of the compressed files behind it, and overlooks the rows that
+    exploding an array adds. Left to choose, it broadcasts tables of many times its own limit.
+    """
+    return skew_join(rows.hint("merge"), other, on, how)
+
+
 def resolve_collisions(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Join two tables. Of a column that both have, the right one's stays, even where it is null."""
     return skew_join(right, give_way(left, right, on), on)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerprep.functions.digests import content_digest
-from offerprep.operators.joins import skew_join, stack
+from offerprep.operators.joins import shuffle_join, skew_join, stack
 from offerprep.operators.sequences import OrderedGroups, first_per_group, row_count, row_number
 from offerprep.operators.tuning import computed_once
 from offerprep.storage.folders import materialize
@@ -78,12 +78,14 @@ def best_matches(texts: DataFrame, targets: DataFrame, threshold: float) -> Data
     a target overlap only in their tails. Of all targets with the same tail the smallest is best for
     every text, so it alone is indexed: rare tokens have few targets and common ones few tails.
     Texts try their rarest token first, and the others only where those could still do better.
+    Texts, targets and their vocabulary may all be large, so none of them is broadcast.
     """
     frequencies = targets.select(F.explode("tokens").alias("token")).groupBy("token").count()
     both = stack(texts.selectExpr("id", "tokens"), targets.selectExpr("id AS target", "tokens"))
     mentions = both.selectExpr("id", "target", "size(tokens) AS size", "explode(tokens) AS token")
     rarest_first = F.expr("sort_array(collect_list(struct(count, token))).token AS tokens")
-    ordered = materialize(skew_join(mentions, frequencies, "token").groupBy("id", "target", "size").agg(rarest_first))
+    weighed = shuffle_join(mentions, frequencies, "token")
+    ordered = materialize(weighed.groupBy("id", "target", "size").agg(rarest_first))
     tails = (
         ordered.selectExpr("*", "posexplode(tokens) AS (place, token)")
         .withColumn("ceiling", F.expr("(size(tokens) - place) / size"))
@@ -93,10 +95,10 @@ def best_matches(texts: DataFrame, targets: DataFrame, threshold: float) -> Data
     entries = tails.where("target IS NOT NULL").selectExpr(
         "token", "tail AS target_tail", "size AS target_size", "target"
     )
-    index = first_per_group(entries, ["token", "target_tail"], ["target_size", "target"])
+    index = materialize(first_per_group(entries, ["token", "target_tail"], ["target_size", "target"]))
 
     def scored(probes: DataFrame) -> DataFrame:
-        pairs = skew_join(probes, index, "token").withColumn(
+        pairs = shuffle_join(probes, index, "token").withColumn(
             "shared", computed_once(F.size(F.array_intersect("tail", "target_tail")))
         )
         similar = pairs.selectExpr("id", "target", "shared / (size + target_size - shared) AS similarity")
@@ -109,5 +111,5 @@ def best_matches(texts: DataFrame, targets: DataFrame, threshold: float) -> Data
 
     probes = tails.where("id IS NOT NULL").drop("target")
     first_try = materialize(best(scored(probes.where("place = 0"))))
-    hopeful = probes.where("place > 0").join(first_try.selectExpr("id", "similarity AS to_beat"), "id", "left")
+    hopeful = shuffle_join(probes.where("place > 0"), first_try.selectExpr("id", "similarity AS to_beat"), "id", "left")
     return best(first_try.union(scored(hopeful.where("to_beat IS NULL OR ceiling > to_beat"))))

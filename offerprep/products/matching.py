@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerprep.functions.text import tokens
-from offerprep.operators.joins import skew_join
+from offerprep.operators.joins import shuffle_join, skew_join
 from offerprep.operators.offers import filter_valid_barcodes
 from offerprep.operators.similarity import best_matches, similar_sets
 from offerprep.plans.run import SourcingRun
@@ -33,11 +33,12 @@ def match_uncoded_lines(spark: SparkSession, data_dir: str, threshold: float = 0
     worded = uncoded.select("offer_id", "row_pos", F.sort_array(tokens("description")).alias("tokens"))
     # Lines with the same tokens are searched for once.
     lines = materialize(worded.withColumn("id", F.unhex(F.sha2(F.array_join("tokens", " "), 256))))
-    products = run.catalog.where("barcode IS NOT NULL AND sku IS NOT NULL")
-    names = products.select(F.col("catalog_row").alias("id"), tokens("sku").alias("tokens"))
+    named = run.catalog.where("barcode IS NOT NULL AND sku IS NOT NULL")
+    products = materialize(named.select("catalog_row", "barcode", tokens("sku").alias("tokens")))
+    names = products.selectExpr("catalog_row AS id", "tokens")
 
     matches = best_matches(lines.select("id", "tokens").distinct(), names, threshold)
-    found = skew_join(
+    found = shuffle_join(
         matches.withColumnRenamed("target", "catalog_row"), products.select("catalog_row", "barcode"), "catalog_row"
     )
-    return skew_join(lines, found, "id").select("offer_id", "row_pos", "catalog_row", "barcode", "similarity")
+    return shuffle_join(lines, found, "id").select("offer_id", "row_pos", "catalog_row", "barcode", "similarity")

@@ -9,8 +9,10 @@ from offerprep.definitions import sql_for
 from offerprep.operators import graph
 from offerprep.operators.similarity import best_matches, similar_sets
 from offerprep.products.matching import match_uncoded_lines
+from offerprep.storage import folders
 from tests.comparison import run_sql
-from tests.tables import rows_of
+from tests.plans import executed_metric
+from tests.tables import rows_of, write_tables
 
 
 def jaccard(one: set, other: set) -> float:
@@ -90,3 +92,23 @@ def test_uncoded_lines_get_their_best_catalog_row(spark, data_dir):
     catalog = run_sql(sql_for("load_catalog"), data_dir).to_pylist()
     targets = {(row["catalog_row"], row["barcode"]): tokens(row["sku"]) for row in catalog if row["barcode"]}
     assert_best({row[:2]: (row[2:4], row[4]) for row in rows_of(match_uncoded_lines(spark, data_dir))}, texts, targets)
+
+
+def test_matching_broadcasts_no_table_however_small_it_looks(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    steps, save_table = [], folders.save_table
+
+    def save_and_note(rows, path):
+        steps.append(rows)
+        return save_table(rows, path)
+
+    monkeypatch.setattr(folders, "save_table", save_and_note)
+    tables = write_tables(
+        tmp_path,
+        offer_files=[(1,)],
+        offer_lines=[(1, 1, None, "Rose Alba 50ML"), (1, 2, "none", "Brio Noir"), (1, 3, None, "Corvo Oud 50ml")],
+        catalog_listings=[(7, "4000000000011", "A1", "ALBA ROSE 50 ML"), (8, "4000000000028", "A2", "BRIO NOIR 9 ML")],
+    )
+    matches = match_uncoded_lines(spark, tables)
+    assert rows_of(matches) == [(1, 1, 7, 4000000000011, 1.0), (1, 2, 8, 4000000000028, 0.5)]
+    assert steps and not any(executed_metric(rows, "BroadcastExchangeExec", "dataSize") for rows in [*steps, matches])
