@@ -5,7 +5,7 @@ import re
 import sys
 from collections.abc import Iterator
 from datetime import date
-from itertools import batched, islice
+from itertools import batched, chain, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -162,11 +162,7 @@ def _sheet_columns(report: DataFrame, shown: list[str]) -> Column:
 def _write_sheets(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[tuple]:
     """Write each sheet with the rows that follow it, and give its entry in the index."""
     file_system, root = open_location(location)
-    stream = (
-        row
-        for batch in batches
-        for row in zip(batch["sheet"], batch["cells"].to_numpy(zero_copy_only=False), batch["kinds"].to_pylist())
-    )
+    stream = chain.from_iterable(map(_sheets_and_rows, batches))
     for described, *_ in stream:
         sheet, path = described.as_py(), None
         headers, sources = zip(*[entry.values() for entry in sheet["columns"]])
@@ -179,6 +175,13 @@ def _write_sheets(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[
         yield sheet["offer_id"], sheet["file_name"], headers, sheet["row_count"], path
 
 
+def _sheets_and_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row's sheet, cells and kinds. Texts are converted by whole columns, which is quicker than by rows."""
+    texts, kinds = (flat.to_numpy(zero_copy_only=False).tolist() for flat in (batch["cells"].values, batch["kinds"]))
+    cells = (texts[start:end] for start, end in pairwise(batch["cells"].offsets.to_numpy().tolist()))
+    return zip(batch["sheet"], cells, kinds)
+
+
 def _name_on_disk(file_name: str) -> str:
     """The name itself if file systems allow it, or else one like it with a digest that keeps it apart from others."""
     harmless = re.sub(r'[/\\:*?"<>|\x00-\x1f\x7f]', "_", file_name)
