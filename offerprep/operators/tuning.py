@@ -24,13 +24,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if planned_bytes(table) <= _SMALL_BYTES else table
 
 
-def near_values(rows: DataFrame, key: str, reach: int = 0) -> Column:
+def near_values(rows: DataFrame, key: str, reach: int = 0, bounds: tuple[int, int] | None = None) -> Column:
     """A filter that holds wherever an integer key is within ``reach`` of one of these rows, which are read twice.
 
     It is a few ranges, with the widest gaps between the rows left out, so a scan of sorted files
-    can skip those. It may hold elsewhere too.
+    can skip those. It may hold elsewhere too. Given the key's lowest and highest value as
+    ``bounds``, the rows are read only once.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
+    low, high = bounds or rows.agg(F.min(key), F.max(key)).first()
     if low is None:
         return F.lit(False)
     buckets = rows.dropna(subset=key).groupBy(F.expr(f"{key} DIV {(high - low) // _RANGE_BUCKETS + 1}"))

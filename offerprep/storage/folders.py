@@ -12,6 +12,8 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _own_folders: set[str] = set()
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -80,6 +82,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_split(rows: DataFrame, flag: str) -> DataFrame:
+    """Materialize rows in a subfolder for each value of a boolean column, so that a filter on it skips the others.
+
+    That column comes last in the result.
+    """
+    spark = rows.sparkSession
+    folder, open_files = scratch_folder(spark), spark.conf.get(_OPEN_FILES)
+    # A task sorts its rows once it has this many files open, which true, false and null never reach.
+    spark.conf.set(_OPEN_FILES, 4)
+    try:
+        rows.write.mode("append").partitionBy(flag).parquet(folder)
+    finally:
+        spark.conf.set(_OPEN_FILES, open_files)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_folders[stored] = folder
+    return stored
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and nothing will read again. Others are left alone."""
     for table in tables:

@@ -26,8 +26,10 @@ from offerprep.operators.tuning import among_values, planned_bytes, task_count
 from offerprep.storage.folders import (
     glob,
     materialize,
+    materialize_measured,
     new_folder,
     read_marker,
+    release,
     remove_own_folder,
     scratch_scope,
     write_marker,
@@ -341,16 +343,18 @@ class BucketedTable(_BatchedTable):
 
 
 def rows_with_keys(rows: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer key some row of the stored table ``asked`` has.
+    """The rows whose integer key some row of the stored table ``asked`` has. That table is read once.
 
     A few keys become a filter, by which Spark skips other buckets and Parquet other pages of sorted
     files. More are counted and broadcast, and only those too many for that take a shuffle.
     """
-    keys = asked.select(key).dropna().distinct()
-    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
-    if len(listed) <= MAX_LISTED_KEYS:
+    counts, total = materialize_measured(asked.groupBy(key).count(), keys=F.count(key), rows=F.sum("count"))
+    keys = counts.select(key).dropna()
+    if total["keys"] <= MAX_LISTED_KEYS:
+        listed = [value for (value,) in keys.collect()]
+        release(counts)
         return rows.where(among_values(key, listed))
-    return rows.join(F.broadcast(keys) if asked.count() <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+    return rows.join(F.broadcast(keys) if total["rows"] <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

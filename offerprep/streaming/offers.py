@@ -1,6 +1,6 @@
 """Jobs on the stream of arriving offer lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from offerprep.operators.tuning import near_values
 from offerprep.options import STANDARD
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
-from offerprep.storage.folders import materialize, output_folder, scratch_folder
+from offerprep.storage.folders import materialize, materialize_split, output_folder, scratch_folder
 from offerprep.storage.tables import AppendTable, BucketedTable, KeyedTable
 from offerprep.streaming.base import StreamJob
 from offerprep.streaming.feeds import replay
@@ -41,15 +41,25 @@ class ReportStream(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         if self.report.has_batch(label):
             return
-        arrived = self.lines.append(batch, label)
-        nearby = self.lines.read().where(near_values(arrived, "offer_id"))
+        arrived, bounds = self._add_lines(batch, label)
+        nearby = self.lines.read().where(near_values(arrived, "offer_id", bounds=bounds))
         affected = skew_join(nearby, arrived.select(*OFFER_BARCODE).distinct(), OFFER_BARCODE, "left_semi")
-        prepared = materialize(self.run.merge_lines(affected))
+        # The report scans offers with and without stock separately, and each scan needs only its own kind.
+        prepared = materialize_split(self.run.merge_lines(affected), "has_stock")
         self.report.merge(self.run.report_of(prepared, self.run.sellable_listings_of(prepared)), label)
 
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def _add_lines(self, batch: DataFrame, label: str) -> tuple[DataFrame, tuple[int, int] | None]:
+        """The batch as stored, and its lowest and highest offer unless it was already written before a stop."""
+        if self.lines.has_batch(label):
+            return self.lines.append(batch, label), None
+        offers = Observation()
+        observed = batch.observe(offers, F.expr("min(offer_id) AS low"), F.expr("max(offer_id) AS high"))
+        arrived = self.lines.append(observed, label)
+        return arrived, (offers.get["low"], offers.get["high"])
+
 
 class BarcodeWorklistStream(StreamJob):
     """The barcodes to look up, each appended once, for a run whose offer_lines are a stream.

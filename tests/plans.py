@@ -1,8 +1,8 @@
 """What a DataFrame's plan really did."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_metric(rows: DataFrame, operator: str, metric: str) -> int:
@@ -20,6 +20,17 @@ def scanned_records(rows: DataFrame) -> int:
     return executed_metric(rows, "FileSourceScanExec", "numOutputRows")
 
 
+def records_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and add up the rows that all of its jobs read."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     name = plan.getClass().getSimpleName()

@@ -5,7 +5,7 @@ import pytest
 from offerprep.storage import tables
 from offerprep.storage.folders import materialize
 from offerprep.storage.tables import AppendTable
-from tests.plans import scanned_records, shuffled_records
+from tests.plans import records_read_by, scanned_records, shuffled_records
 from tests.tables import rows_of
 
 STORED = 4_000_000
@@ -40,6 +40,12 @@ def test_many_keys_do_not_shuffle_the_table(spark, even_barcodes, configure, cou
     assert rows_of(found) == [(barcode,) for barcode in barcodes[::2]]
 
 
+def test_the_asking_table_is_read_once(spark):
+    asked = materialize(spark.range(100_000).selectExpr("id % 3000 AS barcode"))
+    stored = materialize(spark.range(10).toDF("barcode"))
+    assert records_read_by(spark, lambda: tables.rows_with_keys(stored, asked, "barcode").collect()) < 110_000
+
+
 def test_keys_too_many_to_broadcast_are_joined(spark, even_barcodes, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LISTED_KEYS", 0)
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 0)

@@ -10,13 +10,16 @@ from pyspark.errors import StreamingQueryException
 from offerprep import Inputs, SourcingRun
 from offerprep.definitions import sql_for
 from offerprep.jobs import all_jobs
+from offerprep.storage.folders import materialize_split
 from offerprep.storage.tables import AppendTable, KeyedTable
 from offerprep.streaming.feeds import read_feed
 from offerprep.streaming.market import latest_market_stream
 from offerprep.streaming.offers import BarcodeWorklistStream, LookupAnswerStream, ReportStream
 from offerprep.streaming.workbooks import stream_workbook_intake
+from tests import worked_example
 from tests.comparison import assert_matches_sql
-from tests.tables import NEW_YEAR, rows_of, table
+from tests.plans import records_read_by, scanned_records
+from tests.tables import NEW_YEAR, rows_of, table, write_tables
 
 LONG_AGO = (1_000_000_000, 1_000_000_000)
 
@@ -95,6 +98,44 @@ def test_a_late_line_revises_the_reported_row(spark, example_dir, tmp_path):
     assert rows_of(job.catch_up(), *shown) == [(2, "head", "80+", "5.0000")]
 
 
+@pytest.fixture
+def two_offers(spark, tmp_path):
+    """The feed and the report stream of offer 1, which states stock, and offer 2, which does not."""
+    offers = [{"offer_id": 1}, {"offer_id": 2, "has_stock": False}]
+    inputs = Inputs(spark, write_tables(tmp_path / "tables", **worked_example.TABLES, offer_files=offers))
+    lines = Feed(inputs, "offer_lines", tmp_path)
+    return lines, ReportStream(SourcingRun(inputs.replacing(offer_lines=lines.stream)), str(tmp_path))
+
+
+def test_a_batch_is_read_about_seven_times_at_most(spark, two_offers):
+    lines, job = two_offers
+    count = 30_000
+    lines.deliver(*[(2 if place % 10 else 1, place, str(1 + place // 10), "x", "5", "30") for place in range(count)])
+    assert records_read_by(spark, job.catch_up) < 7.5 * count
+
+
+def test_odd_lines_and_empty_batches_reach_the_report_as_they_are(two_offers):
+    lines, job = two_offers
+    barcode = "4000000000042"
+
+    lines.deliver((None, 1, barcode, "no offer", "1", "99"), (1, 1, None, "no barcode", "1", "99"))
+    assert job.catch_up().isEmpty()
+    lines.deliver(*[(1, 2, barcode, None, None, "30"), (2, 2, barcode, "later", "5", None)] * 2)
+    job.catch_up()
+    lines.deliver((2, 1, barcode, None, "6", None))
+    assert rows_of(job.catch_up(), "offer_id", "row_pos", "description", "qnty", "price") == [
+        (1, 2, None, "60", "no price"), (2, 1, None, None, "6.0000"), (2, 2, None, None, "5.0000")
+    ]
+
+
+def test_a_split_table_keeps_null_flags_and_skips_the_other_rows(spark):
+    rows = spark.range(30).selectExpr("id", "array(true, false, NULL)[id % 3] AS flag")
+    stored = materialize_split(rows, "flag")
+    assert rows_of(stored) == rows_of(rows)
+    assert scanned_records(stored.where("NOT flag")) == 10
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_market_export_with_an_old_time_stamp_is_loaded(spark, example_dir, tmp_path):
     exports = Feed(Inputs(spark, example_dir), "market_history", tmp_path)
     job = latest_market_stream(exports.stream, str(tmp_path))
