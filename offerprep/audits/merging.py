merged_line_conflicts: shuffle each line once

Symptom: Grouping sets doubled every line, and both copies crossed two shuffles that reduced almost nothing.
Evidence: 1.07 million kept lines became 2.01 and then 1.85 million shuffled rows, 149 MB for 0.04 GB of input.
Fix: Shuffle lines once by offer and barcode and take all totals from one sort. Offers large enough to overload a task, found by counting offer_id, keep the two-step aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 379 -> 282 s, shuffle 1.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 1256 -> 839 s, shuffle 9.14 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.54 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 728 -> 168 MB; with hot keys, at 1 GB of input CPU 333 -> 296 s, shuffle 1.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -1,11 +1,12 @@
 """What filtering and merging the lines of one barcode hides."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerprep.functions.cells import UNKNOWN_STOCK
 from offerprep.functions.text import fold
 from offerprep.operators.offers import OFFER_BARCODE, consolidate_offers, has_enough_stock
+from offerprep.operators.tuning import hot_values
 from offerprep.plans.run import SourcingRun
 from offerprep.sources.inputs import Inputs
 
@@ -22,23 +23,17 @@ def consolidate_legacy_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn where merged lines differ in price or description, and show the stock at the lowest price."""
-    lines = SourcingRun.standard(spark, data_dir).kept_lines.where("has_stock")
-    # One pass gives each barcode's distinct prices and its distinct wordings.
-    facets = (
-        lines.withColumn("wording", fold("description"))
-        .groupingSets([[*OFFER_BARCODE, "price"], [*OFFER_BARCODE, "wording"]], *OFFER_BARCODE, "price", "wording")
-        .agg(F.expr("grouping(price) = 0 AS by_price"), F.expr("count(*) AS lines"), F.expr("sum(qty) AS stock"))
-    )
-    merged = facets.groupBy(*OFFER_BARCODE).agg(
-        F.expr("sum(lines) FILTER (WHERE by_price) AS line_count"),
-        F.expr("count(wording) AS description_count"),
-        F.expr("min(price) AS min_price"),
-        F.expr("max(price) AS max_price"),
-        F.expr("CAST(sum(stock) FILTER (WHERE by_price) AS DECIMAL(28,3)) AS qty"),
-        F.expr("min_by(stock, price) AS qty_at_min_price"),
-    )
-    return merged.where("min_price < max_price OR description_count > 1")
+    """Warn where merged lines differ in price or description, and show the stock at the lowest price.
+
+    Lines are shuffled once, by offer and barcode. Only those of offers so large that one barcode
+    could overload a task take two shuffles, before each of which they are reduced.
+    """
+    run = SourcingRun.standard(spark, data_dir)
+    lines = run.kept_lines.where("has_stock")
+    lines = lines.select(*OFFER_BARCODE, "price", "qty", fold("description").alias("wording"))
+    in_large_offer = F.col("offer_id").isin(hot_values(run.inputs["offer_lines"], "offer_id"))
+    ordinary, large = _totals_by_sorting(lines.where(~in_large_offer)), _totals_by_reducing(lines.where(in_large_offer))
+    return ordinary.unionByName(large).where("min_price < max_price OR description_count > 1")
 
 
 def split_stock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +46,43 @@ def split_stock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(has_enough_stock(run.options.min_stock)).alias("kept"),
     )
     return totals.where(~F.col("kept") & (F.col("qty") >= run.options.min_stock)).drop("kept")
+
+
+def _totals_by_sorting(lines: DataFrame) -> DataFrame:
+    """Totals of each offer and barcode that has several lines, all of which meet in one task."""
+    ordered = Window.partitionBy(*OFFER_BARCODE).orderBy(F.asc_nulls_first("wording"))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = lines.withColumns({
+        "place": F.row_number().over(ordered),
+        "previous": F.lag("wording").over(ordered),
+        "line_count": F.count("*").over(whole),
+        "min_price": F.min("price").over(whole),
+    })
+    totals = compared.where("line_count > 1").select(
+        *OFFER_BARCODE,
+        "place",
+        "line_count",
+        F.expr("count_if(wording IS DISTINCT FROM previous)").over(whole).alias("description_count"),
+        "min_price",
+        F.max("price").over(whole).alias("max_price"),
+        F.sum("qty").over(whole).alias("qty"),
+        F.expr("sum(if(price = min_price, qty, NULL))").over(whole).alias("qty_at_min_price"),
+    )
+    return totals.where("place = 1").drop("place")
+
+
+def _totals_by_reducing(lines: DataFrame) -> DataFrame:
+    """Totals of each offer and barcode, however many of the lines it holds."""
+    # One pass gives each barcode's distinct prices and its distinct wordings.
+    facets = (
+        lines.groupingSets([[*OFFER_BARCODE, "price"], [*OFFER_BARCODE, "wording"]], *OFFER_BARCODE, "price", "wording")
+        .agg(F.expr("grouping(price) = 0 AS by_price"), F.expr("count(*) AS lines"), F.expr("sum(qty) AS stock"))
+    )
+    return facets.groupBy(*OFFER_BARCODE).agg(
+        F.expr("sum(lines) FILTER (WHERE by_price) AS line_count"),
+        F.expr("count(wording) AS description_count"),
+        F.expr("min(price) AS min_price"),
+        F.expr("max(price) AS max_price"),
+        F.expr("CAST(sum(stock) FILTER (WHERE by_price) AS DECIMAL(28,3)) AS qty"),
+        F.expr("min_by(stock, price) AS qty_at_min_price"),
+    )

@@ -56,6 +56,17 @@ def among_values(key: str, values: list[int]) -> Column:
     return whole & F.expr(" OR ".join(short)) if 1 < len(short) <= _MAX_SHORT_LISTS else whole
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """The values of a key, other than null, that each hold over half of one task's share of the rows.
+
+    So there are at most two for each task, whatever the data's size. Only that column is read, once.
+    """
+    parts = 2 * task_count(rows.sparkSession)
+    # The first of these counts is that of all rows.
+    largest = rows.dropna(subset=key).rollup(key).count().orderBy(F.desc("count"), key).take(parts + 1)
+    return [value for value, count in largest[1:] if count * parts > largest[0]["count"]]
+
+
 def computed_once(value: Column) -> Column:
     """A costly value that later steps filter or join on.
 
