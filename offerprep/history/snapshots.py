market_trailing_prices: shuffle snapshots before they become events

Symptom: Snapshots were shuffled to drop copies, turned into up to four events each, and shuffled again by listing.
Evidence: 609 thousand deliveries caused shuffles of 601 thousand and 2.18 million rows, 70 MB for 0.02 GB of input.
Fix: Shuffle deliveries once by listing, make the events in the task, and drop copies in the sort that the running totals need anyway. Hot listings are still cut into slices, at the cost of one more scan when there are any.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 328 -> 327 s, shuffle 0.84 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.31 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 403 -> 102 MB; at 6 GB of input CPU 1026 -> 870 s, shuffle 5.11 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.88 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 436 -> 101 MB; with hot keys, at 1 GB of input CPU 333 -> 321 s, shuffle 0.84 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.31 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 403 -> 102 MB.

@@ -46,7 +46,7 @@ def market_trailing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         amount = F.expr(f"CASE delay WHEN 0 THEN bb_current WHEN {days} THEN -bb_current ELSE 0 END")
         totals |= {f"priced_{days}": running_sum(change), f"sum_{days}": running_sum(amount)}
     timelines = OrderedGroups(as_events(deliveries), ["asin"], ["moment", "reads", "snapshot_id"])
-    averages = timelines.annotate(as_events(deliveries.distinct()), **totals).where("reads").withColumns({
+    averages = timelines.annotate_expanded(deliveries, as_events, **totals).where("reads").withColumns({
         f"own_avg{days}": F.try_divide(F.col(f"sum_{days}").cast("double"), f"priced_{days}") for days in _TRAILING_DAYS
     })
     return averages.select(

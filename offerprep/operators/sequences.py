@@ -6,18 +6,22 @@ others need to know. Results do not depend on where the cuts fall.
 """
 
 from collections.abc import Callable
+from copy import copy
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerprep.functions.text import ColumnOrName, column
-from offerprep.operators.tuning import task_count
+from offerprep.operators.tuning import planned_bytes, task_count
 from offerprep.storage.folders import materialize_measured
 
 MIN_SLICE_ROWS = 2_000
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 32
+# Of a stored table whose rows will multiply, one task gets about this much at most.
+_EXPANDED_TASK_BYTES = 16 << 20
 
 
 class Measure(NamedTuple):
@@ -135,6 +139,30 @@ class OrderedGroups:
         sliced = self._with_slice(rows, "left").join(F.broadcast(carried), slice_key, "left")
         return sliced.select(*map(column, rows.columns), *combined)
 
+    def annotate_expanded(
+        self, rows: DataFrame, expand: Callable[[DataFrame], DataFrame], /, **measures: Measure
+    ) -> DataFrame:
+        """The result of ``annotate(expand(rows.distinct()))`` for a scan, with far less to shuffle.
+
+        ``expand`` makes several different rows of each, by adding columns. Rows are shuffled once,
+        before they multiply. Only those of hot keys are expanded first, to find their slices.
+        """
+        if self._most_cuts:
+            hot_keys, uncut = F.broadcast(self._cuts.select(*self.keys)), copy(self)
+            uncut._cuts, uncut._most_cuts = None, 0
+            hot, others = rows.join(hot_keys, self.keys, "left_semi"), rows.join(hot_keys, self.keys, "left_anti")
+            sliced = self.annotate(expand(hot.distinct()), **measures)
+            return sliced.unionByName(uncut.annotate_expanded(others, expand, **measures))
+
+        # Left to itself, Spark would size the partitions for the rows as shuffled, not as expanded.
+        tasks = max(task_count(rows.sparkSession), ceil(planned_bytes(rows) / _EXPANDED_TASK_BYTES))
+        expanded = expand(rows.repartition(tasks, *self.keys))
+        # Copies tie in this order. It begins with that of the measures, so one sort serves both.
+        rest = [column(name) for name in expanded.columns if name not in (*self.keys, *self.order)]
+        window = Window.partitionBy(*self.keys).orderBy(*self.order, *rest)
+        marked = expanded.withColumn("_copy", F.row_number().over(window) > F.rank().over(window))
+        return self.annotate(marked.where("NOT _copy").drop("_copy"), **measures)
+
     def runs(self, rows: DataFrame, values: list[str]) -> DataFrame:
         """One row per longest stretch of consecutive rows with equal values; nulls are equal.
 
